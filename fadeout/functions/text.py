@@ -10,8 +10,9 @@ def sql_name(name: str) -> str:
 
 
 def sql_text(value: str) -> str:
-    """A text literal for use in a SQL expression."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A text literal for use in a SQL expression, safe from ``${...}`` substitution too."""
+    escaped = value.replace("\\", r"\\").replace("'", r"\'").replace("{", r"\{")
+    return f"'{escaped}'"
 
 
 def has_text_sql(name: str) -> str:

@@ -14,6 +14,11 @@ from fadeout.models.encoding import partitions_for
 from fadeout.runtime import cached
 from fadeout.schema import FEATURES
 
+Point = list[float]
+
+# The mean of equal points can differ from them by rounding, but not by this much.
+SAME_POINT_DISTANCE = 1e-9
+
 
 def segment_users(
     matrix: DataFrame,
@@ -27,23 +32,55 @@ def segment_users(
     if n_users == 0:
         return matrix.selectExpr("user_id", "churned", "0 AS segment", "0D AS distance")
 
-    spread = points.repartition(partitions_for(matrix.sparkSession, n_users), "user_id")
+    spark = matrix.sparkSession
+    spread = points.repartition(partitions_for(spark, n_users), "user_id")
     with cached(spread.sortWithinPartitions("user_id")) as rows:
-        k_means = KMeans(k=n_segments, maxIter=max_iterations, seed=seed, predictionCol="segment")
-        model = k_means.fit(rows)
-        # The fitted centres lag one step behind the last assignment, so the means are taken anew.
-        mean = F.expr("array(" + ", ".join(f"avg(point[{i}])" for i in range(len(features))) + ")")
-        means = model.transform(rows).groupBy("segment").agg(mean).collect()
-
-    one_per_segment = report_frame(matrix.sparkSession, means, "segment int, mean array<double>")
-    squares = " + ".join(f"pow(point[{i}] - mean[{i}], 2)" for i in range(len(features)))
+        k_means = KMeans(k=n_segments, maxIter=max_iterations, seed=seed)
+        centres = [centre.tolist() for centre in k_means.fit(rows).clusterCenters()]
+        centres, means = _fill_segments(rows, centres, n_segments)
+
+    one_per_segment = report_frame(spark, means.items(), "segment int, mean array<double>")
+    own_mean = [f"mean[{axis}]" for axis in range(len(features))]
     return (
-        model.transform(points)
+        _assign(points, centres)
         .join(F.broadcast(one_per_segment), "segment")
-        .selectExpr("user_id", "churned", "segment", f"sqrt({squares}) AS distance")
+        .selectExpr("user_id", "churned", "segment", f"{_distance_sql(own_mean)} AS distance")
     )
 
 
+def _fill_segments(
+    points: DataFrame, centres: list[Point], n_segments: int
+) -> tuple[list[Point], dict[int, Point]]:
+    """Centres that leave no segment unused needlessly, and the mean of each segment's points.
+
+    A few extreme users can take all of k-means' starting draws, so that it returns too few centres.
+    The point farthest from any centre then becomes one.
+    """
+    mean = "array(" + ", ".join(f"avg(point[{axis}])" for axis in range(len(centres[0]))) + ")"
+    while True:
+        assigned = _assign(points, centres)
+        means = dict(assigned.groupBy("segment").agg(F.expr(mean)).collect())
+        if len(means) == n_segments:
+            return centres, means
+        farthest = assigned.orderBy(F.desc("gap"), "user_id").first()
+        if farthest.gap < SAME_POINT_DISTANCE:
+            return centres, means
+        centres = [*(centres[segment] for segment in sorted(means)), farthest.point]
+
+
+def _assign(points: DataFrame, centres: list[Point]) -> DataFrame:
+    """Add the nearest centre's number as ``segment``, and the distance to it as ``gap``."""
+    gaps = ", ".join(_distance_sql([f"{x!r}D" for x in centre]) for centre in centres)
+    return points.withColumn("gaps", F.expr(f"array({gaps})")).selectExpr(
+        "*", "array_min(gaps) AS gap", "int(array_position(gaps, array_min(gaps))) - 1 AS segment"
+    )
+
+
+def _distance_sql(coordinates: Sequence[str]) -> str:
+    squares = (f"pow(point[{axis}] - {value}, 2)" for axis, value in enumerate(coordinates))
+    return f"sqrt({' + '.join(squares)})"
+
+
 def _standardised(matrix: DataFrame, features: Sequence[str]) -> tuple[int, DataFrame]:
     """The row count, and each user's z-scores as the array ``point`` and the vector ``features``."""
     columns = [sql_name(name) for name in features]

@@ -55,7 +55,14 @@ def exact_auc(scores: DataFrame, score: str, keys: Sequence[str] = ()) -> DataFr
 def auc_by_feature(matrix: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """How well each feature alone ranks churners. Below 0.5, churners have the lower values."""
     values = long_form(matrix, features, "feature", "double", keep=["churned"])
-    return exact_auc(values, "value", ["feature"])
+    areas = _for_every(features, exact_auc(values, "value", ["feature"]))
+    return areas.fillna(0, ["n_churners", "n_non_churners"])
+
+
+def _for_every(features: Sequence[str], results: DataFrame) -> DataFrame:
+    """One row per feature, even if there were no users to give it a result."""
+    names = report_frame(results.sparkSession, ([name] for name in features), "feature string")
+    return names.join(results, "feature", "left")
 
 
 def label_comparison(matrix: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
@@ -104,8 +111,7 @@ def feature_drift(
             F.expr(f"max(abs({gap})) AS ks_distance"),
         )
     )
-    every_feature = report_frame(train.sparkSession, ([name] for name in features), "feature string")
-    return every_feature.join(drift, "feature", "left")
+    return _for_every(features, drift)
 
 
 def correlations(matrix: DataFrame, columns: Sequence[str] = ("churned", *FEATURES)) -> DataFrame:

@@ -21,6 +21,11 @@ def _distinct_sketch_sql(name: str) -> str:
     return f"hll_sketch_agg(if({column} IS NULL, NULL, xxhash64({column})), {REGISTER_BITS})"
 
 
+def _estimate_sql(sketch: str) -> str:
+    # A sketch that was never merged estimates from its insertion history, which row order affects.
+    return f"hll_sketch_estimate(hll_union({sketch}, {sketch}))"
+
+
 def approx_distinct_counts(
     events: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS
 ) -> DataFrame:
@@ -29,7 +34,7 @@ def approx_distinct_counts(
         {
             "column_name": sql_text(name),
             "n_non_null": f"count({sql_name(name)})",
-            "approx_values": f"hll_sketch_estimate({_distinct_sketch_sql(name)})",
+            "approx_values": _estimate_sql(_distinct_sketch_sql(name)),
         }
         for name in columns
     )
@@ -56,7 +61,7 @@ def approx_active_users(daily_sketches: DataFrame) -> DataFrame:
         .agg(
             F.coalesce("period", F.min("event_date")).alias("period_start"),
             F.sum("n_events").alias("n_events"),
-            F.hll_sketch_estimate(F.hll_union_agg("users")).alias("approx_users"),
+            F.expr(_estimate_sql("hll_union_agg(users)")).alias("approx_users"),
         )
         .drop("period")
     )

@@ -26,7 +26,7 @@ def scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     n_skipped = both.select(F.count_if(~encoder.is_usable())).first()[0]
     logger.info("skipped %d rows with a null or unseen gender", n_skipped)
-    return encoder.scale(both).drop("churned")
+    return encoder.scale(both).drop("churned", *encoder.category_counts)
 
 
 def category_indexes(spark: SparkSession, data_dir: str) -> DataFrame:

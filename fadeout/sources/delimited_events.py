@@ -26,9 +26,8 @@ def parse_delimited_lines(lines: DataFrame, delimiter: str = ",") -> DataFrame:
         for field in EVENT_SCHEMA
         if field.dataType != StringType()
     )
-    fault = F.when(F.col("_text._unparsed").isNotNull(), WRONG_FIELD_COUNT).when(
-        F.expr(bad_number), BAD_NUMBER
-    )
+    miscounted = "_text._unparsed IS NOT NULL OR body = ''"
+    fault = F.when(F.expr(miscounted), WRONG_FIELD_COUNT).when(F.expr(bad_number), BAD_NUMBER)
     columns = [f"{_typed_sql(field)} AS {field.name}" for field in EVENT_SCHEMA]
     return as_parsed(decoded, lines.columns, columns, fault)
 

@@ -1,15 +1,22 @@
 """The input tables, each stored as ``<name>.parquet`` in one data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from fadeout.schema import EVENT_SCHEMA, MATRIX_SCHEMA
 
+
+def _line_origin() -> StructType:
+    return StructType().add("line_id", "long").add("file_name", "string").add("line_no", "long")
+
+
 SCHEMAS = {
+    # The stored event log, one row per request.
     "listen_log": EVENT_SCHEMA,
-    "json_lines": (
-        "line_id bigint, file_name string, line_no bigint, received_at timestamp_ntz, body string"
-    ),
-    "csv_lines": "line_id bigint, file_name string, line_no bigint, body string",
+    # The raw lines of landed JSON files and of delimited exports.
+    "json_lines": _line_origin().add("received_at", "timestamp_ntz").add("body", "string"),
+    "csv_lines": _line_origin().add("body", "string"),
+    # The feature files that models are fitted and judged on.
     "churn_train": MATRIX_SCHEMA,
     "churn_test": MATRIX_SCHEMA,
 }

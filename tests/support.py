@@ -1,7 +1,10 @@
 """Building small tables and comparing results."""
 
+import itertools
 import math
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -90,3 +93,36 @@ def _in_order(rows):
         return exact, [value for value in row if isinstance(value, float)]
 
     return sorted(map(tuple, rows), key=key)
+
+
+class Stopped(Exception):
+    """Stands in for a job being killed."""
+
+
+@contextmanager
+def stop_at_call(owner, name, number=1, after=False):
+    """Raise :class:`Stopped` at the given call of a function, before it runs or after."""
+    original, calls = getattr(owner, name), itertools.count(1)
+
+    def stopping(*args, **kwargs):
+        if next(calls) != number:
+            return original(*args, **kwargs)
+        if after:
+            original(*args, **kwargs)
+        raise Stopped
+
+    with mock.patch.object(owner, name, stopping):
+        yield
+
+
+@contextmanager
+def setting(spark, values):
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
