@@ -11,6 +11,7 @@ from pyspark.ml.classification import (
     LinearSVC,
     LinearSVCModel,
     LogisticRegression,
+    LogisticRegressionModel,
     NaiveBayes,
     NaiveBayesModel,
     RandomForestClassifier,
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fadeout.functions.frames import report_frame
-from fadeout.models.encoding import Encoder
+from fadeout.models.encoding import Encoder, with_vector
 from fadeout.sources.filesystem import require_absent
 
 logger = logging.getLogger(__name__)
@@ -51,13 +52,31 @@ FAMILIES: dict[str, Callable[[], Estimator]] = {
 }
 
 
+def fit_on(encoded: DataFrame, estimator: Estimator | None = None) -> Model:
+    """Fit an estimator, by default :func:`logistic`, on encoded rows."""
+    return (estimator or logistic()).fit(with_vector(encoded))
+
+
 def with_score(classifier: Model | None, encoded: DataFrame) -> DataFrame:
-    """Add ``score``: the churn probability, or the margin of a support vector classifier."""
+    """Add ``score``: the churn probability, or the margin of a support vector classifier.
+
+    Linear models become plain arithmetic, which is several times faster than going through vectors.
+    """
     if classifier is None:
-        return encoded.withColumn("score", F.expr("double(NULL)"))
-    output = "rawPrediction" if isinstance(classifier, LinearSVCModel) else "probability"
-    score = F.get(vector_to_array(F.col(output)), 1)
-    return classifier.transform(encoded).select(*encoded.columns, score.alias("score"))
+        return encoded.selectExpr("*", "double(NULL) AS score")
+    if isinstance(classifier, LinearSVCModel):
+        return encoded.selectExpr("*", f"{_margin_sql(classifier)} AS score")
+    if isinstance(classifier, LogisticRegressionModel):
+        return encoded.selectExpr("*", f"1 / (1 + exp(-({_margin_sql(classifier)}))) AS score")
+    score = F.get(vector_to_array(F.col("probability")), 1)
+    return classifier.transform(with_vector(encoded)).select(*encoded.columns, score.alias("score"))
+
+
+def _margin_sql(model: LinearSVCModel | LogisticRegressionModel) -> str:
+    weights = model.coefficients.toArray().tolist()
+    terms = (f"inputs[{no}] * {weight!r}D" for no, weight in enumerate(weights))
+    # Fitted on a single class, the intercept is infinite, which has no literal.
+    return " + ".join([f"double('{model.intercept!r}')", *terms])
 
 
 @dataclass(frozen=True)
@@ -79,13 +98,12 @@ class ChurnModel:
         if not encoder.has_both_labels:
             logger.warning("no model fitted: users per label are %s", encoder.label_counts)
             return cls(encoder, None)
-        estimator = estimator or logistic()
-        with encoder.training_rows(train) as rows:
-            if not balanced:
-                return cls(encoder, estimator.fit(rows))
-            stayer, churner = (encoder.n_usable / (2 * encoder.class_size(c)) for c in (0, 1))
-            weighted = rows.withColumn("weight", F.when(F.col("churned") == 1, churner).otherwise(stayer))
-            return cls(encoder, estimator.fit(weighted, {estimator.weightCol: "weight"}))
+        estimator, rows = estimator or logistic(), encoder.training_rows(train)
+        if balanced:
+            class_size = f"if(churned = 1, {encoder.class_size(1)}, {encoder.class_size(0)})"
+            rows = rows.selectExpr("*", f"{encoder.n_usable} / 2 / {class_size} AS weight")
+            estimator = estimator.copy({estimator.weightCol: "weight"})
+        return cls(encoder, fit_on(rows, estimator))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ChurnModel":
@@ -104,7 +122,7 @@ class ChurnModel:
         """The usable rows without their inputs, with ``score`` added."""
         needs_counts = isinstance(self.classifier, NaiveBayesModel)
         encoded = self.encoder.encode(matrix, non_negative=needs_counts)
-        return with_score(self.classifier, encoded).drop("features", "label")
+        return with_score(self.classifier, encoded).drop("inputs")
 
     def predict(self, matrix: DataFrame, threshold: float = RISK_THRESHOLD) -> DataFrame:
         """Scores under their proper name, with ``prediction`` 1 where they exceed the threshold."""

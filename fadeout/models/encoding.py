@@ -3,8 +3,6 @@
 import json
 import math
 from collections import Counter
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 
 from pyspark.ml.functions import array_to_vector
@@ -13,11 +11,11 @@ from pyspark.sql import functions as F
 
 from fadeout.functions.text import sql_name, sql_text
 from fadeout.operators.profiling import columns_of_type
-from fadeout.runtime import cached
+from fadeout.runtime import checkpoint
 
 N_FOLDS = 3
 MAX_CATEGORY_COMBINATIONS = 2000
-MIN_PARTITION_ROWS = 20_000
+MIN_PARTITION_ROWS = 50_000
 MAX_PARTITION_ROWS = 500_000
 
 _NOT_INPUTS = ("user_id", "churned")
@@ -105,36 +103,26 @@ class Encoder:
         )
 
     def encode(self, matrix: DataFrame, non_negative: bool = False) -> DataFrame:
-        """The usable rows with their inputs gathered in the vector ``features``.
-
-        Here ``label`` is ``churned`` itself rather than its index, so that a score means churn even
-        when churners are the larger class.
-        """
-        inputs = [f"greatest({sql}, 0D)" if non_negative else sql for sql in self._input_sql().values()]
-        vector = array_to_vector(F.expr(f"array({', '.join(inputs)})"))
-        return matrix.where(self.is_usable()).select(
-            *(sql_name(name) for name in matrix.columns if name not in self.input_names),
-            vector.alias("features", metadata={"ml_attr": {"num_attrs": len(inputs)}}),
-            F.col("churned").cast("double").alias("label", metadata=_BINARY_LABEL),
-        )
-
-    @contextmanager
-    def training_rows(self, train: DataFrame) -> Iterator[DataFrame]:
-        """The encoded training rows, cached in partitions sized for iterative fits, with a ``fold``.
-
-        Sorting each partition makes it the same when it is recomputed after a lost executor, and
-        with it the folds and the trees' random draws. Dealing the sorted rows out in turn gives
-        every fold its share of each label.
+        """The usable rows with their input columns gathered in the array ``inputs``."""
+        inputs = self._input_sql().values()
+        if non_negative:
+            inputs = [f"greatest({sql}, 0D)" for sql in inputs]
+        others = (sql_name(name) for name in matrix.columns if name not in self.input_names)
+        usable = matrix.where(self.is_usable())
+        return usable.selectExpr(*others, f"array({', '.join(inputs)}) AS inputs")
+
+    def training_rows(self, train: DataFrame) -> DataFrame:
+        """The encoded training rows with a ``fold``, checkpointed for the many passes of a fit.
+
+        Sorting each partition makes the folds and the trees' random draws repeatable. Dealing the
+        sorted rows out in turn gives every fold its share of each label.
         """
-        rows = (
+        return checkpoint(
             self.encode(train)
             .repartition(partitions_for(train.sparkSession, self.n_usable), "user_id")
             .sortWithinPartitions("churned", F.xxhash64("user_id"), "user_id")
             .withColumn("fold", F.monotonically_increasing_id() % N_FOLDS)
         )
-        with cached(rows):
-            rows.count()
-            yield rows
 
     def _input_sql(self) -> dict[str, str]:
         scaled = {
@@ -145,6 +133,19 @@ class Encoder:
         return {**scaled, **indexed}
 
 
+def with_vector(encoded: DataFrame) -> DataFrame:
+    """Add the columns that MLlib reads: the inputs as the vector ``features``, and ``label``.
+
+    The label is ``churned`` itself rather than its index, so that a score means churn even when
+    churners are the larger class.
+    """
+    return encoded.select(
+        "*",
+        array_to_vector(F.col("inputs")).alias("features"),
+        F.col("churned").cast("double").alias("label", metadata=_BINARY_LABEL),
+    )
+
+
 def partitions_for(spark: SparkSession, n_rows: int) -> int:
     """Enough partitions to use the cluster, but none so small that an iteration is all overhead."""
     worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / MIN_PARTITION_ROWS))

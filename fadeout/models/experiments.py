@@ -1,25 +1,27 @@
 """Experiments on what drives the churn model and what would improve it."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from fadeout.functions.frames import report_frame
 from fadeout.models import resampling
-from fadeout.models.classifiers import FAMILIES, ChurnModel, by_size, logistic, with_score
-from fadeout.models.encoding import Encoder
+from fadeout.models.classifiers import FAMILIES, ChurnModel, by_size, fit_on, logistic, with_score
+from fadeout.models.encoding import Encoder, partitions_for
 from fadeout.models.evaluation import auc_of_each
 from fadeout.models.selection import cross_validate
 from fadeout.operators.features import feature_history, feature_matrix
 from fadeout.operators.labels import horizon_labels
 from fadeout.operators.user_stats import time_features
-from fadeout.runtime import cached, materialize, run_concurrently
+from fadeout.runtime import checkpoint, materialize, run_concurrently
 from fadeout.schema import MATRIX_COLUMNS
 
-REMEDIES = {
+Remedy = Callable[[DataFrame, Encoder], DataFrame]
+
+REMEDIES: dict[str, Remedy] = {
     "none": lambda shuffled, encoder: shuffled,
     "downsample": resampling.downsample,
     "upsample": resampling.upsample,
@@ -45,16 +47,17 @@ def compare_imbalance_remedies(train: DataFrame, test: DataFrame) -> DataFrame:
     """Test AUC, and recall above 0.5, of the model fitted after each way of balancing the classes."""
     spark, encoder = train.sparkSession, Encoder.fit(train)
     test_rows = encoder.encode(test)
+    shuffled = resampling.shuffled_by_class(train, encoder)
+    n_partitions = partitions_for(spark, encoder.n_usable)
 
-    def attempt(remedy, shuffled: DataFrame) -> tuple[DataFrame, tuple[int, int], float | None]:
-        with cached(remedy(shuffled, encoder).select("churned", "label", "features")) as rows:
-            sizes = rows.selectExpr("count_if(churned = 1)", "count_if(churned = 0)").first()
-            scores = with_score(logistic().fit(rows) if all(sizes) else None, test_rows)
+    def attempt(remedy: Remedy) -> tuple[DataFrame, Row, float | None]:
+        rows = checkpoint(remedy(shuffled, encoder).repartition(n_partitions))
+        sizes = rows.selectExpr("count_if(churned = 1)", "count_if(churned = 0)").first()
+        scores = with_score(fit_on(rows) if all(sizes) else None, test_rows)
         recall = scores.where("churned = 1").selectExpr("avg(int(score > 0.5))").first()[0]
         return scores, sizes, recall
 
-    shuffled = materialize(resampling.shuffled_by_class(encoder.encode(train)), "shuffled")
-    attempts = (partial(attempt, remedy, shuffled) for remedy in REMEDIES.values())
+    attempts = (partial(attempt, remedy) for remedy in REMEDIES.values())
     scored, sizes, recalls = zip(*run_concurrently(spark, attempts))
     return report_frame(
         spark,
@@ -73,11 +76,11 @@ def learning_curve(
     """Training and test AUC of the model on nested samples. A curve still rising asks for more users."""
     spark, encoder = train.sparkSession, Encoder.fit(train)
     test_rows = encoder.encode(test)
-    shuffled = materialize(resampling.shuffled_by_class(encoder.encode(train)), "shuffled")
+    shuffled = resampling.shuffled_by_class(train, encoder)
 
     def attempt(percent: int) -> tuple[int, DataFrame, DataFrame]:
         sample = resampling.class_sample(shuffled, percent)
-        fit = logistic().fit(sample) if encoder.has_both_labels else None
+        fit = fit_on(sample) if encoder.has_both_labels else None
         return sample.count(), with_score(fit, sample), with_score(fit, test_rows)
 
     sizes, on_sample, on_test = zip(*run_concurrently(spark, (partial(attempt, p) for p in percents)))
@@ -97,8 +100,7 @@ def time_feature_gain(events: DataFrame) -> DataFrame:
 
     def attempt(name: str, matrix: DataFrame) -> tuple:
         encoder = Encoder.fit(matrix)
-        with encoder.training_rows(matrix) as rows:
-            (result,) = cross_validate(encoder, rows, [logistic()])
+        (result,) = cross_validate(encoder, encoder.training_rows(matrix), [logistic()])
         return name, encoder.n_usable, result.train_auc, result.cv_auc
 
     feature_sets = {"base": wide.select(*MATRIX_COLUMNS), "with_time": wide}

@@ -7,22 +7,23 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fadeout.models.classifiers import MODEL_SEED
-from fadeout.models.encoding import Encoder
+from fadeout.models.encoding import Encoder, partitions_for
 from fadeout.operators.skew import with_position, with_random_position
+from fadeout.runtime import checkpoint
 
 N_NEIGHBOURS = 5
 NEIGHBOURHOOD_ROWS = 2048
 
 
-def shuffled_by_class(rows: DataFrame, seed: int = MODEL_SEED) -> DataFrame:
-    """Add a random ``position`` within each class and its size ``n_rows``, as the draws below need."""
-    return with_random_position(rows, ["churned"], seed)
+def shuffled_by_class(train: DataFrame, encoder: Encoder, seed: int = MODEL_SEED) -> DataFrame:
+    """The encoded rows, each with a random ``position`` in its class and the class's ``n_rows``."""
+    shuffled = with_random_position(encoder.encode(train), ["churned"], seed)
+    n_partitions = partitions_for(train.sparkSession, encoder.n_usable)
+    return checkpoint(shuffled.repartition(n_partitions, "user_id"))
 
 
 def class_sample(shuffled: DataFrame, percent: int) -> DataFrame:
@@ -53,24 +54,17 @@ def smote(
     The class is sorted along a grid of its inputs and cut into neighbourhoods of bounded size. The
     nearest neighbours are exact within one, and the work stays linear in the number of rows.
     """
-    kept = shuffled.select("churned", "label", "features")
+    kept = shuffled.select("churned", "inputs")
     n_smaller, n_larger = sorted(map(encoder.class_size, (0, 1)))
     if n_smaller in (0, n_larger):
         return kept
-    seeds = _seeds(shuffled, encoder).withColumn("point", vector_to_array(F.col("features")))
-    placed = seeds.select("user_id", "churned", "point", "n_extra", _grid_cell(seeds).alias("cell"))
+    seeds = _seeds(shuffled, encoder).select("user_id", "churned", "inputs", "n_extra")
+    placed = seeds.withColumn("cell", _grid_cell(seeds, len(encoder.input_names)))
     n_neighbourhoods = math.ceil(n_smaller / neighbourhood_rows)
-    made = (
+    return kept.unionByName(
         with_position(placed, ["cell", "user_id"])
         .groupBy(F.expr(f"position * {n_neighbourhoods} div n_rows AS neighbourhood"))
-        .applyInArrow(_interpolator(seed), "churned bigint, point array<double>")
-    )
-    return kept.unionByName(
-        made.select(
-            "churned",
-            F.col("churned").cast("double").alias("label"),
-            array_to_vector(F.col("point")).alias("features"),
-        )
+        .applyInArrow(_interpolator(seed), "churned bigint, inputs array<double>")
     )
 
 
@@ -83,12 +77,12 @@ def _seeds(shuffled: DataFrame, encoder: Encoder) -> DataFrame:
     return shuffled.where(F.col("churned") == smaller).withColumn("n_extra", n_extra)
 
 
-def _grid_cell(seeds: DataFrame) -> Column:
+def _grid_cell(seeds: DataFrame, n_inputs: int) -> Column:
     """On which side of its mean each input lies, with the inputs that spread most coming first."""
-    features = F.col("features")
-    mean, spread = seeds.select(Summarizer.mean(features), Summarizer.std(features)).first()
-    axes = np.argsort(-spread.toArray(), kind="stable")
-    return F.expr("array(" + ", ".join(f"point[{i}] > {float(mean[int(i)])!r}D" for i in axes) + ")")
+    moments = (f"struct(var_pop(inputs[{no}]), {no}, avg(inputs[{no}]))" for no in range(n_inputs))
+    by_spread = sorted(seeds.selectExpr(*moments).first(), reverse=True)
+    sides = (f"inputs[{no}] > {mean!r}D" for _, no, mean in by_spread)
+    return F.expr(f"array({', '.join(sides)})")
 
 
 def _interpolator(seed: int):
@@ -96,7 +90,7 @@ def _interpolator(seed: int):
 
     def interpolate(neighbourhood: pa.Table) -> pa.Table:
         rows = neighbourhood.sort_by("position")
-        points = rows["point"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+        points = rows["inputs"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
         lengths = (points**2).sum(axis=1)
         distances = lengths[:, None] + lengths[None, :] - 2 * points @ points.T
         np.fill_diagonal(distances, np.inf)
@@ -109,7 +103,7 @@ def _interpolator(seed: int):
         made = points[origin] + random.random((len(origin), 1)) * (points[partner] - points[origin])
         as_lists = pa.FixedSizeListArray.from_arrays(made.ravel(), points.shape[1])
         return pa.table(
-            {"churned": rows["churned"].take(origin), "point": as_lists.cast(pa.list_(pa.float64()))}
+            {"churned": rows["churned"].take(origin), "inputs": as_lists.cast(pa.list_(pa.float64()))}
         )
 
     return interpolate

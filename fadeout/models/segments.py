@@ -11,7 +11,7 @@ from fadeout.functions.frames import report_frame
 from fadeout.functions.text import sql_name
 from fadeout.models.classifiers import MODEL_SEED
 from fadeout.models.encoding import partitions_for
-from fadeout.runtime import cached
+from fadeout.runtime import checkpoint
 from fadeout.schema import FEATURES
 
 Point = list[float]
@@ -24,7 +24,7 @@ def segment_users(
     matrix: DataFrame,
     features: Sequence[str] = FEATURES,
     n_segments: int = 5,
-    max_iterations: int = 40,
+    max_iterations: int = 20,
     seed: int = MODEL_SEED,
 ) -> DataFrame:
     """Each user's ``segment`` and their ``distance`` from its mean. The label plays no part."""
@@ -34,18 +34,16 @@ def segment_users(
 
     spark = matrix.sparkSession
     spread = points.repartition(partitions_for(spark, n_users), "user_id")
-    with cached(spread.sortWithinPartitions("user_id")) as rows:
-        k_means = KMeans(k=n_segments, maxIter=max_iterations, seed=seed)
-        centres = [centre.tolist() for centre in k_means.fit(rows).clusterCenters()]
-        centres, means = _fill_segments(rows, centres, n_segments)
-
-    one_per_segment = report_frame(spark, means.items(), "segment int, mean array<double>")
-    own_mean = [f"mean[{axis}]" for axis in range(len(features))]
-    return (
-        _assign(points, centres)
-        .join(F.broadcast(one_per_segment), "segment")
-        .selectExpr("user_id", "churned", "segment", f"{_distance_sql(own_mean)} AS distance")
-    )
+    rows = checkpoint(spread.sortWithinPartitions("user_id"))
+    k_means = KMeans(k=n_segments, maxIter=max_iterations, seed=seed)
+    fitted = k_means.fit(rows.select(array_to_vector(F.col("point")).alias("features")))
+    centres = [centre.tolist() for centre in fitted.clusterCenters()]
+    centres, means = _fill_segments(rows, centres, n_segments)
+
+    mean_of = _points_sql([means.get(segment, centre) for segment, centre in enumerate(centres)])
+    distance = _distance_sql(f"{mean_of}[segment]")
+    assigned = _assign(rows, centres)
+    return assigned.selectExpr("user_id", "churned", "segment", f"{distance} AS distance")
 
 
 def _fill_segments(
@@ -70,19 +68,24 @@ def _fill_segments(
 
 def _assign(points: DataFrame, centres: list[Point]) -> DataFrame:
     """Add the nearest centre's number as ``segment``, and the distance to it as ``gap``."""
-    gaps = ", ".join(_distance_sql([f"{x!r}D" for x in centre]) for centre in centres)
-    return points.withColumn("gaps", F.expr(f"array({gaps})")).selectExpr(
+    gaps = f"transform({_points_sql(centres)}, centre -> {_distance_sql('centre')})"
+    return points.withColumn("gaps", F.expr(gaps)).selectExpr(
         "*", "array_min(gaps) AS gap", "int(array_position(gaps, array_min(gaps))) - 1 AS segment"
     )
 
 
-def _distance_sql(coordinates: Sequence[str]) -> str:
-    squares = (f"pow(point[{axis}] - {value}, 2)" for axis, value in enumerate(coordinates))
-    return f"sqrt({' + '.join(squares)})"
+def _points_sql(points: list[Point]) -> str:
+    arrays = ("array(" + ", ".join(f"{x!r}D" for x in point) + ")" for point in points)
+    return f"array({', '.join(arrays)})"
+
+
+def _distance_sql(other: str) -> str:
+    differences = f"zip_with(point, {other}, (a, b) -> a - b)"
+    return f"sqrt(aggregate({differences}, 0D, (total, d) -> total + d * d))"
 
 
 def _standardised(matrix: DataFrame, features: Sequence[str]) -> tuple[int, DataFrame]:
-    """The row count, and each user's z-scores as the array ``point`` and the vector ``features``."""
+    """The row count, and each user's z-scores as the array ``point``."""
     columns = [sql_name(name) for name in features]
     moments = (f"array(avg({c}), if(min({c}) < max({c}), stddev({c}), NULL))" for c in columns)
     n_users, *scales = matrix.selectExpr("count(*)", *moments).first()
@@ -90,5 +93,4 @@ def _standardised(matrix: DataFrame, features: Sequence[str]) -> tuple[int, Data
         f"({column} - {mean!r}D) / {deviation!r}D" if deviation else "0D"
         for column, (mean, deviation) in zip(columns, scales)
     )
-    points = matrix.selectExpr("user_id", "churned", f"array({', '.join(scores)}) AS point")
-    return n_users, points.withColumn("features", array_to_vector(F.col("point")))
+    return n_users, matrix.selectExpr("user_id", "churned", f"array({', '.join(scores)}) AS point")

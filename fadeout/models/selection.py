@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame
 
-from fadeout.models.classifiers import FAMILIES, ChurnModel, logistic, with_score
+from fadeout.models.classifiers import FAMILIES, ChurnModel, fit_on, logistic, with_score
 from fadeout.models.encoding import N_FOLDS, Encoder
 from fadeout.models.evaluation import THRESHOLDS, auc_of_each
 from fadeout.runtime import run_concurrently
@@ -73,9 +73,9 @@ def cross_validate(
     if with_train_auc:
         trials.append((rows, rows))
 
-    def run(estimator: Estimator, fit_on: DataFrame, measure_on: DataFrame) -> tuple[Model, DataFrame]:
-        fitted = estimator.fit(fit_on)
-        return fitted, with_score(fitted, measure_on)
+    def run(estimator: Estimator, known: DataFrame, unseen: DataFrame) -> tuple[Model, DataFrame]:
+        fitted = fit_on(known, estimator)
+        return fitted, with_score(fitted, unseen)
 
     runs = [partial(run, estimator.copy(), *trial) for estimator, trial in product(estimators, trials)]
     fits, scored = zip(*run_concurrently(rows.sparkSession, runs))
@@ -131,7 +131,8 @@ def tune_logistic(
     best_no = _first_best(aucs)
     grid = [GridPoint(*setting, aucs[no], no == best_no) for no, setting in enumerate(settings)]
     best = grid[best_no]
-    refitted = logistic(best.reg_param, best.max_iter).fit(rows) if encoder.has_both_labels else None
+    estimator = logistic(best.reg_param, best.max_iter)
+    refitted = fit_on(rows, estimator) if encoder.has_both_labels else None
     return Tuning(grid, best, ChurnModel(encoder, refitted))
 
 

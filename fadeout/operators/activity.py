@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fadeout.functions.times import DAY_MS, clock_time, date_of, event_date, interval_no
+from fadeout.functions.times import DAY_MS, HOUR_MS, clock_time, date_of, event_date, interval_no
 from fadeout.schema import SONG_PAGE
 
 
@@ -17,15 +17,16 @@ def with_time_parts(events: DataFrame) -> DataFrame:
 
     The text has six decimals if the time has a fraction of a second, and none otherwise.
     """
+    date = date_of(interval_no(DAY_MS))
     text = F.col("event_time").cast("string")
     padded = F.rpad(text, len("yyyy-MM-dd HH:mm:ss.SSSSSS"), "0")
     return events.withColumn("event_time", clock_time(F.col("ts"))).withColumns(
         {
             "dt_string": F.when(F.col("ts") % 1000 == 0, text).otherwise(padded),
-            "year": F.year("event_time"),
-            "month": F.month("event_time"),
-            "day": F.day("event_time"),
-            "hour": F.hour("event_time"),
+            "year": F.year(date),
+            "month": F.month(date),
+            "day": F.day(date),
+            "hour": F.pmod(interval_no(HOUR_MS), 24).cast("int"),
         }
     )
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fadeout.functions.text import has_text
-from fadeout.operators.skew import MAX_BROADCAST_ROWS
+from fadeout.operators.skew import FIELD_BYTES, fits_broadcast
 from fadeout.schema import EVENT_COLUMNS
 
 
@@ -28,13 +28,15 @@ def blank_user_preview(log: DataFrame, n_rows: int = 10) -> DataFrame:
     )
 
 
-def unseen_events(candidates: DataFrame, known: DataFrame, n_candidates: int) -> DataFrame:
+def unseen_events(candidates: DataFrame, known: DataFrame) -> DataFrame:
     """The distinct candidates that equal no known event in all columns, null being equal to null.
 
-    One aggregation does both jobs, so that masses of copies collapse before the shuffle. Few enough
-    candidates also have their times broadcast, which keeps most known events out of that shuffle.
+    One aggregation does both jobs, so that masses of copies collapse before the shuffle. Known
+    events take part only within the candidates' time span or, if those are few, at their very times.
     """
-    if n_candidates <= MAX_BROADCAST_ROWS:
+    n_candidates, first_ts, last_ts = candidates.selectExpr("count(*)", "min(ts)", "max(ts)").first()
+    known = known.where(F.col("ts").between(first_ts, last_ts))
+    if fits_broadcast(n_candidates * FIELD_BYTES):
         known = known.join(F.broadcast(candidates.select("ts")), "ts", "semi")
     return (
         candidates.selectExpr(*EVENT_COLUMNS, "false AS is_known")

@@ -9,7 +9,7 @@ number of past dates in a single pass, and the update of a stored matrix by a ba
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -17,7 +17,7 @@ from fadeout.functions.aggregates import latest_entry, rounded_mean_sql
 from fadeout.functions.text import sql_text
 from fadeout.functions.times import midnight_ms
 from fadeout.operators.levels import level_changes
-from fadeout.operators.skew import sized_join
+from fadeout.operators.skew import FIELD_BYTES, sized_join
 from fadeout.schema import (
     CANCELLATION_PAGE,
     COUNT_FEATURES,
@@ -106,25 +106,21 @@ def feature_history(events: DataFrame, dates: Sequence[date]) -> DataFrame:
     return matrices.select("as_of", *matrices.columns[:-1])
 
 
-def tally_increments(history: DataFrame, new_events: DataFrame, n_new_events: int) -> DataFrame:
+def tally_increments(history: DataFrame, new_events: DataFrame) -> DataFrame:
     """What new events, however late, add to the tallies of their users over ``history``.
 
     Of the history, only the sessions and the stretches of time that the new events reach into are
-    aggregated again. ``n_new_events`` decides whether their keys are few enough to broadcast.
+    aggregated again. Their keys are looked up as hashes, which have a known size; a collision only
+    brings along history that cancels out.
     """
-    # Keys are hashed to bound their size. A collision only brings along history that cancels out.
-    session_hash = F.xxhash64(*SESSION_KEY).alias("key")
-    touched = new_events.select(session_hash).distinct()
-    context = sized_join(history.select("*", session_hash), touched, "key", n_new_events, "semi")
-    old_and_new = context.selectExpr(*SOURCE_COLUMNS, "0 AS period").unionByName(
-        new_events.selectExpr(*SOURCE_COLUMNS, "1 AS period")
-    )
-    return (
-        _session_tallies(old_and_new)
-        .where("period = 1")
-        .drop("period")
-        .join(_level_increments(history, new_events, n_new_events), "user_id")
-    )
+    extent = new_events.selectExpr(
+        "count(*) AS n_events",
+        "min(ts) AS first_ts",
+        "min(session_id) AS first_session",
+        "max(session_id) AS last_session",
+    ).first()
+    sessions = _session_increments(history, new_events, extent)
+    return sessions.join(_level_increments(history, new_events, extent), "user_id")
 
 
 def add_tallies(tallies: DataFrame, increments: DataFrame) -> DataFrame:
@@ -177,23 +173,48 @@ def _session_tallies(events: DataFrame) -> DataFrame:
     return pages.join(artists, ["user_id", "period"], "left").fillna({"n_session_artists": 0})
 
 
-def _level_increments(history: DataFrame, new_events: DataFrame, n_new_events: int) -> DataFrame:
+def _session_increments(history: DataFrame, new_events: DataFrame, extent: Row) -> DataFrame:
+    """The session tallies of the new events, as a period that follows their sessions' history."""
+    session_hash = F.xxhash64(*SESSION_KEY).alias("key")
+    session_id = F.col("session_id")
+    in_range = session_id.between(extent.first_session, extent.last_session) | session_id.isNull()
+    continued = sized_join(
+        history.where(in_range).select("*", session_hash),
+        new_events.select(session_hash).distinct(),
+        "key",
+        extent.n_events * FIELD_BYTES,
+        "semi",
+    )
+    old_and_new = continued.selectExpr(*SOURCE_COLUMNS, "0 AS period").unionByName(
+        new_events.selectExpr(*SOURCE_COLUMNS, "1 AS period")
+    )
+    return _session_tallies(old_and_new).where("period = 1").drop("period")
+
+
+def _level_increments(history: DataFrame, new_events: DataFrame, extent: Row) -> DataFrame:
     """Level changes gained per user. An unknown level that lands between two others loses one.
 
-    Of the history before a user's earliest new event, the last event of each level is enough to
-    tell what precedes it. The changes among those rows are the same with and without new events.
+    The gain is the count with the new events (sign 1) less the count without them (sign -1). Of the
+    history before the earliest new event, the last event of each level is enough for that.
     """
+
+    def thinned(events: DataFrame, before: Column) -> DataFrame:
+        kept_ts = F.when(F.col("ts") >= before, F.col("ts"))
+        last_events = events.groupBy("user_id", "level", kept_ts).agg(F.max("ts").alias("ts"))
+        return last_events.select("user_id", "ts", "level")
+
     user_hash = F.xxhash64("user_id").alias("key")
-    reach = new_events.groupBy(user_hash).agg(F.min("ts").alias("earliest_new_ts"))
-    before = (
-        sized_join(history.select("*", user_hash), reach, "key", n_new_events)
-        .groupBy("user_id", "level", F.expr("if(ts >= earliest_new_ts, ts, NULL)"))
-        .agg(F.max("ts").alias("ts"))
-        .select("user_id", "ts", "level")
+    of_affected_users = sized_join(
+        thinned(history, F.lit(extent.first_ts)).select("*", user_hash),
+        new_events.groupBy(user_hash).agg(F.min("ts").alias("first_ts")),
+        "key",
+        2 * extent.n_events * FIELD_BYTES,
     )
-    after = before.unionByName(new_events.select("user_id", "ts", "level"))
+    before = thinned(of_affected_users, F.col("first_ts"))
+    before = before.withColumn("sign", F.expr("explode(array(-1, 1))"))
+    both = before.unionByName(new_events.selectExpr("user_id", "ts", "level", "1 AS sign"))
     return (
-        level_changes(after)
-        .join(level_changes(before).withColumnRenamed(LEVEL_FEATURE, "n_before"), "user_id", "left")
-        .selectExpr("user_id", f"{LEVEL_FEATURE} - coalesce(n_before, 0) AS n_level_changes")
+        level_changes(both, timeline=["user_id", "sign"])
+        .groupBy("user_id")
+        .agg(F.expr(f"sum(sign * {LEVEL_FEATURE}) AS n_level_changes"))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from fadeout.functions.frames import report_frame
 from fadeout.operators.labels import churners, first_cancellations
-from fadeout.operators.skew import salted_join, with_next
+from fadeout.operators.skew import join_per_user, with_next
 from fadeout.runtime import materialize
 from fadeout.schema import CANCEL_PAGE, CANCELLATION_PAGE, SESSION_KEY, SONG_PAGE
 
@@ -61,7 +61,7 @@ def paths_before_cancellation(events: DataFrame) -> DataFrame:
     # Spark applies the rank limit before the shuffle: each task passes on three rows per user.
     backwards = Window.partitionBy("user_id").orderBy(F.desc("ts"), F.desc("page"))
     paths = (
-        salted_join(actions, cancellations, "user_id")
+        join_per_user(actions, cancellations)
         .where("ts < cancelled_ts")
         .select("user_id", "ts", "page")
         .distinct()

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fadeout.functions.aggregates import count_page, first_ts_of, has_page
-from fadeout.functions.times import interval_no, monday_of, week_no
-from fadeout.operators.skew import SLICE_MS, running_totals, salted_join
+from fadeout.functions.times import monday_of, week_no
+from fadeout.operators.skew import join_per_user, on_every_salt, with_salt, with_slice
 from fadeout.schema import CANCELLATION_PAGE, SUBMIT_DOWNGRADE_PAGE
 
 
@@ -43,18 +43,12 @@ def label_counts(labels: DataFrame) -> DataFrame:
 
 def with_user_label(events: DataFrame) -> DataFrame:
     """Add the user's 0/1 label to each event as ``churned``."""
-    return salted_join(events, churners(events), "user_id", "left").fillna({"churned": 0})
+    return join_per_user(events, churners(events), "left").fillna({"churned": 0})
 
 
 def with_cancellations_ahead(events: DataFrame) -> DataFrame:
     """Add the cancellation flag and, as ``churned``, the user's cancellations from this instant on."""
-    marks = _churner_instants(events).select("user_id", "ts", "churned")
-    flagged = flag_cancellations(events)
-    return (
-        flagged.join(marks, ["user_id", "ts"], "left")
-        .fillna({"churned": 0})
-        .select(*flagged.columns, "churned")
-    )
+    return _count_ahead(flag_cancellations(events), _cancellation_markers(events))
 
 
 def label_conflicts(events: DataFrame) -> DataFrame:
@@ -69,29 +63,49 @@ def label_conflicts(events: DataFrame) -> DataFrame:
             (F.max("ts") > first_ts_of(CANCELLATION_PAGE)).alias("went_on"),
         )
         .where("n_cancellations > 1 OR went_on")
+        .select("user_id")
     )
+    theirs = join_per_user(events, doubtful, "semi")
     return (
-        _churner_instants(events, doubtful)
+        _count_ahead(theirs, _cancellation_markers(events))
         .groupBy("user_id", "churned")
         .agg(
-            F.sum("n_events").alias("n_events"),
+            F.count("*").alias("n_events"),
             F.min("ts").alias("first_ts"),
             F.max("ts").alias("last_ts"),
         )
     )
 
 
-def _churner_instants(events: DataFrame, users: DataFrame | None = None) -> DataFrame:
-    """Per churner, or given user, and ``ts``: its events and the cancellations at or after it."""
-    instants = (
-        salted_join(events, churners(events) if users is None else users, "user_id", "semi")
-        .groupBy("user_id", "ts")
-        .agg(F.count("*").alias("n_events"), count_page(CANCELLATION_PAGE).alias("n_cancellations"))
+def _cancellation_markers(events: DataFrame) -> DataFrame:
+    """What each slice of a churner must know: its cancellations by ``ts``, and all later ones.
+
+    The marker for the later ones has no ``ts``.
+    """
+    sliced = with_slice(events)
+    n_cancellations = count_page(CANCELLATION_PAGE).alias("n_marked")
+    cancellations = sliced.where(F.col("page") == CANCELLATION_PAGE)
+    own = cancellations.groupBy("user_id", "slice", "ts").agg(n_cancellations)
+    from_here = Window.partitionBy("user_id").orderBy(F.desc("slice"))
+    later = (
+        sliced.groupBy("user_id", "slice")
+        .agg(n_cancellations)
+        .withColumn("n_marked", F.sum("n_marked").over(from_here) - F.col("n_marked"))
+        .where("n_marked > 0")
     )
-    backwards = running_totals(
-        instants, ["user_id"], -interval_no(SLICE_MS), [F.desc("ts")], {"ahead": "n_cancellations"}
+    return own.unionByName(later, allowMissingColumns=True)
+
+
+def _count_ahead(events: DataFrame, markers: DataFrame) -> DataFrame:
+    """Sort markers in among the events of each salted slice, and sum them from its end backwards."""
+    backwards = Window.partitionBy("slice", "user_id", "salt").orderBy(F.desc_nulls_first("ts"))
+    return (
+        with_salt(with_slice(events))
+        .unionByName(on_every_salt(markers), allowMissingColumns=True)
+        .withColumn("churned", F.coalesce(F.sum("n_marked").over(backwards), F.lit(0)))
+        .where("n_marked IS NULL")
+        .drop("slice", "salt", "n_marked")
     )
-    return backwards.selectExpr("user_id", "ts", "n_events", "ahead_so_far AS churned")
 
 
 def churn_kinds(events: DataFrame) -> DataFrame:

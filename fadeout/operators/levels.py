@@ -6,15 +6,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fadeout.operators.skew import inside_slice, with_slice
+from fadeout.runtime import checkpoint
 from fadeout.schema import LEVEL_FEATURE
 
 
-def level_changes(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Per user, the number of neighbouring events whose levels are both known and differ.
+def level_changes(
+    events: DataFrame, timeline: Sequence[str] = ("user_id",), by: Sequence[str] = ()
+) -> DataFrame:
+    """Per timeline, the number of neighbouring events whose levels are both known and differ.
 
     ``by`` names columns that divide time at whole hours. A change counts where its later event lies.
     """
-    keys = ["user_id", *by]
+    keys = [*timeline, *by]
     inside = inside_slice(keys, "level")
     slices = (
         with_slice(events.select(*keys, "ts", "level").distinct())
@@ -33,7 +36,7 @@ def level_changes(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
             F.expr("max(level) FILTER (WHERE closes) AS last_level"),
         )
     )
-    level_before = F.lag("last_level").over(Window.partitionBy("user_id").orderBy("slice"))
+    level_before = F.lag("last_level").over(Window.partitionBy(*timeline).orderBy("slice"))
     return (
         slices.withColumn("level_before", level_before)
         .groupBy(*keys)
@@ -46,7 +49,7 @@ def level_periods(events: DataFrame) -> DataFrame:
 
     Events without a level are passed over.
     """
-    pieces = _runs_inside_slices(events.where(F.col("level").isNotNull()))
+    pieces = checkpoint(_runs_inside_slices(events.where(F.col("level").isNotNull())))
     across = Window.partitionBy("user_id").orderBy("slice")
     carries_on = F.col("first_level").eqNullSafe(F.lag("last_level").over(across))
     slices = (

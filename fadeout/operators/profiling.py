@@ -9,7 +9,7 @@ from fadeout.functions.frames import aggregate_rows, report_frame, union_all
 from fadeout.functions.text import has_text_sql, sql_name, sql_text
 from fadeout.operators.cleaning import clean_events, has_user
 from fadeout.operators.labels import first_cancellations
-from fadeout.operators.skew import salted_join
+from fadeout.operators.skew import join_per_user
 from fadeout.schema import EVENT_COLUMNS, PROFILE_COLUMNS, SONG_COLUMNS, SONG_PAGE
 
 
@@ -94,7 +94,7 @@ def rule_violations(log: DataFrame) -> DataFrame:
         "before_registration": "ts < registration",
     }
     events = clean_events(log)
-    of_churners = salted_join(events, first_cancellations(events), "user_id")
+    of_churners = join_per_user(events, first_cancellations(events))
     copies = log.groupBy(*EVENT_COLUMNS).agg(F.count("*").alias("n_copies"))
     checks = [
         (

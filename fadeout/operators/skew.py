@@ -13,11 +13,13 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fadeout.functions.times import HOUR_MS, interval_no
-from fadeout.runtime import materialize
+from fadeout.runtime import checkpoint
 
 SLICE_MS = HOUR_MS
-JOIN_SALTS = 16
-MAX_BROADCAST_ROWS = 2_000_000
+SALTS = 16
+MAX_BROADCAST_BYTES = 64 * 2**20
+# What a number takes up in a broadcast table, with its share of the row's overhead.
+FIELD_BYTES = 24
 BUCKETS_PER_DOUBLING = 4096
 DRAW_BUCKET_BITS = 12
 
@@ -57,27 +59,43 @@ def with_next(rows: DataFrame, keys: Sequence[str], column: str, name: str) -> D
     )
 
 
-def salted_join(events: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join events to one row per key, spreading each key's events over several partitions.
+def with_salt(events: DataFrame) -> DataFrame:
+    """Add ``salt``, which spreads a key's events by time and copies of one event by partition."""
+    return events.withColumn("salt", F.expr(f"pmod(hash(ts) + bigint(spark_partition_id()), {SALTS})"))
 
-    Salting also puts a plain shuffle under both sides. Adaptive execution needs that to split a
-    partition further, and would not find it if ``lookup`` came straight from a grouping by ``key``.
+
+def on_every_salt(rows: DataFrame) -> DataFrame:
+    """One copy of each row per salt, so that salted events meet it wherever they land."""
+    return rows.withColumn("salt", F.expr(f"explode(sequence(0L, {SALTS - 1}L))"))
+
+
+def join_per_user(events: DataFrame, users: DataFrame, how: str = "inner") -> DataFrame:
+    """Join events to one row of a few numbers per user, which is computed and measured right away.
+
+    Left to itself, Spark would shuffle all events before it learnt that the other side is small.
     """
-    spread = events.withColumn("_salt", F.expr(f"pmod(hash(ts), {JOIN_SALTS})"))
-    copies = lookup.withColumn("_salt", F.expr(f"explode(sequence(0, {JOIN_SALTS - 1}))"))
-    return spread.join(copies, [key, "_salt"], how).drop("_salt")
+    users = checkpoint(users)
+    row_bytes = f"octet_length(user_id) + {FIELD_BYTES * len(users.columns)}"
+    n_bytes = users.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
+    return sized_join(events, users, "user_id", n_bytes, how)
 
 
 def sized_join(
-    events: DataFrame, lookup: DataFrame, key: str, max_lookup_rows: int, how: str = "inner"
+    events: DataFrame, lookup: DataFrame, key: str, lookup_bytes: int, how: str = "inner"
 ) -> DataFrame:
-    """Join events to a lookup of a few numbers per key, whose rows the caller has counted.
+    """Join events to one row per key: by broadcast up to a size, and by a salted shuffle beyond it.
 
-    A small lookup is broadcast, so the events are not shuffled; a large one takes the salted join.
+    Salting also puts a plain shuffle under both sides. Adaptive execution needs that to split a
+    partition further, and would not find it if ``lookup`` came straight from a grouping by ``key``.
     """
-    if max_lookup_rows <= MAX_BROADCAST_ROWS:
+    if fits_broadcast(lookup_bytes):
         return events.join(F.broadcast(lookup), key, how)
-    return salted_join(events, lookup, key, how)
+    return with_salt(events).join(on_every_salt(lookup).hint("merge"), [key, "salt"], how).drop("salt")
+
+
+def fits_broadcast(n_bytes: int) -> bool:
+    """Whether a lookup of at most this size may be sent to every executor."""
+    return n_bytes <= MAX_BROADCAST_BYTES
 
 
 def running_totals(
@@ -128,10 +146,10 @@ def magnitude_bucket(name: str) -> Column:
 def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Add each row's ``position`` from 0 in a total order, and the row count ``n_rows``.
 
-    Range bounds come from a sample, so the ranges are written down before they are read twice.
+    Range bounds come from a sample, so the ranges are checkpointed before they are read twice.
     """
     ranged = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
-    return _number(materialize(ranged, "ranges"), [], F.col("_range"), order).drop("_range")
+    return _number(checkpoint(ranged), [], F.col("_range"), order).drop("_range")
 
 
 def with_random_position(rows: DataFrame, keys: Sequence[str], seed: int) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fadeout.functions.aggregates import latest, rounded_mean_sql
 from fadeout.functions.times import DAY_MS, HOUR_MS, MINUTE_MS
-from fadeout.operators.skew import inside_slice, salted_join, with_slice
+from fadeout.operators.skew import inside_slice, join_per_user, with_slice
 from fadeout.schema import ARTIST_FEATURE, COUNT_PAGES, MEAN_PAGES, SESSION_KEY, SONG_PAGE
 
 TREND_MS = 14 * DAY_MS
@@ -110,7 +110,7 @@ def _breaks_and_days(events: DataFrame) -> DataFrame:
 def _listening_trend(events: DataFrame) -> DataFrame:
     last_seen = events.groupBy("user_id").agg(F.max("ts").alias("last_ts"))
     return (
-        salted_join(events.where(F.col("page") == SONG_PAGE), last_seen, "user_id")
+        join_per_user(events.where(F.col("page") == SONG_PAGE), last_seen)
         .withColumn("fortnights_ago", F.expr(f"(last_ts - ts) div {TREND_MS}"))
         .groupBy("user_id")
         .agg(

@@ -78,7 +78,7 @@ class FeatureStore:
         events = self._events.read(EVENT_SCHEMA, [batch])
         if self._base is None and not earlier:
             return user_tallies(events)
-        increments = tally_increments(self.history(earlier), events, events.count())
+        increments = tally_increments(self.history(earlier), events)
         return add_tallies(self._users.read(for_keys_of=events), increments)
 
     def _upsert(self, batch: str, tallies: DataFrame) -> None:
@@ -112,7 +112,7 @@ def refresh_from_lines(store: FeatureStore, lines: DataFrame, batch_ms: int = WE
         arrived = lines.where(f"received_at BETWEEN TIMESTAMP_NTZ'{start}' AND TIMESTAMP_NTZ'{end}'")
         with cached(parse_json_lines(arrived)) as parsed:
             quarantine(parsed, f"{store.path}/quarantine", batch)
-            store.add(batch, unseen_events(clean_events(accepted(parsed)), store.history(), n_lines))
+            store.add(batch, unseen_events(clean_events(accepted(parsed)), store.history()))
         store.catch_up()
         added.append(batch)
     return added

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from fadeout.functions.frames import as_records
-from fadeout.models.classifiers import ChurnModel, logistic
+from fadeout.models.classifiers import ChurnModel, fit_on
 from fadeout.models.encoding import Encoder
 from fadeout.models.evaluation import auc_of
 from fadeout.models.selection import FamilyResult, GridPoint, compare_families, tune_logistic
@@ -46,22 +46,21 @@ def train_churn_model(
     train, test = spark.read.parquet(train_path), spark.read.parquet(test_path)
     checks = validate_feature_files(train, test)
     encoder = Encoder.fit(train)
+    rows = encoder.training_rows(train)
 
-    with encoder.training_rows(train) as rows:
+    def fit_and_test() -> tuple[ChurnModel, float | None]:
+        model = ChurnModel(encoder, fit_on(rows) if encoder.has_both_labels else None)
+        return model, auc_of(model.score(test))
 
-        def fit_and_test() -> tuple[ChurnModel, float | None]:
-            model = ChurnModel(encoder, logistic().fit(rows) if encoder.has_both_labels else None)
-            return model, auc_of(model.score(test))
-
-        families, tuning, (final, test_auc), files = run_concurrently(
-            spark,
-            [
-                lambda: compare_families(encoder, rows),
-                lambda: tune_logistic(encoder, rows),
-                fit_and_test,
-                lambda: {check.pop("split"): check for check in as_records(checks)},
-            ],
-        )
+    families, tuning, (final, test_auc), files = run_concurrently(
+        spark,
+        [
+            lambda: compare_families(encoder, rows),
+            lambda: tune_logistic(encoder, rows),
+            fit_and_test,
+            lambda: {check.pop("split"): check for check in as_records(checks)},
+        ],
+    )
     if model_path:
         final.save(spark, model_path)
 

@@ -115,8 +115,7 @@ def compare_model_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six classifier families by three-fold cross-validated AUC, with the best marked."""
     train = train_file(spark, data_dir)
     encoder = Encoder.fit(train)
-    with encoder.training_rows(train) as rows:
-        results = selection.compare_families(encoder, rows)
+    results = selection.compare_families(encoder, encoder.training_rows(train))
     schema = "model string, cv_auc double, train_auc double, is_best boolean"
     return report_frame(spark, results, schema)
 
@@ -125,8 +124,7 @@ def tune_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logistic regression's 108 settings by cross-validated AUC, with the best marked."""
     train = train_file(spark, data_dir)
     encoder = Encoder.fit(train)
-    with encoder.training_rows(train) as rows:
-        tuning = selection.tune_logistic(encoder, rows)
+    tuning = selection.tune_logistic(encoder, encoder.training_rows(train))
     schema = "max_iter int, reg_param double, threshold double, cv_auc double, is_best boolean"
     return report_frame(spark, tuning.grid, schema)
 

@@ -17,6 +17,9 @@ MAX_CONCURRENT_JOBS = 12
 SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The log's narrow columns compress so well that a megabyte is already a second of work.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -29,19 +32,32 @@ def open_session(app_name: str, settings: Mapping[str, str] | None = None) -> Sp
     return SparkSession.builder.appName(app_name).config(map=config).getOrCreate()
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """A fresh path in the shared folder that the cluster names in ``spark.checkpoint.dir``.
+def _shared_folder(spark: SparkSession) -> str:
+    """The folder that the cluster names in ``spark.checkpoint.dir``.
 
     Only a local session without that setting falls back to a temporary folder.
     """
     context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="fadeout-"))
-        root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="fadeout-"))
+    return context.getCheckpointDir()
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """A fresh path in the cluster's shared folder."""
+    return f"{_shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """Cut lineage in the shared folder, keeping the frame's partitions and the order within them."""
+    folder, context = _shared_folder(frame.sparkSession), frame.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return frame.checkpoint()
 
 
 def materialize(frame: DataFrame, label: str, by: Sequence[str] = ()) -> DataFrame:

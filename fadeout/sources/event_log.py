@@ -42,13 +42,13 @@ def merge_events(candidates: DataFrame, path: str, load: str) -> None:
     stopped run had added is found again by the next one, so repeating a merge is always safe.
     """
     with cached(candidates):
-        rows_by_date = dict(candidates.groupBy(event_date()).count().collect())
-        on_these_dates = F.col("event_date").isin([day for day in rows_by_date if day])
-        if None in rows_by_date:
+        dates = {day for (day,) in candidates.select(event_date()).distinct().collect()}
+        on_these_dates = F.col("event_date").isin(sorted(dates - {None}))
+        if None in dates:
             on_these_dates |= F.col("event_date").isNull()
         known = read_loads(candidates.sparkSession, path).where(on_these_dates)
-        additions = unseen_events(candidates, known, sum(rows_by_date.values()))
-        filesystem.add_partitioned(_dated(additions, load), path, "event_date")
+        additions = _dated(unseen_events(candidates, known), load)
+        filesystem.add_partitioned(additions, path, "event_date")
 
 
 def _dated(log: DataFrame, load: str) -> DataFrame:

@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from fadeout.operators import skew
 from fadeout.runtime import open_session
 from tests import awkward
 
@@ -39,3 +40,10 @@ def awkward_dir(spark, tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory):
     return awkward.write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["broadcast", "shuffled"])
+def either_join(request, monkeypatch):
+    """Run a test as it is, and again as if every lookup were too large to broadcast."""
+    if request.param == "shuffled":
+        monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", -1)

@@ -22,7 +22,7 @@ from tests.support import START, event, log_frame, run_sql
 def shuffled(spark, awkward_dir):
     train = inputs.train_file(spark, awkward_dir)
     encoder = Encoder.fit(train)
-    return resampling.shuffled_by_class(encoder.encode(train)), encoder
+    return resampling.shuffled_by_class(train, encoder), encoder
 
 
 def auc_of(scored):
@@ -35,7 +35,7 @@ def sql_frame(statement, data_dir):
 
 
 def points_of(rows, churned):
-    return [tuple(row.features) for row in rows.where(f"churned = {churned}").collect()]
+    return [tuple(row.inputs) for row in rows.where(f"churned = {churned}").collect()]
 
 
 @pytest.mark.parametrize(

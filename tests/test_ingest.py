@@ -8,7 +8,6 @@ import pytest
 from fadeout.functions.frames import report_frame
 from fadeout.functions.times import DAY_MS
 from fadeout.operators.cleaning import unseen_events
-from fadeout.operators.skew import MAX_BROADCAST_ROWS
 from fadeout.plans.ingest import ingest_files, merge_lines, read_quarantine
 from fadeout.schema import EVENT_COLUMNS
 from fadeout.sources.event_files import EventFiles
@@ -107,11 +106,10 @@ def test_ingesting_never_touches_an_existing_log(spark, tmp_path):
     assert [path.name for path in tmp_path.rglob("*")] == ["log"]
 
 
-@pytest.mark.parametrize("n_declared", [4, MAX_BROADCAST_ROWS + 1], ids=["broadcast", "shuffled"])
-def test_null_equals_null_but_not_empty_text(spark, n_declared):
+def test_null_equals_null_but_not_empty_text(spark, either_join):
     known = log_frame(spark, [event(artist=None)] * 2)
     candidates = log_frame(spark, [event(artist=None), event(artist=""), event(artist=""), event(ts=1)])
-    unseen = unseen_events(candidates, known, n_declared)
+    unseen = unseen_events(candidates, known)
     assert_same_rows(unseen.select("ts", "artist").collect(), [(START, ""), (1, None)])
 
 

@@ -19,12 +19,11 @@ from tests.support import matrix_frame, user
 def training(spark, awkward_dir):
     train = inputs.train_file(spark, awkward_dir)
     encoder = Encoder.fit(train)
-    with encoder.training_rows(train) as rows:
-        yield encoder, rows
+    return encoder, encoder.training_rows(train)
 
 
 def brute_force_cv_auc(rows, penalty):
-    x, y, fold = map(np.array, zip(*((r.features.toArray(), r.churned, r.fold) for r in rows)))
+    x, y, fold = map(np.array, zip(*((r.inputs, r.churned, r.fold) for r in rows)))
     fits = [fit_logistic(x[fold != no], y[fold != no], penalty)[1] for no in range(N_FOLDS)]
     return np.mean([pairwise_auc(y[fold == no], x[fold == no] @ fit) for no, fit in enumerate(fits)])
 
@@ -57,8 +56,7 @@ def test_a_fit_that_hits_its_limit_is_repeated_with_the_next(training):
 def test_two_users_are_too_few_to_validate_but_break_nothing(spark):
     train = matrix_frame(spark, [user("a", 0), user("b", 1, num_of_upgrades_submitted=1)])
     encoder = Encoder.fit(train)
-    with encoder.training_rows(train) as rows:
-        results = selection.compare_families(encoder, rows)
+    results = selection.compare_families(encoder, encoder.training_rows(train))
     assert [result.cv_auc for result in results] == [None] * 6
     assert [result.is_best for result in results] == [True] + [False] * 5
 

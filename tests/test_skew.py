@@ -26,10 +26,10 @@ def test_next_value_crosses_slices(instants):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi"])
-def test_salting_neither_loses_nor_multiplies_rows(spark, instants, how):
+def test_joining_neither_loses_nor_multiplies_rows(spark, instants, how, either_join):
     lookup = report_frame(spark, [("hot", 1), ("2", 2), ("absent", 3)], "user_id string, n int")
-    salted = skew.salted_join(instants, lookup, "user_id", how)
-    assert rows_of(salted) == rows_of(instants.join(lookup, "user_id", how))
+    joined = skew.join_per_user(instants, lookup, how)
+    assert rows_of(joined) == rows_of(instants.join(lookup, "user_id", how))
 
 
 def test_running_totals_hold_at_every_magnitude(spark):
