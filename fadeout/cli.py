@@ -18,7 +18,7 @@ from fadeout.plans.training import train_churn_model
 from fadeout.runtime import open_session
 from fadeout.sources.event_files import FILE_TYPES, EventFiles
 from fadeout.sources.event_log import read_log
-from fadeout.sources.tables import SCHEMAS
+from fadeout.sources.tables import BATCH_BYTES, SCHEMAS, stream_files
 from fadeout.streaming.aggregates import HourlyActivity, UserState
 from fadeout.streaming.clean_log import CleanLog
 from fadeout.streaming.features import LiveFeatures
@@ -79,8 +79,7 @@ def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Maintain a table from the Parquet files that arrive in a folder."""
     job, table = STREAMS[args.name]
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", args.batch_bytes)
-    source = reader.option("recursiveFileLookup", "true").parquet(args.source)
+    source = stream_files(spark, args.source, SCHEMAS[table], args.batch_bytes)
     job(spark, args.output).start(source, args.every).awaitTermination()
 
 
@@ -121,7 +120,7 @@ def build_parser() -> argparse.ArgumentParser:
     streams.add_argument("source")
     streams.add_argument("output")
     streams.add_argument("--every", help="keep running at an interval such as '5 minutes'")
-    streams.add_argument("--batch-bytes", type=int, default=2**40, help="input per micro-batch")
+    streams.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="input per batch")
     return parser
 
 

@@ -53,6 +53,6 @@ def clock_time(epoch_ms: Column) -> Column:
     return F.timestamp_add("MILLISECOND", epoch_ms, F.expr(_EPOCH_SQL))
 
 
-def epoch_millis(utc_time: Column) -> Column:
-    """UTC clock time without a zone as whole epoch milliseconds."""
-    return F.timestamp_diff("MILLISECOND", F.expr(_EPOCH_SQL), utc_time)
+def epoch_millis(name: str) -> Column:
+    """A column of UTC clock times without a zone as whole epoch milliseconds."""
+    return F.expr(f"({name} - {_EPOCH_SQL}) div INTERVAL '0.001' SECOND")

@@ -91,7 +91,8 @@ class Encoder:
     def scale(self, matrix: DataFrame) -> DataFrame:
         """The usable rows with scaled numbers, ``<category>_indexed`` and the index ``label``.
 
-        Values beyond the training range are not clipped, and a constant column becomes 0.5.
+        Values beyond the training range are not clipped, and a constant column becomes 0.5. The
+        vector ``features`` holds the same inputs in the order of :attr:`input_names`.
         """
         inputs = self._input_sql()
         return matrix.where(self.is_usable()).withColumns(
@@ -99,6 +100,7 @@ class Encoder:
                 **{name: F.expr(inputs[name]) for name in self.ranges},
                 **{f"{name}_indexed": F.expr(inputs[name]) for name in self.category_counts},
                 "label": F.expr(_index_sql("churned", self.label_counts)),
+                "features": array_to_vector(F.expr(f"array({', '.join(inputs.values())})")),
             }
         )
 

@@ -35,8 +35,8 @@ def tree_importance(
     """Per tree ensemble, each input's share of the impurity that its splits remove, and its place."""
     spark, encoder, ranking = train.sparkSession, Encoder.fit(train), []
     if encoder.has_both_labels:
-        with encoder.training_rows(train) as rows:
-            fits = run_concurrently(spark, (partial(FAMILIES[name]().fit, rows) for name in families))
+        rows = encoder.training_rows(train)
+        fits = run_concurrently(spark, (partial(fit_on, rows, FAMILIES[f]()) for f in families))
         for family, fit in zip(families, fits):
             shares = by_size(encoder.input_names, fit.featureImportances.toArray().tolist())
             ranking += [(family, *item, place) for place, item in enumerate(shares.items(), 1)]

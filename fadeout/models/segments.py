@@ -7,7 +7,6 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fadeout.functions.frames import report_frame
 from fadeout.functions.text import sql_name
 from fadeout.models.classifiers import MODEL_SEED
 from fadeout.models.encoding import partitions_for

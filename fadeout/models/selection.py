@@ -13,15 +13,18 @@ from typing import NamedTuple
 from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame
 
+from fadeout.functions.frames import union_all
 from fadeout.models.classifiers import FAMILIES, ChurnModel, fit_on, logistic, with_score
 from fadeout.models.encoding import N_FOLDS, Encoder
-from fadeout.models.evaluation import THRESHOLDS, auc_of_each
+from fadeout.models.evaluation import THRESHOLDS, auc_of_each, threshold_metrics
 from fadeout.runtime import run_concurrently
 
 # The grid searched for the logistic regression, next to the thresholds.
 ITERATION_LIMITS = (100, 200, 300)
 PENALTIES = (0.001, 0.01, 0.1, 1.0, 3.0, 5.0)
 
+FINE_THRESHOLDS = tuple(percent / 100 for percent in range(5, 100, 5))
+
 
 @dataclass(frozen=True)
 class Validation:
@@ -136,5 +139,23 @@ def tune_logistic(
     return Tuning(grid, best, ChurnModel(encoder, refitted))
 
 
+def tune_threshold(
+    encoder: Encoder, rows: DataFrame, thresholds: Sequence[float] = FINE_THRESHOLDS
+) -> DataFrame:
+    """The final model's precision, recall and F1 at each threshold, with the best F1 marked.
+
+    AUC is blind to the threshold, and choosing it on the test users would flatter the model. So
+    every training user is scored by the fit that did not see their fold.
+    """
+
+    def held_out_scores(fold: int) -> DataFrame:
+        fitted = fit_on(rows.where(f"fold != {fold}")) if encoder.has_both_labels else None
+        return with_score(fitted, rows.where(f"fold = {fold}"))
+
+    folds = (partial(held_out_scores, fold) for fold in range(N_FOLDS))
+    metrics = threshold_metrics(union_all(run_concurrently(rows.sparkSession, folds)), thresholds)
+    return metrics.selectExpr("*", "row_number() OVER (ORDER BY f1 DESC, threshold) = 1 AS is_best")
+
+
 def _first_best(aucs: Sequence[float | None]) -> int:
     return max(range(len(aucs)), key=lambda no: -1 if aucs[no] is None else aucs[no])

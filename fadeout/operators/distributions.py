@@ -67,22 +67,47 @@ def _for_every(features: Sequence[str], results: DataFrame) -> DataFrame:
 
 def label_comparison(matrix: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Range, interpolated quartiles and mean of each feature, for churners and non-churners."""
+    return _boxes(_label_histogram(matrix, features))
+
+
+def label_outliers(matrix: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+    """Per feature and label, the whiskers of its box plot and the number of users beyond each.
+
+    A whisker ends at the last value within 1.5 interquartile ranges of the box.
+    """
+    histogram = _label_histogram(matrix, features)
+    two_per_feature = _boxes(histogram).selectExpr(
+        "feature", "label", "q1 - 1.5D * (q3 - q1) AS low", "q3 + 1.5D * (q3 - q1) AS high"
+    )
+    return (
+        histogram.join(F.broadcast(two_per_feature), ["feature", "label"])
+        .groupBy("feature", "label")
+        .agg(
+            F.expr("min(value) FILTER (WHERE value >= round(low, 9)) AS low_whisker"),
+            F.expr("max(value) FILTER (WHERE value <= round(high, 9)) AS high_whisker"),
+            F.expr("sum(if(value < round(low, 9), n, 0)) AS n_below"),
+            F.expr("sum(if(value > round(high, 9), n, 0)) AS n_above"),
+        )
+    )
+
+
+def _label_histogram(matrix: DataFrame, features: Sequence[str]) -> DataFrame:
     histogram = (
         long_form(matrix, features, "feature", "double", keep=["churned"])
         .groupBy("feature", F.expr("if(churned = 1, 'churner', 'non-churner') AS label"), "value")
         .agg(F.count("*").alias("n"))
     )
     keys = ["feature", "label"]
-    return (
-        running_totals(histogram, keys, magnitude_bucket("value"), ["value"], {"users": "n"})
-        .groupBy(*keys)
-        .agg(
-            F.sum("n").alias("n_users"),
-            F.min("value").alias("min_value"),
-            *(_quantile(share).alias(name) for name, share in QUARTILES.items()),
-            F.max("value").alias("max_value"),
-            F.expr("sum(value * n) / sum(n) AS mean"),
-        )
+    return running_totals(histogram, keys, magnitude_bucket("value"), ["value"], {"users": "n"})
+
+
+def _boxes(histogram: DataFrame) -> DataFrame:
+    return histogram.groupBy("feature", "label").agg(
+        F.sum("n").alias("n_users"),
+        F.min("value").alias("min_value"),
+        *(_quantile(share).alias(name) for name, share in QUARTILES.items()),
+        F.max("value").alias("max_value"),
+        F.expr("sum(value * n) / sum(n) AS mean"),
     )
 
 

@@ -60,7 +60,10 @@ def with_next(rows: DataFrame, keys: Sequence[str], column: str, name: str) -> D
 
 
 def with_salt(events: DataFrame) -> DataFrame:
-    """Add ``salt``, which spreads a key's events by time and copies of one event by partition."""
+    """Add ``salt``, which spreads a key's events by time and copies of one event by partition.
+
+    Unlike a random salt, it comes out the same when a lost partition is computed again.
+    """
     return events.withColumn("salt", F.expr(f"pmod(hash(ts) + bigint(spark_partition_id()), {SALTS})"))
 
 
@@ -109,8 +112,9 @@ def running_totals(
 
     Each entry of ``amounts`` adds ``<name>_so_far``, which includes the current row, and
     ``<name>_total``. ``bucket`` must not decrease along ``order``; it and the keys must not be null.
+    The rows are read twice, for the sums inside buckets and across them, so they are checkpointed.
     """
-    bucketed = rows.withColumn("_bucket", bucket)
+    bucketed = checkpoint(rows.withColumn("_bucket", bucket))
     whole_key = Window.partitionBy(*keys)
     up_to_bucket = whole_key.orderBy("_bucket")
     up_to_row = (
@@ -144,12 +148,8 @@ def magnitude_bucket(name: str) -> Column:
 
 
 def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Add each row's ``position`` from 0 in a total order, and the row count ``n_rows``.
-
-    Range bounds come from a sample, so the ranges are checkpointed before they are read twice.
-    """
-    ranged = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
-    return _number(checkpoint(ranged), [], F.col("_range"), order).drop("_range")
+    """Add each row's ``position`` from 0 in a total order, and the row count ``n_rows``."""
+    return _number(rows.repartitionByRange(*order), [], F.spark_partition_id(), order)
 
 
 def with_random_position(rows: DataFrame, keys: Sequence[str], seed: int) -> DataFrame:

@@ -92,7 +92,7 @@ def refresh_from_lines(store: FeatureStore, lines: DataFrame, batch_ms: int = WE
     An event counts once, however often it is sent. A batch is named after its interval and its
     lines: a finished one is skipped, and one that has grown since is applied again for the rest.
     """
-    interval = F.floor(epoch_millis(F.col("received_at")) / batch_ms)
+    interval = F.floor(epoch_millis("received_at") / batch_ms)
     intervals = (
         lines.groupBy(interval.alias("no"))
         .agg(

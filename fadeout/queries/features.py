@@ -80,6 +80,11 @@ def label_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return distributions.label_comparison(features.feature_matrix(events(spark, data_dir)))
 
 
+def label_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whiskers and outliers of each training feature's box plot, by label."""
+    return distributions.label_outliers(train_file(spark, data_dir))
+
+
 def approx_label_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quartiles of each training feature, for churners and non-churners."""
     return sketches.approx_label_quartiles(train_file(spark, data_dir))

@@ -73,6 +73,19 @@ SELECT feature, if(churned = 1, 'churner', 'non-churner') AS label, count(*) AS
     quantile_cont(value, 0.75) AS q3, max(value) AS max_value, avg(value) AS mean
 FROM ({feature_values_of("matrix")}) GROUP BY feature, label"""
 
+LABEL_OUTLIERS = f"""
+WITH cells AS (
+    SELECT *, if(churned = 1, 'churner', 'non-churner') AS label
+    FROM ({feature_values_of("churn_train")})),
+boxes AS (
+    SELECT feature, label, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.75) AS q3,
+        round(2.5 * q1 - 1.5 * q3, 9) AS low, round(2.5 * q3 - 1.5 * q1, 9) AS high
+    FROM cells GROUP BY feature, label)
+SELECT feature, label, min(value) FILTER (value >= low) AS low_whisker,
+    max(value) FILTER (value <= high) AS high_whisker,
+    count(*) FILTER (value < low) AS n_below, count(*) FILTER (value > high) AS n_above
+FROM cells JOIN boxes USING (feature, label) GROUP BY feature, label"""
+
 _NUMERIC_COLUMNS = f"(SELECT unnest({['churned', *FEATURES]}) AS name)"
 FEATURE_CORRELATIONS = f"""
 WITH cells AS (

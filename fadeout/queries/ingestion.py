@@ -12,6 +12,7 @@ from fadeout.schema import EVENT_COLUMNS
 from fadeout.sources import json_events
 from fadeout.sources.event_files import EventFiles, restore_delimited_files, restore_json_files
 from fadeout.sources.event_log import INITIAL_LOAD, read_loads, read_log, write_log
+from fadeout.sources.parsed import outcome_counts
 from fadeout.sources.tables import read_table
 
 
@@ -52,3 +53,8 @@ def infer_json_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bad lines and late events in each landed JSON file."""
     return json_events.landing_report(read_table(spark, data_dir, "json_lines"))
+
+
+def rejection_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many landed JSON lines are accepted, and how many are set aside for each reason."""
+    return outcome_counts(json_events.parse_json_lines(read_table(spark, data_dir, "json_lines")))

@@ -62,3 +62,11 @@ SELECT file_name, count(*) AS n_lines, count(*) FILTER (is_accepted) AS n_accept
     count(*) FILTER (NOT is_object) AS n_malformed, n_lines - n_accepted - n_malformed AS n_invalid,
     count(*) FILTER (delay > 3600000) AS n_late, max(delay) AS max_delay_ms
 FROM delays GROUP BY file_name"""
+
+REJECTION_REASONS = f"""
+WITH {LANDED}
+SELECT CASE WHEN NOT is_object THEN 'malformed' WHEN NOT numbers_fit THEN 'bad_number'
+        WHEN ts IS NULL THEN 'missing_ts' WHEN page IS NULL THEN 'missing_page'
+        ELSE 'accepted' END AS outcome,
+    count(*) AS n_lines
+FROM json_judged GROUP BY outcome"""

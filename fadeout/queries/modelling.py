@@ -26,7 +26,7 @@ def scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     n_skipped = both.select(F.count_if(~encoder.is_usable())).first()[0]
     logger.info("skipped %d rows with a null or unseen gender", n_skipped)
-    return encoder.scale(both).drop("churned", *encoder.category_counts)
+    return encoder.scale(both).drop("churned", "features", *encoder.category_counts)
 
 
 def category_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,6 +129,13 @@ def tune_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_frame(spark, tuning.grid, schema)
 
 
+def tune_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Risk thresholds from 0.05 to 0.95 by their cross-validated F1, with the best marked."""
+    train = train_file(spark, data_dir)
+    encoder = Encoder.fit(train)
+    return selection.tune_threshold(encoder, encoder.training_rows(train))
+
+
 def train_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole modelling job on the two feature files, and return its summary as one row."""
     report = training.train_churn_model(

@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fadeout.functions.frames import union_all
 from fadeout.operators import cleaning, profiling
+from fadeout.operators.splitting import SIDES
 from fadeout.queries.inputs import raw_log
 from fadeout.sources.tables import read_as_stored
 
@@ -48,3 +50,12 @@ def validate_feature_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.validate_feature_files(
         read_as_stored(spark, data_dir, "churn_train"), read_as_stored(spark, data_dir, "churn_test")
     )
+
+
+def inspect_feature_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nulls and blanks of each column of the train and test files, to see where gaps lie."""
+    files = {side: read_as_stored(spark, data_dir, f"churn_{side}") for side in SIDES}
+    return union_all(
+        profiling.column_profile(matrix).selectExpr(f"'{side}' AS split", "*")
+        for side, matrix in files.items()
+    )

@@ -12,14 +12,23 @@ def _nulls_in(columns) -> str:
     return "(" + " + ".join(f"({name} IS NULL)::INT" for name in columns) + ")"
 
 
-LOG_PROFILE = union_sql(
-    f"""
-    SELECT '{name}' AS column_name, {_type_name(f"typeof(max({name}))")} AS data_type,
-        count(*) AS n_rows, count(*) FILTER ({name} IS NULL) AS n_null,
-        if(data_type = 'string',
-            count(*) FILTER (NOT regexp_matches({name}::VARCHAR, '{VISIBLE}')), NULL) AS n_blank
-    FROM listen_log"""
-    for name in EVENT_COLUMNS
+def _profile_of(table: str, columns) -> str:
+    return union_sql(
+        f"""
+        SELECT '{name}' AS column_name, {_type_name(f"typeof(max({name}))")} AS data_type,
+            count(*) AS n_rows, count(*) FILTER ({name} IS NULL) AS n_null,
+            if(data_type = 'string',
+                count(*) FILTER (NOT regexp_matches({name}::VARCHAR, '{VISIBLE}')), NULL) AS n_blank
+        FROM {table}"""
+        for name in columns
+    )
+
+
+LOG_PROFILE = _profile_of("listen_log", EVENT_COLUMNS)
+
+FEATURE_FILE_PROFILES = union_sql(
+    f"SELECT '{side}' AS split, * FROM ({_profile_of(f'churn_{side}', MATRIX_COLUMNS)})"
+    for side in ("train", "test")
 )
 
 NUMERIC_SUMMARY = union_sql(

@@ -9,11 +9,11 @@ from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from fadeout.functions.times import event_date
 from fadeout.operators.cleaning import unseen_events
-from fadeout.runtime import cached
 from fadeout.schema import EVENT_COLUMNS, EVENT_SCHEMA
 from fadeout.sources import filesystem
 
 INITIAL_LOAD = "initial"
+_NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 _STORED_SCHEMA = StructType(
     [*EVENT_SCHEMA, StructField("load", StringType()), StructField("event_date", DateType())]
 )
@@ -38,17 +38,16 @@ def read_loads(spark: SparkSession, path: str) -> DataFrame:
 def merge_events(candidates: DataFrame, path: str, load: str) -> None:
     """Add each distinct event that the log lacks, once, to the folder of its own date.
 
-    Only the dates of the candidates are read, and stored files are never rewritten. Whatever a
-    stopped run had added is found again by the next one, so repeating a merge is always safe.
+    Only the candidates' dates are read, and stored files are never rewritten. Whatever a stopped run
+    had added is found again by the next one, so repeating a merge is always safe. The candidates are
+    read several times and should be cached.
     """
-    with cached(candidates):
-        dates = {day for (day,) in candidates.select(event_date()).distinct().collect()}
-        on_these_dates = F.col("event_date").isin(sorted(dates - {None}))
-        if None in dates:
-            on_these_dates |= F.col("event_date").isNull()
-        known = read_loads(candidates.sparkSession, path).where(on_these_dates)
-        additions = _dated(unseen_events(candidates, known), load)
-        filesystem.add_partitioned(additions, path, "event_date")
+    spark = candidates.sparkSession
+    dates = {str(day or _NO_DATE) for (day,) in candidates.select(event_date()).distinct().collect()}
+    stored = filesystem.matching(spark, f"{path}/event_date=*")
+    touched = [folder for folder in stored if folder.rpartition("=")[2] in dates]
+    additions = unseen_events(candidates, spark.read.schema(EVENT_SCHEMA).parquet(*touched))
+    filesystem.add_partitioned(_dated(additions, load), path, "event_date")
 
 
 def _dated(log: DataFrame, load: str) -> DataFrame:

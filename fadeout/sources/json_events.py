@@ -93,7 +93,7 @@ def landing_report(lines: DataFrame, late_after_ms: int = HOUR_MS) -> DataFrame:
     """Per landed file: accepted, malformed and invalid lines, and how late its events arrived."""
     return (
         parse_json_lines(lines)
-        .withColumn("received_ms", epoch_millis(F.col("received_at")))
+        .withColumn("received_ms", epoch_millis("received_at"))
         .groupBy("file_name")
         .agg(
             F.count("*").alias("n_lines"),

@@ -5,6 +5,8 @@ from pyspark.sql.types import StructType
 
 from fadeout.schema import EVENT_SCHEMA, MATRIX_SCHEMA
 
+BATCH_BYTES = 2**40
+
 
 def _line_origin() -> StructType:
     return StructType().add("line_id", "long").add("file_name", "string").add("line_no", "long")
@@ -37,8 +39,17 @@ def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
-    """A table as a stream of its files. Options such as ``maxBytesPerTrigger`` size the batches."""
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """A table as a stream of its files."""
     # A file stream takes a folder or a pattern; as a pattern, the path may also be a single file.
-    pattern = table_path(data_dir, "{" + name + "}")
-    return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(pattern)
+    return stream_files(spark, table_path(data_dir, "{" + name + "}"), SCHEMAS[name], batch_bytes)
+
+
+def stream_files(
+    spark: SparkSession, path: str, schema: StructType, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """The Parquet files arriving below a folder, in micro-batches of a bounded size or one file."""
+    options = {"recursiveFileLookup": True, "maxBytesPerTrigger": batch_bytes}
+    return spark.readStream.schema(schema).options(**options).parquet(path)

@@ -6,7 +6,7 @@ import pytest
 from fadeout.functions.frames import report_frame
 from fadeout.models import evaluation, segments
 from fadeout.models.classifiers import FAMILIES, ChurnModel
-from fadeout.models.encoding import MAX_CATEGORY_COMBINATIONS, Encoder, with_vector
+from fadeout.models.encoding import MAX_CATEGORY_COMBINATIONS, Encoder
 from fadeout.operators.features import feature_matrix
 from fadeout.plans.scoring import score_listeners
 from fadeout.queries import inputs, modelling
@@ -30,8 +30,8 @@ def test_the_input_vector_has_counts_then_means_then_gender(spark, awkward_dir):
     train, test = read_files(awkward_dir)
     order = [*COUNT_FEATURES, *MEAN_FEATURES]
     encoder = Encoder.fit(inputs.train_file(spark, awkward_dir))
-    encoded = with_vector(encoder.encode(inputs.test_file(spark, awkward_dir)))
-    found = dict(encoded.select("user_id", "features").collect())
+    scaled = encoder.scale(inputs.test_file(spark, awkward_dir))
+    found = dict(scaled.select("user_id", "features").collect())
     usable, expected = brute_force.inputs(train, test, order)
     assert encoder.input_names == [*order, "gender"] and found.keys() == set(usable.user_id)
     np.testing.assert_allclose([found[name].toArray() for name in usable.user_id], expected)

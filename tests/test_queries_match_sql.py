@@ -28,6 +28,7 @@ STATEMENTS = {
     ingestion.merge_new_events: ingestion_sql.MERGED_LOG,
     ingestion.infer_json_schema: ingestion_sql.JSON_FIELDS,
     ingestion.landing_report: ingestion_sql.LANDING_REPORT,
+    ingestion.rejection_reasons: ingestion_sql.REJECTION_REASONS,
     quality.inspect_log: quality_sql.LOG_PROFILE,
     quality.numeric_summary: quality_sql.NUMERIC_SUMMARY,
     quality.column_type_counts: quality_sql.COLUMN_TYPE_COUNTS,
@@ -36,6 +37,7 @@ STATEMENTS = {
     quality.blank_user_preview: quality_sql.BLANK_USER_PREVIEW,
     quality.clean_events: quality_sql.CLEAN_EVENTS,
     quality.validate_feature_files: quality_sql.FEATURE_FILE_CHECKS,
+    quality.inspect_feature_files: quality_sql.FEATURE_FILE_PROFILES,
     exploration.explore_log: exploration_sql.TOP_VALUES,
     exploration.value_counts: exploration_sql.VALUE_COUNTS,
     exploration.distinct_value_counts: exploration_sql.DISTINCT_VALUE_COUNTS,
@@ -77,6 +79,7 @@ STATEMENTS = {
     features.user_gender: features_sql.USER_GENDER,
     features.time_features: features_sql.TIME_FEATURES,
     features.label_comparison: features_sql.LABEL_COMPARISON,
+    features.label_outliers: features_sql.LABEL_OUTLIERS,
     features.feature_correlations: features_sql.FEATURE_CORRELATIONS,
     features.auc_by_feature: features_sql.AUC_BY_FEATURE,
     features.feature_drift: features_sql.FEATURE_DRIFT,

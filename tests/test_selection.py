@@ -11,7 +11,7 @@ from fadeout.models.encoding import N_FOLDS, Encoder
 from fadeout.plans.training import train_churn_model
 from fadeout.queries import inputs, modelling
 from fadeout.sources.tables import table_path
-from tests.brute_force import fit_logistic, logistic_scores, pairwise_auc, read_files
+from tests.brute_force import fit_logistic, logistic_scores, pairwise_auc, read_files, sigmoid
 from tests.support import matrix_frame, user
 
 
@@ -22,10 +22,16 @@ def training(spark, awkward_dir):
     return encoder, encoder.training_rows(train)
 
 
+def held_out_folds(rows, penalty):
+    """The labels of each fold, with the scores of the optimal model of the other folds."""
+    x, y, fold = map(np.array, zip(*((row.inputs, row.churned, row.fold) for row in rows)))
+    for no in range(N_FOLDS):
+        intercept, coefficients = fit_logistic(x[fold != no], y[fold != no], penalty)
+        yield y[fold == no], sigmoid(intercept + x[fold == no] @ coefficients)
+
+
 def brute_force_cv_auc(rows, penalty):
-    x, y, fold = map(np.array, zip(*((r.inputs, r.churned, r.fold) for r in rows)))
-    fits = [fit_logistic(x[fold != no], y[fold != no], penalty)[1] for no in range(N_FOLDS)]
-    return np.mean([pairwise_auc(y[fold == no], x[fold == no] @ fit) for no, fit in enumerate(fits)])
+    return np.mean([pairwise_auc(*fold) for fold in held_out_folds(rows, penalty)])
 
 
 def test_folds_share_each_label_evenly(training):
@@ -53,6 +59,16 @@ def test_a_fit_that_hits_its_limit_is_repeated_with_the_next(training):
     assert tuning.model.classifier.getMaxIter() == tuning.best.max_iter
 
 
+def test_the_threshold_is_chosen_by_f1_on_held_out_folds(spark, awkward_dir, training):
+    labels, scores = map(np.concatenate, zip(*held_out_folds(training[1].collect(), 0.01)))
+    found = sorted(modelling.tune_threshold(spark, awkward_dir).collect())
+    assert len(found) == 19
+    for row in found:
+        flagged = labels[scores > row.threshold]
+        assert row.f1 == pytest.approx(2 * flagged.sum() / (len(flagged) + labels.sum()))
+    assert [row for row in found if row.is_best] == [max(found, key=lambda row: row.f1)]
+
+
 def test_two_users_are_too_few_to_validate_but_break_nothing(spark):
     train = matrix_frame(spark, [user("a", 0), user("b", 1, num_of_upgrades_submitted=1)])
     encoder = Encoder.fit(train)

@@ -36,7 +36,7 @@ def test_a_stream_survives_late_events_and_two_stops(spark, tmp_path, job):
         write_parquet(f"{table_path(data_dir, table)}/{no}.parquet", rows[no::3], SCHEMAS[table])
 
     def run():
-        source = stream_table(spark, data_dir, table, maxFilesPerTrigger="1")
+        source = stream_table(spark, data_dir, table, batch_bytes=1)
         return job(spark, output).catch_up(source)
 
     deliver(0)
