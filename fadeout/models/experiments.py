@@ -2,21 +2,21 @@
 
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
-from functools import partial
+from itertools import chain
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fadeout.functions.frames import report_frame
 from fadeout.models import resampling
 from fadeout.models.classifiers import FAMILIES, ChurnModel, by_size, fit_on, logistic, with_score
 from fadeout.models.encoding import Encoder, partitions_for
-from fadeout.models.evaluation import auc_of_each
+from fadeout.models.evaluation import auc_of, auc_of_each, threshold_metrics
 from fadeout.models.selection import cross_validate
 from fadeout.operators.features import feature_history, feature_matrix
 from fadeout.operators.labels import horizon_labels
 from fadeout.operators.user_stats import time_features
-from fadeout.runtime import checkpoint, materialize, run_concurrently
+from fadeout.runtime import checkpoint, map_concurrently, materialize
 from fadeout.schema import MATRIX_COLUMNS
 
 Remedy = Callable[[DataFrame, Encoder], DataFrame]
@@ -33,38 +33,38 @@ def tree_importance(
     train: DataFrame, families: Sequence[str] = ("random forest", "gradient-boosted tree")
 ) -> DataFrame:
     """Per tree ensemble, each input's share of the impurity that its splits remove, and its place."""
-    spark, encoder, ranking = train.sparkSession, Encoder.fit(train), []
-    if encoder.has_both_labels:
-        rows = encoder.training_rows(train)
-        fits = run_concurrently(spark, (partial(fit_on, rows, FAMILIES[f]()) for f in families))
-        for family, fit in zip(families, fits):
-            shares = by_size(encoder.input_names, fit.featureImportances.toArray().tolist())
-            ranking += [(family, *item, place) for place, item in enumerate(shares.items(), 1)]
-    return report_frame(spark, ranking, "model string, feature string, importance double, place int")
+    spark = train.sparkSession
+    schema = "model string, feature string, importance double, place int"
+    encoder = Encoder.fit(train)
+    if not encoder.has_both_labels:
+        return report_frame(spark, [], schema)
+    rows = encoder.training_rows(train)
+
+    def ranking(family: str) -> list[tuple]:
+        fitted = fit_on(rows, FAMILIES[family]())
+        shares = by_size(encoder.input_names, fitted.featureImportances.toArray().tolist())
+        return [(family, name, share, place) for place, (name, share) in enumerate(shares.items(), 1)]
+
+    return report_frame(spark, chain.from_iterable(map_concurrently(spark, ranking, families)), schema)
 
 
 def compare_imbalance_remedies(train: DataFrame, test: DataFrame) -> DataFrame:
     """Test AUC, and recall above 0.5, of the model fitted after each way of balancing the classes."""
-    spark, encoder = train.sparkSession, Encoder.fit(train)
-    test_rows = encoder.encode(test)
+    spark = train.sparkSession
+    encoder = Encoder.fit(train)
     shuffled = resampling.shuffled_by_class(train, encoder)
     n_partitions = partitions_for(spark, encoder.n_usable)
 
-    def attempt(remedy: Remedy) -> tuple[DataFrame, Row, float | None]:
-        rows = checkpoint(remedy(shuffled, encoder).repartition(n_partitions))
-        sizes = rows.selectExpr("count_if(churned = 1)", "count_if(churned = 0)").first()
-        scores = with_score(fit_on(rows) if all(sizes) else None, test_rows)
-        recall = scores.where("churned = 1").selectExpr("avg(int(score > 0.5))").first()[0]
-        return scores, sizes, recall
+    def attempt(remedy: str) -> tuple:
+        rows = checkpoint(REMEDIES[remedy](shuffled, encoder).repartition(n_partitions))
+        n_churners, n_others = rows.selectExpr("count_if(churned = 1)", "count_if(churned = 0)").first()
+        scores = with_score(fit_on(rows) if n_churners and n_others else None, encoder.encode(test))
+        recall = threshold_metrics(scores, [0.5]).first().recall
+        return remedy, n_churners, n_others, auc_of(scores), recall
 
-    attempts = (partial(attempt, remedy) for remedy in REMEDIES.values())
-    scored, sizes, recalls = zip(*run_concurrently(spark, attempts))
     return report_frame(
         spark,
-        (
-            (name, *size, auc, recall)
-            for name, size, auc, recall in zip(REMEDIES, sizes, auc_of_each(scored), recalls)
-        ),
+        map_concurrently(spark, attempt, REMEDIES),
         "remedy string, train_churners bigint, train_non_churners bigint, "
         "test_auc double, test_recall double",
     )
@@ -74,41 +74,37 @@ def learning_curve(
     train: DataFrame, test: DataFrame, percents: Sequence[int] = (10, 25, 50, 100)
 ) -> DataFrame:
     """Training and test AUC of the model on nested samples. A curve still rising asks for more users."""
-    spark, encoder = train.sparkSession, Encoder.fit(train)
-    test_rows = encoder.encode(test)
+    spark = train.sparkSession
+    encoder = Encoder.fit(train)
     shuffled = resampling.shuffled_by_class(train, encoder)
 
-    def attempt(percent: int) -> tuple[int, DataFrame, DataFrame]:
+    def attempt(percent: int) -> tuple:
         sample = resampling.class_sample(shuffled, percent)
-        fit = fit_on(sample) if encoder.has_both_labels else None
-        return sample.count(), with_score(fit, sample), with_score(fit, test_rows)
+        fitted = fit_on(sample) if encoder.has_both_labels else None
+        aucs = auc_of_each([with_score(fitted, sample), with_score(fitted, encoder.encode(test))])
+        return percent, sample.count(), *aucs
 
-    sizes, on_sample, on_test = zip(*run_concurrently(spark, (partial(attempt, p) for p in percents)))
-    aucs = auc_of_each([*on_sample, *on_test])
-    return report_frame(
-        spark,
-        zip(percents, sizes, aucs[: len(percents)], aucs[len(percents) :]),
-        "train_percent int, n_train bigint, train_auc double, test_auc double",
-    )
+    schema = "train_percent int, n_train bigint, train_auc double, test_auc double"
+    return report_frame(spark, map_concurrently(spark, attempt, percents), schema)
 
 
 def time_feature_gain(events: DataFrame) -> DataFrame:
     """The model's AUC without and with the features drawn from timestamps, on the same folds."""
     spark = events.sparkSession
     with_gender = feature_matrix(events).where(F.col("gender").isNotNull())
-    wide = materialize(with_gender.join(time_features(events).fillna(0), "user_id"), "with-time")
+    users = checkpoint(with_gender.join(time_features(events).fillna(0), "user_id"))
+    encoder = Encoder.fit(users)
+    rows = encoder.training_rows(users)
+    feature_sets = {"base": MATRIX_COLUMNS, "with_time": users.columns}
 
-    def attempt(name: str, matrix: DataFrame) -> tuple:
-        encoder = Encoder.fit(matrix)
-        (result,) = cross_validate(encoder, encoder.training_rows(matrix), [logistic()])
-        return name, encoder.n_usable, result.train_auc, result.cv_auc
+    def attempt(feature_set: str) -> tuple:
+        used = [no for no, name in enumerate(encoder.input_names) if name in feature_sets[feature_set]]
+        narrowed = rows.withColumn("inputs", F.array(*(F.col("inputs")[no] for no in used)))
+        (result,) = cross_validate(encoder, narrowed, [logistic()])
+        return feature_set, encoder.n_usable, result.train_auc, result.cv_auc
 
-    feature_sets = {"base": wide.select(*MATRIX_COLUMNS), "with_time": wide}
-    return report_frame(
-        spark,
-        run_concurrently(spark, (partial(attempt, *item) for item in feature_sets.items())),
-        "feature_set string, n_users bigint, train_auc double, cv_auc double",
-    )
+    schema = "feature_set string, n_users bigint, train_auc double, cv_auc double"
+    return report_frame(spark, map_concurrently(spark, attempt, feature_sets), schema)
 
 
 def backtest(events: DataFrame, horizon_weeks: int = 2) -> DataFrame:
@@ -119,7 +115,7 @@ def backtest(events: DataFrame, horizon_weeks: int = 2) -> DataFrame:
     nothing from a cutoff onwards reaches its model or scores.
     """
     spark, horizon = events.sparkSession, timedelta(weeks=horizon_weeks)
-    labels = materialize(horizon_labels(events, horizon_weeks=horizon_weeks), "horizon-labels")
+    labels = checkpoint(horizon_labels(events, horizon_weeks=horizon_weeks))
     cutoffs = sorted(row.cutoff for row in labels.select("cutoff").distinct().collect())
     testable = [cutoff for cutoff in cutoffs if cutoff - horizon in cutoffs]
     schema = "cutoff date, n_train bigint, n_test bigint, test_churners bigint, test_auc double"
@@ -133,11 +129,10 @@ def backtest(events: DataFrame, horizon_weeks: int = 2) -> DataFrame:
     def examples_of(cutoff: date) -> DataFrame:
         return examples.where(F.col("as_of") == cutoff).drop("as_of")
 
-    def replay(cutoff: date) -> tuple[tuple, DataFrame]:
+    def replay(cutoff: date) -> tuple:
         model = ChurnModel.fit(examples_of(cutoff - horizon))
         scores = model.score(examples_of(cutoff))
-        sizes = scores.selectExpr("count(*)", "count_if(churned = 1)").first()
-        return (cutoff, model.encoder.n_usable, *sizes), scores
+        n_test, n_churners = scores.selectExpr("count(*)", "count_if(churned = 1)").first()
+        return cutoff, model.encoder.n_usable, n_test, n_churners, auc_of(scores)
 
-    counts, scored = zip(*run_concurrently(spark, (partial(replay, day) for day in testable)))
-    return report_frame(spark, ((*row, auc) for row, auc in zip(counts, auc_of_each(scored))), schema)
+    return report_frame(spark, map_concurrently(spark, replay, testable), schema)

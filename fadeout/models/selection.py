@@ -17,7 +17,7 @@ from fadeout.functions.frames import union_all
 from fadeout.models.classifiers import FAMILIES, ChurnModel, fit_on, logistic, with_score
 from fadeout.models.encoding import N_FOLDS, Encoder
 from fadeout.models.evaluation import THRESHOLDS, auc_of_each, threshold_metrics
-from fadeout.runtime import run_concurrently
+from fadeout.runtime import map_concurrently
 
 # The grid searched for the logistic regression, next to the thresholds.
 ITERATION_LIMITS = (100, 200, 300)
@@ -72,28 +72,33 @@ def cross_validate(
     """
     if not estimators or not encoder.has_both_labels:
         return [Validation()] * len(estimators)
-    trials = [(rows.where(f"fold != {no}"), rows.where(f"fold = {no}")) for no in range(N_FOLDS)]
-    if with_train_auc:
-        trials.append((rows, rows))
-
-    def run(estimator: Estimator, known: DataFrame, unseen: DataFrame) -> tuple[Model, DataFrame]:
-        fitted = fit_on(known, estimator)
-        return fitted, with_score(fitted, unseen)
-
-    runs = [partial(run, estimator.copy(), *trial) for estimator, trial in product(estimators, trials)]
-    fits, scored = zip(*run_concurrently(rows.sparkSession, runs))
-    aucs = auc_of_each(scored)
-    results = []
-    for start in range(0, len(runs), len(trials)):
-        held_out = [auc for auc in aucs[start : start + N_FOLDS] if auc is not None]
-        results.append(
-            Validation(
-                cv_auc=fmean(held_out) if held_out else None,
-                train_auc=aucs[start + N_FOLDS] if with_train_auc else None,
-                fits=fits[start : start + len(trials)],
-            )
+    # A trial is an estimator's number and the fold it holds out. None fits and measures on all rows.
+    folds = [*range(N_FOLDS), None] if with_train_auc else range(N_FOLDS)
+    trials = list(product(range(len(estimators)), folds))
+    outcomes = map_concurrently(
+        rows.sparkSession, lambda trial: _hold_out(rows, estimators[trial[0]], trial[1]), trials
+    )
+    fits = dict(zip(trials, (fitted for fitted, _ in outcomes)))
+    aucs = dict(zip(trials, auc_of_each([scores for _, scores in outcomes])))
+
+    def validation(no: int) -> Validation:
+        held_out = [aucs[no, fold] for fold in range(N_FOLDS) if aucs[no, fold] is not None]
+        return Validation(
+            cv_auc=fmean(held_out) if held_out else None,
+            train_auc=aucs.get((no, None)),
+            fits=tuple(fits[no, fold] for fold in folds),
         )
-    return results
+
+    return [validation(no) for no in range(len(estimators))]
+
+
+def _hold_out(rows: DataFrame, estimator: Estimator, fold: int | None) -> tuple[Model, DataFrame]:
+    """A fit on the other folds, and the scores it gives this one."""
+    known, unseen = rows, rows
+    if fold is not None:
+        known, unseen = rows.where(f"fold != {fold}"), rows.where(f"fold = {fold}")
+    fitted = fit_on(known, estimator.copy())
+    return fitted, with_score(fitted, unseen)
 
 
 def compare_families(encoder: Encoder, rows: DataFrame) -> list[FamilyResult]:
@@ -147,13 +152,11 @@ def tune_threshold(
     AUC is blind to the threshold, and choosing it on the test users would flatter the model. So
     every training user is scored by the fit that did not see their fold.
     """
-
-    def held_out_scores(fold: int) -> DataFrame:
-        fitted = fit_on(rows.where(f"fold != {fold}")) if encoder.has_both_labels else None
-        return with_score(fitted, rows.where(f"fold = {fold}"))
-
-    folds = (partial(held_out_scores, fold) for fold in range(N_FOLDS))
-    metrics = threshold_metrics(union_all(run_concurrently(rows.sparkSession, folds)), thresholds)
+    scores = with_score(None, rows)
+    if encoder.has_both_labels:
+        folds = map_concurrently(rows.sparkSession, partial(_hold_out, rows, logistic()), range(N_FOLDS))
+        scores = union_all(fold_scores for _, fold_scores in folds)
+    metrics = threshold_metrics(scores, thresholds)
     return metrics.selectExpr("*", "row_number() OVER (ORDER BY f1 DESC, threshold) = 1 AS is_best")
 
 

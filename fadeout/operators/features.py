@@ -3,21 +3,19 @@
 Every feature is a count or a ratio of two counts. These *tallies* add up over time, provided that
 each distinct thing (a session, a page in a session, an artist in a session) is counted in the
 period where it first appears. That one idea gives the matrix of a whole log, the matrices of any
-number of past dates in a single pass, and the update of a stored matrix by a batch of new events.
+number of past dates from the same scans, and the updates in :mod:`fadeout.operators.increments`.
 """
 
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from fadeout.functions.aggregates import latest_entry, rounded_mean_sql
-from fadeout.functions.text import sql_text
+from fadeout.functions.aggregates import count_page, latest_entry, rounded_mean_sql
 from fadeout.functions.times import midnight_ms
 from fadeout.operators.levels import level_changes
-from fadeout.operators.skew import FIELD_BYTES, sized_join
 from fadeout.schema import (
     CANCELLATION_PAGE,
     COUNT_FEATURES,
@@ -58,7 +56,7 @@ def feature_matrix(events: DataFrame) -> DataFrame:
 
 def user_tallies(events: DataFrame) -> DataFrame:
     """One row per user with all :data:`TALLIES`."""
-    return _period_tallies(events.withColumn("period", F.lit(0))).drop("period")
+    return _all_tallies(events, by_period=False)
 
 
 def features_from_tallies(tallies: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -92,7 +90,7 @@ def feature_history(events: DataFrame, dates: Sequence[date]) -> DataFrame:
         return feature_matrix(events).selectExpr("date(NULL) AS as_of", "*").where(F.lit(False))
     cases = " ".join(f"WHEN ts < {midnight_ms(day)} THEN {no}" for no, day in enumerate(dates))
     known = events.where(F.col("ts") < midnight_ms(dates[-1]))
-    tallies = _period_tallies(known.withColumn("period", F.expr(f"CASE {cases} END")))
+    tallies = _all_tallies(known.withColumn("period", F.expr(f"CASE {cases} END")), by_period=True)
     in_time = "OVER (PARTITION BY user_id ORDER BY period)"
     standing = tallies.selectExpr(
         "user_id",
@@ -106,115 +104,45 @@ def feature_history(events: DataFrame, dates: Sequence[date]) -> DataFrame:
     return matrices.select("as_of", *matrices.columns[:-1])
 
 
-def tally_increments(history: DataFrame, new_events: DataFrame) -> DataFrame:
-    """What new events, however late, add to the tallies of their users over ``history``.
-
-    Of the history, only the sessions and the stretches of time that the new events reach into are
-    aggregated again. Their keys are looked up as hashes, which have a known size; a collision only
-    brings along history that cancels out.
-    """
-    extent = new_events.selectExpr(
-        "count(*) AS n_events",
-        "min(ts) AS first_ts",
-        "min(session_id) AS first_session",
-        "max(session_id) AS last_session",
-    ).first()
-    sessions = _session_increments(history, new_events, extent)
-    return sessions.join(_level_increments(history, new_events, extent), "user_id")
-
-
-def add_tallies(tallies: DataFrame, increments: DataFrame) -> DataFrame:
-    """Combine two frames of tallies into one row per user."""
-    columns = ["user_id", *TALLIES]
-    return (
-        tallies.select(*columns)
-        .unionByName(increments.select(*columns))
-        .groupBy("user_id")
-        .agg(*(F.expr(f"{combine}({name}) AS {name}") for name, combine in TALLIES.items()))
-    )
-
-
-def _period_tallies(events: DataFrame) -> DataFrame:
-    """The tallies that each ``period`` adds to each user active in it."""
-    changes = level_changes(events, by=["period"]).withColumnRenamed(LEVEL_FEATURE, "n_level_changes")
-    return _session_tallies(events).join(changes, ["user_id", "period"])
-
-
-def _session_tallies(events: DataFrame) -> DataFrame:
-    """Per user and ``period``, the tallies that do not depend on the order of events."""
-    parts = events.groupBy(*SESSION_KEY, "period", "gender").agg(
-        F.max("ts").alias("ts"),
-        F.count("*").alias("n_events"),
-        *(F.expr(f"count_if(page = {sql_text(page)}) AS {n}") for page, n in _EVENTS_ON.items()),
-    )
-    so_far = "OVER (PARTITION BY user_id, session_id ORDER BY period, gender)"
+def session_tallies(events: DataFrame, by_period: bool) -> DataFrame:
+    """The tallies other than level changes, per user or per user and ``period``."""
+    periods = ["period"] if by_period else []
+    keys = ["user_id", *periods]
 
     def is_first_with(count: str) -> str:
-        return f"int({count} > 0 AND {count} = sum({count}) {so_far})"
+        so_far = f"sum({count}) OVER (PARTITION BY user_id, session_id ORDER BY period)"
+        return f"int({count} > 0 AND {count} = {so_far})" if by_period else f"int({count} > 0)"
 
     pages = (
-        parts.selectExpr(
+        events.groupBy(*SESSION_KEY, *periods)
+        .agg(
+            F.count("*").alias("n_events"),
+            *(count_page(page).alias(name) for page, name in _EVENTS_ON.items()),
+        )
+        .selectExpr(
             "*",
             f"{is_first_with('n_events')} AS n_sessions",
-            *(f"{is_first_with(_EVENTS_ON[page])} AS {n}" for page, n in _SESSIONS_WITH.items()),
+            *(f"{is_first_with(_EVENTS_ON[page])} AS {name}" for page, name in _SESSIONS_WITH.items()),
         )
-        .groupBy("user_id", "period")
-        .agg(
-            latest_entry("gender").alias("latest_gender"),
-            *(F.expr(f"sum({name}) AS {name}") for name in _SESSION_COUNTS),
-        )
-    )
-    artists = (
-        events.groupBy(*SESSION_KEY, "artist")
-        .agg(F.min("period").alias("period"))
-        .groupBy("user_id", "period")
-        .agg(F.count("*").alias("n_session_artists"))
+        .groupBy(*keys)
+        .agg(*(F.expr(f"sum({name}) AS {name}") for name in _SESSION_COUNTS))
     )
-    return pages.join(artists, ["user_id", "period"], "left").fillna({"n_session_artists": 0})
-
-
-def _session_increments(history: DataFrame, new_events: DataFrame, extent: Row) -> DataFrame:
-    """The session tallies of the new events, as a period that follows their sessions' history."""
-    session_hash = F.xxhash64(*SESSION_KEY).alias("key")
-    session_id = F.col("session_id")
-    in_range = session_id.between(extent.first_session, extent.last_session) | session_id.isNull()
-    continued = sized_join(
-        history.where(in_range).select("*", session_hash),
-        new_events.select(session_hash).distinct(),
-        "key",
-        extent.n_events * FIELD_BYTES,
-        "semi",
+    heard = events.select(*SESSION_KEY, "artist", *periods)
+    if by_period:
+        first_heard = heard.groupBy(*SESSION_KEY, "artist").agg(F.min("period").alias("period"))
+    else:
+        first_heard = heard.distinct()
+    artists = first_heard.groupBy(*keys).agg(F.count("*").alias("n_session_artists"))
+    genders = (
+        events.groupBy(*keys, "gender")
+        .agg(F.max("ts").alias("ts"))
+        .groupBy(*keys)
+        .agg(latest_entry("gender").alias("latest_gender"))
     )
-    old_and_new = continued.selectExpr(*SOURCE_COLUMNS, "0 AS period").unionByName(
-        new_events.selectExpr(*SOURCE_COLUMNS, "1 AS period")
-    )
-    return _session_tallies(old_and_new).where("period = 1").drop("period")
-
+    return pages.join(genders, keys).join(artists, keys, "left").fillna({"n_session_artists": 0})
 
-def _level_increments(history: DataFrame, new_events: DataFrame, extent: Row) -> DataFrame:
-    """Level changes gained per user. An unknown level that lands between two others loses one.
 
-    The gain is the count with the new events (sign 1) less the count without them (sign -1). Of the
-    history before the earliest new event, the last event of each level is enough for that.
-    """
-
-    def thinned(events: DataFrame, before: Column) -> DataFrame:
-        kept_ts = F.when(F.col("ts") >= before, F.col("ts"))
-        last_events = events.groupBy("user_id", "level", kept_ts).agg(F.max("ts").alias("ts"))
-        return last_events.select("user_id", "ts", "level")
-
-    user_hash = F.xxhash64("user_id").alias("key")
-    of_affected_users = sized_join(
-        thinned(history, F.lit(extent.first_ts)).select("*", user_hash),
-        new_events.groupBy(user_hash).agg(F.min("ts").alias("first_ts")),
-        "key",
-        2 * extent.n_events * FIELD_BYTES,
-    )
-    before = thinned(of_affected_users, F.col("first_ts"))
-    before = before.withColumn("sign", F.expr("explode(array(-1, 1))"))
-    both = before.unionByName(new_events.selectExpr("user_id", "ts", "level", "1 AS sign"))
-    return (
-        level_changes(both, timeline=["user_id", "sign"])
-        .groupBy("user_id")
-        .agg(F.expr(f"sum(sign * {LEVEL_FEATURE}) AS n_level_changes"))
-    )
+def _all_tallies(events: DataFrame, by_period: bool) -> DataFrame:
+    periods = ["period"] if by_period else []
+    changes = level_changes(events, by=periods).withColumnRenamed(LEVEL_FEATURE, "n_level_changes")
+    return session_tallies(events, by_period).join(changes, ["user_id", *periods])

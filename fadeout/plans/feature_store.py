@@ -8,14 +8,8 @@ from pyspark.sql.types import StructType
 
 from fadeout.functions.times import WEEK_MS, epoch_millis
 from fadeout.operators.cleaning import clean_events, unseen_events
-from fadeout.operators.features import (
-    TALLIES,
-    TALLY_SCHEMA,
-    add_tallies,
-    features_from_tallies,
-    tally_increments,
-    user_tallies,
-)
+from fadeout.operators.features import TALLIES, TALLY_SCHEMA, features_from_tallies, user_tallies
+from fadeout.operators.increments import add_tallies, tally_increments
 from fadeout.plans.ingest import quarantine
 from fadeout.runtime import cached
 from fadeout.schema import EVENT_COLUMNS, EVENT_SCHEMA, MATRIX_COLUMNS, MATRIX_SCHEMA

@@ -5,11 +5,13 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 12
@@ -92,3 +94,10 @@ def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         pending = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in pending]
+
+
+def map_concurrently(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """Run one Spark action for each item, side by side."""
+    return run_concurrently(spark, (partial(action, item) for item in items))

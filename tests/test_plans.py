@@ -26,9 +26,9 @@ def plan_of(capsys):
     return explain
 
 
-def test_the_feature_matrix_reads_seven_columns_in_three_scans(events, plan_of):
+def test_the_feature_matrix_reads_seven_columns_in_four_scans(events, plan_of):
     scans = re.findall(r"ReadSchema: struct<(.*)>", plan_of(features.feature_matrix(events)))
-    assert len(scans) == 3
+    assert len(scans) == 4 and all(scan.count(":") == 3 for scan in scans)
     assert set(re.findall(r"(\w+):", ",".join(scans))) == set(features.SOURCE_COLUMNS)
 
 
