@@ -33,6 +33,23 @@ STREAMS = {
     "visits": (Visits, "listen_log"),
 }
 
+ARGUMENT_HELP = {
+    "events": "file, folder or pattern of raw event files",
+    "log": "Parquet event log",
+    "quarantine": "folder for rejected lines",
+    "load_name": "name of this delivery, recorded with each event that it adds",
+    "train": "Parquet feature file of the training users",
+    "test": "Parquet feature file of the test users",
+    "model": "folder of a saved model",
+    "scores": "new Parquet folder for the scores",
+    "output": "folder for the job's results and its progress",
+    "table": "folder of the snapshot table",
+    "base_log": "Parquet event log that the store starts from; it must not change afterwards",
+    "lines": "Parquet table of landed JSON lines",
+    "store": "folder of the feature store",
+    "source": "folder in which Parquet files arrive: JSON lines for clean-log, otherwise events",
+}
+
 
 def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load event files into a new log with a folder per date, setting bad lines aside."""
@@ -96,7 +113,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = jobs.add_parser(job.__name__, help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
         for name in arguments:
-            command.add_argument(name)
+            command.add_argument(name, help=ARGUMENT_HELP[name])
         if "events" in arguments:
             command.add_argument("--file-type", choices=FILE_TYPES, default="json")
             command.add_argument("--delimiter", default=",", help="between the fields of csv files")
@@ -117,8 +134,8 @@ def build_parser() -> argparse.ArgumentParser:
 
     streams = add(stream)
     streams.add_argument("name", choices=STREAMS)
-    streams.add_argument("source")
-    streams.add_argument("output")
+    for name in ("source", "output"):
+        streams.add_argument(name, help=ARGUMENT_HELP[name])
     streams.add_argument("--every", help="keep running at an interval such as '5 minutes'")
     streams.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="input per batch")
     return parser
@@ -129,4 +146,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("fadeout").setLevel(logging.INFO)
-    args.job(open_session(f"fadeout {args.job.__name__}"), args)
+    try:
+        args.job(open_session(f"fadeout {args.job.__name__}"), args)
+    except FileExistsError as refusal:
+        raise SystemExit(f"fadeout: {refusal}") from None

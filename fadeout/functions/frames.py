@@ -46,8 +46,3 @@ def report_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     rows = list(rows)
     columns = {name: [row[index] for row in rows] for index, name in enumerate(struct.names)}
     return spark.createDataFrame(pa.table(columns), struct)
-
-
-def as_records(report: DataFrame) -> list[dict]:
-    """The rows of a finished report of fixed size, as dictionaries."""
-    return [row.asDict() for row in report.collect()]

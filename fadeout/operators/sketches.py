@@ -14,6 +14,13 @@ from fadeout.schema import CATEGORY_COLUMNS, FEATURES
 # 2**14 HyperLogLog registers give a standard error of 0.8%.
 REGISTER_BITS = 14
 
+# Every scan task yields a sketch. They are merged in this many groups first, not all by one task.
+MERGE_GROUPS = 512
+
+
+def _with_merge_group(events: DataFrame) -> DataFrame:
+    return events.withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
+
 
 def _distinct_sketch_sql(name: str) -> str:
     # The sketch skips empty text, so it is fed hashes to make that a value like any other.
@@ -30,15 +37,23 @@ def approx_distinct_counts(
     events: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS
 ) -> DataFrame:
     """Per column, the exact number of non-null rows and an estimate of its different values."""
+    groups = (
+        _with_merge_group(events)
+        .groupBy("merge_group")
+        .agg(
+            *(F.expr(f"count({sql_name(name)}) AS n_{no}") for no, name in enumerate(columns)),
+            *(F.expr(f"{_distinct_sketch_sql(name)} AS sketch_{no}") for no, name in enumerate(columns)),
+        )
+    )
     rows = (
         {
             "column_name": sql_text(name),
-            "n_non_null": f"count({sql_name(name)})",
-            "approx_values": _estimate_sql(_distinct_sketch_sql(name)),
+            "n_non_null": f"coalesce(sum(n_{no}), 0)",
+            "approx_values": _estimate_sql(f"hll_union_agg(sketch_{no})"),
         }
-        for name in columns
+        for no, name in enumerate(columns)
     )
-    return aggregate_rows(events, rows)
+    return aggregate_rows(groups, rows)
 
 
 def daily_user_sketches(events: DataFrame) -> DataFrame:
@@ -74,26 +89,33 @@ def approx_frequent_values(
 ) -> DataFrame:
     """The values that hold at least ``min_share`` of a column's non-null rows, with estimated counts.
 
-    A frequent-items sketch with m counters is off by at most 3.5/m of the rows. It is sized to keep
-    that under a quarter of ``min_share``, and values are reported from three quarters upwards. So
-    every frequent value is found, and none with under half the share.
+    A frequent-items sketch with m counters undercounts or omits a value by at most 7/m of the rows.
+    It is sized to keep that under a quarter of ``min_share``, and values are reported from three
+    quarters upwards. So every frequent value is found, and none with under half the share.
     """
-    n_counters = math.ceil(16 / min_share)
-    n_candidates = math.ceil(2 / min_share)
+    n_counters = math.ceil(28 / min_share)
 
     def sketch(name: str) -> dict[str, str]:
         column = sql_name(name)
-        top = f"approx_top_k(string({column}), {n_candidates}, {n_counters})"
+        top = f"approx_top_k(string({column}), {n_counters}, {n_counters})"
         return {
             "column_name": sql_text(name),
             "candidates": f"{top} FILTER (WHERE {column} IS NOT NULL)",
-            "n_total": f"count({column})",
+            "n_rows": f"count({column})",
         }
 
+    # A column's row count travels with its candidates, as the count of the null value.
+    whole_column = "OVER (PARTITION BY column_name)"
     return (
-        aggregate_rows(events, map(sketch, columns))
-        .select("column_name", F.inline("candidates").alias("value", "approx_rows"), "n_total")
-        .where(F.col("approx_rows") >= F.col("n_total") * (0.75 * min_share))
+        aggregate_rows(_with_merge_group(events), map(sketch, columns), by=["merge_group"])
+        .selectExpr(
+            "column_name",
+            "inline(array_append(candidates, struct(string(NULL) AS item, n_rows AS count)))",
+        )
+        .groupBy("column_name", F.col("item").alias("value"))
+        .agg(F.sum("count").alias("approx_rows"))
+        .withColumn("n_total", F.expr(f"max(if(value IS NULL, approx_rows, 0)) {whole_column}"))
+        .where(f"value IS NOT NULL AND approx_rows >= {0.75 * min_share}D * n_total")
     )
 
 

@@ -7,12 +7,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fadeout.functions.frames import as_records
 from fadeout.operators.cleaning import clean_events
 from fadeout.operators.features import features_from_tallies, user_tallies
 from fadeout.operators.profiling import column_profile
 from fadeout.operators.splitting import split_summary, with_split
 from fadeout.plans.ingest import report_outcomes
+from fadeout.plans.reports import as_records, log_table
 from fadeout.runtime import cached, materialize, run_concurrently
 from fadeout.schema import MATRIX_COLUMNS
 from fadeout.sources.event_files import EventFiles
@@ -56,8 +56,8 @@ def build_feature_files(
             partial(_write_side, users, "test", test_path),
         ],
     )
-    logger.info("nulls and blanks per column: %s", columns)
-    logger.info("events, users and churners per side: %s", sides)
+    log_table(logger, "nulls and blanks per column", columns)
+    log_table(logger, "events, users and churners per side", sides)
     return FeatureFilesReport(lines, columns, sides)
 
 

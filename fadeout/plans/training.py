@@ -5,12 +5,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from fadeout.functions.frames import as_records
 from fadeout.models.classifiers import ChurnModel, fit_on
 from fadeout.models.encoding import Encoder
 from fadeout.models.evaluation import auc_of
 from fadeout.models.selection import FamilyResult, GridPoint, compare_families, tune_logistic
 from fadeout.operators.profiling import validate_feature_files
+from fadeout.plans.reports import as_records, log_table
 from fadeout.runtime import run_concurrently
 from fadeout.sources.filesystem import require_absent
 
@@ -32,6 +32,16 @@ class TrainingReport:
         """The family with the highest cross-validated AUC."""
         return next(family for family in self.families if family.is_best)
 
+    def log(self) -> None:
+        """Write all findings to the log."""
+        files = [{"file": side, **checks} for side, checks in self.files.items()]
+        weights = [{"input": name, "coefficient": value} for name, value in self.tuned_coefficients.items()]
+        log_table(logger, "feature files, with one row per user", files)
+        log_table(logger, "model families", self.families)
+        log_table(logger, "tuned logistic regression", [self.tuned])
+        log_table(logger, "its coefficients", weights)
+        logger.info("test AUC of the final model: %s", self.test_auc)
+
 
 def train_churn_model(
     spark: SparkSession, train_path: str, test_path: str, model_path: str | None = None
@@ -65,8 +75,5 @@ def train_churn_model(
         final.save(spark, model_path)
 
     report = TrainingReport(files, families, tuning.best, tuning.model.coefficients(), test_auc)
-    logger.info("feature files, with one row per user: %s", report.files)
-    logger.info("families: %s", report.families)
-    logger.info("tuned model: %s with coefficients %s", report.tuned, report.tuned_coefficients)
-    logger.info("test AUC of the final model: %s", report.test_auc)
+    report.log()
     return report

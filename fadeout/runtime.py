@@ -22,6 +22,11 @@ SESSION_DEFAULTS = {
     # The log's narrow columns compress so well that a megabyte is already a second of work.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streaming state has a row per user, which is too much for the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -4,6 +4,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fadeout.runtime import map_concurrently
+
 
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -49,9 +51,12 @@ def add_partitioned(frame: DataFrame, path: str, *partition_columns: str) -> Non
     filesystem, staging_folder = _resolve(spark, staging)
     to_path = spark._jvm.org.apache.hadoop.fs.Path
     depth = len(partition_columns)
-    for staged in matching(spark, staging + "/*" * depth + "/*.parquet"):
+
+    def move_into_table(staged: str) -> None:
         target = to_path("/".join([path, *staged.split("/")[-depth - 1 :]]))
         filesystem.mkdirs(target.getParent())
         if not filesystem.rename(to_path(staged), target):
             raise OSError(f"could not move {staged} into {path}")
+
+    map_concurrently(spark, move_into_table, matching(spark, staging + "/*" * depth + "/*.parquet"))
     filesystem.delete(staging_folder, True)

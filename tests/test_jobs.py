@@ -152,4 +152,6 @@ def test_the_command_line_chains_the_jobs(spark, tmp_path, raw_file, awkward_dir
     assert_matches_sql(both_sides, features_sql.FEATURE_MATRIX, awkward_dir)
     assert_matches_sql(latest, features_sql.FEATURE_MATRIX, awkward_dir)
     assert_matches_sql(Visits(spark, f"{out}/visits").read(), streams_sql.VISITS, awkward_dir)
-    assert "lines per outcome" in caplog.text
+    assert "lines per outcome" in caplog.text and "n_churners" in caplog.text
+    with pytest.raises(SystemExit, match="already exists"):
+        cli.main(["ingest", raw_file, log, bad])

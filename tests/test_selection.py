@@ -77,7 +77,8 @@ def test_two_users_are_too_few_to_validate_but_break_nothing(spark):
     assert [result.is_best for result in results] == [True] + [False] * 5
 
 
-def test_the_training_job_reports_every_step(spark, tmp_path, sample_dir):
+def test_the_training_job_reports_every_step(spark, tmp_path, sample_dir, caplog):
+    caplog.set_level("INFO", "fadeout")
     paths = (table_path(sample_dir, name) for name in ("churn_train", "churn_test"))
     report = train_churn_model(spark, *paths, model_path=f"{tmp_path}/model")
 
@@ -91,4 +92,5 @@ def test_the_training_job_reports_every_step(spark, tmp_path, sample_dir):
     expected = pairwise_auc(unpenalised.churned, unpenalised.score)
     assert report.families[0].train_auc == pytest.approx(expected, abs=1e-4)
     assert len(report.tuned_coefficients) == 19
+    assert all(text in caplog.text for text in (*FAMILIES, "cv_auc", "reg_param", "n_null_cells"))
     assert ChurnModel.load(spark, f"{tmp_path}/model").classifier.getRegParam() == 0.01
