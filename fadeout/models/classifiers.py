@@ -124,9 +124,10 @@ class ChurnModel:
         encoded = self.encoder.encode(matrix, non_negative=needs_counts)
         return with_score(self.classifier, encoded).drop("inputs")
 
-    def predict(self, matrix: DataFrame, threshold: float = RISK_THRESHOLD) -> DataFrame:
-        """Scores under their proper name, with ``prediction`` 1 where they exceed the threshold."""
-        name = "margin" if isinstance(self.classifier, LinearSVCModel) else "churn_probability"
+    def predict(
+        self, matrix: DataFrame, threshold: float = RISK_THRESHOLD, name: str = "churn_probability"
+    ) -> DataFrame:
+        """Scores under the given name, with ``prediction`` 1 where they exceed the threshold."""
         return (
             self.score(matrix)
             .withColumn("prediction", (F.col("score") > threshold).cast("int"))

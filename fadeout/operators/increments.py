@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fadeout.operators.features import SOURCE_COLUMNS, TALLIES, session_tallies
 from fadeout.operators.levels import level_changes
 from fadeout.operators.skew import FIELD_BYTES, sized_join
+from fadeout.runtime import checkpoint
 from fadeout.schema import LEVEL_FEATURE, SESSION_KEY
 
 
@@ -49,9 +50,8 @@ def _session_increments(history: DataFrame, new_events: DataFrame, extent: Row)
         extent.n_events * FIELD_BYTES,
         "semi",
     )
-    old_and_new = continued.selectExpr(*SOURCE_COLUMNS, "0 AS period").unionByName(
-        new_events.selectExpr(*SOURCE_COLUMNS, "1 AS period")
-    )
+    old = checkpoint(continued.selectExpr(*SOURCE_COLUMNS, "0 AS period"))
+    old_and_new = old.unionByName(new_events.selectExpr(*SOURCE_COLUMNS, "1 AS period"))
     return session_tallies(old_and_new, by_period=True).where("period = 1").drop("period")
 
 

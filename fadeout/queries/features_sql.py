@@ -59,7 +59,7 @@ timed AS (
     FROM events),
 sessions AS (SELECT user_id, max(ts) - min(ts) AS span FROM events GROUP BY user_id, session_id),
 spans AS (SELECT user_id, avg(span) / 60000 AS minutes FROM sessions GROUP BY user_id)
-SELECT user_id, (max(ts) - min(registration)) / 86400000 AS tenure_days,
+SELECT user_id, (max(ts)::DOUBLE - min(registration)) / 86400000 AS tenure_days,
     count(DISTINCT {EVENT_DATE}) AS active_days, max(minutes) AS mean_session_minutes,
     coalesce(max(gap), 0) / 3600000 AS longest_break_hours,
     count(*) FILTER (page = 'NextSong' AND days_ago < 14) AS songs_last_14d,

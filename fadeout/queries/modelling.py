@@ -74,18 +74,17 @@ def score_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_linear_svm(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test users' margins under a linear support vector classifier."""
-    return _score_family(spark, data_dir, "linear svc", threshold=0.0)
+    model = ChurnModel.fit(train_file(spark, data_dir), FAMILIES["linear svc"]())
+    return model.predict(test_file(spark, data_dir), threshold=0.0, name="margin")
 
 
 def _final_model(spark: SparkSession, data_dir: str) -> ChurnModel:
     return ChurnModel.fit(train_file(spark, data_dir))
 
 
-def _score_family(
-    spark: SparkSession, data_dir: str, family: str, threshold: float = 0.5
-) -> DataFrame:
+def _score_family(spark: SparkSession, data_dir: str, family: str) -> DataFrame:
     model = ChurnModel.fit(train_file(spark, data_dir), FAMILIES[family]())
-    return model.predict(test_file(spark, data_dir), threshold)
+    return model.predict(test_file(spark, data_dir), threshold=0.5)
 
 
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:

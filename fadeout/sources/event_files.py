@@ -75,8 +75,7 @@ def restore_delimited_files(lines: DataFrame, folder: str) -> list[EventFiles]:
     """
     layouts = {"tabs": ("\t", False), "commas": (",", False), "commas_with_header": (",", True)}
     has_tabs = F.col("file_name").endswith(".tsv")
-    line_order = [F.desc("is_header"), "line_no"]
-    in_piece = Window.partitionBy("file_name", "piece").orderBy(*line_order)
+    in_piece = Window.partitionBy("piece").orderBy(F.desc("is_header"), "line_no")
     layout = (
         F.when(has_tabs, "tabs")
         .when(F.first("is_header").over(in_piece), "commas_with_header")
@@ -84,12 +83,12 @@ def restore_delimited_files(lines: DataFrame, folder: str) -> list[EventFiles]:
     )
     (
         lines.withColumn("is_header", ~has_tabs & (F.col("line_no") == 1))
-        .withColumn("piece", F.expr(f"line_no div {MAX_RESTORED_LINES}"))
+        .withColumn("piece", F.expr(f"md5(file_name) || '-' || (line_no div {MAX_RESTORED_LINES})"))
         .withColumns({"layout": layout, "place": F.row_number().over(in_piece)})
         .where("place = 1 OR NOT is_header")
-        .sortWithinPartitions("layout", "file_name", "piece", "place")
-        .select("layout", "file_name", "piece", "body")
-        .write.partitionBy("layout", "file_name", "piece")
+        .sortWithinPartitions("layout", "piece", "place")
+        .select("layout", "piece", "body")
+        .write.partitionBy("layout", "piece")
         .text(folder)
     )
     every = [EventFiles(f"{folder}/layout={name}", "csv", *how) for name, how in layouts.items()]

@@ -154,7 +154,7 @@ def csv_lines():
         "event as header.csv": enumerate([as_delimited(events[0])] * 3, 1),
         "empty/header=.txt": enumerate(["", as_delimited(events[1])], 1),
         "lost header.csv": enumerate(map(as_delimited, events[:2]), 2),
-        "long.csv": [(1, header), (1, as_delimited(events[2])), (900_000, as_delimited(events[3]))],
+        "long" * 100 + ".csv": zip([1, 1, 900_000], [header, *map(as_delimited, events[2:4])]),
     }
     lines = [(name, no, body) for name, numbered in files.items() for no, body in numbered]
     random.Random(4).shuffle(lines)

@@ -172,3 +172,12 @@ def test_each_of_a_few_distinct_points_is_its_own_segment(spark, n_points):
     users = (user(str(no), avg_num_of_songs_per_session=n) for no, n in enumerate(songs))
     found = segments.segment_users(matrix_frame(spark, users)).toPandas()
     assert found.segment.nunique() == n_points and found.distance.max() < 1e-9
+
+
+@pytest.mark.parametrize("genders", [[], [None, None], ["F", "F"]], ids=["none", "unusable", "one class"])
+def test_without_both_labels_there_is_no_model_and_no_score(spark, genders):
+    train = matrix_frame(spark, (user(str(no), 0, gender) for no, gender in enumerate(genders)))
+    model = ChurnModel.fit(train)
+    expected = [("new", 1, None, None)] if "F" in genders else []
+    assert rows_of(model.predict(matrix_frame(spark, [user("new", 1)]))) == expected
+    assert set(model.coefficients().values()) == {None}
