@@ -3,13 +3,13 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from fadeout.models.classifiers import ChurnModel, fit_on
 from fadeout.models.encoding import Encoder
 from fadeout.models.evaluation import auc_of
 from fadeout.models.selection import FamilyResult, GridPoint, compare_families, tune_logistic
-from fadeout.operators.profiling import validate_feature_files
+from fadeout.operators.profiling import require_same_schema, validate_feature_files
 from fadeout.plans.reports import as_records, log_table
 from fadeout.runtime import run_concurrently
 from fadeout.sources.filesystem import require_absent
@@ -36,7 +36,7 @@ class TrainingReport:
         """Write all findings to the log."""
         files = [{"file": side, **checks} for side, checks in self.files.items()]
         weights = [{"input": name, "coefficient": value} for name, value in self.tuned_coefficients.items()]
-        log_table(logger, "feature files, with one row per user", files)
+        log_table(logger, "feature files", files)
         log_table(logger, "model families", self.families)
         log_table(logger, "tuned logistic regression", [self.tuned])
         log_table(logger, "its coefficients", weights)
@@ -54,7 +54,7 @@ def train_churn_model(
     if model_path:
         require_absent(spark, model_path)
     train, test = spark.read.parquet(train_path), spark.read.parquet(test_path)
-    checks = validate_feature_files(train, test)
+    require_same_schema(train, test)
     encoder = Encoder.fit(train)
     rows = encoder.training_rows(train)
 
@@ -68,7 +68,7 @@ def train_churn_model(
             lambda: compare_families(encoder, rows),
             lambda: tune_logistic(encoder, rows),
             fit_and_test,
-            lambda: {check.pop("split"): check for check in as_records(checks)},
+            lambda: _check_files(train, test),
         ],
     )
     if model_path:
@@ -77,3 +77,11 @@ def train_churn_model(
     report = TrainingReport(files, families, tuning.best, tuning.model.coefficients(), test_auc)
     report.log()
     return report
+
+
+def _check_files(train: DataFrame, test: DataFrame) -> dict[str, dict]:
+    checks = {check.pop("split"): check for check in as_records(validate_feature_files(train, test))}
+    return {
+        side: {"n_users": matrix.select("user_id").distinct().count(), **checks[side]}
+        for side, matrix in (("train", train), ("test", test))
+    }

@@ -15,10 +15,11 @@ WITH {EVENTS}
 SELECT ({CANCELS})::INT AS user_cancelled, count(*) AS n_events FROM events GROUP BY 1"""
 
 CHURNED_ROWS = f"""
-WITH {EVENTS}
-SELECT user_id, session_id, ts, page, ({CANCELS})::INT AS user_cancelled,
-    count(*) FILTER ({CANCELS}) OVER (PARTITION BY user_id ORDER BY ts DESC) AS churned
-FROM events"""
+WITH {EVENTS},
+instants AS (SELECT user_id, ts, count(*) FILTER ({CANCELS}) AS n FROM events GROUP BY user_id, ts),
+marks AS (SELECT *, sum(n) OVER (PARTITION BY user_id ORDER BY ts DESC) AS n_ahead FROM instants)
+SELECT user_id, session_id, ts, page, ({CANCELS})::INT AS user_cancelled, n_ahead::BIGINT AS churned
+FROM events JOIN marks USING (user_id, ts)"""
 
 USER_LABELS = f"WITH {EVENTS}, {LABELS} SELECT * FROM labels"
 

@@ -85,6 +85,7 @@ def test_the_training_job_reports_every_step(spark, tmp_path, sample_dir, caplog
     train, test = read_files(sample_dir)
     on_test, unpenalised = logistic_scores(train, test), logistic_scores(train, train, penalty=0)
     assert report.test_auc == pytest.approx(pairwise_auc(on_test.churned, on_test.score), abs=1e-5)
+    assert report.files["train"]["n_users"] == train.user_id.nunique()
     assert report.files["test"]["n_unusable"] == len(test) - len(on_test)
     assert [family.model for family in report.families] == list(FAMILIES)
     assert report.best_family == max(report.families, key=lambda family: family.cv_auc)
