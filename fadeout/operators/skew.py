@@ -17,6 +17,8 @@ from fadeout.runtime import checkpoint
 
 SLICE_MS = HOUR_MS
 SALTS = 16
+ROWS_PER_SALT = 250_000
+MAX_HOT_KEYS = 10_000
 MAX_BROADCAST_BYTES = 64 * 2**20
 # What a number takes up in a broadcast table, with its share of the row's overhead.
 FIELD_BYTES = 24
@@ -86,14 +88,38 @@ def join_per_user(events: DataFrame, users: DataFrame, how: str = "inner") -> Da
 def sized_join(
     events: DataFrame, lookup: DataFrame, key: str, lookup_bytes: int, how: str = "inner"
 ) -> DataFrame:
-    """Join events to one row per key: by broadcast up to a size, and by a salted shuffle beyond it.
-
-    Salting also puts a plain shuffle under both sides. Adaptive execution needs that to split a
-    partition further, and would not find it if ``lookup`` came straight from a grouping by ``key``.
-    """
+    """Join events to one row per key: by broadcast up to a size, and by a salted shuffle beyond it."""
     if fits_broadcast(lookup_bytes):
         return events.join(F.broadcast(lookup), key, how)
-    return with_salt(events).join(on_every_salt(lookup).hint("merge"), [key, "salt"], how).drop("salt")
+    sizes = events.groupBy(key).agg(F.count("*").alias("n_rows"))
+    return salted_join(events, lookup, key, how, sizes)
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", sizes: DataFrame | None = None
+) -> DataFrame:
+    """An inner, left, semi or anti join that splits each hot key in proportion to its rows.
+
+    ``sizes`` gives each key's ``n_rows``; by default ``lookup`` does. Only the lookup rows of hot keys
+    are copied. At most ``MAX_HOT_KEYS`` are broadcast, and any other key holds less than that
+    fraction of the rows. The salt is the input partition, so a recomputed partition lands as before.
+    """
+    hot = (
+        (lookup if sizes is None else sizes)
+        .where(F.col("n_rows") > ROWS_PER_SALT)
+        .orderBy(F.desc("n_rows"), key)
+        .limit(MAX_HOT_KEYS)
+        .select(key, F.ceil(F.col("n_rows") / ROWS_PER_SALT).alias("_salts"))
+    )
+    salts = F.coalesce("_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(F.broadcast(hot), key, "left").withColumn("_salt", salt).drop("_salts")
+
+    # A null key meets nothing, so its rows may stay as spread out as they came.
+    spread = F.when(F.col(key).isNull(), F.spark_partition_id()).otherwise(F.spark_partition_id() % salts)
+    copies = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted(rows, spread).join(copies, [key, "_salt"], how).drop("_salt")
 
 
 def fits_broadcast(n_bytes: int) -> bool:

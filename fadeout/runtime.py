@@ -74,7 +74,7 @@ def materialize(frame: DataFrame, label: str, by: Sequence[str] = ()) -> DataFra
     """
     spark = frame.sparkSession
     path = scratch_path(spark, label)
-    frame.write.parquet(path, partitionBy=list(by) or None)
+    frame.write.parquet(path, partitionBy=list(by) or None, compression="zstd")
     return spark.read.schema(frame.schema).parquet(path)
 
 
