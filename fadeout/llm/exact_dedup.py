@@ -20,6 +20,7 @@ from fadeout.llm.staging import stage, whole_text
 from fadeout.operators.skew import salted_join
 
 MAX_FILTER_WORDS = 2**22
+SEEN_WORDS_PER_ROW = 16
 LANES = 4
 LANE_BITS = 64 // LANES
 
@@ -54,8 +55,8 @@ def drop_copies(documents: DataFrame, filter_words: int = MAX_FILTER_WORDS) -> D
 
 def repeat_filter(digests: DataFrame, n_words: int) -> DataFrame:
     """A Bloom filter with every repeated ``text_sha256``: at most ``n_words`` rows of ``word``, ``bits``."""
-    # One word per row keeps chance meetings rare. Being a multiple, it folds onto the smaller filter.
-    n_seen_words = (digests.count() // n_words + 1) * n_words
+    # Only words in use exist, so room costs nothing. Being a multiple, it folds onto the smaller filter.
+    n_seen_words = (SEEN_WORDS_PER_ROW * digests.count() // n_words + 1) * n_words
     seen = digests.groupBy(_word(n_seen_words).alias("word")).agg(
         F.bit_or(_mask()).alias("once"), F.bit_xor(_mask()).alias("odd"), F.count("*").alias("n_rows")
     )
