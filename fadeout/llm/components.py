@@ -18,15 +18,17 @@ TALLY_SCHEMA = "node long, links long, root long"
 
 
 class LinkTally:
-    """Counts the links that one task finds among its nodes, and unites the linked nodes."""
+    """Counts the links that one task finds among its nodes, and unites them under the smallest."""
 
     def __init__(self, nodes: np.ndarray, copies: np.ndarray):
-        self._nodes, self._copies = nodes, copies
+        order = np.argsort(nodes)
+        self._nodes, self._copies, self._rank = nodes[order], copies[order], np.argsort(order)
         self._links = np.zeros(len(nodes), np.int64)
         self._root = np.arange(len(nodes))
 
     def add(self, left: np.ndarray, right: np.ndarray) -> None:
         """Record links, each given once, by the positions of their ends."""
+        left, right = self._rank[left], self._rank[right]
         np.add.at(self._links, left, self._copies[right])
         np.add.at(self._links, right, self._copies[left])
         while (apart := self._root[left] != self._root[right]).any():
