@@ -1,19 +1,13 @@
 """How users move from page to page, and where those moves lead."""
 
-import numpy as np
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fadeout.functions.frames import report_frame
+from fadeout.operators.absorption import BLOCK_STATES, reach_probabilities
 from fadeout.operators.labels import churners, first_cancellations
 from fadeout.operators.skew import join_per_user, with_next
-from fadeout.runtime import materialize
 from fadeout.schema import CANCEL_PAGE, CANCELLATION_PAGE, SESSION_KEY, SONG_PAGE
 
-# A chain with at most this many different moves has no more pages, and is solved as one matrix.
-MAX_DIRECT_MOVES = 4000
-MAX_OPEN_CHANCE = 1e-12
-
 
 def page_moves(events: DataFrame) -> DataFrame:
     """Every step of every session as ``user_id``, ``from_page``, ``to_page`` and ``n_moves``.
@@ -74,59 +68,11 @@ def paths_before_cancellation(events: DataFrame) -> DataFrame:
     return every_churner.groupBy(*steps).agg(F.count("*").alias("n_users"))
 
 
-def cancellation_reach(events: DataFrame, max_direct_moves: int = MAX_DIRECT_MOVES) -> DataFrame:
+def cancellation_reach(events: DataFrame, block_pages: int = BLOCK_STATES) -> DataFrame:
     """Per page, the chance that a session going on from it reaches a cancellation before it ends.
 
-    The observed moves form a Markov chain in which the cancellation and the end of the session
-    absorb. A site's few dozen pages are solved exactly as one small linear system; a chain too
-    large for that is iterated with joins.
+    The observed moves form a Markov chain in which the cancellation and the end of the session absorb.
     """
-    moves = page_moves(events).groupBy("from_page", "to_page").agg(F.sum("n_moves").alias("n_moves"))
-    first_moves = moves.take(max_direct_moves + 1)
-    if len(first_moves) > max_direct_moves:
-        return _iterate_reach(materialize(moves, "moves"))
-    schema = "page string, n_events bigint, cancel_probability double"
-    return report_frame(events.sparkSession, _solve_reach(first_moves), schema)
-
-
-def _solve_reach(moves: list[Row]) -> list[tuple[str, int, float]]:
-    pages = sorted({move.from_page for move in moves})
-    index = {page: no for no, page in enumerate([*pages, None])}
-    counts = np.zeros((len(pages), len(index)), dtype=np.int64)
-    for move in moves:
-        counts[index[move.from_page], index[move.to_page]] = move.n_moves
-    n_events = counts.sum(axis=1)
-    is_goal = np.array([page == CANCELLATION_PAGE for page in pages], dtype=bool)
-    onward = counts[:, :-1] / n_events[:, None]
-    onward[is_goal] = 0
-    # Every session ends, so every page leads to an end and the system has exactly one solution.
-    chances = np.linalg.solve(np.eye(len(pages)) - onward, is_goal).round(15).clip(0, 1) + 0.0
-    return list(zip(pages, n_events.tolist(), chances.tolist()))
-
-
-def _iterate_reach(moves: DataFrame) -> DataFrame:
-    """Follow all walks one move further each time, until next to none of them is still under way."""
-    is_goal = F.col("page") == CANCELLATION_PAGE
-    pages = moves.groupBy(F.col("from_page").alias("page")).agg(
-        F.sum("n_moves").alias("n_events"),
-        F.expr("sum(n_moves) FILTER (WHERE NOT from_page <=> to_page) AS n_leaving"),
-    )
-    # Staying on a page only delays a walk, so such moves are skipped.
-    onward = moves.where((F.col("from_page") != F.col("to_page")))
-    onward = onward.where(F.col("from_page") != CANCELLATION_PAGE)
-    state = pages.withColumns({"reached": is_goal.cast("double"), "open": (~is_goal).cast("double")})
-    while not state.where(F.col("open") > MAX_OPEN_CHANCE).isEmpty():
-        ahead = (
-            onward.join(state.selectExpr("page AS to_page", "reached", "open"), "to_page")
-            .groupBy(F.col("from_page").alias("page"))
-            .agg(F.expr("sum(n_moves * reached) AS n_reached"), F.expr("sum(n_moves * open) AS n_open"))
-        )
-        stepped = state.join(ahead, "page", "left").selectExpr(
-            "page",
-            "n_events",
-            "n_leaving",
-            "coalesce(n_reached / n_leaving, reached) AS reached",
-            "coalesce(n_open / n_leaving, 0) AS open",
-        )
-        state = materialize(stepped, "reach")
-    return state.selectExpr("page", "n_events", "reached AS cancel_probability")
+    moves = page_moves(events).groupBy("from_page", "to_page").sum("n_moves").toDF("state", "next", "n_moves")
+    chances = reach_probabilities(moves, CANCELLATION_PAGE, block_pages)
+    return chances.toDF("page", "n_events", "cancel_probability")

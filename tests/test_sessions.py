@@ -2,10 +2,12 @@
 
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
+from fadeout.functions.frames import report_frame
 from fadeout.functions.times import HOUR_MS, MINUTE_MS
-from fadeout.operators import journeys, sessions
+from fadeout.operators import absorption, journeys, sessions
 from fadeout.queries import behaviour, inputs
 from fadeout.schema import CANCELLATION_PAGE
 from tests.support import assert_same_rows, event, log_frame, rows_of
@@ -71,14 +73,30 @@ def test_reach_equals_the_limit_of_ever_longer_walks(spark, request, tables):
     assert_same_rows(behaviour.cancellation_reach(spark, data_dir).collect(), expected)
 
 
-@pytest.mark.parametrize("max_direct_moves", [100, 1], ids=["solved", "iterated"])
-def test_reach_handles_loops_and_dead_ends(spark, max_direct_moves):
+@pytest.mark.parametrize("block_pages", [100, 1])
+def test_reach_handles_loops_and_dead_ends(spark, block_pages):
     paths = [["Home", "Home", "Cancel", "Home", "Help"], ["Cancel", CANCELLATION_PAGE, "Help"]]
     paths += [["Home"], ["Cancel"]] * 200
     events = log_frame(
         spark,
         (event("1", ts, page, no) for no, path in enumerate(paths) for ts, page in enumerate(path)),
     )
-    found = journeys.cancellation_reach(events, max_direct_moves).collect()
+    found = journeys.cancellation_reach(events, block_pages).collect()
     assert_same_rows(found, walk_until_converged(events.collect()))
     assert ("Help", 2, 0.0) in found and (CANCELLATION_PAGE, 1, 1.0) in found
+
+
+def test_reach_in_a_chain_of_many_moves_and_blocks_equals_one_dense_solution(spark):
+    draw, n_pages = np.random.default_rng(0), 90
+    counts = draw.integers(0, 4, (n_pages, n_pages + 1))
+    names = [*map(str, range(n_pages)), None]
+    moves = [(names[a], names[b], int(counts[a, b])) for a, b in zip(*counts.nonzero())]
+    onward = counts[:, :-1] / counts.sum(axis=1, keepdims=True)
+    onward[0] = 0
+    expected = np.linalg.solve(np.eye(n_pages) - onward, np.eye(n_pages)[0])
+
+    chain = report_frame(spark, moves, "state string, next string, n_moves bigint")
+    found = absorption.reach_probabilities(chain, "0", block_states=40).select("state", "chance")
+    assert len(moves) > 4000 and dict(found.collect()) == pytest.approx(dict(zip(names, expected)), rel=1e-9)
+    with pytest.raises(ArithmeticError, match="converge"):
+        absorption.reach_probabilities(chain, "0", block_states=40, max_rounds=1)
