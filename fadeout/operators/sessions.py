@@ -1,6 +1,6 @@
 """What happens within sessions and visits."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -163,17 +163,18 @@ def visit_fragments(events: DataFrame, gap_ms: int = VISIT_GAP_MS) -> DataFrame:
     )
 
 
-def merge_visits(fragments: DataFrame, gap_ms: int = VISIT_GAP_MS) -> DataFrame:
+def merge_visits(fragments: DataFrame, gap_ms: int = VISIT_GAP_MS, by: Sequence[str] = ()) -> DataFrame:
     """Join a user's fragments, or earlier visits, that overlap or lie at most ``gap_ms`` apart.
 
-    However many events a user has, the calendar bounds the number of their fragments.
+    However many events a user has, the calendar bounds the number of their fragments. Fragments
+    that differ in a column of ``by`` stay apart.
     """
-    in_time = Window.partitionBy("user_id").orderBy("start_ts")
+    in_time = Window.partitionBy("user_id", *by).orderBy("start_ts")
     reached = F.max("end_ts").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     return (
         fragments.withColumn("follows_gap", F.col("start_ts") - reached > gap_ms)
         .withColumn("visit_no", F.count_if("follows_gap").over(in_time))
-        .groupBy("user_id", "visit_no")
+        .groupBy("user_id", *by, "visit_no")
         .agg(
             F.min("start_ts").alias("start_ts"),
             F.max("end_ts").alias("end_ts"),

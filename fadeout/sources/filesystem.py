@@ -1,6 +1,8 @@
 """File operations through Hadoop, so that they reach whatever storage Spark itself can."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,7 +10,7 @@ from fadeout.runtime import map_concurrently
 
 
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -18,6 +20,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file, rather than a folder or nothing, at the path."""
+    filesystem, location = _resolve(spark, path)
+    return filesystem.isFile(location)
+
+
 def require_absent(spark: SparkSession, *paths: str) -> None:
     """Raise before any work is done if an output is already there, or is named twice."""
     if len({path.rstrip("/") for path in paths}) < len(paths):
@@ -39,24 +47,36 @@ def touch(spark: SparkSession, path: str) -> None:
     filesystem.create(location, False).close()
 
 
-def add_partitioned(frame: DataFrame, path: str, *partition_columns: str) -> None:
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path, and create the folders above it."""
+    (filesystem, old), (_, new) = _resolve(spark, source), _resolve(spark, target)
+    filesystem.mkdirs(new.getParent())
+    if not filesystem.rename(old, new):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def staging_path(table_path: str) -> str:
+    """A fresh folder inside a table, which its readers pass over."""
+    return f"{table_path}/_staging-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def staged(frame: DataFrame, table_path: str, partition_column: str) -> Iterator[str]:
+    """Write a frame to a staging folder of its own, which goes once the block has emptied it."""
+    staging = staging_path(table_path)
+    frame.write.partitionBy(partition_column).parquet(staging)
+    yield staging
+    filesystem, folder = _resolve(frame.sparkSession, staging)
+    filesystem.delete(folder, True)
+
+
+def add_partitioned(frame: DataFrame, path: str, partition_column: str) -> None:
     """Add rows to a partitioned Parquet table as whole new files.
 
     Append mode shares one ``_temporary`` folder between runs, and would commit the finished tasks
     of a killed run together with their repeat. So each run stages its files in a folder of its own.
     """
     spark = frame.sparkSession
-    staging = f"{path}/_staging-{uuid.uuid4().hex}"
-    frame.write.partitionBy(*partition_columns).parquet(staging)
-    filesystem, staging_folder = _resolve(spark, staging)
-    to_path = spark._jvm.org.apache.hadoop.fs.Path
-    depth = len(partition_columns)
-
-    def move_into_table(staged: str) -> None:
-        target = to_path("/".join([path, *staged.split("/")[-depth - 1 :]]))
-        filesystem.mkdirs(target.getParent())
-        if not filesystem.rename(to_path(staged), target):
-            raise OSError(f"could not move {staged} into {path}")
-
-    map_concurrently(spark, move_into_table, matching(spark, staging + "/*" * depth + "/*.parquet"))
-    filesystem.delete(staging_folder, True)
+    with staged(frame, path, partition_column) as staging:
+        files = matching(spark, f"{staging}/*/*.parquet")
+        map_concurrently(spark, lambda file: move(spark, file, "/".join([path, *file.split("/")[-2:]])), files)

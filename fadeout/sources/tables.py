@@ -5,7 +5,8 @@ from pyspark.sql.types import StructType
 
 from fadeout.schema import EVENT_SCHEMA, MATRIX_SCHEMA
 
-BATCH_BYTES = 2**40
+# A micro-batch is cached while it is stored, so it should fit the memory of a modest cluster.
+BATCH_BYTES = 16 * 2**30
 
 
 def _line_origin() -> StructType:

@@ -1,15 +1,18 @@
-"""Parquet tables that can be updated safely: a change is a new folder beside the old ones.
+"""Parquet tables that can be updated safely: a change is a new folder, and no file is ever rewritten.
 
-A folder counts once it holds a marker file, which is written last. A run that stops half way leaves
-a folder without one, which readers ignore. Each table expects one writer at a time.
+A folder counts once it holds a marker file, which is written last. A run that stops half way leaves a
+folder without one, which readers ignore. What a finished folder replaces is kept under ``_superseded``,
+where neither plain Parquet readers nor later listings look. Each table expects one writer at a time.
 """
 
+import uuid
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fadeout.runtime import map_concurrently
 from fadeout.sources import filesystem
 
 _MARKER = "_FINISHED"
@@ -25,58 +28,79 @@ class VersionedTable:
         self._path = path
         self._column = column
 
-    def parts(self) -> dict[str, str]:
-        """The folder of each part's latest finished version, in the order they were written."""
-        markers = filesystem.matching(self._spark, f"{self._folder('*', '*')}/{_MARKER}")
+    def parts(self, among: Iterable[str] = ("*",)) -> dict[str, int]:
+        """The latest finished version of every part, or of the named ones without listing the others."""
         latest = {}
-        for folder in sorted((marker.rpartition("/")[0] for marker in markers), key=_version_of):
-            part = folder.split("/")[-2].partition("=")[2]
-            latest.pop(part, None)
-            latest[part] = folder
+        for name in among:
+            for marker in filesystem.matching(self._spark, f"{self._folder(name, '*')}/{_MARKER}"):
+                part, version = (step.partition("=")[2] for step in marker.split("/")[-3:-1])
+                latest[part] = max(int(version), latest.get(part, 0))
         return latest
 
-    def write(self, part: str, frame: DataFrame) -> None:
-        """Make the frame the content of a part."""
-        if not part or not _PART_CHARACTERS.issuperset(part.lower()):
-            raise ValueError(f"{part!r} must consist of letters, digits, '.', '_' and '-'")
-        folder = self._folder(part, self._next_version())
-        frame.write.parquet(folder)
-        filesystem.touch(self._spark, f"{folder}/{_MARKER}")
+    def write(self, part: str, frame: DataFrame, version: int | None = None) -> None:
+        """Make the frame the content of a part. A given version must be above the part's present one."""
+        _check_name(part)
+        staging = filesystem.staging_path(self._path)
+        frame.write.parquet(staging)
+        self._publish(staging, part, version)
 
-    def write_parts(self, parts: Iterable[str], frame: DataFrame) -> None:
+    def write_parts(self, parts: Iterable[str], frame: DataFrame, version: int | None = None) -> None:
         """Write several parts in one job. The frame's part column says where each row goes."""
-        version = self._next_version()
-        versioned = frame.withColumn("version", F.lit(version))
-        filesystem.add_partitioned(versioned, self._path, self._column, "version")
-        for part in parts:
-            filesystem.touch(self._spark, f"{self._folder(part, version)}/{_MARKER}")
-
-    def read(self, schema: StructType, parts: Iterable[str] | None = None) -> DataFrame:
-        """Some or all parts. The schema may also name the part column and ``version``."""
-        finished = self.parts()
-        folders = [finished[part] for part in (finished if parts is None else parts)]
+        parts = [_check_name(part) for part in parts]
+        with filesystem.staged(frame, self._path, self._column) as staging:
+            map_concurrently(
+                self._spark, lambda part: self._publish(f"{staging}/{self._column}={part}", part, version), parts
+            )
+
+    def read(self, schema: StructType, parts: Iterable[str] = ("*",)) -> DataFrame:
+        """All parts, or those of the named ones that exist. The schema may name the part and ``version``."""
+        folders = [self._folder(part, version) for part, version in self.parts(parts).items()]
         reader = self._spark.read.schema(schema)
         if folders:
             reader = reader.option("basePath", self._path)
         return reader.parquet(*folders).select(*schema.names)
 
+    def retire(self, part: str) -> None:
+        """Take a whole part out of the table."""
+        filesystem.move(self._spark, f"{self._path}/{self._column}={part}", self._superseded(part))
+
+    def is_retired(self, part: str) -> bool:
+        """Whether :meth:`retire` has taken the part out."""
+        return filesystem.exists(self._spark, self._superseded(part))
+
+    def _publish(self, staged: str, part: str, version: int | None) -> None:
+        earlier = {int(path.rpartition("=")[2]) for path in filesystem.matching(self._spark, self._folder(part, "*"))}
+        version = version or 1 + max(earlier, default=0)
+        if version in earlier:
+            self._set_aside(part, version)
+        if filesystem.exists(self._spark, staged):
+            filesystem.move(self._spark, staged, self._folder(part, version))
+        filesystem.touch(self._spark, f"{self._folder(part, version)}/{_MARKER}")
+        for replaced in sorted(earlier - {version}):
+            self._set_aside(part, replaced)
+
+    def _set_aside(self, part: str, version: int) -> None:
+        target = f"{self._superseded(part)},version={version},{uuid.uuid4().hex[:8]}"
+        filesystem.move(self._spark, self._folder(part, version), target)
+
     def _folder(self, part: str, version: int | str) -> str:
         return f"{self._path}/{self._column}={part}/version={version}"
 
-    def _next_version(self) -> int:
-        begun = filesystem.matching(self._spark, self._folder("*", "*"))
-        return 1 + max(map(_version_of, begun), default=0)
+    def _superseded(self, part: str) -> str:
+        return f"{self._path}/_superseded/{self._column}={part}"
 
 
-def _version_of(folder: str) -> int:
-    return int(folder.rpartition("=")[2])
+def _check_name(part: str) -> str:
+    if not part or not _PART_CHARACTERS.issuperset(part.lower()):
+        raise ValueError(f"{part!r} must consist of letters, digits, '.', '_' and '-'")
+    return part
 
 
 class KeyedTable:
     """A table updated by key, one named batch at a time.
 
-    An upsert writes only the rows it changes, and a read takes each key's rows from the latest
-    batch that has the key. Every ``compact_after`` batches are folded into one to keep reads short.
+    An upsert writes only the rows it changes, and a read takes each key's rows from the latest batch
+    that has the key. Every ``compact_after`` batches are folded into one, which bounds reads and listings.
     """
 
     def __init__(
@@ -92,17 +116,26 @@ class KeyedTable:
         self._stored_schema = StructType(list(schema)).add("version", "long")
         self._compact_after = compact_after
 
-    def batches(self) -> set[str]:
-        """The names of all batches applied so far."""
-        return set(self._batches.parts()) - {_COMPACTED}
+    def is_new(self) -> bool:
+        """Whether no batch has been applied yet."""
+        return not self._batches.parts()
+
+    def has(self, batch: str) -> bool:
+        """Whether a batch of this name has been applied."""
+        return bool(self._batches.parts([_check_name(batch)])) or self._batches.is_retired(batch)
 
     def upsert(self, batch: str, rows: DataFrame) -> None:
         """Replace all rows of the keys that occur in ``rows``, and insert those of new keys."""
         if batch == _COMPACTED:
             raise ValueError(f"the batch name {batch!r} is reserved")
-        self._batches.write(batch, rows)
+        version = 1 + max(self._batches.parts().values(), default=0)
+        self._batches.write(batch, rows, version)
         if len(self._live_parts()) > self._compact_after:
-            self._batches.write(_COMPACTED, self.read())
+            self._batches.write(_COMPACTED, self.read(), version + 1)
+            # The latest batch stays, since a stream may deliver it once more.
+            for folded in self._batches.parts().keys() - {_COMPACTED, batch}:
+                if not self._batches.is_retired(folded):
+                    self._batches.retire(folded)
 
     def read(self, for_keys_of: DataFrame | None = None) -> DataFrame:
         """The current rows: all of them, or those whose (non-null) key occurs in another frame."""
@@ -116,5 +149,5 @@ class KeyedTable:
         return rows.drop("version", "_age")
 
     def _live_parts(self) -> list[str]:
-        parts = list(self._batches.parts())
-        return parts[parts.index(_COMPACTED) :] if _COMPACTED in parts else parts
+        parts = self._batches.parts()
+        return [part for part, version in parts.items() if version >= parts.get(_COMPACTED, 0)]

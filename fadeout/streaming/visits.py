@@ -1,37 +1,45 @@
 """Visits, which end after half an hour of silence, maintained from the event stream."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fadeout.functions.times import DAY_MS
 from fadeout.operators.cleaning import clean_events
 from fadeout.operators.sessions import merge_visits, visit_fragments
 from fadeout.runtime import cached
-from fadeout.sources.versioned import KeyedTable
+from fadeout.sources.versioned import VersionedTable
 from fadeout.streaming.runner import StreamJob
 
-_SCHEMA = "user_id string, start_ts bigint, end_ts bigint, n_events bigint, n_songs bigint"
+_SCHEMA = "user_id string, start_ts bigint, end_ts bigint, n_events bigint, n_songs bigint, day bigint"
 
 
 class Visits(StreamJob):
-    """Merges each micro-batch into the stored visits of its users.
+    """Merges each micro-batch into the stored visits of its days.
 
     Spark's session windows need a watermark, which would drop late events. Here a late event of
-    any age extends a visit or joins two, and no event has to be kept for it.
+    any age extends a visit or joins two, and no event has to be kept for it. Visits are stored cut
+    at midnight and joined when they are read, so a batch never touches another day.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
-        self._table = KeyedTable(spark, f"{path}/table", ["user_id"], StructType.fromDDL(_SCHEMA))
+        self._table = VersionedTable(spark, f"{path}/table", "day")
+        self._schema = StructType.fromDDL(_SCHEMA)
 
     def transform(self, source: DataFrame) -> DataFrame:
         return clean_events(source).select("user_id", "ts", "page")
 
     def store(self, batch: str, rows: DataFrame) -> None:
-        if batch in self._table.batches():
-            return
-        with cached(visit_fragments(rows)) as fragments:
-            earlier = self._table.read(for_keys_of=fragments)
-            self._table.upsert(batch, merge_visits(earlier.unionByName(fragments)))
+        # A day's version is the last batch that it got, so a replay skips the days that are done.
+        version = int(batch) + 1
+        with cached(visit_fragments(rows).withColumn("day", F.floor(F.col("start_ts") / DAY_MS))) as fragments:
+            touched = [row.day for row in fragments.select("day").distinct().collect()]
+            versions = self._table.parts(map(str, touched))
+            days = [day for day in touched if versions.get(str(day), 0) < version]
+            earlier = self._table.read(self._schema, map(str, days))
+            merged = merge_visits(earlier.unionByName(fragments.where(F.col("day").isin(days))), by=["day"])
+            self._table.write_parts(map(str, days), merged.hint("rebalance", "day"), version)
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return merge_visits(self._table.read(self._schema))

@@ -25,15 +25,16 @@ def session_with(master, checkpoint_dir):
     return SimpleNamespace(conf=settings, sparkContext=context)
 
 
-def test_a_part_is_replaced_without_changing_any_file(spark, tmp_path):
+def test_a_replaced_part_is_kept_out_of_sight_of_all_readers(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), "part")
     table.write("a", frame(spark, ("a", 1)))
     table.write("b", frame(spark, ("b", 1)))
-    before = files_under(tmp_path)
+    before = {(path.name, changed) for path, changed in files_under(tmp_path).items()}
     table.write("a", frame(spark, ("a", 2)))
     assert rows_of(table.read(SCHEMA)) == [("a", 2), ("b", 1)]
-    assert list(table.parts()) == ["b", "a"]
-    assert before.items() <= files_under(tmp_path).items()
+    assert rows_of(spark.read.parquet(str(tmp_path)).select("key", "n")) == [("a", 2), ("b", 1)]
+    assert table.parts() == {"a": 2, "b": 1}
+    assert before <= {(path.name, changed) for path, changed in files_under(tmp_path).items()}
 
 
 def test_unfinished_versions_are_never_read(spark, tmp_path):
@@ -64,7 +65,8 @@ def test_upserts_replace_all_rows_of_a_key(spark, tmp_path, compact_after):
     table.upsert("11", frame(spark, ("b", 4), ("b", 5), ("c", 6)))
     assert rows_of(table.read()) == [("a", 3), ("b", 4), ("b", 5), ("c", 6), (None, 2)]
     assert rows_of(table.read(for_keys_of=frame(spark, ("a", 0), ("a", 0)))) == [("a", 3)]
-    assert table.batches() == {"9", "10", "nothing", "11"}
+    assert all(map(table.has, ["9", "10", "nothing", "11"])) and not table.has("12")
+    assert len(list(tmp_path.glob("batch=*/version=*"))) <= compact_after + 1
 
 
 def test_scratch_space_lies_in_the_clusters_shared_folder():

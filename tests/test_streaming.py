@@ -5,8 +5,10 @@ import random
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from fadeout.functions.times import DAY_MS
 from fadeout.plans.ingest import read_quarantine
 from fadeout.queries import features_sql, streams_sql
+from fadeout.sources import filesystem
 from fadeout.sources.tables import SCHEMAS, stream_table, table_path
 from fadeout.sources.versioned import KeyedTable
 from fadeout.streaming import clean_log
@@ -14,7 +16,7 @@ from fadeout.streaming.aggregates import HourlyActivity, UserState
 from fadeout.streaming.features import LiveFeatures
 from fadeout.streaming.visits import Visits
 from tests import awkward
-from tests.support import assert_matches_sql, stop_at_call, write_parquet
+from tests.support import assert_matches_sql, event, files_under, log_frame, rows_of, stop_at_call, write_parquet
 
 JOBS = {
     clean_log.CleanLog: ("json_lines", streams_sql.DISTINCT_CLEAN_EVENTS),
@@ -46,8 +48,9 @@ def test_a_stream_survives_late_events_and_two_stops(spark, tmp_path, job):
     run()
 
     deliver(2)
-    last_step = (clean_log, "merge_events") if job is clean_log.CleanLog else (KeyedTable, "upsert")
-    with stop_at_call(*last_step), pytest.raises(StreamingQueryException):
+    # Visits are stopped when some of the batch's days are stored and one lacks only its marker.
+    last_steps = {clean_log.CleanLog: (clean_log, "merge_events"), Visits: (filesystem, "touch", 2)}
+    with stop_at_call(*last_steps.get(job, (KeyedTable, "upsert"))), pytest.raises(StreamingQueryException):
         run()
 
     assert_matches_sql(run(), statement, data_dir)
@@ -55,3 +58,12 @@ def test_a_stream_survives_late_events_and_two_stops(spark, tmp_path, job):
         quarantined = read_quarantine(spark, f"{output}/quarantine").collect()
         bad_lines = awkward.BAD_JSON + awkward.INVALID_JSON
         assert sorted(row.body for row in quarantined) == sorted(bad_lines)
+
+
+def test_a_batch_of_visits_leaves_other_days_alone(spark, tmp_path):
+    visits = Visits(spark, str(tmp_path))
+    visits.store("0", log_frame(spark, [event(ts=5), event(ts=DAY_MS - 1)]))
+    before = files_under(tmp_path / "table/day=0")
+    visits.store("1", log_frame(spark, [event(ts=DAY_MS)]))
+    assert before and files_under(tmp_path / "table/day=0") == before
+    assert rows_of(visits.read()) == [("1", 5, 5, 1, 1), ("1", DAY_MS - 1, DAY_MS, 2, 2)]
