@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fadeout.functions.text import has_text
-from fadeout.operators.skew import FIELD_BYTES, fits_broadcast
 from fadeout.schema import EVENT_COLUMNS
 
 
@@ -28,21 +27,18 @@ def blank_user_preview(log: DataFrame, n_rows: int = 10) -> DataFrame:
     )
 
 
+def event_digest() -> Column:
+    """A SHA-256 that two events share when all their columns are equal, null being equal to null."""
+    # Adding zero makes the two zeros of a double one.
+    texts = (f"string({name} + 0D)" if name == "length" else f"string({name})" for name in EVENT_COLUMNS)
+    fields = ", ".join(f"nvl(string(octet_length({text})), '-'), {text}" for text in texts)
+    return F.expr(f"unhex(sha2(concat_ws(':', {fields}), 256)) AS digest")
+
+
 def unseen_events(candidates: DataFrame, known: DataFrame) -> DataFrame:
-    """The distinct candidates that equal no known event in all columns, null being equal to null.
+    """The distinct candidates that equal no known event in all columns.
 
-    One aggregation does both jobs, so that masses of copies collapse before the shuffle. Known
-    events take part only within the candidates' time span or, if those are few, at their very times.
+    Of the known events only digests are shuffled, and masses of copies collapse before that.
     """
-    n_candidates, first_ts, last_ts = candidates.selectExpr("count(*)", "min(ts)", "max(ts)").first()
-    known = known.where(F.col("ts").between(first_ts, last_ts))
-    if fits_broadcast(n_candidates * FIELD_BYTES):
-        known = known.join(F.broadcast(candidates.select("ts")), "ts", "semi")
-    return (
-        candidates.selectExpr(*EVENT_COLUMNS, "false AS is_known")
-        .unionByName(known.selectExpr(*EVENT_COLUMNS, "true AS is_known"))
-        .groupBy(*EVENT_COLUMNS)
-        .agg(F.bool_or("is_known").alias("is_known"))
-        .where("NOT is_known")
-        .drop("is_known")
-    )
+    distinct = candidates.select(event_digest(), *EVENT_COLUMNS).dropDuplicates(["digest"])
+    return distinct.join(known.select(event_digest()).distinct(), "digest", "anti").drop("digest")

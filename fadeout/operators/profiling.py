@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from fadeout.functions.frames import aggregate_rows, report_frame, union_all
 from fadeout.functions.text import has_text_sql, sql_name, sql_text
-from fadeout.operators.cleaning import clean_events, has_user
+from fadeout.operators.cleaning import clean_events, event_digest, has_user
 from fadeout.operators.labels import first_cancellations
 from fadeout.operators.skew import join_per_user
-from fadeout.schema import EVENT_COLUMNS, PROFILE_COLUMNS, SONG_COLUMNS, SONG_PAGE
+from fadeout.schema import PROFILE_COLUMNS, SONG_COLUMNS, SONG_PAGE
 
 
 def columns_of_type(frame: DataFrame, *types: str) -> list[str]:
@@ -95,14 +95,13 @@ def rule_violations(log: DataFrame) -> DataFrame:
     }
     events = clean_events(log)
     of_churners = join_per_user(events, first_cancellations(events))
-    copies = log.groupBy(*EVENT_COLUMNS).agg(F.count("*").alias("n_copies"))
+    # Equal rows break the same rules, so one narrow row stands for all copies.
+    flags = (F.expr(broken).alias(rule) for rule, broken in row_rules.items())
+    copies = log.withColumn("has_user", has_user()).groupBy(event_digest(), *flags).agg(F.count("*").alias("n"))
+    amounts = {rule: f"if({rule}, n, 0)" for rule in row_rules} | {"repeated_row": "n - 1"}
     checks = [
-        (
-            log.withColumn("has_user", has_user()),
-            {rule: f"count_if({broken})" for rule, broken in row_rules.items()},
-        ),
+        (copies, {rule: f"coalesce(sum({amount}), 0)" for rule, amount in amounts.items()}),
         (of_churners, {"after_cancellation": "count_if(ts > cancelled_ts)"}),
-        (copies, {"repeated_row": "coalesce(sum(n_copies - 1), 0)"}),
     ]
     return union_all(
         aggregate_rows(rows, ({"rule": sql_text(rule), "n_rows": n} for rule, n in counts.items()))

@@ -4,12 +4,14 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fadeout.functions.frames import union_all
 from fadeout.runtime import cached, run_concurrently
+from fadeout.schema import EVENT_SCHEMA
 from fadeout.sources.event_files import EventFiles
-from fadeout.sources.event_log import INITIAL_LOAD, merge_events, write_log
+from fadeout.sources.event_log import INITIAL_LOAD, date_folders, merge_events, write_log
 from fadeout.sources.filesystem import require_absent
 from fadeout.sources.parsed import accepted, outcome_counts, rejected
 from fadeout.sources.versioned import VersionedTable
@@ -20,25 +22,45 @@ logger = logging.getLogger(__name__)
 def ingest_files(
     spark: SparkSession, inputs: Sequence[EventFiles], log_path: str, quarantine_path: str
 ) -> dict[str, int]:
-    """Start a new log from event files, repeats included, and return the lines per outcome."""
+    """Start a new log from event files, repeats included, and return the lines per outcome.
+
+    The log's ``source`` column tells the format that each event came in.
+    """
     require_absent(spark, log_path, quarantine_path)
-    with cached(union_all(files.parse(spark) for files in inputs)) as parsed:
+    every = (files.parse(spark).withColumn("source", F.lit(files.format_name)) for files in inputs)
+    with cached(union_all(every)) as parsed:
         outcomes = report_outcomes(parsed)
         run_concurrently(
             spark,
             [
-                lambda: write_log(accepted(parsed), log_path),
+                lambda: write_log(accepted(parsed, "source"), log_path, ["source"]),
                 lambda: quarantine(parsed, quarantine_path, INITIAL_LOAD),
             ],
         )
     return outcomes
 
 
+def import_archive(spark: SparkSession, inputs: Sequence[EventFiles], output_dir: str) -> dict[str, int]:
+    """Ingest files of several formats and layouts into ``log`` and ``quarantine`` under one folder.
+
+    Every file's columns are checked before anything is written.
+    """
+    return ingest_files(spark, inputs, f"{output_dir}/log", f"{output_dir}/quarantine")
+
+
+def read_archive(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The events that :func:`import_archive` stored, with their ``source``."""
+    schema = StructType(list(EVENT_SCHEMA)).add("source", "string")
+    return spark.read.schema(schema).parquet(f"{output_dir}/log").select(*schema.names)
+
+
 def merge_lines(parsed: DataFrame, log_path: str, quarantine_path: str, load: str) -> dict[str, int]:
     """Add parsed lines to a log without adding repeats, and return the lines per outcome.
 
     ``load`` names this delivery. Running it again, after a stop or not, adds only what is missing.
+    A log that is not stored by date is refused before anything is written.
     """
+    date_folders(parsed.sparkSession, log_path)
     with cached(parsed):
         outcomes = report_outcomes(parsed)
         quarantine(parsed, quarantine_path, load)

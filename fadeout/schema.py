@@ -23,6 +23,8 @@ EVENT_FIELDS = (
 )
 EVENT_SCHEMA = StructType([StructField(column, kind) for column, _, kind in EVENT_FIELDS])
 EVENT_COLUMNS = tuple(EVENT_SCHEMA.names)
+# Without these columns a file does not hold events.
+KEY_COLUMNS = ("user_id", "ts", "page")
 
 # Session numbers are reused, so a session is a user together with a number. Null is one number.
 SESSION_KEY = ("user_id", "session_id")

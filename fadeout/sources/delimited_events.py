@@ -1,10 +1,13 @@
-"""Event lines in delimited text, with the fields in the order of the log's columns."""
+"""Event lines in delimited text."""
+
+import csv
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField
 
-from fadeout.schema import EVENT_COLUMNS, EVENT_SCHEMA
+from fadeout.schema import EVENT_COLUMNS, EVENT_FIELDS, EVENT_SCHEMA
 from fadeout.sources.parsed import BAD_NUMBER, WRONG_FIELD_COUNT, as_parsed, with_evaluated
 
 # A cast alone would also let through padding, "NaN", "Infinity" and Java's number suffixes.
@@ -12,23 +15,39 @@ _INTEGER = r"\A[+-]?\d+\z"
 _DECIMAL = r"\A[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\z"
 
 
-def parse_delimited_lines(lines: DataFrame, delimiter: str = ",") -> DataFrame:
+def header_layout(header: str, delimiter: str = ",") -> list[str]:
+    """For each field of a header, the log column that it names by either name, or else a placeholder."""
+    column_of = {name: column for column, raw, _ in EVENT_FIELDS for name in (column, raw)}
+    layout = []
+    for no, name in enumerate(next(csv.reader([header], delimiter=delimiter))):
+        is_wanted = name in column_of and column_of[name] not in layout
+        layout.append(column_of[name] if is_wanted else f"_ignored_{no}")
+    return layout
+
+
+def parse_delimited_lines(
+    lines: DataFrame, delimiter: str = ",", layout: Sequence[str] = EVENT_COLUMNS
+) -> DataFrame:
     """Turn lines with a ``body`` into a parsed frame (see :mod:`fadeout.sources.parsed`).
 
     A field may stand in double quotes, with inner ones doubled; a backslash has no special meaning.
     An empty field is null and other text stays untrimmed. Headers must already be gone.
+    ``layout`` names the fields in their order, and a column that it lacks is null.
     """
-    schema = ", ".join(f"{name} string" for name in (*EVENT_COLUMNS, "_unparsed"))
+    schema = ", ".join(f"{name} string" for name in (*layout, "_unparsed"))
     options = {"sep": delimiter, "escape": '"', "columnNameOfCorruptRecord": "_unparsed"}
     decoded = with_evaluated(lines, "_text", F.from_csv("body", schema, options))
     bad_number = " OR ".join(
         f"(_text.{field.name} IS NOT NULL AND {_typed_sql(field)} IS NULL)"
         for field in EVENT_SCHEMA
-        if field.dataType != StringType()
+        if field.dataType != StringType() and field.name in layout
     )
     miscounted = "_text._unparsed IS NOT NULL OR body = ''"
     fault = F.when(F.expr(miscounted), WRONG_FIELD_COUNT).when(F.expr(bad_number), BAD_NUMBER)
-    columns = [f"{_typed_sql(field)} AS {field.name}" for field in EVENT_SCHEMA]
+    columns = [
+        f"CAST({_typed_sql(field) if field.name in layout else 'NULL'} AS {field.dataType.simpleString()}) {field.name}"
+        for field in EVENT_SCHEMA
+    ]
     return as_parsed(decoded, lines.columns, columns, fault)
 
 

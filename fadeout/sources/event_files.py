@@ -5,10 +5,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fadeout.schema import EVENT_COLUMNS, EVENT_SCHEMA
+from fadeout.functions.frames import union_all
+from fadeout.operators.skew import FIELD_BYTES, sized_join
+from fadeout.runtime import checkpoint, materialize
+from fadeout.schema import EVENT_COLUMNS
 from fadeout.sources import filesystem
-from fadeout.sources.delimited_events import parse_delimited_lines
+from fadeout.sources.delimited_events import header_layout, parse_delimited_lines
 from fadeout.sources.json_events import parse_json_lines
+from fadeout.sources.parquet_events import read_parquet_events, require_keys
 from fadeout.sources.parsed import as_parsed
 
 FILE_TYPES = ("json", "csv", "parquet")
@@ -17,48 +21,67 @@ MAX_RESTORED_LINES = 250_000
 
 @dataclass(frozen=True)
 class EventFiles:
-    """A file, folder or pattern of event files. Delimiter and header apply to ``csv`` only."""
+    """A file, folder or pattern of event files.
+
+    Parquet columns are found by their log or raw names. The fields of ``csv`` files are taken by position,
+    after an optional ``header``, or with ``by_name`` as each file's own header names them. Unknown columns
+    are ignored and absent ones are null, but a file without the user id, time or page is an error.
+    """
 
     path: str
     file_type: str = "json"
     delimiter: str = ","
     header: bool = False
+    by_name: bool = False
 
     def __post_init__(self) -> None:
         if self.file_type not in FILE_TYPES:
             raise ValueError(f"file type must be one of {FILE_TYPES}, not {self.file_type!r}")
 
+    @property
+    def format_name(self) -> str:
+        """``json``, ``parquet``, or ``delimited`` for csv with any delimiter."""
+        return "delimited" if self.file_type == "csv" else self.file_type
+
     def parse(self, spark: SparkSession) -> DataFrame:
         """Read the files with the event schema into a parsed frame.
 
         Text is read line by line, since Spark's JSON and CSV readers silently skip empty lines and
         every line must be accounted for.
         """
-        origin = F.col("_metadata.file_path").alias("file_name")
         reader = spark.read.option("recursiveFileLookup", "true")
         if self.file_type == "parquet":
-            stored = reader.schema(EVENT_SCHEMA).parquet(self.path)
-            rows = stored.select("*", origin, F.to_json(F.struct(*EVENT_COLUMNS)).alias("body"))
+            body = F.when(F.expr("ts IS NULL OR page IS NULL"), F.to_json(F.struct(*EVENT_COLUMNS)))
+            rows = read_parquet_events(reader, self.path).withColumn("body", body)
             return as_parsed(rows, ["file_name", "body"], EVENT_COLUMNS, F.expr("string(NULL)"))
-        lines = reader.text(self.path).select(
-            origin, F.col("value").alias("body"), F.col("_metadata.file_block_start").alias("block")
+        lines = reader.text(self.path).selectExpr(
+            "_metadata.file_path AS file_name", "value AS body", "_metadata.file_block_start AS block"
         )
         if self.file_type == "json":
             return parse_json_lines(lines.drop("block"))
-        if self.header:
-            lines = _without_headers(lines)
-        return parse_delimited_lines(lines.drop("block"), self.delimiter)
-
-
-def _without_headers(lines: DataFrame) -> DataFrame:
-    """Drop the first line of each file. A window holds one block, however large the file is."""
-    in_block = Window.partitionBy("file_name", "block").orderBy("read_order")
-    return (
-        lines.withColumn("read_order", F.monotonically_increasing_id())
-        .withColumn("line_in_block", F.row_number().over(in_block))
-        .where("block > 0 OR line_in_block > 1")
-        .drop("read_order", "line_in_block")
-    )
+        if self.header or self.by_name:
+            lines, headers = _split_headers(lines)
+            if self.by_name and (layouts := headers.groupBy("header").agg(F.min("file_name")).collect()):
+                return union_all(self._parse_layout(lines, *layout) for layout in layouts)
+        return parse_delimited_lines(lines.select("file_name", "body"), self.delimiter)
+
+    def _parse_layout(self, lines: DataFrame, header: str, first_file: str) -> DataFrame:
+        layout = header_layout(header, self.delimiter)
+        require_keys(layout, first_file)
+        under_header = lines.where(F.col("header") == header).select("file_name", "body")
+        return parse_delimited_lines(under_header, self.delimiter, layout)
+
+
+def _split_headers(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All lines but the first of each file, with that line as ``header``; and each file's header.
+
+    The numbered lines are stored first, because a second scan need not number them in the same way.
+    """
+    lines = materialize(lines.withColumn("read_order", F.monotonically_increasing_id()), "lines")
+    first_blocks = lines.where("block = 0").groupBy("file_name")
+    headers = checkpoint(first_blocks.agg(F.expr("min(read_order) first"), F.expr("min_by(body, read_order) header")))
+    n_bytes = headers.selectExpr(f"nvl(sum(octet_length(file_name || header) + {3 * FIELD_BYTES}), 0)").first()[0]
+    return sized_join(lines, headers, "file_name", n_bytes).where("read_order != first"), headers
 
 
 def restore_json_files(lines: DataFrame, folder: str) -> EventFiles:

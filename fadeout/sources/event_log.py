@@ -3,6 +3,9 @@
 Next to the event's columns, each row names the ``load`` that added it.
 """
 
+from collections.abc import Sequence
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
@@ -11,6 +14,7 @@ from fadeout.functions.times import event_date
 from fadeout.operators.cleaning import unseen_events
 from fadeout.schema import EVENT_COLUMNS, EVENT_SCHEMA
 from fadeout.sources import filesystem
+from fadeout.sources.parquet_events import EITHER_NAME_SCHEMA, event_columns, require_keys
 
 INITIAL_LOAD = "initial"
 _NO_DATE = "__HIVE_DEFAULT_PARTITION__"
@@ -19,14 +23,24 @@ _STORED_SCHEMA = StructType(
 )
 
 
-def write_log(log: DataFrame, path: str) -> None:
-    """Store events as a new log. Fails if the path exists."""
-    _dated(log, INITIAL_LOAD).write.partitionBy("event_date").parquet(path)
+def write_log(log: DataFrame, path: str, keep: Sequence[str] = ()) -> None:
+    """Store events as a new log, with the further columns in ``keep``. Fails if the path exists."""
+    _dated(log, INITIAL_LOAD, keep).write.partitionBy("event_date").parquet(path)
 
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
-    """The event columns of any Parquet log, with or without folders per date."""
-    return spark.read.schema(EVENT_SCHEMA).parquet(path).select(*EVENT_COLUMNS)
+    """The event columns of any Parquet log, with or without folders per date, under log or raw names.
+
+    Raises if no file has a column for the user id, the time or the page.
+    """
+    try:
+        stored = spark.read.option("mergeSchema", True).parquet(path).columns
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        stored = EVENT_COLUMNS
+    require_keys(stored, path)
+    return spark.read.schema(EITHER_NAME_SCHEMA).parquet(path).select(event_columns(stored))
 
 
 def read_loads(spark: SparkSession, path: str) -> DataFrame:
@@ -41,17 +55,27 @@ def merge_events(candidates: DataFrame, path: str, load: str) -> None:
     Only the candidates' dates are read, and stored files are never rewritten. Whatever a stopped run
     had added is found again by the next one, so repeating a merge is always safe. The candidates are
     read several times and should be cached.
+
+    A log with data outside date folders is refused: beside such folders, Spark would no longer read it.
     """
     spark = candidates.sparkSession
+    stored = date_folders(spark, path)
     dates = {str(day or _NO_DATE) for (day,) in candidates.select(event_date()).distinct().collect()}
-    stored = filesystem.matching(spark, f"{path}/event_date=*")
     touched = [folder for folder in stored if folder.rpartition("=")[2] in dates]
     additions = unseen_events(candidates, spark.read.schema(EVENT_SCHEMA).parquet(*touched))
     filesystem.add_partitioned(_dated(additions, load), path, "event_date")
 
 
-def _dated(log: DataFrame, load: str) -> DataFrame:
+def date_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders of a log's dates. Raises if the log has other data beside them."""
+    entries = filesystem.matching(spark, f"{path}/[^_.]*")
+    if filesystem.is_file(spark, path) or any(not e.rpartition("/")[2].startswith("event_date=") for e in entries):
+        raise ValueError(f"{path} has data outside event_date folders; ingest it into a new log first")
+    return entries
+
+
+def _dated(log: DataFrame, load: str, keep: Sequence[str] = ()) -> DataFrame:
     """Rebalancing gives a quiet date one file and splits a busy one over many tasks."""
     return log.select(
-        *EVENT_COLUMNS, F.lit(load).alias("load"), event_date().alias("event_date")
+        *EVENT_COLUMNS, *keep, F.lit(load).alias("load"), event_date().alias("event_date")
     ).hint("rebalance", "event_date")

@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from fadeout.functions.times import HOUR_MS, epoch_millis
 from fadeout.schema import EVENT_FIELDS
@@ -14,13 +15,17 @@ _STRICT = {
 }
 _RAW_SCHEMA = ", ".join(f"{raw} {kind.simpleString()}" for _, raw, kind in EVENT_FIELDS)
 _JSON_STRING = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
+# A value, other than the length, that is or may hold a number which the parser would print anew.
+_REPRINTED = r'(?<!"length)"\s*+:\s*+(?:[\[{]|-0|-?\d++[.eE])'
+_NUMBER_MARK = "number-5f1c9e0b7a3d4c68:"
 
 
 def parse_json_lines(lines: DataFrame) -> DataFrame:
     """Turn lines with a ``body`` into a parsed frame (see :mod:`fadeout.sources.parsed`).
 
     A line must be exactly one JSON object whose number fields hold unquoted numbers of the right
-    kind. Unknown fields are ignored, and any other value in a text field gives its JSON text.
+    kind. Unknown fields are ignored, and any other value in a text field gives its JSON text,
+    with every number spelled as in the line.
     """
     event = F.from_json("body", f"{_RAW_SCHEMA}, _unparsed string", _STRICT)
     # Only a line that fails is read again, without fields, to tell bad syntax from a bad number.
@@ -28,8 +33,21 @@ def parse_json_lines(lines: DataFrame) -> DataFrame:
     fault = F.when(F.col("_event").isNull() | ~_is_single_value(), MALFORMED).when(
         F.col("_event._unparsed").isNotNull(), F.when(bad_syntax, MALFORMED).otherwise(BAD_NUMBER)
     )
-    columns = [f"_event.{raw} AS {column}" for column, raw, _ in EVENT_FIELDS]
-    return as_parsed(with_evaluated(lines, "_event", event), lines.columns, columns, fault)
+    decoded = with_evaluated(with_evaluated(lines, "_event", event), "_spelled", _with_numbers_as_text())
+    spelled = rf"""regexp_replace(_spelled.{{0}}, r'"?{_NUMBER_MARK}([-+.\deE]+)"?', '$1')"""
+    columns = [
+        f"nvl({spelled.format(raw) if kind == StringType() else 'NULL'}, _event.{raw}) AS {column}"
+        for column, raw, kind in EVENT_FIELDS
+    ]
+    return as_parsed(decoded, lines.columns, columns, fault)
+
+
+def _with_numbers_as_text() -> Column:
+    """The text fields with each number as a marked string; null for the many lines that need no such care."""
+    next_number = r'\G((?:"[^"\\]*+(?:\\.[^"\\]*+)*+"|[^"\d-]++)*+)([-+.\deE]++)'
+    marked = F.regexp_replace("body", next_number, f'$1"{_NUMBER_MARK}$2"')
+    schema = ", ".join(f"{raw} string" for _, raw, kind in EVENT_FIELDS if kind == StringType())
+    return F.when(F.col("body").rlike(_REPRINTED), F.from_json(marked, schema, _STRICT))
 
 
 def _is_single_value() -> Column:

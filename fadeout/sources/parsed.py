@@ -39,9 +39,9 @@ def as_parsed(
     )
 
 
-def accepted(parsed: DataFrame) -> DataFrame:
-    """The accepted lines as a typed log."""
-    return parsed.where("reason IS NULL").select(*EVENT_COLUMNS)
+def accepted(parsed: DataFrame, *keep: str) -> DataFrame:
+    """The accepted lines as a typed log, followed by the columns named in ``keep``."""
+    return parsed.where("reason IS NULL").select(*EVENT_COLUMNS, *keep)
 
 
 def rejected(parsed: DataFrame) -> DataFrame:

@@ -3,12 +3,14 @@
 import gzip
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from fadeout.functions.frames import report_frame
 from fadeout.functions.times import DAY_MS
 from fadeout.operators.cleaning import unseen_events
-from fadeout.plans.ingest import ingest_files, merge_lines, read_quarantine
+from fadeout.plans.ingest import import_archive, ingest_files, merge_lines, read_archive, read_quarantine
 from fadeout.schema import EVENT_COLUMNS
 from fadeout.sources.event_files import EventFiles
 from fadeout.sources.event_log import merge_events, read_loads, read_log, write_log
@@ -64,6 +66,13 @@ def test_other_values_in_text_fields_give_their_json_text(spark):
     assert (second.page, second.level, second.artist, second.length) == ("a}b", "true", '[1,"x"]', 5)
 
 
+def test_numbers_in_text_fields_keep_their_spelling(spark):
+    values = ["1.50", "1e3", "1e999", "-0", "12345678901234567890.5", '[1.50,{"a 2.0":-2E+1},"3.10"]']
+    bodies = [f'{{"ts":-1,"length":2.50,"page":"a\\"1.0","userId" : {value}}}' for value in values]
+    found = accepted(parse(spark, bodies)).select("user_id", "ts", "length", "page")
+    assert found.collect() == [(value, -1, 2.5, 'a"1.0') for value in values]
+
+
 @pytest.mark.parametrize("delimiter, header", [(",", True), ("\t", False), ("|", True)])
 def test_delimited_files_round_trip(spark, tmp_path, delimiter, header):
     texts = [" padded ", '"', '""', 'a"b', '"a', "a\\", '\\"', "#1", "a,b\tc|d", "null", "\U0001f3b5"]
@@ -94,6 +103,47 @@ def test_parquet_events_are_checked_too(spark, tmp_path):
     assert (outcomes, log.count()) == ({"accepted": 1, "missing_page": 1}, 1)
 
 
+def test_each_file_of_an_archive_is_read_by_its_own_names(spark, tmp_path):
+    pq.write_table(pa.table({"page": ["a"], "ts": [1], "userId": ["1"], "x": [0]}), tmp_path / "1.parquet")
+    write_parquet(tmp_path / "2.parquet", [event(None, 2, "b", song="")])
+    (tmp_path / "3.csv").write_text('"page";x;ts;userId\n"c;";y;3; 3\nshort\nd;y;soon;4')
+    (tmp_path / "4.csv").write_text("user_id;ts;page;song\n5;5;e;s")
+    archive = [EventFiles(f"{tmp_path}/*.parquet", "parquet"), EventFiles(f"{tmp_path}/*.csv", "csv", ";", by_name=True)]
+
+    outcomes = import_archive(spark, archive, f"{tmp_path}/out")
+
+    assert outcomes == {"accepted": 4, "bad_number": 1, "wrong_field_count": 1}
+    assert rows_of(read_archive(spark, f"{tmp_path}/out").select("ts", "user_id", "page", "song", "source")) == [
+        (1, "1", "a", None, "parquet"),
+        (2, None, "b", "", "parquet"),
+        (3, " 3", "c;", None, "delimited"),
+        (5, "5", "e", "s", "delimited"),
+    ]
+    assert rows_of(read_log(spark, f"{tmp_path}/*.parquet").select("ts", "user_id")) == [(1, "1"), (2, None)]
+
+
+@pytest.mark.parametrize("file_type", ["parquet", "csv"])
+def test_one_file_without_users_stops_the_import_before_it_writes(spark, tmp_path, file_type):
+    write_parquet(tmp_path / "good.parquet", [event()])
+    pq.write_table(pa.table({"page": ["a"], "ts": [1], "user": ["1"]}), tmp_path / "bad.parquet")
+    (tmp_path / "good.csv").write_text("userId,ts,page\n1,1,a")
+    (tmp_path / "bad.csv").write_text("user,ts,page\n1,1,a")
+    with pytest.raises(ValueError, match=f"bad.{file_type} has no column for user_id"):
+        import_archive(spark, [EventFiles(f"{tmp_path}/*.{file_type}", file_type, by_name=True)], f"{tmp_path}/out")
+    assert not (tmp_path / "out").exists()
+    with pytest.raises(ValueError, match="user_id"):
+        read_log(spark, f"{tmp_path}/bad.parquet")
+
+
+@pytest.mark.parametrize("log", ["log", "log/events.parquet"])
+def test_merging_into_a_flat_log_is_refused_before_anything_is_written(spark, tmp_path, log):
+    write_parquet(tmp_path / "log/events.parquet", [event()])
+    before = files_under(tmp_path)
+    with pytest.raises(ValueError, match="outside event_date"):
+        merge_lines(parse(spark, [awkward.as_json(event())]), f"{tmp_path}/{log}", f"{tmp_path}/bad", "monday")
+    assert files_under(tmp_path) == before
+
+
 def test_an_unknown_file_type_is_refused():
     with pytest.raises(ValueError, match="file type"):
         EventFiles("events", "xml")
