@@ -5,6 +5,7 @@ Nothing here passes through a zoned timestamp, so the session's time zone never
 
 from datetime import date
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,13 +14,21 @@ HOUR_MS = 60 * MINUTE_MS
 DAY_MS = 24 * HOUR_MS
 WEEK_MS = 7 * DAY_MS
 
+# Python's dates end with the year 9999, and the day after its last month is needed too.
+Day = date | np.datetime64
+
 _EPOCH = date(1970, 1, 1)
 _EPOCH_SQL = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
-def midnight_ms(day: date) -> int:
+def day_no(day: Day) -> int:
+    """The days from the epoch to a date."""
+    return int(np.datetime64(day, "D").astype(int))
+
+
+def midnight_ms(day: Day) -> int:
     """The epoch milliseconds at which a UTC date begins."""
-    return (day - _EPOCH).days * DAY_MS
+    return day_no(day) * DAY_MS
 
 
 def interval_no(length_ms: int) -> Column:
@@ -32,9 +41,9 @@ def week_no() -> Column:
     return F.expr(f"floor((ts + {_EPOCH.weekday() * DAY_MS}) / {WEEK_MS})")
 
 
-def date_of(day_no: Column) -> Column:
+def date_of(days: Column) -> Column:
     """The date that lies this many days after the epoch."""
-    return F.date_from_unix_date(day_no.cast("int"))
+    return F.date_from_unix_date(days.cast("int"))
 
 
 def monday_of(week: Column) -> Column:

@@ -7,20 +7,18 @@ number of past dates from the same scans, and the updates in :mod:`fadeout.opera
 """
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from fadeout.functions.aggregates import count_page, latest_entry, rounded_mean_sql
-from fadeout.functions.times import midnight_ms
-from fadeout.operators.levels import level_changes
+from fadeout.functions.aggregates import count_page, rounded_mean_sql
+from fadeout.functions.times import DAY_MS, Day, date_of, day_no
+from fadeout.operators.levels import timeline_tallies
 from fadeout.schema import (
     CANCELLATION_PAGE,
     COUNT_FEATURES,
     COUNT_PAGES,
-    LEVEL_FEATURE,
     MEAN_FEATURES,
     MEAN_PAGES,
     SESSION_KEY,
@@ -80,16 +78,16 @@ def features_from_tallies(tallies: DataFrame, keep: Sequence[str] = ()) -> DataF
     )
 
 
-def feature_history(events: DataFrame, dates: Sequence[date]) -> DataFrame:
+def feature_history(events: DataFrame, dates: Sequence[Day]) -> DataFrame:
     """The matrix as it stood at the start (UTC) of each date, with the date in ``as_of``.
 
     The log is aggregated once, however many dates there are.
     """
-    dates = sorted(set(dates))
+    dates = sorted(set(map(day_no, dates)))
     if not dates:
         return feature_matrix(events).selectExpr("date(NULL) AS as_of", "*").where(F.lit(False))
-    cases = " ".join(f"WHEN ts < {midnight_ms(day)} THEN {no}" for no, day in enumerate(dates))
-    known = events.where(F.col("ts") < midnight_ms(dates[-1]))
+    cases = " ".join(f"WHEN ts < {day * DAY_MS} THEN {no}" for no, day in enumerate(dates))
+    known = events.where(F.col("ts") < dates[-1] * DAY_MS)
     tallies = _all_tallies(known.withColumn("period", F.expr(f"CASE {cases} END")), by_period=True)
     in_time = "OVER (PARTITION BY user_id ORDER BY period)"
     standing = tallies.selectExpr(
@@ -98,14 +96,14 @@ def feature_history(events: DataFrame, dates: Sequence[date]) -> DataFrame:
         *(f"{combine}({name}) {in_time} AS {name}" for name, combine in TALLIES.items()),
     )
     dated = standing.withColumn("period", F.explode("periods")).withColumn(
-        "as_of", F.get(F.lit(dates), "period")
+        "as_of", date_of(F.get(F.lit(dates), "period"))
     )
     matrices = features_from_tallies(dated, keep=["as_of"])
     return matrices.select("as_of", *matrices.columns[:-1])
 
 
 def session_tallies(events: DataFrame, by_period: bool) -> DataFrame:
-    """The tallies other than level changes, per user or per user and ``period``."""
+    """The tallies that do not depend on order, per user or per user and ``period``."""
     periods = ["period"] if by_period else []
     keys = ["user_id", *periods]
 
@@ -133,16 +131,9 @@ def session_tallies(events: DataFrame, by_period: bool) -> DataFrame:
     else:
         first_heard = heard.distinct()
     artists = first_heard.groupBy(*keys).agg(F.count("*").alias("n_session_artists"))
-    genders = (
-        events.groupBy(*keys, "gender")
-        .agg(F.max("ts").alias("ts"))
-        .groupBy(*keys)
-        .agg(latest_entry("gender").alias("latest_gender"))
-    )
-    return pages.join(genders, keys).join(artists, keys, "left").fillna({"n_session_artists": 0})
+    return pages.join(artists, keys, "left").fillna({"n_session_artists": 0})
 
 
 def _all_tallies(events: DataFrame, by_period: bool) -> DataFrame:
     periods = ["period"] if by_period else []
-    changes = level_changes(events, by=periods).withColumnRenamed(LEVEL_FEATURE, "n_level_changes")
-    return session_tallies(events, by_period).join(changes, ["user_id", *periods])
+    return session_tallies(events, by_period).join(timeline_tallies(events, by=periods), ["user_id", *periods])

@@ -3,19 +3,21 @@
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from fadeout.operators.features import SOURCE_COLUMNS, TALLIES, session_tallies
-from fadeout.operators.levels import level_changes
+from fadeout.operators.features import TALLIES, session_tallies
+from fadeout.operators.levels import timeline_tallies
 from fadeout.operators.skew import FIELD_BYTES, sized_join
 from fadeout.runtime import checkpoint
-from fadeout.schema import LEVEL_FEATURE, SESSION_KEY
+from fadeout.schema import SESSION_KEY
 
+_SESSION_COLUMNS = (*SESSION_KEY, "page", "artist")
 
-def tally_increments(history: DataFrame, new_events: DataFrame) -> DataFrame:
-    """What new events, however late, add to the tallies of their users over ``history``.
 
-    Of the history, only the sessions and the stretches of time that the new events reach into are
-    aggregated again. Their keys are looked up as hashes, which have a known size; a collision only
-    brings along history that cancels out.
+def tally_increments(new_events: DataFrame, session_history: DataFrame, level_history: DataFrame) -> DataFrame:
+    """What new events, however late, add to the tallies of their users.
+
+    ``session_history`` must show every page and artist that the new events' sessions had before, and
+    ``level_history`` the earlier event on either side of each new one. Further history cancels out, so
+    keys can be looked up as hashes, which have a known size.
     """
     extent = new_events.selectExpr(
         "count(*) AS n_events",
@@ -23,8 +25,8 @@ def tally_increments(history: DataFrame, new_events: DataFrame) -> DataFrame:
         "min(session_id) AS first_session",
         "max(session_id) AS last_session",
     ).first()
-    sessions = _session_increments(history, new_events, extent)
-    return sessions.join(_level_increments(history, new_events, extent), "user_id")
+    sessions = _session_increments(session_history, new_events, extent)
+    return sessions.join(_level_increments(level_history, new_events, extent), "user_id")
 
 
 def add_tallies(tallies: DataFrame, increments: DataFrame) -> DataFrame:
@@ -50,13 +52,13 @@ def _session_increments(history: DataFrame, new_events: DataFrame, extent: Row)
         extent.n_events * FIELD_BYTES,
         "semi",
     )
-    old = checkpoint(continued.selectExpr(*SOURCE_COLUMNS, "0 AS period"))
-    old_and_new = old.unionByName(new_events.selectExpr(*SOURCE_COLUMNS, "1 AS period"))
+    old = checkpoint(continued.selectExpr(*_SESSION_COLUMNS, "0 AS period"))
+    old_and_new = old.unionByName(new_events.selectExpr(*_SESSION_COLUMNS, "1 AS period"))
     return session_tallies(old_and_new, by_period=True).where("period = 1").drop("period")
 
 
 def _level_increments(history: DataFrame, new_events: DataFrame, extent: Row) -> DataFrame:
-    """Level changes gained per user. An unknown level that lands between two others loses one.
+    """Level changes gained per user, and their latest new gender. An unknown level can lose a change.
 
     The gain is the count with the new events (sign 1) less the count without them (sign -1). Of the
     history before the earliest new event, the last event of each level is enough for that.
@@ -76,9 +78,9 @@ def _level_increments(history: DataFrame, new_events: DataFrame, extent: Row) ->
     )
     before = thinned(of_affected_users, F.col("first_ts"))
     before = before.withColumn("sign", F.expr("explode(array(-1, 1))"))
-    both = before.unionByName(new_events.selectExpr("user_id", "ts", "level", "1 AS sign"))
+    added = new_events.selectExpr("user_id", "ts", "level", "gender", "1 AS sign")
     return (
-        level_changes(both, timeline=["user_id", "sign"])
+        timeline_tallies(before.unionByName(added, allowMissingColumns=True), timeline=["user_id", "sign"])
         .groupBy("user_id")
-        .agg(F.expr(f"sum(sign * {LEVEL_FEATURE}) AS n_level_changes"))
+        .agg(F.expr("sum(sign * n_level_changes) AS n_level_changes"), F.expr("max(latest_gender) AS latest_gender"))
     )

@@ -5,42 +5,54 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fadeout.functions.aggregates import latest_entry
 from fadeout.operators.skew import inside_slice, with_slice
 from fadeout.runtime import checkpoint
 from fadeout.schema import LEVEL_FEATURE
 
 
-def level_changes(
+def level_changes(events: DataFrame) -> DataFrame:
+    """Per user, the number of neighbouring events whose levels are both known and differ."""
+    timelines = timeline_tallies(events.selectExpr("user_id", "ts", "level", "string(NULL) AS gender"))
+    return timelines.select("user_id", F.col("n_level_changes").alias(LEVEL_FEATURE))
+
+
+def timeline_tallies(
     events: DataFrame, timeline: Sequence[str] = ("user_id",), by: Sequence[str] = ()
 ) -> DataFrame:
-    """Per timeline, the number of neighbouring events whose levels are both known and differ.
+    """Per timeline, all that depends on the order of events: ``n_level_changes`` and ``latest_gender``.
 
     ``by`` names columns that divide time at whole hours. A change counts where its later event lies.
+    The events are shuffled once, as a set per slice, and a slice is sorted only if it has two levels.
     """
     keys = [*timeline, *by]
-    inside = inside_slice(keys, "level")
+    in_order = "sort_array(instants).level"
+    differs = f"zip_with({in_order}, slice({in_order}, 2, size(instants)), (a, b) -> a != b)"
     slices = (
-        with_slice(events.select(*keys, "ts", "level").distinct())
-        .withColumns(
-            {
-                "changed": F.col("level") != F.lag("level").over(inside),
-                "opens": F.lag("ts").over(inside).isNull(),
-                "closes": F.lead("ts").over(inside).isNull(),
-            }
-        )
-        .where("opens OR closes OR changed")
+        with_slice(events)
         .groupBy("slice", *keys)
         .agg(
-            F.expr("count_if(changed) AS n_inside"),
-            F.expr("max(level) FILTER (WHERE opens) AS first_level"),
-            F.expr("max(level) FILTER (WHERE closes) AS last_level"),
+            F.collect_set(F.struct("ts", "level")).alias("instants"),
+            F.expr("min(level) != max(level) AS is_mixed"),
+            latest_entry("gender").alias("latest_gender"),
+        )
+        .selectExpr(
+            "slice",
+            *keys,
+            "latest_gender",
+            f"if(is_mixed, size(filter({differs}, changed -> changed)), 0) AS n_inside",
+            "array_min(instants).level AS first_level",
+            "array_max(instants).level AS last_level",
         )
     )
     level_before = F.lag("last_level").over(Window.partitionBy(*timeline).orderBy("slice"))
     return (
         slices.withColumn("level_before", level_before)
         .groupBy(*keys)
-        .agg(F.expr(f"sum(n_inside) + count_if(first_level != level_before) AS {LEVEL_FEATURE}"))
+        .agg(
+            F.expr("sum(n_inside) + count_if(first_level != level_before) AS n_level_changes"),
+            F.max("latest_gender").alias("latest_gender"),
+        )
     )
 
 

@@ -2,16 +2,17 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fadeout.functions.times import WEEK_MS, epoch_millis
+from fadeout.operators import day_index
 from fadeout.operators.cleaning import clean_events, unseen_events
 from fadeout.operators.features import TALLIES, TALLY_SCHEMA, features_from_tallies, user_tallies
 from fadeout.operators.increments import add_tallies, tally_increments
 from fadeout.plans.ingest import quarantine
-from fadeout.runtime import cached
+from fadeout.runtime import cached, materialize
 from fadeout.schema import EVENT_COLUMNS, EVENT_SCHEMA, MATRIX_COLUMNS, MATRIX_SCHEMA
 from fadeout.sources.json_events import parse_json_lines
 from fadeout.sources.parsed import accepted
@@ -25,58 +26,85 @@ _BASE_BATCH = "base"
 class FeatureStore:
     """The feature matrix of a base log and all batches of events added since.
 
-    ``features`` holds each user's features together with the tallies behind them, so a batch only
-    has to work out what it adds. ``events`` keeps the batches, because a late event needs its
-    session and its neighbours in time. The base log is read in place and must not change.
+    ``features`` holds each user's features, the tallies behind them and their day index, so a batch only
+    has to work out what it adds. ``events`` keeps the batches, because a late event needs its session and
+    its neighbours in time; the index says which days of which batches those are. A user's session without
+    a number spans all days, so its pages and artists are also kept apart, in ``sessionless``.
+
+    A batch counts from the moment its users are upserted; until then no index leads to its events. The base
+    log is read in place and must not change. The more it is ordered by time, the less of it is read.
     """
 
     def __init__(self, spark: SparkSession, path: str, base_log: DataFrame | None = None) -> None:
         self.path = path
         self._base = None if base_log is None else clean_events(base_log.select(*EVENT_COLUMNS))
         self._events = VersionedTable(spark, f"{path}/events", "batch")
-        schema = StructType([*MATRIX_SCHEMA, *TALLY_SCHEMA])
+        self._sessionless = VersionedTable(spark, f"{path}/sessionless", "batch")
+        schema = StructType([*MATRIX_SCHEMA, *TALLY_SCHEMA, *StructType.fromDDL(f"days {day_index.DAYS_TYPE}")])
         self._users = KeyedTable(spark, f"{path}/features", ["user_id"], schema)
 
     def read(self) -> DataFrame:
         """The current feature matrix, from storage."""
         return self._users.read().select(*MATRIX_COLUMNS)
 
-    def batches(self) -> list[str]:
-        """The batches whose events are stored, oldest first."""
-        return list(self._events.parts())
+    def has(self, batch: str) -> bool:
+        """Whether a batch of this name has been added."""
+        return self._users.has(batch)
+
+    def start(self) -> None:
+        """Store the features of the base log, unless they are there."""
+        if self._users.is_new():
+            if self._base is not None:
+                self._begin_with(_BASE_BATCH, self._base)
+        elif self.has(_BASE_BATCH) != (self._base is not None):
+            raise ValueError(f"the store at {self.path} must keep the base log it was started with")
 
-    def history(self, batches: list[str] | None = None) -> DataFrame:
-        """The events of the base log and of the given batches, by default all."""
-        added = self._events.read(EVENT_SCHEMA, batches)
-        return added if self._base is None else self._base.unionByName(added)
+    def add(self, batch: str, events: DataFrame, skip_repeats: bool = False) -> None:
+        """Store cleaned events and upsert their users, unless a batch of that name has been added.
 
-    def add(self, batch: str, events: DataFrame) -> None:
-        """Store cleaned events under a batch name, unless that batch is already there."""
+        With ``skip_repeats`` an event counts only if the store does not hold it yet, and then once. The
+        events are read several times and should be cached.
+        """
         if batch == _BASE_BATCH:
             raise ValueError(f"the batch name {batch!r} is reserved")
-        if batch not in self._events.parts():
-            self._events.write(batch, events)
-
-    def catch_up(self) -> None:
-        """Upsert the users of the base log and of each stored batch that the features still lack."""
-        applied, batches = self._users.batches(), self.batches()
-        if applied and (_BASE_BATCH in applied) != (self._base is not None):
-            raise ValueError(f"the store at {self.path} must keep the base log it was started with")
-        if self._base is not None and not applied:
-            self._upsert(_BASE_BATCH, user_tallies(self._base))
-        for no, batch in enumerate(batches):
-            if batch not in applied:
-                self._upsert(batch, self._tallies_after(batch, batches[:no]))
-
-    def _tallies_after(self, batch: str, earlier: list[str]) -> DataFrame:
-        events = self._events.read(EVENT_SCHEMA, [batch])
-        if self._base is None and not earlier:
-            return user_tallies(events)
-        increments = tally_increments(self.history(earlier), events)
-        return add_tallies(self._users.read(for_keys_of=events), increments)
-
-    def _upsert(self, batch: str, tallies: DataFrame) -> None:
-        self._users.upsert(batch, features_from_tallies(tallies, keep=list(TALLIES)))
+        self.start()
+        if self.has(batch):
+            return
+        if self._users.is_new():
+            self._begin_with(batch, self._keep(batch, events.distinct() if skip_repeats else events))
+            return
+
+        users = materialize(self._users.read(for_keys_of=events).select("user_id", "days", *TALLIES), "users")
+        entries = users.select("user_id", F.inline("days"))
+        needs = day_index.needs_of(day_index.day_entries(events, batch), entries)
+        nearby = self._events_of(needs)
+        events = self._keep(batch, unseen_events(events, nearby) if skip_repeats else events)
+        increments = tally_increments(
+            events,
+            session_history=nearby.unionByName(self._sessionless.read(EVENT_SCHEMA, needs.sessionless_batches)),
+            level_history=nearby.select("user_id", "ts", "level").unionByName(day_index.edge_events(entries)),
+        )
+        all_entries = entries.unionByName(day_index.day_entries(events, batch))
+        self._commit(batch, events, add_tallies(users, increments), all_entries)
+
+    def _events_of(self, needs: day_index.Needs) -> DataFrame:
+        stored = self._events.read(EVENT_SCHEMA, needs.batches)
+        if _BASE_BATCH in needs.batches:
+            stored = stored.unionByName(self._base)
+        return stored.where(day_index.on_days(needs.days))
+
+    def _keep(self, batch: str, events: DataFrame) -> DataFrame:
+        self._events.write(batch, events)
+        return self._events.read(EVENT_SCHEMA, [batch])
+
+    def _begin_with(self, batch: str, events: DataFrame) -> None:
+        self._commit(batch, events, user_tallies(events), day_index.day_entries(events, batch))
+
+    def _commit(self, batch: str, events: DataFrame, tallies: DataFrame, entries: DataFrame) -> None:
+        sessionless = events.where("session_id IS NULL").select("user_id", "page", "artist")
+        self._sessionless.write(batch, sessionless.distinct())
+        indexed = tallies.join(day_index.per_user(entries), "user_id")
+        self._users.upsert(batch, features_from_tallies(indexed, keep=[*TALLIES, "days"]))
         logger.info("applied batch %s to the features at %s", batch, self.path)
 
 
@@ -86,27 +114,34 @@ def refresh_from_lines(store: FeatureStore, lines: DataFrame, batch_ms: int = WE
     An event counts once, however often it is sent. A batch is named after its interval and its
     lines: a finished one is skipped, and one that has grown since is applied again for the rest.
     """
-    interval = F.floor(epoch_millis("received_at") / batch_ms)
-    intervals = (
-        lines.groupBy(interval.alias("no"))
-        .agg(
-            F.count("*").alias("n_lines"),
-            F.expr("hex(bit_xor(xxhash64(line_id, received_at))) AS digest"),
-            F.expr("string(min(received_at)) AS start"),
-            F.expr("string(max(received_at)) AS end"),
-        )
-        .collect()
-    )
-    store.catch_up()
-    finished, added = set(store.batches()), []
-    for no, n_lines, digest, start, end in sorted(intervals):
+    store.start()
+    added = []
+    for no, n_lines, digest, start, end in _intervals(lines, batch_ms):
         batch = f"{no}-{n_lines}-{digest}"
-        if batch in finished:
+        if store.has(batch):
             continue
         arrived = lines.where(f"received_at BETWEEN TIMESTAMP_NTZ'{start}' AND TIMESTAMP_NTZ'{end}'")
         with cached(parse_json_lines(arrived)) as parsed:
             quarantine(parsed, f"{store.path}/quarantine", batch)
-            store.add(batch, unseen_events(clean_events(accepted(parsed)), store.history()))
-        store.catch_up()
+            store.add(batch, clean_events(accepted(parsed)), skip_repeats=True)
         added.append(batch)
     return added
+
+
+def _intervals(lines: DataFrame, batch_ms: int) -> list[Row]:
+    """The intervals with lines, oldest first. A single one is halved, so that a stop never loses all work."""
+
+    def grouped_by(interval: Column) -> list[Row]:
+        summaries = lines.groupBy(interval.alias("no")).agg(
+            F.count("*").alias("n_lines"),
+            F.expr("hex(bit_xor(xxhash64(line_id, received_at))) AS digest"),
+            F.min("received_at").alias("start"),
+            F.max("received_at").alias("end"),
+        )
+        return sorted(summaries.collect())
+
+    intervals = grouped_by(F.floor(epoch_millis("received_at") / batch_ms))
+    if len(intervals) != 1:
+        return intervals
+    middle = intervals[0].start + (intervals[0].end - intervals[0].start) // 2
+    return grouped_by(F.expr(f"int(received_at > TIMESTAMP_NTZ'{middle}')"))

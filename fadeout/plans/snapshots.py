@@ -2,13 +2,13 @@
 
 import logging
 from collections.abc import Iterable
-from datetime import date
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
-from fadeout.functions.times import event_date
+from fadeout.functions.times import Day, event_date
 from fadeout.operators.features import feature_history
 from fadeout.schema import MATRIX_SCHEMA
 from fadeout.sources.versioned import VersionedTable
@@ -18,16 +18,16 @@ logger = logging.getLogger(__name__)
 _SCHEMA = StructType([StructField("as_of", DateType()), *MATRIX_SCHEMA])
 
 
-def monthly_dates(events: DataFrame) -> list[date]:
+def monthly_dates(events: DataFrame) -> list[Day]:
     """For each month with events, the first day of the month after it."""
     days = events.select(event_date().alias("day")).distinct()
-    firsts = days.selectExpr("last_day(day) + 1 AS as_of").where(F.col("as_of") <= date.max)
-    return sorted(row.as_of for row in firsts.distinct().collect())
+    firsts = days.selectExpr("unix_date(last_day(day)) + 1").dropna().distinct()
+    return sorted(np.datetime64(first, "D") for (first,) in firsts.collect())
 
 
 def build_snapshots(
-    events: DataFrame, path: str, dates: Iterable[date], replace: bool = False
-) -> list[date]:
+    events: DataFrame, path: str, dates: Iterable[Day], replace: bool = False
+) -> list[Day]:
     """Store a snapshot for each date, all in one pass, and return the dates that were built.
 
     Finished snapshots are kept, so a stopped run builds only what is missing. With ``replace`` the
@@ -35,10 +35,11 @@ def build_snapshots(
     """
     table = VersionedTable(events.sparkSession, path, "as_of")
     finished = {} if replace else table.parts()
-    wanted = sorted({day for day in dates if day.isoformat() not in finished})
+    wanted = sorted(day for day in {np.datetime64(day, "D") for day in dates} if str(day) not in finished)
     if wanted:
-        table.write_parts(map(date.isoformat, wanted), feature_history(events, wanted))
-    logger.info("built snapshots as of %s", [day.isoformat() for day in wanted])
+        history = feature_history(events, wanted).withColumn("as_of", F.expr("btrim(string(as_of), '+')"))
+        table.write_parts(map(str, wanted), history)
+    logger.info("built snapshots as of %s", list(map(str, wanted)))
     return wanted
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from fadeout.operators.cleaning import clean_events
 from fadeout.operators.features import SOURCE_COLUMNS
 from fadeout.plans.feature_store import FeatureStore
+from fadeout.runtime import cached
 from fadeout.streaming.runner import StreamJob
 
 
@@ -15,9 +16,8 @@ class LiveFeatures(StreamJob):
         return clean_events(source).select(*SOURCE_COLUMNS)
 
     def store(self, batch: str, rows: DataFrame) -> None:
-        features = FeatureStore(self.spark, self.path)
-        features.add(batch, rows)
-        features.catch_up()
+        with cached(rows):
+            FeatureStore(self.spark, self.path).add(batch, rows)
 
     def read(self) -> DataFrame:
         return FeatureStore(self.spark, self.path).read()

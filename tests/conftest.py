@@ -30,6 +30,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -45,6 +47,7 @@ def empty_dir(spark, tmp_path_factory):
 
 @pytest.fixture(params=["broadcast", "shuffled"])
 def either_join(request, monkeypatch):
-    """Run a test as it is, and again as if every lookup were too large to broadcast."""
+    """Run a test as it is, and again as if every lookup were too large to broadcast and keys were hot."""
     if request.param == "shuffled":
         monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", -1)
+        monkeypatch.setattr(skew, "ROWS_PER_SALT", 20)

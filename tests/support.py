@@ -2,6 +2,7 @@
 
 import itertools
 import math
+import uuid
 from contextlib import contextmanager
 from pathlib import Path
 from unittest import mock
@@ -68,6 +69,10 @@ def assert_same_rows(actual, expected):
         assert len(got) == len(wanted) and all(map(_is_close, got, wanted)), f"{got} != {wanted}"
 
 
+def assert_columns(frame, expected):
+    assert ", ".join(map(" ".join, frame.dtypes)) == expected, frame.dtypes
+
+
 def assert_matches_sql(frame, statement, data_dir):
     columns, rows = run_sql(statement, data_dir)
     assert frame.dtypes == columns, f"{frame.dtypes} != {columns}"
@@ -79,6 +84,20 @@ def files_under(folder):
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
 
 
+def rows_read(spark, action):
+    """The rows that the Spark jobs of an action read from storage."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def _is_close(a, b):
     if isinstance(a, float) and isinstance(b, float):
         return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)

@@ -64,7 +64,7 @@ def test_increments_bring_tallies_up_to_date(spark, seed, either_join):
     rows = awkward.random_events(400, seed)
     random.Random(seed).shuffle(rows)
     new, old = (clean_events(log_frame(spark, part)) for part in (rows[:60], rows[60:]))
-    increments = tally_increments(old, new)
+    increments = tally_increments(new, old, old)
     updated = add_tallies(features.user_tallies(old), increments)
     expected = features.user_tallies(old.union(new)).select(*updated.columns)
     assert rows_of(updated) == rows_of(expected)
@@ -73,4 +73,4 @@ def test_increments_bring_tallies_up_to_date(spark, seed, either_join):
 def test_a_late_unknown_level_takes_a_change_back(spark):
     old = log_frame(spark, [event(ts=0, level="free"), event(ts=9 * HOUR_MS, level="paid")])
     late = log_frame(spark, [event(ts=HOUR_MS)])
-    assert tally_increments(old, late).first().n_level_changes == -1
+    assert tally_increments(late, old, old).first().n_level_changes == -1

@@ -1,11 +1,13 @@
 """The whole batch jobs: their outputs, their reports, and what a second run does."""
 
 import logging
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
 from fadeout import cli
+from fadeout.functions.frames import report_frame
+from fadeout.functions.times import DAY_MS, midnight_ms
 from fadeout.operators.cleaning import clean_events
 from fadeout.operators.features import feature_matrix
 from fadeout.plans import end_to_end, snapshots
@@ -22,12 +24,14 @@ from fadeout.streaming.visits import Visits
 from tests import awkward
 from tests.brute_force import logistic_scores, pairwise_auc
 from tests.support import (
+    START,
     Stopped,
     assert_matches_sql,
     event,
     files_under,
     log_frame,
     rows_of,
+    rows_read,
     stop_at_call,
     write_parquet,
 )
@@ -81,6 +85,14 @@ def test_snapshots_are_built_once_and_replaced_singly(spark, tmp_path):
     assert snapshots.build_snapshots(corrected, path, [first], replace=True) == [first]
     stored = snapshots.read_snapshots(spark, path).select("as_of", "user_id")
     assert rows_of(stored) == [(first, "late"), (second, "early")]
+    assert rows_of(spark.read.parquet(path).select("as_of", "user_id")) == rows_of(stored)
+
+
+def test_the_last_month_of_the_calendar_has_a_snapshot(spark, tmp_path):
+    events = log_frame(spark, [event("early"), event("last", midnight_ms(date.max))])
+    snapshots.build_snapshots(events, str(tmp_path), snapshots.monthly_dates(events))
+    stored = snapshots.read_snapshots(spark, str(tmp_path)).selectExpr("string(as_of)", "user_id")
+    assert rows_of(stored) == [("+10000-01-01", "early"), ("+10000-01-01", "last"), ("2024-11-01", "early")]
 
 
 def test_end_to_end_fits_on_the_train_side_and_resumes(spark, tmp_path, sample_dir):
@@ -127,13 +139,39 @@ def test_a_batch_writes_only_its_own_users(spark, tmp_path):
     store = FeatureStore(spark, str(tmp_path), log_frame(spark, [event("busy"), event("idle")]))
     for _ in range(2):
         store.add("monday", log_frame(spark, [event("busy", 5), event("new")]))
-        store.catch_up()
     songs = store.read().select("user_id", "avg_num_of_songs_per_session")
     assert rows_of(songs) == [("busy", 2.0), ("idle", 1.0), ("new", 1.0)]
     written = spark.read.parquet(f"{tmp_path}/features/batch=monday").select("user_id")
     assert rows_of(written) == [("busy",), ("new",)]
     with pytest.raises(ValueError, match="base log"):
-        FeatureStore(spark, str(tmp_path)).catch_up()
+        FeatureStore(spark, str(tmp_path)).start()
+
+
+def test_lines_of_one_week_are_applied_in_two_batches(spark, tmp_path):
+    rows = [(no, datetime(2025, 1, 10, no), awkward.as_json(event(ts=no % 3))) for no in range(4)]
+    lines = report_frame(spark, rows, "line_id bigint, received_at timestamp_ntz, body string")
+    store = FeatureStore(spark, str(tmp_path))
+    assert len(refresh_from_lines(store, lines)) == 2
+    assert store.read().first().avg_num_of_songs_per_session == 3
+
+
+def test_a_batch_reads_no_more_rows_when_older_history_grows_tenfold(spark, tmp_path):
+    def events_of(day, n_events):
+        return [
+            event(str(no % 5), START + day * DAY_MS + no, session_id=day if no else None, level=str(day % 2))
+            for no in range(n_events)
+        ]
+
+    costs, batch = [], log_frame(spark, events_of(1, 50) + events_of(-1, 10))
+    for n_days in (3, 30):
+        for day in range(n_days):
+            write_parquet(tmp_path / f"log-{n_days}/{day}.parquet", events_of(-day, 1000))
+        base = read_log(spark, f"{tmp_path}/log-{n_days}")
+        store = FeatureStore(spark, f"{tmp_path}/store-{n_days}", base)
+        store.start()
+        costs.append(rows_read(spark, lambda: store.add("today", batch, skip_repeats=True)))
+    assert 1000 <= costs[0] and costs[1] <= 1.05 * costs[0]
+    assert rows_of(store.read()) == rows_of(feature_matrix(base.union(batch).distinct()))
 
 
 def test_the_command_line_chains_the_jobs(spark, tmp_path, raw_file, awkward_dir, monkeypatch, caplog):

@@ -1,13 +1,15 @@
 """Properties of the physical plans that matter only at scale, where no result would reveal them."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from fadeout.operators import features, frequencies, journeys, labels, sessions, skew, user_stats
+from fadeout.operators import cleaning, features, frequencies, journeys, labels, levels, sessions, skew, user_stats
 from fadeout.queries import inputs
 from fadeout.schema import CANCELLATION_PAGE
+from fadeout.sources.event_files import EventFiles
 from tests.support import setting
 
 
@@ -26,12 +28,30 @@ def plan_of(capsys):
     return explain
 
 
-def test_the_feature_matrix_reads_seven_columns_in_four_scans(events, plan_of):
-    scans = re.findall(r"ReadSchema: struct<(.*)>", plan_of(features.feature_matrix(events)))
-    assert len(scans) == 4 and all(scan.count(":") == 3 for scan in scans)
+def test_the_feature_matrix_reads_seven_columns_in_three_scans_and_six_shuffles(events, plan_of):
+    plan = plan_of(features.feature_matrix(events))
+    scans = re.findall(r"ReadSchema: struct<(.*)>", plan)
+    assert sorted(scan.count(":") for scan in scans) == [3, 3, 4]
+    assert plan.count("Arguments: hashpartitioning") == 6
+    assert not re.search(r"Python|Cartesian|NestedLoop|SinglePartition|windowspecdefinition\([^()]*ts#", plan)
     assert set(re.findall(r"(\w+):", ",".join(scans))) == set(features.SOURCE_COLUMNS)
 
 
+def test_level_changes_shuffle_events_once_and_by_slice(events, plan_of):
+    keys = re.findall(r"Arguments: hashpartitioning\((\w+)#", plan_of(levels.level_changes(events)))
+    assert keys == ["slice", "user_id"]
+
+
+def test_known_events_are_shuffled_only_as_digests(events, plan_of):
+    plan = plan_of(cleaning.unseen_events(events.where("ts > 0"), events))
+    assert sorted(map(int, re.findall(r"\) Exchange\nInput \[(\d+)\]", plan))) == [1, 33]
+
+
+def test_headers_are_removed_without_shuffling_lines(spark, tmp_path, plan_of):
+    (tmp_path / "export").write_text("header\nline")
+    assert "hashpartitioning" not in plan_of(EventFiles(str(tmp_path), "csv", header=True).parse(spark))
+
+
 def test_only_cancellations_are_read_to_find_churners(events, plan_of):
     assert f"EqualTo(page,{CANCELLATION_PAGE})" in plan_of(labels.churners(events))
 
@@ -39,7 +59,6 @@ def test_only_cancellations_are_read_to_find_churners(events, plan_of):
 @pytest.mark.parametrize(
     "operator",
     [
-        features.feature_matrix,
         labels.with_cancellations_ahead,
         sessions.artist_feedback,
         user_stats.time_features,
@@ -62,7 +81,19 @@ def test_a_lookup_is_broadcast_only_up_to_its_measured_size(events, plan_of, mon
     assert "BroadcastHashJoin" in plan_of(labels.with_user_label(events))
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 100)
     plan = plan_of(labels.with_user_label(events))
-    assert "Broadcast" not in plan and re.search(r"hashpartitioning\(user_id#\d+, salt#", plan)
+    assert re.search(r"hashpartitioning\(user_id#\d+, _salt#", plan)
+    assert all("_salts#" in sent for sent in re.findall(r"\) BroadcastExchange\nInput (.*)", plan))
+
+
+def test_only_hot_keys_are_salted_and_in_proportion(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 500)
+    rows = spark.range(0, 6000, numPartitions=12).selectExpr("if(id % 2 = 0, 0, id % 20) AS key")
+    lookup = rows.groupBy("key").agg(F.count("*").alias("n_rows"))
+    unmerged = {"autoBroadcastJoinThreshold": "-1", "adaptive.enabled": "false", "shuffle.partitions": "97"}
+    with setting(spark, {f"spark.sql.{name}": value for name, value in unmerged.items()}):
+        placed = skew.salted_join(rows, lookup, "key").select("key", F.spark_partition_id()).collect()
+    assert len(placed) == 6000
+    assert Counter(key for key, _ in set(placed)) == {0: 6} | dict.fromkeys(range(1, 20, 2), 1)
 
 
 def test_copies_of_one_event_are_spread_over_salts(spark):
