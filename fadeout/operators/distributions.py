@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 from fadeout.functions.frames import long_form, report_frame
 from fadeout.functions.text import sql_name
 from fadeout.operators.skew import magnitude_bucket, running_totals
+from fadeout.runtime import checkpoint
 from fadeout.schema import FEATURES
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
+_LABEL = "if(churned = 1, 'churner', 'non-churner') AS label"
+
 
 def two_sample_histogram(values: DataFrame, keys: Sequence[str], is_positive: Column) -> DataFrame:
     """Per key and distinct ``value``, the rows of the positive and the negative sample.
@@ -70,6 +73,33 @@ def label_comparison(matrix: DataFrame, features: Sequence[str] = FEATURES) -> D
     return _boxes(_label_histogram(matrix, features))
 
 
+def compare_by_label(statistics: DataFrame, labels: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The same figures for any per-user statistics, with 0 for each labelled user who lacks one.
+
+    ``statistics`` has ``user_id``, the non-null ``keys`` that name a statistic, and its ``value``.
+    ``labels`` has one row per ``user_id`` with ``churned``. ``n_with_value`` counts the users who have it.
+    """
+    labels = checkpoint(labels.select("user_id", F.expr(_LABEL)))
+    class_sizes = labels.groupBy("label").count().agg(F.collect_list(F.struct("label", "count"))).scalar()
+    present = checkpoint(
+        statistics.where("value IS NOT NULL")
+        .join(labels, "user_id")
+        .groupBy(*keys, "label", F.col("value").cast("double").alias("value"))
+        .agg(F.count("*").alias("n"), F.count("*").alias("n_present"))
+    )
+    absent = (
+        present.select(*keys)
+        .distinct()
+        .withColumn("sizes", class_sizes)
+        .select(*keys, F.inline("sizes").alias("label", "n"))
+        .unionByName(present.select(*keys, "label", (-F.col("n")).alias("n")))
+        .groupBy(*keys, "label")
+        .agg(F.lit(0.0).alias("value"), F.sum("n").alias("n"), F.lit(0).alias("n_present"))
+    )
+    histogram = _accumulated(present.unionByName(absent.where("n > 0")), keys)
+    return _boxes(histogram, keys, F.sum("n_present").alias("n_with_value"))
+
+
 def label_outliers(matrix: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Per feature and label, the whiskers of its box plot and the number of users beyond each.
 
@@ -94,16 +124,20 @@ def label_outliers(matrix: DataFrame, features: Sequence[str] = FEATURES) -> Dat
 def _label_histogram(matrix: DataFrame, features: Sequence[str]) -> DataFrame:
     histogram = (
         long_form(matrix, features, "feature", "double", keep=["churned"])
-        .groupBy("feature", F.expr("if(churned = 1, 'churner', 'non-churner') AS label"), "value")
+        .groupBy("feature", F.expr(_LABEL), "value")
         .agg(F.count("*").alias("n"))
     )
-    keys = ["feature", "label"]
-    return running_totals(histogram, keys, magnitude_bucket("value"), ["value"], {"users": "n"})
+    return _accumulated(histogram, ["feature"])
+
+
+def _accumulated(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return running_totals(histogram, [*keys, "label"], magnitude_bucket("value"), ["value"], {"users": "n"})
 
 
-def _boxes(histogram: DataFrame) -> DataFrame:
-    return histogram.groupBy("feature", "label").agg(
+def _boxes(histogram: DataFrame, keys: Sequence[str] = ("feature",), *counts: Column) -> DataFrame:
+    return histogram.groupBy(*keys, "label").agg(
         F.sum("n").alias("n_users"),
+        *counts,
         F.min("value").alias("min_value"),
         *(_quantile(share).alias(name) for name, share in QUARTILES.items()),
         F.max("value").alias("max_value"),

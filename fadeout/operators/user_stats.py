@@ -13,17 +13,24 @@ from fadeout.schema import ARTIST_FEATURE, COUNT_PAGES, MEAN_PAGES, SESSION_KEY,
 TREND_MS = 14 * DAY_MS
 
 
-def session_page_means(events: DataFrame, pages: Sequence[str] = MEAN_PAGES) -> DataFrame:
-    """Per user and page they visited, the mean count over the sessions that have the page."""
+def page_statistics(events: DataFrame) -> DataFrame:
+    """Per user and page they visited, the ``event_count`` and its mean over the sessions with the page."""
     return (
-        events.where(F.col("page").isin(*pages))
-        .groupBy(*SESSION_KEY, "page")
+        events.groupBy(*SESSION_KEY, "page")
         .agg(F.count("*").alias("n_events"))
         .groupBy("user_id", "page")
-        .agg(F.expr(rounded_mean_sql("sum(n_events)", "count(*)")).alias("mean_per_session"))
+        .agg(
+            F.sum("n_events").alias("event_count"),
+            F.expr(rounded_mean_sql("sum(n_events)", "count(*)")).alias("mean_per_session"),
+        )
     )
 
 
+def session_page_means(events: DataFrame, pages: Sequence[str] = MEAN_PAGES) -> DataFrame:
+    """Per user and page they visited, the mean count over the sessions that have the page."""
+    return page_statistics(events.where(F.col("page").isin(*pages))).drop("event_count")
+
+
 def page_counts(events: DataFrame, pages: Sequence[str] = COUNT_PAGES) -> DataFrame:
     """Per user and page they visited, the number of events."""
     visits = events.where(F.col("page").isin(*pages))

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fadeout.functions.frames import union_all
-from fadeout.operators import distributions, features, levels, sketches, user_stats
+from fadeout.functions.frames import long_form, union_all
+from fadeout.operators import distributions, features, labels, levels, sketches, user_stats
 from fadeout.operators.splitting import SIDES
 from fadeout.plans import feature_files, snapshots
 from fadeout.plans.feature_store import FeatureStore, refresh_from_lines
@@ -80,6 +80,14 @@ def label_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return distributions.label_comparison(features.feature_matrix(events(spark, data_dir)))
 
 
+def page_stats_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Those numbers for the count and the mean per session of every page, to find new features."""
+    cleaned, measures = events(spark, data_dir), ["event_count", "mean_per_session"]
+    values = long_form(user_stats.page_statistics(cleaned), measures, "statistic", "double", ["user_id", "page"])
+    boxes = distributions.compare_by_label(values, labels.user_labels(cleaned), ["page", "statistic"])
+    return boxes.withColumnRenamed("n_with_value", "n_with_page")
+
+
 def label_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whiskers and outliers of each training feature's box plot, by label."""
     return distributions.label_outliers(train_file(spark, data_dir))

@@ -4,6 +4,7 @@ from fadeout.queries.shared_sql import (
     EVENT_DATE,
     EVENTS,
     HAS_USER,
+    LABELS,
     LANDED,
     SIDE,
     feature_values_of,
@@ -73,6 +74,23 @@ SELECT feature, if(churned = 1, 'churner', 'non-churner') AS label, count(*) AS
     quantile_cont(value, 0.75) AS q3, max(value) AS max_value, avg(value) AS mean
 FROM ({feature_values_of("matrix")}) GROUP BY feature, label"""
 
+PAGE_STATS_BY_LABEL = f"""
+WITH {EVENTS}, {LABELS},
+visited AS (
+    SELECT user_id, page, count(*) AS n, {rounded_mean("count(*)", "count(DISTINCT [session_id])")} AS mean
+    FROM events GROUP BY user_id, page),
+cells AS (
+    SELECT page, statistic, if(churned = 1, 'churner', 'non-churner') AS label, n,
+        coalesce(if(statistic = 'event_count', n, mean), 0)::DOUBLE AS value
+    FROM labels
+    CROSS JOIN (SELECT DISTINCT page FROM events)
+    CROSS JOIN (VALUES ('event_count'), ('mean_per_session')) AS statistics(statistic)
+    LEFT JOIN visited USING (user_id, page))
+SELECT page, statistic, label, count(*) AS n_users, count(n) AS n_with_page,
+    min(value) AS min_value, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.5) AS median,
+    quantile_cont(value, 0.75) AS q3, max(value) AS max_value, avg(value) AS mean
+FROM cells GROUP BY page, statistic, label"""
+
 LABEL_OUTLIERS = f"""
 WITH cells AS (
     SELECT *, if(churned = 1, 'churner', 'non-churner') AS label

@@ -79,6 +79,7 @@ STATEMENTS = {
     features.user_gender: features_sql.USER_GENDER,
     features.time_features: features_sql.TIME_FEATURES,
     features.label_comparison: features_sql.LABEL_COMPARISON,
+    features.page_stats_by_label: features_sql.PAGE_STATS_BY_LABEL,
     features.label_outliers: features_sql.LABEL_OUTLIERS,
     features.feature_correlations: features_sql.FEATURE_CORRELATIONS,
     features.auc_by_feature: features_sql.AUC_BY_FEATURE,
