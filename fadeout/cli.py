@@ -7,17 +7,21 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
+from fadeout.models.classifiers import ChurnModel
 from fadeout.operators.cleaning import clean_events
+from fadeout.plans.best_family import score_with_best_family
 from fadeout.plans.end_to_end import run_end_to_end
 from fadeout.plans.feature_files import build_feature_files
 from fadeout.plans.feature_store import FeatureStore, refresh_from_lines
-from fadeout.plans.ingest import ingest_files, merge_lines
-from fadeout.plans.scoring import score_listeners
+from fadeout.plans.ingest import import_archive, ingest_files, merge_lines
+from fadeout.plans.promotion import ModelStore, retrain_and_promote
+from fadeout.plans.scoring import explain_listeners, score_listeners
 from fadeout.plans.snapshots import build_snapshots, monthly_dates
 from fadeout.plans.training import train_churn_model
 from fadeout.runtime import open_session
 from fadeout.sources.event_files import FILE_TYPES, EventFiles
 from fadeout.sources.event_log import read_log
+from fadeout.sources.filesystem import require_absent
 from fadeout.sources.tables import BATCH_BYTES, SCHEMAS, stream_files
 from fadeout.streaming.aggregates import HourlyActivity, UserState
 from fadeout.streaming.clean_log import CleanLog
@@ -42,6 +46,8 @@ ARGUMENT_HELP = {
     "test": "Parquet feature file of the test users",
     "model": "folder of a saved model",
     "scores": "new Parquet folder for the scores",
+    "reasons": "new Parquet folder for each user's ranked reasons",
+    "models": "folder of the stored models and the record of the one in service",
     "output": "folder for the job's results and its progress",
     "table": "folder of the snapshot table",
     "base_log": "Parquet event log that the store starts from; it must not change afterwards",
@@ -56,6 +62,15 @@ def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     ingest_files(spark, [_event_files(args)], args.log, args.quarantine)
 
 
+def archive(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load Parquet and delimited files into one new log, each file by its own column names."""
+    inputs = [EventFiles(path, "parquet") for path in args.parquet]
+    inputs += [EventFiles(path, "csv", args.delimiter, by_name=True) for path in args.csv]
+    if not inputs:
+        raise SystemExit("fadeout: name the archive with --parquet or --csv")
+    import_archive(spark, inputs, args.output)
+
+
 def merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add event files to a stored log without adding repeats."""
     merge_lines(_event_files(args).parse(spark), args.log, args.quarantine, args.load_name)
@@ -68,7 +83,27 @@ def features(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Compare and tune models on the feature files, and test the final one."""
-    train_churn_model(spark, args.train, args.test, args.save_model)
+    train_churn_model(spark, args.train, args.test, args.save_model, args.id_column, args.label_column)
+
+
+def select(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Save the best of the six model families, and score the test users with it."""
+    require_absent(spark, args.model, args.scores)
+    report = score_with_best_family(spark, args.train, args.test, args.model, args.id_column, args.label_column)
+    report.scores.write.parquet(args.scores)
+
+
+def retrain(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fit a model on the log, and put it into service if it beats the one that is."""
+    if args.install:
+        ModelStore(spark, args.models).install(ChurnModel.load(spark, args.install))
+    retrain_and_promote(spark, args.log, args.models)
+
+
+def explain(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rank the reasons for each remaining user's risk under a saved linear model."""
+    require_absent(spark, args.reasons)
+    explain_listeners(spark, args.model, args.log).write.parquet(args.reasons)
 
 
 def score(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -101,7 +136,7 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _event_files(args: argparse.Namespace) -> EventFiles:
-    return EventFiles(args.events, args.file_type, args.delimiter, args.header)
+    return EventFiles(args.events, args.file_type, args.delimiter, args.header, args.by_name)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -118,16 +153,28 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument("--file-type", choices=FILE_TYPES, default="json")
             command.add_argument("--delimiter", default=",", help="between the fields of csv files")
             command.add_argument("--header", action="store_true", help="csv files have a header")
+            command.add_argument("--by-name", action="store_true", help="find csv fields by their header")
+        if job in (train, select):
+            command.add_argument("--id-column", default="user_id")
+            command.add_argument("--label-column", default="churned")
         return command
 
     add(ingest, "events", "log", "quarantine")
     add(merge, "events", "log", "quarantine", "load_name")
     add(features, "events", "train", "test")
     add(train, "train", "test").add_argument("--save-model", metavar="PATH")
+    add(select, "train", "test", "model", "scores")
+    add(retrain, "log", "models").add_argument("--install", metavar="MODEL", help="put into service first")
+    add(explain, "model", "log", "reasons")
     add(score, "model", "log", "scores")
     add(predict, "log", "output")
     add(refresh, "base_log", "lines", "store")
 
+    archives = add(archive, "output")
+    for file_type in ("parquet", "csv"):
+        archives.add_argument(f"--{file_type}", nargs="+", default=[], metavar="PATH")
+    archives.add_argument("--delimiter", default=",", help="between the fields of csv files")
+
     snapshots = add(snapshot, "log", "table")
     snapshots.add_argument("--as-of", nargs="+", type=date.fromisoformat, help="default: monthly")
     snapshots.add_argument("--replace", action="store_true", help="build finished dates anew")

@@ -1,6 +1,7 @@
 """The classifier families, and a fitted model together with its encoding."""
 
 import logging
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -17,10 +18,9 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fadeout.functions.frames import report_frame
 from fadeout.models.encoding import Encoder, with_vector
 from fadeout.sources.filesystem import require_absent
 
@@ -33,12 +33,14 @@ RISK_THRESHOLD = 0.3
 MODEL_SEED = 42
 
 
-def logistic(penalty: float = PENALTY, max_iterations: int = MAX_ITERATIONS) -> LogisticRegression:
+def logistic(
+    penalty: float = PENALTY, max_iterations: int = MAX_ITERATIONS, tolerance: float = 1e-10
+) -> LogisticRegression:
     """Logistic regression with an L2 penalty on the standardised coefficients.
 
-    The tolerance is tight because users far outside the training range magnify coefficient errors.
+    The default tolerance is tight because users far outside the training range magnify coefficient errors.
     """
-    return LogisticRegression(regParam=penalty, maxIter=max_iterations, tol=1e-10)
+    return LogisticRegression(regParam=penalty, maxIter=max_iterations, tol=tolerance)
 
 
 # Each family with MLlib's default settings. Estimators need a session, so they are made on demand.
@@ -98,7 +100,7 @@ class ChurnModel:
         if not encoder.has_both_labels:
             logger.warning("no model fitted: users per label are %s", encoder.label_counts)
             return cls(encoder, None)
-        estimator, rows = estimator or logistic(), encoder.training_rows(train)
+        estimator, rows = estimator or logistic(), encoder.training_rows(train, folds=False)
         if balanced:
             class_size = f"if(churned = 1, {encoder.class_size(1)}, {encoder.class_size(0)})"
             rows = rows.selectExpr("*", f"{encoder.n_usable} / 2 / {class_size} AS weight")
@@ -108,7 +110,7 @@ class ChurnModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ChurnModel":
         """Read what :meth:`save` wrote."""
-        encoder = Encoder.from_json(spark.read.text(f"{path}/encoder").first().value)
+        encoder = Encoder.load(spark, f"{path}/encoder")
         stages = PipelineModel.load(f"{path}/classifier").stages
         return cls(encoder, stages[0] if stages else None)
 
@@ -116,7 +118,12 @@ class ChurnModel:
         """Store the classifier with its scaling and category indexes. Fails if the path exists."""
         require_absent(spark, path)
         PipelineModel([self.classifier] if self.classifier else []).save(f"{path}/classifier")
-        report_frame(spark, [[self.encoder.to_json()]], "value string").write.text(f"{path}/encoder")
+        self.encoder.save(spark, f"{path}/encoder")
+
+    @property
+    def even_odds(self) -> float:
+        """The score at which the model leans neither way."""
+        return 0.0 if isinstance(self.classifier, LinearSVCModel) else 0.5
 
     def score(self, matrix: DataFrame) -> DataFrame:
         """The usable rows without their inputs, with ``score`` added."""
@@ -140,6 +147,32 @@ class ChurnModel:
             return dict.fromkeys(sorted(self.encoder.input_names))
         return by_size(self.encoder.input_names, self.classifier.coefficients.toArray().tolist())
 
+    def explain(self, matrix: DataFrame) -> DataFrame:
+        """Per usable user and input of a linear model, what it adds to the log-odds, and its ``place``.
+
+        The ``contribution`` is the coefficient times the ``deviation`` from the mean training input. A
+        user's contributions and ``base_log_odds`` add up to their log-odds; without a classifier, both
+        are null.
+        """
+        names, means = self.encoder.input_names, self.encoder.mean_inputs
+        weights, base = [None] * len(names), None
+        if self.classifier is not None:
+            weights = self.classifier.coefficients.toArray().tolist()
+            base = self.classifier.intercept + math.sumprod(weights, means)
+
+        def reason(no: int) -> Column:
+            deviation = F.col("inputs")[no] - means[no]
+            contribution = deviation * weights[no] + 0.0
+            parts = {"feature": F.lit(names[no]), "deviation": deviation, "contribution": contribution}
+            return F.struct(-contribution, *(part.alias(name) for name, part in parts.items()))
+
+        ranked = F.posexplode(F.sort_array(F.array(*map(reason, range(len(names))))))
+        return (
+            self.encoder.encode(matrix)
+            .select("user_id", F.lit(base).cast("double").alias("base_log_odds"), ranked)
+            .selectExpr("user_id", "col.feature", "col.deviation", "col.contribution", "base_log_odds", "pos + 1 place")
+        )
+
 
 def by_size(names: list[str], weights: list[float]) -> dict[str, float]:
     """Named weights by descending absolute value, then by name."""

@@ -2,72 +2,125 @@
 
 import json
 import math
-from collections import Counter
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fadeout.functions.text import sql_name, sql_text
+from fadeout.functions.frames import report_frame
+from fadeout.functions.text import sql_name
 from fadeout.operators.profiling import columns_of_type
+from fadeout.operators.skew import FIELD_BYTES, fits_broadcast, sized_join, with_position, with_random_position
 from fadeout.runtime import checkpoint
 
 N_FOLDS = 3
-MAX_CATEGORY_COMBINATIONS = 2000
-MIN_PARTITION_ROWS = 50_000
-MAX_PARTITION_ROWS = 500_000
+FOLD_SEED = 0
+PARTITION_ROWS = 100_000
 
 _NOT_INPUTS = ("user_id", "churned")
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+_INDEX_SCHEMA = "value string, n_rows bigint, value_index int"
+
+
+@dataclass(frozen=True)
+class CategoryIndex:
+    """A table of a text column's ``value``, ``n_rows`` and ``value_index``, and a bound on its size.
+
+    Values are numbered from 0, the commonest first and equally common ones by code point.
+    """
+
+    table: DataFrame
+    n_bytes: int
+
+    @classmethod
+    def of(cls, counts: DataFrame, n_bytes: int) -> "CategoryIndex":
+        """Number rows of ``value`` and ``n``. An index that will be broadcast anyway is kept at hand."""
+        order = [F.desc("n"), "value"]
+        if fits_broadcast(n_bytes):
+            rows = ((*row, no) for no, row in enumerate(counts.coalesce(1).sortWithinPartitions(order).collect()))
+            return cls(report_frame(counts.sparkSession, rows, _INDEX_SCHEMA), n_bytes)
+        numbered = with_position(counts, order).selectExpr("value", "n AS n_rows", "int(position) AS value_index")
+        return cls(checkpoint(numbered), n_bytes)
+
+    def look_up(self, matrix: DataFrame, name: str) -> DataFrame:
+        """Add ``<name>_indexed``, which is null for a null or unseen value."""
+        lookup = self.table.selectExpr("value AS _value", f"double(value_index) AS {_indexed(name)}")
+        keyed = matrix.withColumn("_value", F.col(sql_name(name)))
+        return sized_join(keyed, lookup, "_value", self.n_bytes, "left").drop("_value")
 
 
 @dataclass(frozen=True)
 class Encoder:
-    """Min-max ranges of the numeric inputs, and value counts of the categories and the label.
+    """Min-max ranges of the numeric inputs, an index for each category, and the counts of the label.
 
-    Counts are ordered commonest first, and a value's place in that order is its index. A row is
-    *usable* if training saw all its categories; labels are counted over the usable rows only.
+    A row is *usable* if training saw all its categories. Labels are counted, commonest first, and the
+    ``means`` of the inputs before scaling are taken over the usable rows only.
     """
 
     ranges: dict[str, list[float]]
-    category_counts: dict[str, dict[str, int]]
+    categories: dict[str, CategoryIndex]
     label_counts: dict[str, int]
+    means: dict[str, float]
 
     @classmethod
     def fit(cls, train: DataFrame) -> "Encoder":
         """Learn everything in one pass. Inputs are chosen by type: bigint, double, then string."""
         inputs = train.drop(*_NOT_INPUTS)
-        numeric = columns_of_type(inputs, "bigint", "double")
-        categories = columns_of_type(inputs, "string")
-        extremes = (f"array(double(min({c})), double(max({c}))) AS {c}" for c in map(sql_name, numeric))
-        groups = (
-            train.groupBy("churned", *map(sql_name, categories))
-            .agg(F.count("*").alias("_n_rows"), *map(F.expr, extremes))
-            .take(MAX_CATEGORY_COMBINATIONS + 1)
-        )
-        if len(groups) > MAX_CATEGORY_COMBINATIONS:
-            raise ValueError(f"the text columns {categories} have too many values to be categories")
-        usable = [row for row in groups if all(row[name] is not None for name in categories)]
+        numeric, texts = columns_of_type(inputs, "bigint", "double"), columns_of_type(inputs, "string")
+        numbers = [f"double({sql_name(name)})" for name in numeric]
+        moments = (f"array(min({x}), max({x}), sum({x})) AS _{no}" for no, x in enumerate(numbers))
+        groups = train.groupBy("churned", *map(sql_name, texts))
+        groups = checkpoint(groups.agg(F.count("*").alias("_n"), *map(F.expr, moments)))
+        categories = {name: _index_of(groups, sql_name(name)) for name in texts}
+
+        amounts = [*(f"_{no}[2]" for no in range(len(numeric))), *(f"_n * {_indexed(name)}" for name in texts)]
+        usable = f"FILTER (WHERE {_usable_sql(categories)})"
+        summaries = [
+            f"nvl(sum(_n) {usable}, 0) AS n_rows",
+            f"array({', '.join(f'array(min(_{no}[0]), max(_{no}[1]))' for no in range(len(numeric)))}) AS ends",
+            f"array({', '.join(f'nvl(sum({amount}) {usable}, 0)' for amount in amounts)}) AS sums",
+        ]
+        labels = _with_indexes(groups, categories).groupBy("churned").agg(*map(F.expr, summaries)).collect()
+        labels.sort(key=lambda row: (-row.n_rows, str(row.churned)))
+        n_rows = max(sum(row.n_rows for row in labels), 1)
         return cls(
-            ranges={name: _overall_range([row[name] for row in groups]) for name in numeric},
-            category_counts={name: _commonest_first(groups, name) for name in categories},
-            label_counts=_commonest_first(usable, "churned"),
+            ranges={name: _overall_range([row.ends[no] for row in labels]) for no, name in enumerate(numeric)},
+            categories=categories,
+            label_counts={str(row.churned): row.n_rows for row in labels if row.n_rows and row.churned is not None},
+            means={name: sum(row.sums[no] for row in labels) / n_rows for no, name in enumerate(numeric + texts)},
         )
 
     @classmethod
-    def from_json(cls, text: str) -> "Encoder":
-        """The inverse of :meth:`to_json`."""
-        return cls(**json.loads(text))
+    def load(cls, spark: SparkSession, path: str) -> "Encoder":
+        """Read what :meth:`save` wrote."""
+        learnt = json.loads(spark.read.text(f"{path}/summary").first().value)
+        categories = {
+            name: CategoryIndex(spark.read.schema(_INDEX_SCHEMA).parquet(f"{path}/index-{no}"), n_bytes)
+            for no, (name, n_bytes) in enumerate(learnt["categories"].items())
+        }
+        return cls(**learnt | {"categories": categories})
 
-    def to_json(self) -> str:
-        """All that was learnt, as one line of text."""
-        return json.dumps(asdict(self))
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store all that was learnt in a new folder: a table per index, and the rest as JSON."""
+        for no, index in enumerate(self.categories.values()):
+            index.table.write.parquet(f"{path}/index-{no}")
+        learnt = vars(self) | {"categories": {name: index.n_bytes for name, index in self.categories.items()}}
+        report_frame(spark, [[json.dumps(learnt)]], "value string").write.text(f"{path}/summary")
 
     @property
     def input_names(self) -> list[str]:
         """The columns behind the input vector, in its order."""
-        return [*self.ranges, *self.category_counts]
+        return [*self.ranges, *self.categories]
+
+    @property
+    def mean_inputs(self) -> list[float]:
+        """The mean input vector of the usable training rows."""
+        scaled = {
+            name: (self.means[name] - low) / (high - low) if high > low else 0.5
+            for name, (low, high) in self.ranges.items()
+        }
+        return list((self.means | scaled).values())
 
     @property
     def n_usable(self) -> int:
@@ -83,10 +136,14 @@ class Encoder:
         """The number of usable training rows with a label."""
         return self.label_counts.get(str(churned), 0)
 
-    def is_usable(self) -> Column:
-        """False for rows with a null category or one that training did not see."""
-        known = [f"{_index_sql(*category)} IS NOT NULL" for category in self.category_counts.items()]
-        return F.expr(" AND ".join(known) or "true")
+    def usable(self, matrix: DataFrame) -> DataFrame:
+        """The rows that a model can score."""
+        return self._indexed_rows(matrix).select(*map(sql_name, matrix.columns))
+
+    def skipped(self, matrix: DataFrame) -> DataFrame:
+        """The rows with a null category or one that training did not see."""
+        unusable = _with_indexes(matrix, self.categories).where(f"NOT ({_usable_sql(self.categories)})")
+        return unusable.select(*map(sql_name, matrix.columns))
 
     def scale(self, matrix: DataFrame) -> DataFrame:
         """The usable rows with scaled numbers, ``<category>_indexed`` and the index ``label``.
@@ -95,11 +152,11 @@ class Encoder:
         vector ``features`` holds the same inputs in the order of :attr:`input_names`.
         """
         inputs = self._input_sql()
-        return matrix.where(self.is_usable()).withColumns(
+        labels = "".join(f"WHEN '{label}' THEN {no}D " for no, label in enumerate(self.label_counts))
+        return self._indexed_rows(matrix).withColumns(
             {
                 **{name: F.expr(inputs[name]) for name in self.ranges},
-                **{f"{name}_indexed": F.expr(inputs[name]) for name in self.category_counts},
-                "label": F.expr(_index_sql("churned", self.label_counts)),
+                "label": F.expr(f"CASE string(churned) {labels}END" if labels else "double(NULL)"),
                 "features": array_to_vector(F.expr(f"array({', '.join(inputs.values())})")),
             }
         )
@@ -110,37 +167,49 @@ class Encoder:
         if non_negative:
             inputs = [f"greatest({sql}, 0D)" for sql in inputs]
         others = (sql_name(name) for name in matrix.columns if name not in self.input_names)
-        usable = matrix.where(self.is_usable())
-        return usable.selectExpr(*others, f"array({', '.join(inputs)}) AS inputs")
+        return self._indexed_rows(matrix).selectExpr(*others, f"array({', '.join(inputs)}) AS inputs")
 
-    def training_rows(self, train: DataFrame) -> DataFrame:
-        """The encoded training rows with a ``fold``, checkpointed for the many passes of a fit.
+    def training_rows(self, train: DataFrame, folds: bool = True) -> DataFrame:
+        """The encoded training rows with their vectors, checkpointed for the many passes of a fit.
 
-        Sorting each partition makes the folds and the trees' random draws repeatable. Dealing the
-        sorted rows out in turn gives every fold its share of each label.
+        Each label's users are dealt to the ``fold`` in turn, in the order of a hash of their ids. Folds,
+        partitions and the order within these follow from the rows alone, so any cluster fits the same.
         """
-        return checkpoint(
-            self.encode(train)
-            .repartition(partitions_for(train.sparkSession, self.n_usable), "user_id")
-            .sortWithinPartitions("churned", F.xxhash64("user_id"), "user_id")
-            .withColumn("fold", F.monotonically_increasing_id() % N_FOLDS)
-        )
+        rows = self.encode(train)
+        if folds:
+            dealt = with_random_position(rows, ["churned"], FOLD_SEED)
+            rows = dealt.withColumn("fold", F.col("position") % N_FOLDS).drop("position", "n_rows")
+        spread = rows.repartition(partitions_for(self.n_usable), "user_id")
+        return checkpoint(with_vector(spread.sortWithinPartitions("churned", F.xxhash64("user_id"), "user_id")))
+
+    def _indexed_rows(self, matrix: DataFrame) -> DataFrame:
+        return _with_indexes(matrix, self.categories).where(_usable_sql(self.categories))
 
     def _input_sql(self) -> dict[str, str]:
         scaled = {
             name: f"({sql_name(name)} - {low!r}D) / {high - low!r}D" if high > low else "0.5D"
             for name, (low, high) in self.ranges.items()
         }
-        indexed = {name: _index_sql(name, counts) for name, counts in self.category_counts.items()}
-        return {**scaled, **indexed}
+        return scaled | {name: _indexed(name) for name in self.categories}
+
+
+def as_matrix(table: DataFrame, id_column: str = "user_id", label_column: str = "churned") -> DataFrame:
+    """A feature table with its id and label under the names that models never take as inputs."""
+    if absent := {id_column, label_column} - set(table.columns):
+        raise ValueError(f"the feature table lacks {sorted(absent)}; name its id and label columns")
+    names = {name: f"{name}_input" for name in _NOT_INPUTS} | {id_column: "user_id", label_column: "churned"}
+    renamed = table.toDF(*(names.get(name, name) for name in table.columns))
+    return renamed.withColumn("churned", F.col("churned").cast("long"))
 
 
 def with_vector(encoded: DataFrame) -> DataFrame:
-    """Add the columns that MLlib reads: the inputs as the vector ``features``, and ``label``.
+    """Add the columns that MLlib reads, unless they are there: the vector ``features``, and ``label``.
 
     The label is ``churned`` itself rather than its index, so that a score means churn even when
     churners are the larger class.
     """
+    if "features" in encoded.columns:
+        return encoded
     return encoded.select(
         "*",
         array_to_vector(F.col("inputs")).alias("features"),
@@ -148,25 +217,31 @@ def with_vector(encoded: DataFrame) -> DataFrame:
     )
 
 
-def partitions_for(spark: SparkSession, n_rows: int) -> int:
-    """Enough partitions to use the cluster, but none so small that an iteration is all overhead."""
-    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / MIN_PARTITION_ROWS))
-    return max(1, worthwhile, math.ceil(n_rows / MAX_PARTITION_ROWS))
+def partitions_for(n_rows: int) -> int:
+    """Partitions that are large enough for an iteration of a fit not to be all overhead."""
+    return max(1, math.ceil(n_rows / PARTITION_ROWS))
 
 
-def _overall_range(ranges: list[list[float | None]]) -> list[float]:
-    ends = [end for both_ends in ranges for end in both_ends if end is not None]
-    return [min(ends, default=0.0), max(ends, default=0.0)]
+def _index_of(groups: DataFrame, column: str) -> CategoryIndex:
+    known = groups.selectExpr(f"{column} AS value", "_n").where("value IS NOT NULL")
+    n_bytes = known.selectExpr(f"nvl(sum(octet_length(value) + {3 * FIELD_BYTES}), 0)").first()[0]
+    return CategoryIndex.of(known.groupBy("value").agg(F.sum("_n").alias("n")), n_bytes)
 
 
-def _commonest_first(groups: list, name: str) -> dict[str, int]:
-    counts = Counter()
-    for row in groups:
-        if row[name] is not None:
-            counts[str(row[name])] += row["_n_rows"]
-    return dict(sorted(counts.items(), key=lambda item: (-item[1], item[0])))
+def _with_indexes(matrix: DataFrame, categories: dict[str, CategoryIndex]) -> DataFrame:
+    for name, index in categories.items():
+        matrix = index.look_up(matrix, name)
+    return matrix
 
 
-def _index_sql(name: str, counts: dict[str, int]) -> str:
-    cases = " ".join(f"WHEN {sql_text(value)} THEN {index}D" for index, value in enumerate(counts))
-    return f"CASE string({sql_name(name)}) {cases} END" if cases else "double(NULL)"
+def _indexed(name: str) -> str:
+    return sql_name(f"{name}_indexed")
+
+
+def _usable_sql(categories: dict[str, CategoryIndex]) -> str:
+    return " AND ".join(f"{_indexed(name)} IS NOT NULL" for name in categories) or "true"
+
+
+def _overall_range(ranges: list[list[float | None]]) -> list[float]:
+    ends = [end for both_ends in ranges for end in both_ends if end is not None]
+    return [min(ends, default=0.0), max(ends, default=0.0)]

@@ -53,7 +53,7 @@ def compare_imbalance_remedies(train: DataFrame, test: DataFrame) -> DataFrame:
     spark = train.sparkSession
     encoder = Encoder.fit(train)
     shuffled = resampling.shuffled_by_class(train, encoder)
-    n_partitions = partitions_for(spark, encoder.n_usable)
+    n_partitions = partitions_for(encoder.n_usable)
 
     def attempt(remedy: str) -> tuple:
         rows = checkpoint(REMEDIES[remedy](shuffled, encoder).repartition(n_partitions))
@@ -99,7 +99,8 @@ def time_feature_gain(events: DataFrame) -> DataFrame:
 
     def attempt(feature_set: str) -> tuple:
         used = [no for no, name in enumerate(encoder.input_names) if name in feature_sets[feature_set]]
-        narrowed = rows.withColumn("inputs", F.array(*(F.col("inputs")[no] for no in used)))
+        inputs = F.array(*(F.col("inputs")[no] for no in used))
+        narrowed = rows.select("churned", "fold", inputs.alias("inputs"))
         (result,) = cross_validate(encoder, narrowed, [logistic()])
         return feature_set, encoder.n_usable, result.train_auc, result.cv_auc
 

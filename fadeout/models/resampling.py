@@ -3,27 +3,20 @@
 Every draw is a hash of the user id, so sizes are exact and a recomputed partition draws the same.
 """
 
-import math
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fadeout.models.classifiers import MODEL_SEED
 from fadeout.models.encoding import Encoder, partitions_for
-from fadeout.operators.skew import with_position, with_random_position
+from fadeout.models.neighbours import BLOCK_ROWS, with_neighbours
+from fadeout.operators.skew import with_random_position
 from fadeout.runtime import checkpoint
 
-N_NEIGHBOURS = 5
-NEIGHBOURHOOD_ROWS = 2048
-
 
 def shuffled_by_class(train: DataFrame, encoder: Encoder, seed: int = MODEL_SEED) -> DataFrame:
     """The encoded rows, each with a random ``position`` in its class and the class's ``n_rows``."""
     shuffled = with_random_position(encoder.encode(train), ["churned"], seed)
-    n_partitions = partitions_for(train.sparkSession, encoder.n_usable)
-    return checkpoint(shuffled.repartition(n_partitions, "user_id"))
+    return checkpoint(shuffled.repartition(partitions_for(encoder.n_usable), "user_id"))
 
 
 def class_sample(shuffled: DataFrame, percent: int) -> DataFrame:
@@ -44,27 +37,24 @@ def upsample(shuffled: DataFrame, encoder: Encoder) -> DataFrame:
 
 
 def smote(
-    shuffled: DataFrame,
-    encoder: Encoder,
-    seed: int = MODEL_SEED,
-    neighbourhood_rows: int = NEIGHBOURHOOD_ROWS,
+    shuffled: DataFrame, encoder: Encoder, seed: int = MODEL_SEED, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
     """Add points between rows of the smaller class and their near neighbours (Chawla et al., 2002).
 
-    The class is sorted along a grid of its inputs and cut into neighbourhoods of bounded size. The
-    nearest neighbours are exact within one, and the work stays linear in the number of rows.
+    A class of one row has no neighbours, and is copied.
     """
     kept = shuffled.select("churned", "inputs")
     n_smaller, n_larger = sorted(map(encoder.class_size, (0, 1)))
     if n_smaller in (0, n_larger):
         return kept
-    seeds = _seeds(shuffled, encoder).select("user_id", "churned", "inputs", "n_extra")
-    placed = seeds.withColumn("cell", _grid_cell(seeds, len(encoder.input_names)))
-    n_neighbourhoods = math.ceil(n_smaller / neighbourhood_rows)
+    seeds = _seeds(shuffled, encoder).selectExpr("position AS row_no", "churned", "inputs", "n_extra")
+    partner = f"neighbours[pmod(hash({seed}, row_no, turn), array_size(neighbours))].inputs"
     return kept.unionByName(
-        with_position(placed, ["cell", "user_id"])
-        .groupBy(F.expr(f"position * {n_neighbourhoods} div n_rows AS neighbourhood"))
-        .applyInArrow(_interpolator(seed), "churned bigint, inputs array<double>")
+        with_neighbours(seeds, seed, block_rows)
+        .where("n_extra > 0")
+        .selectExpr("*", "explode(sequence(1, n_extra)) AS turn")
+        .withColumn("way", F.expr(f"pmod(xxhash64({seed}, row_no, turn), {2**32}) / {2**32}"))
+        .selectExpr("churned", f"zip_with(inputs, nvl({partner}, inputs), (a, b) -> a + way * (b - a)) AS inputs")
     )
 
 
@@ -75,35 +65,3 @@ def _seeds(shuffled: DataFrame, encoder: Encoder) -> DataFrame:
     each, rest = divmod(n_missing, max(1, encoder.class_size(smaller)))
     n_extra = F.expr(f"{each}L + int(position < {rest})")
     return shuffled.where(F.col("churned") == smaller).withColumn("n_extra", n_extra)
-
-
-def _grid_cell(seeds: DataFrame, n_inputs: int) -> Column:
-    """On which side of its mean each input lies, with the inputs that spread most coming first."""
-    moments = (f"struct(var_pop(inputs[{no}]), {no}, avg(inputs[{no}]))" for no in range(n_inputs))
-    by_spread = sorted(seeds.selectExpr(*moments).first(), reverse=True)
-    sides = (f"inputs[{no}] > {mean!r}D" for _, no, mean in by_spread)
-    return F.expr(f"array({', '.join(sides)})")
-
-
-def _interpolator(seed: int):
-    """A closure, so that Spark ships it by value and executors need not have this package."""
-
-    def interpolate(neighbourhood: pa.Table) -> pa.Table:
-        rows = neighbourhood.sort_by("position")
-        points = rows["inputs"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
-        lengths = (points**2).sum(axis=1)
-        distances = lengths[:, None] + lengths[None, :] - 2 * points @ points.T
-        np.fill_diagonal(distances, np.inf)
-        n_near = max(1, min(N_NEIGHBOURS, len(points) - 1))
-        nearest = np.argpartition(distances, n_near - 1, axis=1)[:, :n_near]
-
-        random = np.random.default_rng([seed, rows["position"][0].as_py()])
-        origin = np.repeat(np.arange(len(points)), rows["n_extra"].to_numpy())
-        partner = nearest[origin, random.integers(n_near, size=len(origin))]
-        made = points[origin] + random.random((len(origin), 1)) * (points[partner] - points[origin])
-        as_lists = pa.FixedSizeListArray.from_arrays(made.ravel(), points.shape[1])
-        return pa.table(
-            {"churned": rows["churned"].take(origin), "inputs": as_lists.cast(pa.list_(pa.float64()))}
-        )
-
-    return interpolate

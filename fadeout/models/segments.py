@@ -31,8 +31,7 @@ def segment_users(
     if n_users == 0:
         return matrix.selectExpr("user_id", "churned", "0 AS segment", "0D AS distance")
 
-    spark = matrix.sparkSession
-    spread = points.repartition(partitions_for(spark, n_users), "user_id")
+    spread = points.repartition(partitions_for(n_users), "user_id")
     rows = checkpoint(spread.sortWithinPartitions("user_id"))
     k_means = KMeans(k=n_segments, maxIter=max_iterations, seed=seed)
     fitted = k_means.fit(rows.select(array_to_vector(F.col("point")).alias("features")))

@@ -22,6 +22,9 @@ from fadeout.runtime import map_concurrently
 # The grid searched for the logistic regression, next to the thresholds.
 ITERATION_LIMITS = (100, 200, 300)
 PENALTIES = (0.001, 0.01, 0.1, 1.0, 3.0, 5.0)
+# An AUC settles long before the coefficients do, and a heavy penalty cannot reach a tighter tolerance.
+SEARCH_TOLERANCE = 1e-7
+REFIT_TOLERANCE = 1e-8
 
 FINE_THRESHOLDS = tuple(percent / 100 for percent in range(5, 100, 5))
 
@@ -101,14 +104,20 @@ def _hold_out(rows: DataFrame, estimator: Estimator, fold: int | None) -> tuple[
     return fitted, with_score(fitted, unseen)
 
 
-def compare_families(encoder: Encoder, rows: DataFrame) -> list[FamilyResult]:
-    """Every family's AUC. The best is the one that does best on held-out folds, not on its own rows."""
+def select_family(encoder: Encoder, rows: DataFrame) -> tuple[list[FamilyResult], ChurnModel]:
+    """Every family's AUC, and the best one fitted on all rows. Best means best on held-out folds."""
     validations = cross_validate(encoder, rows, [make() for make in FAMILIES.values()])
     best = _first_best([validation.cv_auc for validation in validations])
-    return [
+    results = [
         FamilyResult(name, validation.cv_auc, validation.train_auc, no == best)
         for no, (name, validation) in enumerate(zip(FAMILIES, validations))
     ]
+    return results, ChurnModel(encoder, validations[best].fits[-1] if encoder.has_both_labels else None)
+
+
+def compare_families(encoder: Encoder, rows: DataFrame) -> list[FamilyResult]:
+    """Every family's AUC, with the best marked."""
+    return select_family(encoder, rows)[0]
 
 
 def tune_logistic(
@@ -125,7 +134,7 @@ def tune_logistic(
     """
     cv_auc, latest, unconverged = {}, {}, list(penalties)
     for limit in sorted(iteration_limits):
-        estimators = [logistic(penalty, limit) for penalty in unconverged]
+        estimators = [logistic(penalty, limit, SEARCH_TOLERANCE) for penalty in unconverged]
         latest.update(zip(unconverged, cross_validate(encoder, rows, estimators, with_train_auc=False)))
         cv_auc.update({(limit, penalty): latest[penalty].cv_auc for penalty in penalties})
         unconverged = [
@@ -139,7 +148,7 @@ def tune_logistic(
     best_no = _first_best(aucs)
     grid = [GridPoint(*setting, aucs[no], no == best_no) for no, setting in enumerate(settings)]
     best = grid[best_no]
-    estimator = logistic(best.reg_param, best.max_iter)
+    estimator = logistic(best.reg_param, best.max_iter, REFIT_TOLERANCE)
     refitted = fit_on(rows, estimator) if encoder.has_both_labels else None
     return Tuning(grid, best, ChurnModel(encoder, refitted))
 

@@ -37,7 +37,7 @@ def run_end_to_end(spark: SparkSession, log_path: str, output_dir: str) -> float
     if set(predictions.parts()) != set(SIDES):
         model = ChurnModel.fit(features.read(MATRIX_SCHEMA, ["train"]))
         users = features.read(StructType(list(MATRIX_SCHEMA)).add("split", "string"))
-        skipped = users.where(~model.encoder.is_usable()).select("user_id", "churned", "split")
+        skipped = model.encoder.skipped(users).select("user_id", "churned", "split")
         everyone = model.predict(users).unionByName(skipped, allowMissingColumns=True)
         predictions.write_parts(SIDES, everyone)
 

@@ -3,7 +3,7 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fadeout.models.classifiers import RISK_THRESHOLD, ChurnModel
@@ -36,15 +36,23 @@ def score_listeners(
     """Write the churn probability of every user who has not cancelled. Nothing is fitted."""
     require_absent(spark, scores_path)
     model = ChurnModel.load(spark, model_path)
-    matrix = feature_matrix(clean_events(read_log(spark, log_path)))
-    active = materialize(matrix.where("churned = 0"), "active-listeners")
+    active = materialize(_active_listeners(spark, log_path), "active-listeners")
     model.score(active).select(
         "user_id",
         F.col("score").alias("churn_probability"),
         (F.col("score") > threshold).alias("at_risk"),
     ).write.parquet(scores_path)
 
-    is_usable = model.encoder.is_usable()
-    report = ScoringReport(*active.select(F.count_if(is_usable), F.count_if(~is_usable)).first())
+    n_skipped = model.encoder.skipped(active).count()
+    report = ScoringReport(active.count() - n_skipped, n_skipped)
     logger.info("scored %d listeners and skipped %d", report.n_scored, report.n_skipped)
     return report
+
+
+def explain_listeners(spark: SparkSession, model_path: str, log_path: str) -> DataFrame:
+    """The reasons behind each score that :func:`score_listeners` gives with a saved linear model."""
+    return ChurnModel.load(spark, model_path).explain(_active_listeners(spark, log_path))
+
+
+def _active_listeners(spark: SparkSession, log_path: str) -> DataFrame:
+    return feature_matrix(clean_events(read_log(spark, log_path))).where("churned = 0")

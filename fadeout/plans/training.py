@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from fadeout.models.classifiers import ChurnModel, fit_on
-from fadeout.models.encoding import Encoder
+from fadeout.models.encoding import Encoder, as_matrix
 from fadeout.models.evaluation import auc_of
 from fadeout.models.selection import FamilyResult, GridPoint, compare_families, tune_logistic
 from fadeout.operators.profiling import require_same_schema, validate_feature_files
@@ -44,7 +44,12 @@ class TrainingReport:
 
 
 def train_churn_model(
-    spark: SparkSession, train_path: str, test_path: str, model_path: str | None = None
+    spark: SparkSession,
+    train_path: str,
+    test_path: str,
+    model_path: str | None = None,
+    id_column: str = "user_id",
+    label_column: str = "churned",
 ) -> TrainingReport:
     """Check both files, compare six families, tune the logistic regression, and test the final model.
 
@@ -53,7 +58,7 @@ def train_churn_model(
     """
     if model_path:
         require_absent(spark, model_path)
-    train, test = spark.read.parquet(train_path), spark.read.parquet(test_path)
+    train, test = (as_matrix(spark.read.parquet(path), id_column, label_column) for path in (train_path, test_path))
     require_same_schema(train, test)
     encoder = Encoder.fit(train)
     rows = encoder.training_rows(train)

@@ -3,13 +3,12 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fadeout.functions.frames import report_frame
 from fadeout.models import evaluation, experiments, segments, selection
 from fadeout.models.classifiers import FAMILIES, ChurnModel
 from fadeout.models.encoding import Encoder
-from fadeout.plans import end_to_end, scoring, training
+from fadeout.plans import best_family, end_to_end, promotion, scoring, training
 from fadeout.queries.inputs import events, test_file, train_file
 from fadeout.runtime import scratch_path
 from fadeout.sources.tables import table_path
@@ -24,21 +23,17 @@ def scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     both = train.selectExpr("'train' AS split", "*").unionByName(
         test_file(spark, data_dir).selectExpr("'test' AS split", "*")
     )
-    n_skipped = both.select(F.count_if(~encoder.is_usable())).first()[0]
+    n_skipped = encoder.skipped(both).count()
     logger.info("skipped %d rows with a null or unseen gender", n_skipped)
-    return encoder.scale(both).drop("churned", "features", *encoder.category_counts)
+    return encoder.scale(both).drop("churned", "features", *encoder.categories)
 
 
 def category_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers that stand for each gender and each label."""
     encoder = Encoder.fit(train_file(spark, data_dir).select("churned", "gender"))
-    columns = {**encoder.category_counts, "churned": encoder.label_counts}
-    rows = (
-        (column, value, n_rows, index)
-        for column, counts in columns.items()
-        for index, (value, n_rows) in enumerate(counts.items())
-    )
-    return report_frame(spark, rows, "column_name string, value string, n_rows bigint, value_index int")
+    rows = (("churned", *item, index) for index, item in enumerate(encoder.label_counts.items()))
+    labels = report_frame(spark, rows, "column_name string, value string, n_rows bigint, value_index int")
+    return encoder.categories["gender"].table.selectExpr("'gender' AS column_name", "*").unionByName(labels)
 
 
 def score_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,11 +116,33 @@ def compare_model_families(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logistic regression's 108 settings by cross-validated AUC, with the best marked."""
+    schema = "max_iter int, reg_param double, threshold double, cv_auc double, is_best boolean"
+    return report_frame(spark, _tuning(spark, data_dir).grid, schema)
+
+
+def tuned_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The coefficients, by size, and the settings of the model that wins that search."""
+    tuning = _tuning(spark, data_dir)
+    fitted, best = tuning.model.classifier, tuning.best
+    shared = fitted and fitted.intercept, best.max_iter, best.reg_param, best.threshold, best.cv_auc
+    return report_frame(
+        spark,
+        ((*item, place, *shared) for place, item in enumerate(tuning.model.coefficients().items(), 1)),
+        "feature string, coefficient double, place int, intercept double, "
+        "max_iter int, reg_param double, threshold double, cv_auc double",
+    )
+
+
+def _tuning(spark: SparkSession, data_dir: str) -> selection.Tuning:
     train = train_file(spark, data_dir)
     encoder = Encoder.fit(train)
-    tuning = selection.tune_logistic(encoder, encoder.training_rows(train))
-    schema = "max_iter int, reg_param double, threshold double, cv_auc double, is_best boolean"
-    return report_frame(spark, tuning.grid, schema)
+    return selection.tune_logistic(encoder, encoder.training_rows(train))
+
+
+def score_best_family(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the best of the six families, and return the test users as the saved copy scores them."""
+    paths = (table_path(data_dir, name) for name in ("churn_train", "churn_test"))
+    return best_family.score_with_best_family(spark, *paths, scratch_path(spark, "best-family")).scores
 
 
 def tune_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,6 +188,22 @@ def score_active_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(scoring.SCORES_SCHEMA).parquet(scores_path)
 
 
+def explain_churn_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each of those users, how much every input raises or lowers their risk, largest rise first."""
+    model_path = scratch_path(spark, "model")
+    _final_model(spark, data_dir).save(spark, model_path)
+    return scoring.explain_listeners(spark, model_path, table_path(data_dir, "listen_log"))
+
+
+def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put the final model into service, challenge it with one fitted on the log, and return the record."""
+    path = scratch_path(spark, "model-store")
+    store = promotion.ModelStore(spark, path)
+    store.install(_final_model(spark, data_dir))
+    promotion.retrain_and_promote(spark, table_path(data_dir, "listen_log"), path)
+    return store.standings().drop("folder")
+
+
 def compare_imbalance_remedies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether downsampling, upsampling or SMOTE improves the final model."""
     train, test = train_file(spark, data_dir), test_file(spark, data_dir)

@@ -11,6 +11,7 @@ import pytest
 from fadeout.functions.times import DAY_MS
 from fadeout.models import experiments, resampling
 from fadeout.models.encoding import Encoder
+from fadeout.models.neighbours import with_neighbours
 from fadeout.queries import churn_sql, features_sql, inputs, modelling, shared_sql
 from fadeout.schema import FEATURES
 from tests import awkward, brute_force
@@ -50,22 +51,33 @@ def test_upsampling_keeps_every_row_and_invents_none(shuffled):
     assert set(points_of(resampling.upsample(*shuffled), 1)) == set(points_of(shuffled[0], 1))
 
 
-@pytest.mark.parametrize("neighbourhood_rows, n_nearest", [(2048, 5), (16, None)])
-def test_smote_points_lie_between_neighbours(shuffled, neighbourhood_rows, n_nearest):
+def test_smote_points_lie_between_neighbours(shuffled):
     real = points_of(shuffled[0], 1)
-    balanced = resampling.smote(*shuffled, neighbourhood_rows=neighbourhood_rows)
+    balanced = resampling.smote(*shuffled)
     made = list((Counter(points_of(balanced, 1)) - Counter(real)).elements())
     assert len(made) == shuffled[1].class_size(0) - len(real)
 
     real = np.array(real)
     by_distance = np.linalg.norm(real[:, None] - real[None], axis=2).argsort(axis=1)
-    partners = real[by_distance[:, 1:][:, :n_nearest]]
+    partners = real[by_distance[:, 1:6]]
     direct = np.linalg.norm(partners - real[:, None], axis=2)
     for point in np.array(made):
         via = np.linalg.norm(real - point, axis=1)[:, None] + np.linalg.norm(partners - point, axis=2)
         assert (via - direct).min() < 1e-9
 
 
+@pytest.mark.parametrize("block_rows, floor", [(500, 0.95), (50, 0.75)])
+def test_most_true_neighbours_are_found_among_many_blocks(spark, sample_dir, block_rows, floor):
+    train = inputs.train_file(spark, sample_dir)
+    rows = resampling.shuffled_by_class(train, Encoder.fit(train)).selectExpr("2 * position + churned row_no", "inputs")
+    found = with_neighbours(rows, seed=1, block_rows=block_rows).collect()
+    points = np.array([row.inputs for row in found])
+    fifth = [np.sort(np.linalg.norm(points - point, axis=1))[5] for point in points]
+    hits = sum(near.distance <= limit + 1e-12 for row, limit in zip(found, fifth) for near in row.neighbours)
+    assert all(len({near.row_no for near in row.neighbours} - {row.row_no}) == 5 for row in found)
+    assert len(found) > 7 * block_rows and hits / (5 * len(found)) >= floor
+
+
 def test_remedies_trade_precision_for_recall(spark, sample_dir):
     scores = logistic_scores(*read_files(sample_dir))
     found = {r.remedy: r for r in modelling.compare_imbalance_remedies(spark, sample_dir).collect()}

@@ -6,7 +6,7 @@ import pytest
 from fadeout.functions.frames import report_frame
 from fadeout.models import evaluation, segments
 from fadeout.models.classifiers import FAMILIES, ChurnModel
-from fadeout.models.encoding import MAX_CATEGORY_COMBINATIONS, Encoder
+from fadeout.models.encoding import Encoder, as_matrix
 from fadeout.operators.features import feature_matrix
 from fadeout.plans.scoring import score_listeners
 from fadeout.queries import inputs, modelling
@@ -14,7 +14,7 @@ from fadeout.schema import COUNT_FEATURES, FEATURES, MEAN_FEATURES
 from fadeout.sources.tables import table_path
 from tests import awkward, brute_force
 from tests.brute_force import logistic_scores, pairwise_auc, read_files
-from tests.support import matrix_frame, rows_of, user
+from tests.support import assert_columns, matrix_frame, rows_of, user
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
@@ -44,10 +44,19 @@ def test_equally_common_categories_are_indexed_by_code_point(spark):
     assert [row.gender for row in scaled.collect()] == sorted(genders)
 
 
-def test_free_text_is_refused_as_a_category(spark):
-    train = spark.range(MAX_CATEGORY_COMBINATIONS + 1).selectExpr("0L AS churned", "string(id) AS note")
-    with pytest.raises(ValueError, match="note"):
-        Encoder.fit(train)
+def test_thousands_of_categories_are_indexed_and_survive_saving(spark, tmp_path, either_join):
+    genders = [f"g{no:04}" for no in range(5000)]
+    train = matrix_frame(spark, (user(str(no), no % 2, name) for no, name in enumerate(genders + genders[-1:] * 99)))
+    Encoder.fit(train).save(spark, str(tmp_path))
+    scaled = Encoder.load(spark, str(tmp_path)).scale(train).select("gender", "gender_indexed").collect()
+    assert len(scaled) == 5099 and dict(scaled) == {name: (no + 1) % 5000 for no, name in enumerate(genders)}
+
+
+def test_id_and_label_are_never_inputs_whatever_their_names(spark):
+    table = report_frame(spark, [("a", 1, 2.0)], "userId string, gone int, churned double")
+    assert Encoder.fit(as_matrix(table, "userId", "gone")).input_names == ["churned_input"]
+    with pytest.raises(ValueError, match="user_id"):
+        as_matrix(table)
 
 
 @pytest.mark.parametrize(
@@ -123,6 +132,29 @@ def test_active_listeners_are_scored_from_the_saved_model(spark, tmp_path, data_
     assert (report.n_scored, report.n_skipped) == (len(expected), len(active) - len(expected))
 
 
+def test_reasons_are_ranked_and_add_up_to_each_score(spark, awkward_dir):
+    scores = modelling.score_active_listeners(spark, awkward_dir)
+    reasons = modelling.explain_churn_risk(spark, awkward_dir)
+    assert_columns(scores, "user_id string, churn_probability double, at_risk boolean")
+    assert_columns(
+        reasons, "user_id string, feature string, deviation double, contribution double, base_log_odds double, place int"
+    )
+    train, _ = read_files(awkward_dir)
+    active = feature_matrix(inputs.events(spark, awkward_dir)).where("churned = 0").toPandas()
+    usable, x = brute_force.inputs(train, active)
+    deviations = dict(zip(usable.user_id, x - brute_force.inputs(train, train)[1].mean(axis=0)))
+    expected = by_user(logistic_scores(train, active), "score")
+    assert by_user(scores.toPandas(), "churn_probability") == pytest.approx(expected, rel=1e-4, abs=1e-9)
+
+    explained = {}
+    for user_id, rows in reasons.toPandas().sort_values("place").groupby("user_id"):
+        assert list(rows.place) == list(range(1, 20))
+        assert list(rows.feature) == list(rows.sort_values(["contribution", "feature"], ascending=[False, True]).feature)
+        assert list(rows.set_index("feature").deviation[[*FEATURES, "gender"]]) == pytest.approx(deviations[user_id])
+        explained[user_id] = brute_force.sigmoid(rows.base_log_odds.max() + rows.contribution.sum())
+    assert explained == pytest.approx(expected, rel=1e-4, abs=1e-9)
+
+
 def test_threshold_metrics(spark, data_dir):
     scores = logistic_scores(*read_files(data_dir))
     found = modelling.threshold_metrics(spark, data_dir).collect()

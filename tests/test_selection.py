@@ -5,14 +5,18 @@ from itertools import product
 import numpy as np
 import pytest
 
-from fadeout.models import selection
-from fadeout.models.classifiers import FAMILIES, ChurnModel
+from fadeout.models import encoding, selection
+from fadeout.models.classifiers import FAMILIES, ChurnModel, logistic
 from fadeout.models.encoding import N_FOLDS, Encoder
+from fadeout.models.evaluation import auc_of
 from fadeout.plans.training import train_churn_model
 from fadeout.queries import inputs, modelling
+from fadeout.runtime import map_concurrently
+from fadeout.schema import FEATURES
 from fadeout.sources.tables import table_path
+from tests import brute_force
 from tests.brute_force import fit_logistic, logistic_scores, pairwise_auc, read_files, sigmoid
-from tests.support import matrix_frame, user
+from tests.support import assert_columns, matrix_frame, user
 
 
 @pytest.fixture(scope="module")
@@ -41,6 +45,53 @@ def test_folds_share_each_label_evenly(training):
     assert all(abs(n - encoder.class_size(churned) / N_FOLDS) < 1 for churned, _, n in sizes)
 
 
+@pytest.mark.parametrize("n_partitions", [1, 4, 16])
+def test_folds_and_their_auc_do_not_depend_on_partitions(spark, awkward_dir, training, monkeypatch, n_partitions):
+    encoder, usual = training[0], training[1].collect()
+    monkeypatch.setattr(encoding, "partitions_for", lambda n_rows: n_partitions)
+    rows = encoder.training_rows(inputs.train_file(spark, awkward_dir).repartition(n_partitions))
+    assert rows.rdd.getNumPartitions() == n_partitions
+    assert dict(rows.select("user_id", "fold").collect()) == {row.user_id: row.fold for row in usual}
+    (validation,) = selection.cross_validate(encoder, rows, [logistic()], with_train_auc=False)
+    assert validation.cv_auc == pytest.approx(brute_force_cv_auc(usual, 0.01))
+
+
+def test_the_tuned_coefficients_are_those_of_the_best_penalty(spark, awkward_dir, training):
+    rows = training[1].collect()
+    aucs = {penalty: brute_force_cv_auc(rows, penalty) for penalty in selection.PENALTIES}
+    best, train = max(aucs, key=aucs.get), read_files(awkward_dir)[0]
+    usable, x = brute_force.inputs(train, train)
+    intercept, weights = fit_logistic(x, usable.churned.to_numpy(), best)
+    found = modelling.tuned_coefficients(spark, awkward_dir).orderBy("place").collect()
+    assert dict(row[:2] for row in found) == pytest.approx(dict(zip([*FEATURES, "gender"], weights)), abs=1e-3)
+    assert found == sorted(found, key=lambda row: (-abs(row.coefficient), row.feature))
+    assert all(row[3:] == pytest.approx((intercept, 100, best, 0.3, aucs[best]), abs=1e-3) for row in found)
+
+
+def test_the_selection_queries_agree_on_the_best_family(spark, awkward_dir):
+    queries = modelling.compare_model_families, modelling.train_churn_model, modelling.score_best_family
+    families, summary, scores = map_concurrently(spark, lambda query: query(spark, awkward_dir), queries)
+    assert_columns(families, "model string, cv_auc double, train_auc double, is_best boolean")
+    assert_columns(scores, "user_id string, churned bigint, model string, score double, prediction int")
+    assert_columns(
+        summary,
+        "n_train bigint, n_test bigint, n_skipped bigint, best_family string, best_family_cv_auc double, "
+        "tuned_max_iter int, tuned_reg_param double, tuned_cv_auc double, test_auc double",
+    )
+    train, test = read_files(awkward_dir)
+    on_test, n_train = logistic_scores(train, test), train.gender.count()
+    (best,), (summary,), scores = families.where("is_best").collect(), summary.collect(), scores.collect()
+    assert summary[:4] == (n_train, len(on_test), len(train) + len(test) - n_train - len(on_test), best.model)
+    assert summary.best_family_cv_auc == pytest.approx(best.cv_auc)
+    assert summary.test_auc == pytest.approx(pairwise_auc(on_test.churned, on_test.score))
+
+    alone = ChurnModel.fit(inputs.train_file(spark, awkward_dir), FAMILIES[best.model]())
+    expected = dict(alone.score(inputs.test_file(spark, awkward_dir)).select("user_id", "score").collect())
+    assert {row.user_id: row.score for row in scores} == pytest.approx(expected)
+    threshold = 0 if best.model == "linear svc" else 0.5
+    assert all(row.model == best.model and row.prediction == (row.score > threshold) for row in scores)
+
+
 def test_the_grid_equals_brute_force_cross_validation(spark, awkward_dir, training):
     rows = training[1].collect()
     expected = {penalty: brute_force_cv_auc(rows, penalty) for penalty in selection.PENALTIES}
@@ -89,7 +140,13 @@ def test_the_training_job_reports_every_step(spark, tmp_path, sample_dir, caplog
     assert report.files["test"]["n_unusable"] == len(test) - len(on_test)
     assert [family.model for family in report.families] == list(FAMILIES)
     assert report.best_family == max(report.families, key=lambda family: family.cv_auc)
-    assert all(abs(family.cv_auc - report.test_auc) < 0.1 for family in report.families)
+
+    def own_test_auc(make):
+        model = ChurnModel.fit(inputs.train_file(spark, sample_dir), make())
+        return auc_of(model.score(inputs.test_file(spark, sample_dir)))
+
+    own_aucs = map_concurrently(spark, own_test_auc, FAMILIES.values())
+    assert [family.cv_auc for family in report.families] == pytest.approx(own_aucs, abs=0.08)
     expected = pairwise_auc(unpenalised.churned, unpenalised.score)
     assert report.families[0].train_auc == pytest.approx(expected, abs=1e-4)
     assert len(report.tuned_coefficients) == 19
