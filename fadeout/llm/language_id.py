@@ -28,7 +28,8 @@ from fadeout.operators.skew import MAX_BROADCAST_BYTES
 
 UNDETERMINED = "und"
 N = 3
-PIECE_CHARS = 2**20
+PIECE_CHARS = 2**17
+BUNDLE_GRAMS = 1500
 LETTER_BITS = sys.maxunicode.bit_length()
 
 
@@ -42,7 +43,7 @@ class Profiler:
         self._dimensions, self._seed = dimensions, seed
         self._letters = {" ": 0}
         self._letter_of_code = np.full(sys.maxunicode + 1, -1)
-        self._vectors = np.array([self.letter_vector(" ")])
+        self._vectors = self.letter_vector(" ")[:, None]
 
     def letter_vector(self, letter: str) -> np.ndarray:
         """The letter's vector for each place in an n-gram: the same bits, rotated a byte further."""
@@ -57,10 +58,8 @@ class Profiler:
             grams, counts = self._count(text[start : start + PIECE_CHARS + N - 1])
             grams = np.repeat(grams, np.frexp(counts)[1])
             total += len(grams)
-            # So many vectors at a time can be added in single bytes.
-            for first in range(0, len(grams), 255):
-                bits = np.unpackbits(self._bind(grams[first : first + 255])).reshape(-1, self._dimensions)
-                total -= np.int64(2) * bits.view(np.uint64).sum(axis=0).view(np.uint8)
+            for first in range(0, len(grams), BUNDLE_GRAMS):
+                total -= 2 * _count_bits(self._bind(grams[first : first + BUNDLE_GRAMS]))
         return total
 
     def _count(self, piece: str) -> tuple[np.ndarray, np.ndarray]:
@@ -78,12 +77,21 @@ class Profiler:
         for code in codes:
             letter = chr(code).lower()[0] if chr(code).isalpha() else " "
             self._letter_of_code[code] = self._letters.setdefault(letter, len(self._letters))
-        if new := list(self._letters)[len(self._vectors) :]:
-            self._vectors = np.concatenate([self._vectors, [self.letter_vector(letter) for letter in new]])
+        if new := list(self._letters)[self._vectors.shape[1] :]:
+            self._vectors = np.hstack([self._vectors, np.stack(list(map(self.letter_vector, new)), axis=1)])
 
     def _bind(self, grams: np.ndarray) -> np.ndarray:
         letters = (grams >> place * LETTER_BITS & 2**LETTER_BITS - 1 for place in range(N))
-        return reduce(ixor, (self._vectors[letter, place] for place, letter in enumerate(letters)))
+        return reduce(ixor, (vectors.take(at, axis=0) for vectors, at in zip(self._vectors, letters)))
+
+
+def _count_bits(rows: np.ndarray) -> np.ndarray:
+    """Per bit column, the rows that have it set. Fifteen rows at a time are added in the nibbles of words."""
+    padding = np.zeros((-len(rows) % 15, rows.shape[1]), np.uint8)
+    words = np.concatenate([rows, padding]).view(np.uint64).reshape(15, -1)
+    nibbles = np.array([(words >> shift & 0x1111111111111111).sum(axis=0) for shift in (3, 2, 1, 0)])
+    nibbles = nibbles.view(np.uint8).reshape(4, -1, rows.shape[1])
+    return np.concatenate([nibbles >> 4, nibbles & 15]).sum(axis=1, dtype=np.int16).T.ravel()
 
 
 @dataclass(frozen=True)
