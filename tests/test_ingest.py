@@ -108,7 +108,8 @@ def test_each_file_of_an_archive_is_read_by_its_own_names(spark, tmp_path):
     write_parquet(tmp_path / "2.parquet", [event(None, 2, "b", song="")])
     (tmp_path / "3.csv").write_text('"page";x;ts;userId\n"c;";y;3; 3\nshort\nd;y;soon;4')
     (tmp_path / "4.csv").write_text("user_id;ts;page;song\n5;5;e;s")
-    archive = [EventFiles(f"{tmp_path}/*.parquet", "parquet"), EventFiles(f"{tmp_path}/*.csv", "csv", ";", by_name=True)]
+    archive = [EventFiles(f"{tmp_path}/*.parquet", "parquet")]
+    archive += [EventFiles(f"{tmp_path}/*.csv", "csv", ";", by_name=True)]
 
     outcomes = import_archive(spark, archive, f"{tmp_path}/out")
 

@@ -137,7 +137,8 @@ def test_reasons_are_ranked_and_add_up_to_each_score(spark, awkward_dir):
     reasons = modelling.explain_churn_risk(spark, awkward_dir)
     assert_columns(scores, "user_id string, churn_probability double, at_risk boolean")
     assert_columns(
-        reasons, "user_id string, feature string, deviation double, contribution double, base_log_odds double, place int"
+        reasons,
+        "user_id string, feature string, deviation double, contribution double, base_log_odds double, place int",
     )
     train, _ = read_files(awkward_dir)
     active = feature_matrix(inputs.events(spark, awkward_dir)).where("churned = 0").toPandas()
@@ -149,7 +150,7 @@ def test_reasons_are_ranked_and_add_up_to_each_score(spark, awkward_dir):
     explained = {}
     for user_id, rows in reasons.toPandas().sort_values("place").groupby("user_id"):
         assert list(rows.place) == list(range(1, 20))
-        assert list(rows.feature) == list(rows.sort_values(["contribution", "feature"], ascending=[False, True]).feature)
+        assert rows.equals(rows.sort_values(["contribution", "feature"], ascending=[False, True]))
         assert list(rows.set_index("feature").deviation[[*FEATURES, "gender"]]) == pytest.approx(deviations[user_id])
         explained[user_id] = brute_force.sigmoid(rows.base_log_odds.max() + rows.contribution.sum())
     assert explained == pytest.approx(expected, rel=1e-4, abs=1e-9)

@@ -28,10 +28,14 @@ def test_only_a_strictly_better_model_is_promoted_and_only_by_a_whole_run(spark,
 
 
 def test_the_candidate_is_the_model_of_the_end_to_end_job(spark, sample_dir):
-    standings, predictions = modelling.retrain_and_promote(spark, sample_dir), modelling.churn_end_to_end(spark, sample_dir)
-    assert_columns(predictions, "user_id string, churned bigint, split string, churn_probability double, prediction int")
+    standings = modelling.retrain_and_promote(spark, sample_dir)
+    predictions = modelling.churn_end_to_end(spark, sample_dir)
     assert_columns(
-        standings, "model string, n_train bigint, n_test bigint, test_churners bigint, test_auc double, in_service boolean"
+        predictions, "user_id string, churned bigint, split string, churn_probability double, prediction int"
+    )
+    assert_columns(
+        standings,
+        "model string, n_train bigint, n_test bigint, test_churners bigint, test_auc double, in_service boolean",
     )
     genders = user_gender(inputs.events(spark, sample_dir))
     scored = predictions.dropna().join(genders, "user_id").toPandas()
