@@ -55,6 +55,8 @@ class TextEncoder:
         word_ids = pa.concat_arrays([self._word_ids, *map(self._encode_words, calls)])
         if len(word_ids) <= MAX_REMEMBERED_WORDS:
             self._words, self._word_ids = pa.concat_arrays([self._words, new]), word_ids
+        # Each batch replaces the memory by a slightly larger copy, and the pool would keep the old ones.
+        pa.default_memory_pool().release_unused()
         return word_ids.take(places)
 
     def _encode_words(self, words: Sequence[str]) -> pa.ListArray:
