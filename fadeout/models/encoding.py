@@ -172,13 +172,13 @@ class Encoder:
     def training_rows(self, train: DataFrame, folds: bool = True) -> DataFrame:
         """The encoded training rows with their vectors, checkpointed for the many passes of a fit.
 
-        Each label's users are dealt to the ``fold`` in turn, in the order of a hash of their ids. Folds,
+        The users are dealt to the ``fold`` in turn, by label and then by a hash of their ids. Folds,
         partitions and the order within these follow from the rows alone, so any cluster fits the same.
         """
         rows = self.encode(train)
         if folds:
-            dealt = with_random_position(rows, ["churned"], FOLD_SEED)
-            rows = dealt.withColumn("fold", F.col("position") % N_FOLDS).drop("position", "n_rows")
+            fold = F.expr(f"(position + churned * {self.class_size(0)}) % {N_FOLDS}")
+            rows = with_random_position(rows, ["churned"], FOLD_SEED).withColumn("fold", fold)
         spread = rows.repartition(partitions_for(self.n_usable), "user_id")
         return checkpoint(with_vector(spread.sortWithinPartitions("churned", F.xxhash64("user_id"), "user_id")))
 
