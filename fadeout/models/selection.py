@@ -1,6 +1,6 @@
 """Choosing a family and its settings by cross-validated AUC.
 
-All candidates share the same folds, their fits run side by side, and one query measures them all.
+All candidates share the same folds and the same stored vectors, and their fits run side by side.
 """
 
 from collections.abc import Sequence
@@ -22,9 +22,9 @@ from fadeout.runtime import map_concurrently
 # The grid searched for the logistic regression, next to the thresholds.
 ITERATION_LIMITS = (100, 200, 300)
 PENALTIES = (0.001, 0.01, 0.1, 1.0, 3.0, 5.0)
-# An AUC settles long before the coefficients do, and a heavy penalty cannot reach a tighter tolerance.
-SEARCH_TOLERANCE = 1e-7
-REFIT_TOLERANCE = 1e-8
+# An AUC settles long before the coefficients do, and not every penalty can reach a tighter tolerance.
+SEARCH_TOLERANCE = 1e-6
+REFIT_TOLERANCE = 1e-7
 
 FINE_THRESHOLDS = tuple(percent / 100 for percent in range(5, 100, 5))
 
@@ -106,7 +106,10 @@ def _hold_out(rows: DataFrame, estimator: Estimator, fold: int | None) -> tuple[
 
 def select_family(encoder: Encoder, rows: DataFrame) -> tuple[list[FamilyResult], ChurnModel]:
     """Every family's AUC, and the best one fitted on all rows. Best means best on held-out folds."""
-    validations = cross_validate(encoder, rows, [make() for make in FAMILIES.values()])
+    # Families go side by side, so the slow ones start at once and the quick ones are measured meanwhile.
+    validations = map_concurrently(
+        rows.sparkSession, lambda make: cross_validate(encoder, rows, [make()])[0], FAMILIES.values()
+    )
     best = _first_best([validation.cv_auc for validation in validations])
     results = [
         FamilyResult(name, validation.cv_auc, validation.train_auc, no == best)
