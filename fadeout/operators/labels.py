@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fadeout.functions.aggregates import count_page, first_ts_of, has_page
 from fadeout.functions.times import monday_of, week_no
-from fadeout.operators.skew import join_per_user, on_every_salt, with_salt, with_slice
+from fadeout.operators.skew import join_per_user, with_salts, with_slice
 from fadeout.schema import CANCELLATION_PAGE, SUBMIT_DOWNGRADE_PAGE
 
 
@@ -98,13 +98,16 @@ def _cancellation_markers(events: DataFrame) -> DataFrame:
 
 def _count_ahead(events: DataFrame, markers: DataFrame) -> DataFrame:
     """Sort markers in among the events of each salted slice, and sum them from its end backwards."""
-    backwards = Window.partitionBy("slice", "user_id", "salt").orderBy(F.desc_nulls_first("ts"))
+    events, markers = (
+        side.withColumn("_key", F.xxhash64("slice", "user_id")) for side in (with_slice(events), markers)
+    )
+    events, markers = with_salts(events, markers, "_key", events.groupBy("_key").agg(F.count("*").alias("n_rows")))
+    backwards = Window.partitionBy("slice", "user_id", "_salt").orderBy(F.desc_nulls_first("ts"))
     return (
-        with_salt(with_slice(events))
-        .unionByName(on_every_salt(markers), allowMissingColumns=True)
+        events.unionByName(markers, allowMissingColumns=True)
         .withColumn("churned", F.coalesce(F.sum("n_marked").over(backwards), F.lit(0)))
         .where("n_marked IS NULL")
-        .drop("slice", "salt", "n_marked")
+        .drop("slice", "_key", "_salt", "n_marked")
     )
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from fadeout.functions.frames import aggregate_rows, long_form
 from fadeout.functions.text import sql_name, sql_text
 from fadeout.functions.times import event_date
+from fadeout.runtime import checkpoint
 from fadeout.schema import CATEGORY_COLUMNS, FEATURES
 
 # 2**14 HyperLogLog registers give a standard error of 0.8%.
@@ -105,8 +106,7 @@ def approx_frequent_values(
         }
 
     # A column's row count travels with its candidates, as the count of the null value.
-    whole_column = "OVER (PARTITION BY column_name)"
-    return (
+    counts = checkpoint(
         aggregate_rows(_with_merge_group(events), map(sketch, columns), by=["merge_group"])
         .selectExpr(
             "column_name",
@@ -114,9 +114,10 @@ def approx_frequent_values(
         )
         .groupBy("column_name", F.col("item").alias("value"))
         .agg(F.sum("count").alias("approx_rows"))
-        .withColumn("n_total", F.expr(f"max(if(value IS NULL, approx_rows, 0)) {whole_column}"))
-        .where(f"value IS NOT NULL AND approx_rows >= {0.75 * min_share}D * n_total")
     )
+    one_per_column = counts.where("value IS NULL").selectExpr("column_name", "approx_rows AS n_total")
+    with_totals = counts.join(F.broadcast(one_per_column), "column_name")
+    return with_totals.where(f"value IS NOT NULL AND approx_rows >= {0.75 * min_share}D * n_total")
 
 
 def approx_label_quartiles(

@@ -16,7 +16,6 @@ from fadeout.functions.times import HOUR_MS, interval_no
 from fadeout.runtime import checkpoint
 
 SLICE_MS = HOUR_MS
-SALTS = 16
 ROWS_PER_SALT = 250_000
 MAX_HOT_KEYS = 10_000
 MAX_BROADCAST_BYTES = 64 * 2**20
@@ -61,19 +60,6 @@ def with_next(rows: DataFrame, keys: Sequence[str], column: str, name: str) -> D
     )
 
 
-def with_salt(events: DataFrame) -> DataFrame:
-    """Add ``salt``, which spreads a key's events by time and copies of one event by partition.
-
-    Unlike a random salt, it comes out the same when a lost partition is computed again.
-    """
-    return events.withColumn("salt", F.expr(f"pmod(hash(ts) + bigint(spark_partition_id()), {SALTS})"))
-
-
-def on_every_salt(rows: DataFrame) -> DataFrame:
-    """One copy of each row per salt, so that salted events meet it wherever they land."""
-    return rows.withColumn("salt", F.expr(f"explode(sequence(0L, {SALTS - 1}L))"))
-
-
 def join_per_user(events: DataFrame, users: DataFrame, how: str = "inner") -> DataFrame:
     """Join events to one row of a few numbers per user, which is computed and measured right away.
 
@@ -100,13 +86,20 @@ def salted_join(
 ) -> DataFrame:
     """An inner, left, semi or anti join that splits each hot key in proportion to its rows.
 
-    ``sizes`` gives each key's ``n_rows``; by default ``lookup`` does. Only the lookup rows of hot keys
-    are copied. At most ``MAX_HOT_KEYS`` are broadcast, and any other key holds less than that
-    fraction of the rows. The salt is the input partition, so a recomputed partition lands as before.
+    ``sizes`` gives each key's ``n_rows``; by default ``lookup`` does.
+    """
+    rows, lookup = with_salts(rows, lookup, key, lookup if sizes is None else sizes)
+    return rows.join(lookup, [key, "_salt"], how).drop("_salt")
+
+
+def with_salts(rows: DataFrame, lookup: DataFrame, key: str, sizes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Add ``_salt`` to both sides: a hot key's rows are spread over salts, and its lookup rows copied to each.
+
+    At most ``MAX_HOT_KEYS`` are broadcast, and any other key holds less than that fraction of the rows.
+    The salt comes from the input partition, so a recomputed partition lands where it did before.
     """
     hot = (
-        (lookup if sizes is None else sizes)
-        .where(F.col("n_rows") > ROWS_PER_SALT)
+        sizes.where(F.col("n_rows") > ROWS_PER_SALT)
         .orderBy(F.desc("n_rows"), key)
         .limit(MAX_HOT_KEYS)
         .select(key, F.ceil(F.col("n_rows") / ROWS_PER_SALT).alias("_salts"))
@@ -118,8 +111,7 @@ def salted_join(
 
     # A null key meets nothing, so its rows may stay as spread out as they came.
     spread = F.when(F.col(key).isNull(), F.spark_partition_id()).otherwise(F.spark_partition_id() % salts)
-    copies = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted(rows, spread).join(copies, [key, "_salt"], how).drop("_salt")
+    return salted(rows, spread), salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
 
 
 def fits_broadcast(n_bytes: int) -> bool:

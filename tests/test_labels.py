@@ -76,3 +76,9 @@ def test_a_side_depends_on_nothing_but_the_user_and_the_seed(spark):
 def test_an_impossible_share_is_refused(spark):
     with pytest.raises(ValueError, match="train_share"):
         splitting.with_split(log_frame(spark, []), train_share=80)
+
+
+def test_marks_reach_every_salt_of_a_hot_hour(spark, either_join):
+    rows = [event(ts=1)] * 90 + [event(ts=2, page=CANCELLATION_PAGE)] + [event(ts=3)] * 60
+    marked = labels.with_cancellations_ahead(log_frame(spark, rows).repartition(6))
+    assert rows_of(marked.groupBy("ts", "churned").count()) == [(1, 1, 90), (2, 1, 1), (3, 0, 60)]

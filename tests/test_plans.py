@@ -96,7 +96,9 @@ def test_only_hot_keys_are_salted_and_in_proportion(spark, monkeypatch):
     assert Counter(key for key, _ in set(placed)) == {0: 6} | dict.fromkeys(range(1, 20, 2), 1)
 
 
-def test_copies_of_one_event_are_spread_over_salts(spark):
-    copies = spark.range(0, 6400, numPartitions=skew.SALTS).select(F.lit(5).alias("ts"))
-    sizes = skew.with_salt(copies).groupBy("salt").count().collect()
-    assert [n for _, n in sizes] == [6400 // skew.SALTS] * skew.SALTS
+def test_copies_of_one_event_are_spread_over_salts(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 400)
+    copies = spark.range(0, 6400, numPartitions=16).select(F.lit(5).alias("ts"))
+    sizes = copies.groupBy("ts").agg(F.count("*").alias("n_rows"))
+    salted, _ = skew.with_salts(copies, sizes, "ts", sizes)
+    assert [n for _, n in salted.groupBy("_salt").count().collect()] == [400] * 16
