@@ -1,7 +1,7 @@
 """The chance that a Markov chain of any size reaches a goal state before it ends.
 
-The chances solve x = P·x. States are cut into blocks, the busiest together. In each round a task solves
-one block exactly, given the current chances of all other states, and Anderson mixing of the last rounds
+The chances solve x = P·x. States are cut into blocks, the busiest together. In each sweep a task solves
+one block exactly, given the current chances of all other states, and Anderson mixing of the last sweeps
 then speeds up what crosses blocks. Only the few sums that this mixing needs leave the executors.
 """
 
@@ -16,13 +16,13 @@ from fadeout.operators.skew import salted_join, with_position
 from fadeout.runtime import materialize
 
 BLOCK_STATES = 1024
-MIXED_ROUNDS = 6
-MAX_ROUNDS = 500
+MIXED_SWEEPS = 6
+MAX_SWEEPS = 500
 TOLERANCE = 1e-13
 
 
 def reach_probabilities(
-    moves: DataFrame, goal: str, block_states: int = BLOCK_STATES, max_rounds: int = MAX_ROUNDS
+    moves: DataFrame, goal: str, block_states: int = BLOCK_STATES, max_sweeps: int = MAX_SWEEPS
 ) -> DataFrame:
     """Per ``state``, its ``n_moves`` and the ``chance`` of reaching ``goal``. Raises unless they converge.
 
@@ -33,7 +33,7 @@ def reach_probabilities(
     inflows = crossing.groupBy("next").agg(F.count("*").alias("n_rows"))
     solve, columns = _block_solver(), states.columns
     states = states.selectExpr("*", "0D AS chance", "array_repeat(struct(0D AS value, 0D AS step), 0) AS past")
-    for done in range(max_rounds):
+    for done in range(max_sweeps):
         elsewhere = (
             salted_join(crossing, states.selectExpr("no AS next", "chance"), "next", sizes=inflows)
             .groupBy("no")
@@ -41,10 +41,10 @@ def reach_probabilities(
         )
         blocks = states.join(elsewhere, "no", "left").withColumn("given", F.expr("nvl(given, double(is_goal))"))
         solved = blocks.groupBy("block").applyInArrow(solve, blocks.withColumn("value", F.col("given")).schema)
-        past = f"slice(array_prepend(past, struct(value, value - chance AS step)), 1, {MIXED_ROUNDS}) AS past"
+        past = f"slice(array_prepend(past, struct(value, value - chance AS step)), 1, {MIXED_SWEEPS}) AS past"
         states = materialize(solved.selectExpr(*columns, past), "chances")
 
-        recent = range(min(done + 1, MIXED_ROUNDS))
+        recent = range(min(done + 1, MIXED_SWEEPS))
         products = (f"sum(past[{a}].step * past[{b}].step)" for a, b in product(recent, recent))
         largest_step, *gram = states.selectExpr("nvl(max(abs(past[0].step)), 0)", *products).first()
         if largest_step <= TOLERANCE:
@@ -52,7 +52,7 @@ def reach_probabilities(
             return states.selectExpr("state", "n_moves", chance)
         weights = _mixing_weights(np.reshape(gram, (len(recent), -1)))
         states = states.withColumn("chance", sum(F.col("past")[no].value * weights[no] for no in recent))
-    raise ArithmeticError(f"the chances did not converge in {max_rounds} rounds")
+    raise ArithmeticError(f"the chances did not converge in {max_sweeps} sweeps")
 
 
 def _in_blocks(moves: DataFrame, goal: str, block_states: int) -> tuple[DataFrame, DataFrame]:

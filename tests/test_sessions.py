@@ -99,4 +99,4 @@ def test_reach_in_a_chain_of_many_moves_and_blocks_equals_one_dense_solution(spa
     found = absorption.reach_probabilities(chain, "0", block_states=40).select("state", "chance")
     assert len(moves) > 4000 and dict(found.collect()) == pytest.approx(dict(zip(names, expected)), rel=1e-9)
     with pytest.raises(ArithmeticError, match="converge"):
-        absorption.reach_probabilities(chain, "0", block_states=40, max_rounds=1)
+        absorption.reach_probabilities(chain, "0", block_states=40, max_sweeps=1)
