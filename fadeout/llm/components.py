@@ -86,7 +86,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node it reaches, for each node with an edge to another.
 
     Large-star and small-star steps (Kiveris et al., 2014) alternate until only stars are left, which
-    takes a polylogarithmic number of rounds. Neighbourhoods are aggregated, never gathered.
+    takes a polylogarithmic number of steps. Neighbourhoods are aggregated, never gathered.
     """
     edges = edges.toDF("a", "b")
     for step in cycle([_large_star, _small_star]):

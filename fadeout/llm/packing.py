@@ -78,22 +78,23 @@ def pack_documents(
     The columns are ``doc_id``, ``start`` among the document's ``doc_tokens``, ``length``, ``sequence_id``,
     ``offset`` within the sequence, and the ``ids`` as little-endian unsigned 32-bit numbers. Sequence ids
     are unique but not consecutive. Every document ends in ``end_id``, so a null or empty text is that one
-    id, and repeated rows are each packed. With unique ids the result does not depend on partitioning.
+    id, and repeated rows are each packed. Without them, partitioning does not affect the result.
     For ``by_word`` see :class:`TextEncoder`. The tokenizer's file need only exist where the job starts.
     """
     context = documents.sparkSession.sparkContext
     definition = context.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
     n_documents = documents.count()
     n_shards = n_documents // shard_documents + 1
-    texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    row_key = F.xxhash64("doc_id", "text").alias("row_key")
+    texts = documents.select(F.col("doc_id").cast("long"), row_key, whole_text().alias("text"))
     if by_word:
         texts = texts.coalesce(max(context.defaultParallelism, n_documents // TASK_DOCUMENTS))
     pieces = texts.mapInArrow(
         lambda batches: _cut(batches, TextEncoder(definition.value, by_word), end_id, window),
-        f"{_PIECE}, copy_no long, low_halves binary, high_halves binary",
+        f"{_PIECE}, row_key long, copy_no long, low_halves binary, high_halves binary",
     )
     return (
-        pieces.withColumn("draw", F.xxhash64("doc_id", "start", "copy_no"))
+        pieces.withColumn("draw", F.xxhash64("row_key", "start", "copy_no"))
         .withColumn("shard", F.pmod("draw", F.lit(n_shards)))
         .repartition("shard")
         .sortWithinPartitions("shard", F.desc("length"), "draw")
@@ -117,6 +118,7 @@ def _cut(
     batches: Iterator[pa.RecordBatch], encoder: TextEncoder, end_id: int, window: int
 ) -> Iterator[pa.RecordBatch]:
     """Pieces of at most a window. The halves of their ids travel apart, as the upper ones compress away."""
+    seen = Counter()
     for batch in bounded(batches, "text", BATCH_BYTES):
         ids, offsets = encoder.encode(batch["text"])
         ids, sizes = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
@@ -128,18 +130,21 @@ def _cut(
             start=starts,
             length=lengths,
             doc_tokens=sizes[owners],
-            copy_no=np.fromiter(_copy_numbers(batch["doc_id"].to_pylist()), np.int64)[owners],
+            row_key=batch["row_key"].take(owners),
+            copy_no=np.fromiter(_copy_numbers(batch["row_key"].to_pylist(), seen), np.int64)[owners],
             low_halves=binaries(ids.astype("<u2"), offsets_of(lengths)),
             high_halves=binaries((ids >> 16).astype("<u2"), offsets_of(lengths)),
         )
 
 
-def _copy_numbers(doc_ids: list[int | None]) -> Iterator[int]:
-    """How often each id came before. This spreads the rows of a much repeated id over the shards."""
-    seen = Counter()
-    for doc_id in doc_ids:
-        yield seen[doc_id]
-        seen[doc_id] += 1
+def _copy_numbers(row_keys: list[int], seen: Counter) -> Iterator[int]:
+    """How often the task met each row before, which spreads a much repeated row over the shards.
+
+    Only identical rows can swap numbers, so a task that is run again in another order deals the same.
+    """
+    for row_key in row_keys:
+        yield seen[row_key]
+        seen[row_key] += 1
 
 
 def _place(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:

@@ -1,7 +1,7 @@
 """Scanning for credentials, with a random forest that removes the false positives.
 
 A generous pattern proposes *candidates*: long tokens and quoted values. Most are harmless, such as long
-words, checksums and placeholders. A forest that is trained on reviewed findings tells them apart by their
+words, checksums and placeholders. A forest that is trained on labelled findings tells them apart by their
 length, the transitions between their characters, how much of them a dictionary covers, the path of their
 document and the words around them. Scanning and scoring shuffle nothing.
 """
