@@ -4,6 +4,8 @@ Each stage takes a session, the documents that the stage before it kept, and the
 last return the columns they were given. An empty table passes through every stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fadeout.llm.exact_dedup import drop_copies
@@ -12,6 +14,8 @@ from fadeout.llm.language_id import LanguageModel, keep_recognised
 from fadeout.llm.mixing import mix_sources
 from fadeout.llm.queries import SOURCE_WEIGHTS, pack_for_training
 from fadeout.llm.staging import stage
+from fadeout.runtime import open_session
+from fadeout.sources.filesystem import require_absent
 from fadeout.sources.tables import read_as_stored
 
 # An unrelated text has a cosine of about 0 ± 0.022 with a prototype, and a paragraph of its language 0.5.
@@ -58,3 +62,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new Parquet folder for the packed pieces")
+    args = parser.parse_args()
+    spark = open_session("corpus pipeline")
+    require_absent(spark, args.output)
+    run(spark, args.data_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
