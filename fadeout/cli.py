@@ -18,7 +18,7 @@ from fadeout.plans.promotion import ModelStore, retrain_and_promote
 from fadeout.plans.scoring import explain_listeners, score_listeners
 from fadeout.plans.snapshots import build_snapshots, monthly_dates
 from fadeout.plans.training import train_churn_model
-from fadeout.runtime import open_session
+from fadeout.runtime import WorkingTables, open_session
 from fadeout.sources.event_files import FILE_TYPES, EventFiles
 from fadeout.sources.event_log import read_log
 from fadeout.sources.filesystem import require_absent
@@ -194,6 +194,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("fadeout").setLevel(logging.INFO)
     try:
-        args.job(open_session(f"fadeout {args.job.__name__}"), args)
+        with WorkingTables():
+            args.job(open_session(f"fadeout {args.job.__name__}"), args)
     except FileExistsError as refusal:
         raise SystemExit(f"fadeout: {refusal}") from None

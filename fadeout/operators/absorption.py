@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fadeout.operators.skew import salted_join, with_position
-from fadeout.runtime import materialize
+from fadeout.runtime import WorkingTables, materialize
 
 BLOCK_STATES = 1024
 MIXED_SWEEPS = 6
@@ -31,28 +31,34 @@ def reach_probabilities(
     """
     states, crossing = _in_blocks(materialize(moves, "moves"), goal, block_states)
     inflows = crossing.groupBy("next").agg(F.count("*").alias("n_rows"))
-    solve, columns = _block_solver(), states.columns
     states = states.selectExpr("*", "0D AS chance", "array_repeat(struct(0D AS value, 0D AS step), 0) AS past")
-    for done in range(max_sweeps):
-        elsewhere = (
-            salted_join(crossing, states.selectExpr("no AS next", "chance"), "next", sizes=inflows)
-            .groupBy("no")
-            .agg(F.expr("sum(share * chance) AS given"))
-        )
-        blocks = states.join(elsewhere, "no", "left").withColumn("given", F.expr("nvl(given, double(is_goal))"))
-        solved = blocks.groupBy("block").applyInArrow(solve, blocks.withColumn("value", F.col("given")).schema)
-        past = f"slice(array_prepend(past, struct(value, value - chance AS step)), 1, {MIXED_SWEEPS}) AS past"
-        states = materialize(solved.selectExpr(*columns, past), "chances")
-
-        recent = range(min(done + 1, MIXED_SWEEPS))
-        products = (f"sum(past[{a}].step * past[{b}].step)" for a, b in product(recent, recent))
-        largest_step, *gram = states.selectExpr("nvl(max(abs(past[0].step)), 0)", *products).first()
-        if largest_step <= TOLERANCE:
-            chance = "least(greatest(round(past[0].value, 15), 0D), 1D) AS chance"
-            return states.selectExpr("state", "n_moves", chance)
-        weights = _mixing_weights(np.reshape(gram, (len(recent), -1)))
-        states = states.withColumn("chance", sum(F.col("past")[no].value * weights[no] for no in recent))
-    raise ArithmeticError(f"the chances did not converge in {max_sweeps} sweeps")
+    with WorkingTables() as sweeps:
+        for done in range(max_sweeps):
+            states = materialize(_sweep(states, crossing, inflows), "chances")
+            sweeps.keep_only(states)
+
+            recent = range(min(done + 1, MIXED_SWEEPS))
+            products = (f"sum(past[{a}].step * past[{b}].step)" for a, b in product(recent, recent))
+            largest_step, *gram = states.selectExpr("nvl(max(abs(past[0].step)), 0)", *products).first()
+            if largest_step <= TOLERANCE:
+                chance = "least(greatest(round(past[0].value, 15), 0D), 1D) AS chance"
+                return states.selectExpr("state", "n_moves", chance)
+            weights = _mixing_weights(np.reshape(gram, (len(recent), -1)))
+            states = states.withColumn("chance", sum(F.col("past")[no].value * weights[no] for no in recent))
+        raise ArithmeticError(f"the chances did not converge in {max_sweeps} sweeps")
+
+
+def _sweep(states: DataFrame, crossing: DataFrame, inflows: DataFrame) -> DataFrame:
+    """Solve each block, given the ``chance`` of all other states, and put the outcome first in ``past``."""
+    elsewhere = (
+        salted_join(crossing, states.selectExpr("no AS next", "chance"), "next", sizes=inflows)
+        .groupBy("no")
+        .agg(F.expr("sum(share * chance) AS given"))
+    )
+    blocks = states.join(elsewhere, "no", "left").withColumn("given", F.expr("nvl(given, double(is_goal))"))
+    solved = blocks.groupBy("block").applyInArrow(_block_solver(), blocks.withColumn("value", F.col("given")).schema)
+    past = f"slice(array_prepend(past, struct(value, value - chance AS step)), 1, {MIXED_SWEEPS}) AS past"
+    return solved.selectExpr(*states.drop("chance", "past").columns, past)
 
 
 def _in_blocks(moves: DataFrame, goal: str, block_states: int) -> tuple[DataFrame, DataFrame]:

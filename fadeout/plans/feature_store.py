@@ -12,7 +12,7 @@ from fadeout.operators.cleaning import clean_events, unseen_events
 from fadeout.operators.features import TALLIES, TALLY_SCHEMA, features_from_tallies, user_tallies
 from fadeout.operators.increments import add_tallies, tally_increments
 from fadeout.plans.ingest import quarantine
-from fadeout.runtime import cached, materialize
+from fadeout.runtime import WorkingTables, cached, materialize
 from fadeout.schema import EVENT_COLUMNS, EVENT_SCHEMA, MATRIX_COLUMNS, MATRIX_SCHEMA
 from fadeout.sources.json_events import parse_json_lines
 from fadeout.sources.parsed import accepted
@@ -73,7 +73,10 @@ class FeatureStore:
         if self._users.is_new():
             self._begin_with(batch, self._keep(batch, events.distinct() if skip_repeats else events))
             return
+        with WorkingTables():
+            self._extend_with(batch, events, skip_repeats)
 
+    def _extend_with(self, batch: str, events: DataFrame, skip_repeats: bool) -> None:
         users = materialize(self._users.read(for_keys_of=events).select("user_id", "days", *TALLIES), "users")
         entries = users.select("user_id", F.inline("days"))
         needs = day_index.needs_of(day_index.day_entries(events, batch), entries)

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import partial
 from typing import TypeVar
 
@@ -32,6 +33,8 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
 }
 
+_innermost_tables: ContextVar["WorkingTables | None"] = ContextVar("innermost_tables", default=None)
+
 
 def open_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for running jobs. The master and the sizing are left to ``spark-submit``."""
@@ -59,6 +62,12 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def resolve_path(spark: SparkSession, path: str):
+    """Hadoop's file system for a path, and its own form of the path."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Cut lineage in the shared folder, keeping the frame's partitions and the order within them."""
     folder, context = _shared_folder(frame.sparkSession), frame.sparkSession.sparkContext
@@ -70,12 +79,48 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 def materialize(frame: DataFrame, label: str, by: Sequence[str] = ()) -> DataFrame:
     """Cut lineage with a table in the shared folder, which outlives any executor.
 
-    ``by`` names partition columns, for a table that is then read piece by piece.
+    ``by`` names partition columns, for a table that is then read piece by piece. The table stays for good
+    unless it is written inside a :class:`WorkingTables` block.
     """
     spark = frame.sparkSession
     path = scratch_path(spark, label)
     frame.write.parquet(path, partitionBy=list(by) or None, compression="zstd")
-    return spark.read.schema(frame.schema).parquet(path)
+    table = spark.read.schema(frame.schema).parquet(path)
+    if block := _innermost_tables.get():
+        block._written[path] = table
+    return table
+
+
+class WorkingTables:
+    """A block that deletes the tables which :func:`materialize` writes inside it, and nothing else.
+
+    They go when the block ends, except those named in the last call of :meth:`keep_only`, which pass to
+    the enclosing block. A block that fails keeps none.
+    """
+
+    def __init__(self) -> None:
+        self._written: dict[str, DataFrame] = {}
+        self._kept: tuple[DataFrame, ...] = ()
+
+    def __enter__(self) -> "WorkingTables":
+        self._entry = _innermost_tables.set(self)
+        return self
+
+    def __exit__(self, error_type, *_) -> None:
+        _innermost_tables.reset(self._entry)
+        self.keep_only(*(() if error_type else self._kept))
+        if enclosing := _innermost_tables.get():
+            enclosing._written |= self._written
+
+    def keep_only(self, *tables: DataFrame) -> None:
+        """Delete the block's other tables now. Give each table just as :func:`materialize` returned it."""
+        kept = {path: table for path, table in self._written.items() if any(table is one for one in tables)}
+        if len(kept) != len(tables):
+            raise ValueError("only a table that was materialized inside the block can be kept")
+        for path in self._written.keys() - kept.keys():
+            filesystem, folder = resolve_path(self._written[path].sparkSession, path)
+            filesystem.delete(folder, True)
+        self._written, self._kept = kept, tables
 
 
 @contextmanager
@@ -97,7 +142,7 @@ def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]
     Iterative fits leave most of a cluster idle between their short jobs; overlapping fills the gaps.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        pending = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in pending]
 
 

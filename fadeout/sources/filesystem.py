@@ -6,23 +6,18 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fadeout.runtime import map_concurrently
-
-
-def _resolve(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+from fadeout.runtime import map_concurrently, resolve_path
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
-    filesystem, location = _resolve(spark, path)
+    filesystem, location = resolve_path(spark, path)
     return filesystem.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether there is a file, rather than a folder or nothing, at the path."""
-    filesystem, location = _resolve(spark, path)
+    filesystem, location = resolve_path(spark, path)
     return filesystem.isFile(location)
 
 
@@ -37,19 +32,19 @@ def require_absent(spark: SparkSession, *paths: str) -> None:
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
-    filesystem, location = _resolve(spark, pattern)
+    filesystem, location = resolve_path(spark, pattern)
     return [status.getPath().toString() for status in filesystem.globStatus(location) or []]
 
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file and the folders above it. Fails if the file exists."""
-    filesystem, location = _resolve(spark, path)
+    filesystem, location = resolve_path(spark, path)
     filesystem.create(location, False).close()
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a new path, and create the folders above it."""
-    (filesystem, old), (_, new) = _resolve(spark, source), _resolve(spark, target)
+    (filesystem, old), (_, new) = resolve_path(spark, source), resolve_path(spark, target)
     filesystem.mkdirs(new.getParent())
     if not filesystem.rename(old, new):
         raise OSError(f"could not move {source} to {target}")
@@ -66,7 +61,7 @@ def staged(frame: DataFrame, table_path: str, partition_column: str) -> Iterator
     staging = staging_path(table_path)
     frame.write.partitionBy(partition_column).parquet(staging)
     yield staging
-    filesystem, folder = _resolve(frame.sparkSession, staging)
+    filesystem, folder = resolve_path(frame.sparkSession, staging)
     filesystem.delete(folder, True)
 
 
