@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fadeout.llm.staging import stage
 from fadeout.operators.skew import salted_join
+from fadeout.runtime import WorkingTables
 
 TALLY_SCHEMA = "node long, links long, root long"
 
@@ -86,18 +87,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node it reaches, for each node with an edge to another.
 
     Large-star and small-star steps (Kiveris et al., 2014) alternate until only stars are left, which
-    takes a polylogarithmic number of steps. Neighbourhoods are aggregated, never gathered.
+    takes a polylogarithmic number of steps. Neighbourhoods are aggregated, never gathered, and each step's
+    tables replace those of the step before.
     """
     edges = edges.toDF("a", "b")
-    for step in cycle([_large_star, _small_star]):
-        ordered = edges.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
-        edges = stage(ordered.distinct(), "edges")
-        ends = edges.selectExpr("explode(array(high, low)) AS node", "low")
-        nodes = ends.groupBy("node").agg(F.min("low").alias("root"), F.count("*").alias("n_rows"))
-        nodes = stage(nodes, "nodes")
-        if nodes.where("root < node AND n_rows > 1").isEmpty():
-            return nodes.select("node", "root")
-        edges = step(edges, nodes)
+    with WorkingTables() as steps:
+        for step in cycle([_large_star, _small_star]):
+            ordered = edges.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
+            edges = stage(ordered.distinct(), "edges")
+            ends = edges.selectExpr("explode(array(high, low)) AS node", "low")
+            nodes = ends.groupBy("node").agg(F.min("low").alias("root"), F.count("*").alias("n_rows"))
+            nodes = stage(nodes, "nodes")
+            steps.keep_only(edges, nodes)
+            if nodes.where("root < node AND n_rows > 1").isEmpty():
+                return nodes.select("node", "root")
+            edges = step(edges, nodes)
 
 
 def _large_star(edges: DataFrame, nodes: DataFrame) -> DataFrame:
