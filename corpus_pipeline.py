@@ -14,7 +14,7 @@ from fadeout.llm.language_id import LanguageModel, keep_recognised
 from fadeout.llm.mixing import mix_sources
 from fadeout.llm.queries import SOURCE_WEIGHTS, pack_for_training
 from fadeout.llm.staging import stage
-from fadeout.runtime import open_session
+from fadeout.runtime import WorkingTables, open_session
 from fadeout.sources.filesystem import require_absent
 from fadeout.sources.tables import read_as_stored
 
@@ -57,10 +57,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written to the shared folder and read again."""
+    """Apply all stages to ``documents``. Each result is written to the shared folder and read again.
+
+    Once a result is written, the stage's working tables and the result before it are deleted.
+    """
     docs = read_as_stored(spark, sf_dir, "documents")
-    for name, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir), name)
+    with WorkingTables() as tables:
+        for name, apply in STAGES:
+            docs = stage(apply(spark, docs, sf_dir), name)
+            tables.keep_only(docs)
     return docs
 
 
@@ -72,7 +77,8 @@ def main() -> None:
     args = parser.parse_args()
     spark = open_session("corpus pipeline")
     require_absent(spark, args.output)
-    run(spark, args.data_dir).write.parquet(args.output)
+    with WorkingTables():
+        run(spark, args.data_dir).write.parquet(args.output)
 
 
 if __name__ == "__main__":
