@@ -17,10 +17,11 @@ from itertools import pairwise
 import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fadeout.llm.staging import whole_text
+from fadeout.functions.frames import report_frame
+from fadeout.llm.staging import KEY, attach, key_columns, stage, unused_name, whole_text
 from fadeout.runtime import checkpoint
 
 CONTEXT_CHARS = 48
@@ -28,6 +29,7 @@ MIN_WORD, MAX_WORD = 4, 12
 DICTIONARY_WORDS = 20_000
 MAX_TRAINING_FINDINGS = 50_000
 WORD_BUCKETS = 16
+REDACTED = "<SECRET>"
 
 # Words that usually name a credential, and words that usually mark a value as harmless.
 CREDENTIAL_WORDS = frozenset(
@@ -53,13 +55,7 @@ def find_candidates(documents: DataFrame, path_column: str = "source") -> DataFr
     Offsets count code points, and the end is exclusive. A null or empty text has no candidates, and
     repeated rows each have their own.
     """
-    fields = {"start": pa.int64(), "end": pa.int64()} | dict.fromkeys(_FINDING[1:], pa.string())
-
-    @F.arrow_udf("array<struct<start: long, end: long, candidate: string, before: string, after: string>>")
-    def candidates_of(texts: pa.Array) -> pa.Array:
-        return pa.array([list(_candidates(text.as_py())) for text in texts], pa.list_(pa.struct(fields)))
-
-    return documents.select("doc_id", F.col(path_column).alias("path"), F.inline(candidates_of(whole_text())))
+    return documents.select("doc_id", *_candidate_columns(path_column))
 
 
 def frequent_words(documents: DataFrame, n_words: int = DICTIONARY_WORDS) -> list[str]:
@@ -73,8 +69,8 @@ class Describer:
     """Turns a finding into the numbers that the forest sees."""
 
     def __init__(self, dictionary: Iterable[str]):
-        self._words = {word.lower() for word in dictionary} | CREDENTIAL_WORDS | HARMLESS_WORDS
-        self._letter_pairs = {pair for word in self._words for pair in pairwise(word)}
+        self.words = {word.lower() for word in dictionary} | CREDENTIAL_WORDS | HARMLESS_WORDS
+        self._letter_pairs = {pair for word in self.words for pair in pairwise(word)}
 
     def describe(self, path: str, candidate: str, before: str, after: str) -> list[float]:
         """Length, character mix, transitions, dictionary coverage, path and neighbouring words."""
@@ -102,7 +98,7 @@ class Describer:
         text, n_covered, reached = candidate.lower(), 0, 0
         for start in range(len(text)):
             for end in range(min(start + MAX_WORD, len(text)), max(start + MIN_WORD - 1, reached), -1):
-                if text[start:end] in self._words:
+                if text[start:end] in self.words:
                     n_covered, reached = n_covered + end - max(start, reached), end
                     break
         return n_covered / max(len(text), 1)
@@ -136,6 +132,19 @@ class SecretFilter:
             return cls(describer, None)
         return cls(describer, RandomForestClassifier(numTrees=40, maxDepth=10, seed=0).fit(sample))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the forest and its dictionary in a new folder. No finding is stored with them."""
+        if self.forest:
+            self.forest.save(f"{path}/forest")
+        row = (sorted(self.describer.words), self.forest is not None)
+        report_frame(spark, [row], "words array<string>, has_forest boolean").write.parquet(f"{path}/dictionary")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "SecretFilter":
+        """The filter that :meth:`save` stored."""
+        words, has_forest = spark.read.parquet(f"{path}/dictionary").first()
+        return cls(Describer(words), RandomForestClassificationModel.load(f"{path}/forest") if has_forest else None)
+
     def score(self, findings: DataFrame, threshold: float = 0.5) -> DataFrame:
         """Add ``probability`` and ``is_secret`` to rows of :func:`find_candidates`. Null parts are empty."""
         scored = findings.select(F.struct("*").alias("row"), F.lit(1.0).alias("chance"))
@@ -145,6 +154,38 @@ class SecretFilter:
         row = F.col("row").withField("probability", F.col("chance"))
         return scored.select(row.withField("is_secret", F.col("chance") >= threshold).alias("row")).select("row.*")
 
+    def redact(self, documents: DataFrame, path_column: str = "source", threshold: float = 0.5) -> DataFrame:
+        """Replace each secret in ``text`` by ``REDACTED``. All rows stay, and a null text stays null."""
+        key, found = [*key_columns(), F.xxhash64(path_column).alias("path_key")], unused_name(documents, "found")
+        secrets = (
+            self.score(documents.select(*key, *_candidate_columns(path_column)), threshold)
+            .groupBy(*KEY, "path_key")
+            .agg(F.sort_array(F.collect_set(F.when(F.col("is_secret"), F.array("start", "end")))).alias(found))
+        )
+        affected_text = F.when(F.size(found) > 0, F.col("text"))
+        redacted = F.arrow_udf(_replace_spans, "string")(affected_text, F.flatten(found))
+        marked = attach(documents, stage(secrets, "secrets"), key=key)
+        return marked.withColumn("text", F.coalesce(redacted, "text")).drop(found)
+
+
+def _candidate_columns(path_column: str) -> list[Column]:
+    fields = {"start": pa.int64(), "end": pa.int64()} | dict.fromkeys(_FINDING[1:], pa.string())
+
+    @F.arrow_udf("array<struct<start: long, end: long, candidate: string, before: string, after: string>>")
+    def candidates_of(texts: pa.Array) -> pa.Array:
+        return pa.array([list(_candidates(text.as_py())) for text in texts], pa.list_(pa.struct(fields)))
+
+    return [F.col(path_column).alias("path"), F.inline(candidates_of(whole_text()))]
+
+
+def _replace_spans(texts: pa.Array, borders: pa.Array) -> pa.Array:
+    """Each text with ``REDACTED`` between every other of its ascending borders."""
+    replaced = []
+    for text, inner in zip(texts.to_pylist(), borders.to_pylist()):
+        cuts = [0, *(inner or []), None]
+        replaced.append(text and REDACTED.join(text[start:end] for start, end in zip(cuts[::2], cuts[1::2])))
+    return pa.array(replaced, pa.string())
+
 
 def _with_features(findings: DataFrame, describer: Describer) -> DataFrame:
     @F.arrow_udf("array<double>")

@@ -2,12 +2,13 @@
 
 import random
 import string
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from fadeout.llm.secret_scan import Describer, SecretFilter, find_candidates, frequent_words
-from tests.llm.support import bag, documents_frame, prose
+from tests.llm.support import assert_extras_intact, bag, documents_frame, prose
 
 WORDS = ["request", "handler", "factory", "manager", "service", "builder"]
 
@@ -33,8 +34,12 @@ def labelled(spark, numbers):
     return found.withColumn("is_secret", F.col("doc_id") % 2 == 0)
 
 
-def test_the_forest_removes_false_positives_from_held_out_findings(spark):
-    scanner = SecretFilter.fit(labelled(spark, range(800)), WORDS, max_findings=600)
+@pytest.fixture(scope="module")
+def scanner(spark):
+    return SecretFilter.fit(labelled(spark, range(800)), WORDS, max_findings=600)
+
+
+def test_the_forest_removes_false_positives_from_held_out_findings(spark, scanner):
     unseen = labelled(spark, range(1000, 1400)).withColumns({"features": F.lit(1), "row": F.lit(2)})
     scored = scanner.score(unseen).collect()
     assert len(scored) == 400 and sum(row.is_secret == (row.doc_id % 2 == 0) for row in scored) >= 392
@@ -43,6 +48,24 @@ def test_the_forest_removes_false_positives_from_held_out_findings(spark):
     assert 0 <= scanner.score(blank).first().probability <= 1
 
 
+def test_a_saved_filter_scores_the_same(spark, scanner, tmp_path):
+    scanner.save(spark, str(tmp_path))
+    loaded, unseen = SecretFilter.load(spark, str(tmp_path)), labelled(spark, range(1000, 1040))
+    assert bag(loaded.score(unseen)) == bag(scanner.score(unseen))
+
+
+def test_only_secrets_are_redacted(spark, scanner):
+    (_, secret, _, path), (_, harmless, _, _) = made_up_line(0), made_up_line(1)
+    hidden, repeated = secret.replace(secret.split('"')[1], "<SECRET>"), "😀 {0}\n{1}\n{0}"
+    texts = [(1, None, None), (2, "", ""), (3, harmless, harmless), *[(None, secret, hidden)] * 2]
+    texts += [(3, repeated.format(secret, prose(1, 50_000)), repeated.format(hidden, prose(1, 50_000)))]
+    documents = documents_frame(spark, [(doc_id, text, None, path) for doc_id, text, _ in texts])
+    redacted = scanner.redact(documents)
+    assert_extras_intact(rows := redacted.collect())
+    assert redacted.columns == documents.columns
+    assert Counter((row.doc_id, row.text) for row in rows) == Counter((doc_id, text) for doc_id, _, text in texts)
+
+
 def test_without_both_classes_every_candidate_is_reported(spark):
     findings = labelled(spark, [1, 3])
     assert bag(SecretFilter.fit(findings, []).score(findings), "probability", "is_secret") == {(1.0, True): 2}
