@@ -19,9 +19,10 @@ from operator import ixor
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fadeout.functions.frames import report_frame
 from fadeout.llm.batches import changes
 from fadeout.llm.staging import unused_name, whole_text
 from fadeout.operators.skew import MAX_BROADCAST_BYTES
@@ -136,6 +137,18 @@ class LanguageModel:
         vectors = np.array([row.vector for row in learned], float).reshape(-1, dimensions)
         return cls(tuple(row.lang for row in learned), _unit(vectors), seed)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model as a new Parquet table of one row, for use on other corpora."""
+        row = (list(self.languages), self.prototypes.shape[1], self.prototypes.ravel().tolist(), self.seed)
+        schema = "languages array<string>, dimensions int, prototypes array<double>, seed long"
+        report_frame(spark, [row], schema).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
+        """The model that :meth:`save` stored."""
+        row = spark.read.parquet(path).first()
+        return cls(tuple(row.languages), np.reshape(row.prototypes, (-1, row.dimensions)), row.seed)
+
     def predict(self, documents: DataFrame) -> DataFrame:
         """Add ``lang_pred`` and ``score``, the cosine with that language from 0 to 1, from the text alone.
 

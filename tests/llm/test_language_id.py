@@ -46,6 +46,15 @@ def test_partitioning_changes_nothing(spark, model):
     assert again.languages == ("de", "en", "ru") and (again.prototypes == model.prototypes).all()
 
 
+@pytest.mark.parametrize("n_languages", [0, 3])
+def test_a_saved_model_comes_back_the_same(spark, model, tmp_path, n_languages):
+    saved, path = LanguageModel(model.languages[:n_languages], model.prototypes[:n_languages], 7), tmp_path / "model"
+    saved.save(spark, str(path))
+    loaded = LanguageModel.load(spark, str(path))
+    assert (loaded.languages, loaded.seed) == (saved.languages, 7)
+    assert np.array_equal(loaded.prototypes, saved.prototypes)
+
+
 def test_a_model_that_learned_nothing_determines_nothing(spark):
     documents = documents_frame(spark, [(1, "some text")])
     assert bag(LanguageModel.fit(documents).predict(documents), "lang_pred", "score") == {("und", 0.0): 1}
