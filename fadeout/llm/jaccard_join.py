@@ -11,8 +11,12 @@ beforehand which rows a tile needs, and they lose no link:
    of each, and the place of that column limits the partner's size. A row goes only to the blocks in
    which it has such a column, so boilerplate and common phrases cause no work.
 
-Grams are 64-bit hashes. The work within one group of distinct near copies is quadratic, as counting
-their links must be, but it is spread over tiles of bounded size and no pair is ever shuffled.
+Grams are 64-bit hashes. Counting the links within one group of distinct near copies is quadratic, but the
+work is spread over tiles of bounded size and no pair is ever shuffled.
+
+Where only the classes are wanted, a large group costs far less. One block of it first meets all the others,
+which connects most of its rows into a *crowd*. A further link inside a crowd cannot change a class, so the
+product leaves those tiles out. Every other row still meets the whole crowd.
 """
 
 from collections.abc import Iterator
@@ -27,9 +31,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fadeout.llm.batches import bounded, changes, extended, lists, offsets_of, ranges, scramble, split_words
-from fadeout.llm.components import TALLY_SCHEMA, LinkTally, fold_copies, with_classes
+from fadeout.llm.components import TALLY_SCHEMA, LinkTally, connected_components, fold_copies, with_classes
 from fadeout.llm.staging import KEY, attach, key_columns, stage, whole_text
-from fadeout.operators.skew import salted_join
+from fadeout.operators.skew import salted_join, with_salts
 
 BATCH_BYTES = 4 * 2**20
 BLOCK_ROWS = 1024
@@ -38,6 +42,9 @@ ROW_GRAMS = 1024
 # A column that touches this share of a tile's cells is cheaper to multiply as part of a dense panel.
 DENSE_SHARE = 1 / 256
 PANEL_WIDTH = 4096
+# Looking for a crowd pays only where more than this many blocks of rows lead with the same column.
+BUSY_BLOCKS = 8
+NO_CROWD = -1
 
 
 def jaccard_classes(
@@ -50,16 +57,18 @@ def jaccard_classes(
     similarity of their sets is at least ``threshold``, so repeated rows link with each other.
     ``component_id`` is the smallest id reachable by links, and null only if all of those ids are null.
     """
-    classes = _classes(documents, n_words, threshold, block_rows)
+    classes = _classes(documents, n_words, threshold, block_rows, count_links=True)
     return classes.selectExpr("id AS doc_id", "size AS n_shingles", "n_links", "component_id")
 
 
-def drop_near_copies(documents: DataFrame, n_words: int = 5, threshold: float = 0.8) -> DataFrame:
+def drop_near_copies(
+    documents: DataFrame, n_words: int = 5, threshold: float = 0.8, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
     """Keep exactly one row of each class, that with the smallest id, and all its columns.
 
     Null ids come last. Rows that agree in both id and text are one class even if they have no words.
     """
-    classes = _classes(documents, n_words, threshold, BLOCK_ROWS)
+    classes = _classes(documents, n_words, threshold, block_rows, count_links=False)
     alone = F.when(F.col("root").isNull(), F.struct(*KEY))
     first = F.min(F.struct(F.col("id").isNull(), *KEY)).alias("first")
     keepers = classes.groupBy("root", alone).agg(first).select(*(f"first.{name}" for name in KEY))
@@ -124,16 +133,17 @@ def _panel(rows: np.ndarray, columns: np.ndarray, shape: tuple[int, int]) -> np.
     return panel
 
 
-def _classes(documents: DataFrame, n_words: int, threshold: float, block_rows: int) -> DataFrame:
+def _classes(documents: DataFrame, n_words: int, threshold: float, block_rows: int, count_links: bool) -> DataFrame:
     least = Fraction(threshold).limit_denominator(10**6)
     if n_words < 1 or not 0 < least <= 1:
         raise ValueError("n_words must be positive, and the threshold above 0 and at most 1")
     documents = documents.select(F.col("doc_id").cast("long"), "text")
     rows = _matrix_rows(documents, _loners(documents, n_words, least), n_words)
     sets = fold_copies(rows, "grams")
-    tiles = _tile_rows(sets, least, block_rows).join(sets.select("node", "n_rows", "grams"), "node")
-    tallies = tiles.groupBy("low", "high").applyInArrow(lambda tile: _multiply(tile, least), TALLY_SCHEMA)
-    return with_classes(rows.drop("grams"), sets, tallies)
+    product = _BlockedProduct(sets, least, block_rows)
+    if count_links:
+        return with_classes(rows.drop("grams"), sets, product.all_links())
+    return with_classes(rows.drop("grams"), sets, product.connecting_links()).drop("n_links")
 
 
 def _needed(least: Fraction) -> str:
@@ -190,16 +200,77 @@ def _with_grams(batches: Iterator[pa.RecordBatch], n_words: int) -> Iterator[pa.
         yield extended(batch.drop_columns("text"), grams=lists(grams, offsets), digest=digests)
 
 
-def _tile_rows(sets: DataFrame, least: Fraction, block_rows: int) -> DataFrame:
-    """Each ``node``, with its ``block``, that the tile of blocks ``low`` and ``high`` needs."""
-    entries = sets.selectExpr("node", "bigint(size(grams)) AS size", "explode(grams) AS gram")
-    shared = stage(entries.groupBy("gram").agg(F.count("*").alias("n_rows")).where("n_rows > 1"), "shared")
-    leading = _in_blocks(_leading_entries(salted_join(entries, shared, "gram"), least), block_rows)
-    offers = leading.groupBy("gram", F.col("block").alias("other")).agg(
+class _BlockedProduct:
+    """The product of distinct sets with themselves. Its results are tallies of the links."""
+
+    def __init__(self, sets: DataFrame, least: Fraction, block_rows: int):
+        self._sets, self._least, self._block_rows = sets, least, block_rows
+        entries = sets.selectExpr("node", "bigint(size(grams)) AS size", "explode(grams) AS gram")
+        self._shared = stage(entries.groupBy("gram").agg(F.count("*").alias("n_rows")).where("n_rows > 1"), "shared")
+        self._leading = stage(_leading_entries(salted_join(entries, self._shared, "gram"), least), "leading")
+        self._entries = self._in_blocks(self._leading.withColumn("crowd", F.lit(NO_CROWD)))
+
+    def all_links(self) -> DataFrame:
+        """Every link, once."""
+        return self._tally(self._entries.withColumnRenamed("crowd", "asked"), self._entries)
+
+    def connecting_links(self) -> DataFrame:
+        """A star for each crowd, and every link that does not lie inside one."""
+        columns = self._entries.groupBy("gram").agg(
+            F.count("*").alias("n_rows"), F.min_by("block", F.xxhash64("node")).alias("probe")
+        )
+        busy = stage(columns.where(F.col("n_rows") > BUSY_BLOCKS * self._block_rows), "busy")
+        if busy.isEmpty():
+            return self.all_links()
+        crowds = self._crowds(busy)
+        regrouped = self._leading.join(crowds, "node", "left").withColumns(
+            {"hub": F.coalesce("root", "hub"), "crowd": F.coalesce("root", F.lit(NO_CROWD))}
+        )
+        return self._across_crowds(self._in_blocks(regrouped)).unionByName(crowds.withColumn("links", F.lit(0)))
+
+    def _crowds(self, busy: DataFrame) -> DataFrame:
+        """``node`` and ``root`` of the large classes that form when each busy column's probe meets its rows."""
+        all_but_probe = F.when(F.col("block") == F.col("probe"), NO_CROWD).otherwise(0)
+        probed = stage(salted_join(self._entries, busy, "gram").withColumn("crowd", all_but_probe), "probed")
+        classes = connected_components(self._across_crowds(probed).select("node", "root"))
+        sizes = classes.groupBy("root").agg(F.count("*").alias("n_rows"))
+        large = sizes.where(F.col("n_rows") > self._block_rows)
+        return stage(salted_join(classes, large, "root", "semi"), "crowds")
+
+    def _in_blocks(self, rows: DataFrame) -> DataFrame:
+        """Deal the rows of each hub into as many blocks as they fill, and list their entries."""
+        hubs = rows.groupBy("hub").agg(
+            F.count("*").alias("n_rows"),
+            F.ceil(F.sum(F.greatest("size", F.lit(ROW_GRAMS))) / (self._block_rows * ROW_GRAMS)).alias("n_blocks"),
+        )
+        blocked = salted_join(rows, hubs, "hub").selectExpr(
+            "node", "size", "crowd", "xxhash64(hub, pmod(xxhash64(node), n_blocks)) AS block", "inline(entries)"
+        )
+        return stage(blocked.drop("n_rows"), "blocked")
+
+    def _across_crowds(self, entries: DataFrame) -> DataFrame:
+        """An entry asks only the other crowds that have its column, so its own crowd's blocks are never listed."""
+        holders = entries.selectExpr("gram", "crowd AS asked").distinct()
+        asks = salted_join(entries, holders, "gram", sizes=self._shared)
+        return self._tally(asks.where(f"crowd != asked OR crowd = {NO_CROWD}"), entries)
+
+    def _tally(self, asks: DataFrame, entries: DataFrame) -> DataFrame:
+        least = self._least
+        tiles = _tile_rows(asks, entries, self._shared).join(self._sets.select("node", "n_rows", "grams"), "node")
+        return tiles.groupBy("low", "high").applyInArrow(lambda tile: _multiply(tile, least), TALLY_SCHEMA)
+
+
+def _tile_rows(asks: DataFrame, entries: DataFrame, shared: DataFrame) -> DataFrame:
+    """Each ``node``, with its ``block``, that the tile of blocks ``low`` and ``high`` needs.
+
+    Each of the ``asks`` is an entry that looks for partners among the ``entries`` of the ``asked`` crowd.
+    """
+    offers = entries.groupBy("gram", F.col("crowd").alias("asked"), F.col("block").alias("other")).agg(
         F.count("*").alias("n_offers"), F.min("size").alias("min_size"), F.max("reach").alias("max_reach")
     )
+    asks, offers = with_salts(asks, offers, "gram", shared)
     return (
-        salted_join(leading, offers, "gram", sizes=shared)
+        asks.join(offers, ["gram", "asked", "_salt"])
         .where("min_size <= reach AND size <= max_reach AND (block != other OR n_offers > 1)")
         .selectExpr("node", "block", "least(block, other) AS low", "greatest(block, other) AS high")
         .distinct()
@@ -227,19 +298,6 @@ def _leading_entries(shared_entries: DataFrame, least: Fraction) -> DataFrame:
     )
 
 
-def _in_blocks(rows: DataFrame, block_rows: int) -> DataFrame:
-    """Deal the rows of each hub into as many blocks as they fill, and list their entries."""
-    rows = stage(rows, "leading")
-    hubs = rows.groupBy("hub").agg(
-        F.count("*").alias("n_rows"),
-        F.ceil(F.sum(F.greatest("size", F.lit(ROW_GRAMS))) / (block_rows * ROW_GRAMS)).alias("n_blocks"),
-    )
-    blocked = salted_join(rows, hubs, "hub").selectExpr(
-        "node", "size", "xxhash64(hub, pmod(xxhash64(node), n_blocks)) AS block", "inline(entries)"
-    )
-    return stage(blocked.drop("n_rows"), "blocked")
-
-
 def _multiply(tile: pa.Table, least: Fraction) -> pa.Table:
     """Tally the links of one tile. On the diagonal a block meets itself."""
     blocks, grams = tile["block"].to_numpy(), tile["grams"].combine_chunks()

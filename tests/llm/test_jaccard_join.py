@@ -8,7 +8,9 @@ from fractions import Fraction
 import pyarrow as pa
 import pytest
 
+from fadeout.llm import jaccard_join
 from fadeout.llm.jaccard_join import drop_near_copies, jaccard_classes, overlap_counts, shingle_sets
+from fadeout.runtime import checkpoint
 from tests.llm.support import assert_extras_intact, bag, documents_frame, edited, link_classes, prose
 
 
@@ -47,16 +49,35 @@ def test_classes_equal_brute_force(spark, n_words, threshold, block_rows):
     assert bag(jaccard_classes(documents_frame(spark, rows), n_words, threshold, block_rows)) == expected
 
 
-def test_exactly_one_row_of_each_class_stays(spark):
+@pytest.mark.parametrize("block_rows", [1, 1024], ids=["with crowds", "without"])
+def test_exactly_one_row_of_each_class_stays(spark, block_rows):
     rows = corpus()
     documents = documents_frame(spark, rows)
-    kept = drop_near_copies(documents)
+    kept = drop_near_copies(documents, block_rows=block_rows)
     assert kept.columns == documents.columns
     smallest = {first: doc_id for _, doc_id, first in brute_force(rows, 5, 0.8)[1]}
     assert_extras_intact(kept := kept.collect())
     assert Counter(row.doc_id for row in kept) == Counter(smallest.values())
 
 
+def test_a_crowd_does_not_meet_itself_and_loses_no_fringe(spark, monkeypatch):
+    crowd = [f"{prose('crowd', 100)} own{no}" for no in range(1000)]
+    # A chain of near copies that hangs on one link, right at the threshold, to a single row of the crowd.
+    fringe = [f"{crowd[500]} {prose('fringe', 24 * step)}" for step in (1, 2, 3)]
+    stranger = f"{prose('crowd', 100)} {prose('stranger', 24)}"
+    tile_rows, n_rows = jaccard_join._tile_rows, []
+
+    def counted(*arguments):
+        rows = checkpoint(tile_rows(*arguments))
+        n_rows.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(jaccard_join, "_tile_rows", counted)
+    kept = drop_near_copies(documents_frame(spark, enumerate([*crowd, *fringe, stranger])), block_rows=10)
+    # The full product would send each row of the crowd to 100 tiles.
+    assert bag(kept, "doc_id") == {(0,): 1, (1003,): 1} and sum(n_rows) < 6 * len(crowd)
+
+
 def test_product_with_dense_and_sparse_columns():
     draw = random.Random(3)
     rows = [[*draw.sample(range(20), 10), *draw.sample(range(20, 9000), 200)] for _ in range(130)]
