@@ -53,14 +53,14 @@ class CoverTree:
         return cls(points, *map(np.array, zip(*nodes)))
 
     def to_bytes(self) -> bytes:
-        """The tree as one value of a table."""
-        np.savez(stream := io.BytesIO(), **vars(self))
+        """The nodes as one value of a table. The points are left out, as their source is usually smaller."""
+        np.savez(stream := io.BytesIO(), **{name: array for name, array in vars(self).items() if name != "points"})
         return stream.getvalue()
 
     @classmethod
-    def from_bytes(cls, stored: bytes) -> "CoverTree":
-        """The inverse of :meth:`to_bytes`."""
-        return cls(**np.load(io.BytesIO(stored)))
+    def from_bytes(cls, stored: bytes, points: np.ndarray) -> "CoverTree":
+        """The inverse of :meth:`to_bytes`, given the points that the tree was built on."""
+        return cls(points, **np.load(io.BytesIO(stored)))
 
     def points_in_order(self) -> np.ndarray:
         """The points depth first, so that those of any node lie together."""

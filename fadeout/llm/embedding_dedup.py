@@ -8,16 +8,18 @@ covering radii cannot rule out becomes a task that carries the traversal on down
 Cells follow the order of a small cover tree over ``GUIDE_POINTS`` sampled vectors. That only makes them
 compact; no result depends on it. How much is pruned depends on the data: vectors spread evenly over many
 dimensions are all about equally far apart, and then the work of any exact search is nearly quadratic.
+The disk that it needs is not: cells travel in the precision of the input and meet in *waves*, each of which
+shuffles a few times the table and frees its files before the next begins.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.group import GroupedData
 
+from fadeout.functions.frames import union_all
 from fadeout.llm.components import TALLY_SCHEMA, LinkTally, fold_copies, with_classes
 from fadeout.llm.cover_tree import CHORD_ERROR, CoverTree, chord, dual_traversal
 from fadeout.llm.staging import stage
@@ -26,6 +28,8 @@ from fadeout.operators.skew import salted_join
 CELL_VALUES = 2**19
 GUIDE_POINTS = 1024
 FAN_OUT = 16
+# A wave has this many meetings for each cell, or for each core if that gives more.
+WAVE_PER_CELL, WAVE_PER_CORE = 2, 4
 # Normalising rounds. This keeps a pair whose cosine is exactly the threshold.
 COSINE_ERROR = 1e-15
 
@@ -40,8 +44,7 @@ def embedding_classes(embeddings: DataFrame, threshold: float = 0.9, cell_values
     """
     rows = _rows(embeddings)
     kinds = fold_copies(rows, "embedding")
-    meetings = _meetings(kinds, threshold, cell_values)
-    tallies = meetings.applyInArrow(lambda cells: _tally(cells, threshold), TALLY_SCHEMA)
+    tallies = _meet(_cells(kinds, cell_values), threshold, _tally, TALLY_SCHEMA)
     return with_classes(rows.drop("embedding"), kinds, tallies).selectExpr(
         "id AS vec_id", "n_links", "component_id", "id <=> component_id AS kept"
     )
@@ -52,8 +55,8 @@ def similar_pairs(embeddings: DataFrame, threshold: float = 0.9, cell_values: in
 
     Identical vectors appear once, under the smallest of their ids.
     """
-    meetings = _meetings(fold_copies(_rows(embeddings), "embedding"), threshold, cell_values)
-    pairs = meetings.applyInArrow(lambda cells: _pairs(cells, threshold), "a long, b long, cosine double")
+    cells = _cells(fold_copies(_rows(embeddings), "embedding"), cell_values)
+    pairs = _meet(cells, threshold, _pairs, "a long, b long, cosine double")
     return pairs.selectExpr("if(a > b, b, a) AS low_id", "if(a > b, a, b) AS high_id", "cosine")
 
 
@@ -63,17 +66,29 @@ def _rows(embeddings: DataFrame) -> DataFrame:
     return embeddings.selectExpr("bigint(vec_id) AS id", f"if({usable}, {digest}, null) AS digest", "embedding")
 
 
-def _meetings(kinds: DataFrame, threshold: float, cell_values: int) -> GroupedData:
-    """A group of the two cells, or the one, for each pair of cells that may hold a link."""
+def _cells(kinds: DataFrame, cell_values: int) -> DataFrame:
+    """A row per cell: its root's ``centre`` and ``radius``, its ``tree`` and lists of its members."""
+    vector_type = kinds.schema["embedding"].dataType.simpleString()
     cells = _in_cells(kinds, cell_values).groupBy("dims", "cell").applyInArrow(
         _build_cell,
         "dims int, cell long, centre array<double>, radius double, tree binary, "
-        "nodes array<long>, copies array<long>, ids array<long>",
+        f"vectors array<{vector_type}>, nodes array<long>, copies array<long>, ids array<long>",
     )
-    cells = stage(cells, "cells")
+    return stage(cells, "cells")
+
+
+def _meet(cells: DataFrame, threshold: float, task: Callable[[pa.Table, float], pa.Table], schema: str) -> DataFrame:
+    """What ``task`` makes of the two cells, or the one, of each pair of cells that may hold a link."""
     pairs = _near_cells(cells.select("dims", "cell", "centre", "radius"), chord(threshold) + CHORD_ERROR)
-    sides = stage(pairs.withColumn("cell", F.expr("explode(array_distinct(array(a, b)))")), "meetings")
-    return sides.join(cells.drop("centre", "radius"), ["dims", "cell"]).groupBy("dims", "a", "b")
+    pairs, n_cores = stage(pairs, "meetings"), cells.sparkSession.sparkContext.defaultParallelism
+    n_waves = pairs.count() // max(WAVE_PER_CELL * cells.count(), WAVE_PER_CORE * n_cores) + 1
+    sides = pairs.withColumn("cell", F.expr("explode(array_distinct(array(a, b)))"))
+
+    def wave(no: int) -> DataFrame:
+        met = sides.where(f"(a + b) % {n_waves} = {no}").join(cells.drop("centre", "radius"), ["dims", "cell"])
+        return stage(met.groupBy("dims", "a", "b").applyInArrow(lambda pair: task(pair, threshold), schema), "wave")
+
+    return union_all([wave(no) for no in range(n_waves)])
 
 
 def _in_cells(kinds: DataFrame, cell_values: int) -> DataFrame:
@@ -145,17 +160,19 @@ def _unit_vectors(vectors: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarra
 def _build_cell(rows: pa.Table) -> pa.Table:
     ((_, points),) = _unit_vectors(rows["embedding"].combine_chunks())
     tree = CoverTree.build(points)
-    nodes, copies, ids = (
-        pa.ListArray.from_arrays([0, len(rows)], rows[name].combine_chunks())
-        for name in ("node", "copies", "first_id")
-    )
+    listed = {"vectors": "embedding", "nodes": "node", "copies": "copies", "ids": "first_id"}
+    members = {name: pa.ListArray.from_arrays([0, len(rows)], rows[of].combine_chunks()) for name, of in listed.items()}
     root = {"dims": rows["dims"][:1], "cell": rows["cell"][:1], "centre": [points[0]], "radius": tree.radius[:1]}
-    return pa.table(root | {"tree": [tree.to_bytes()], "nodes": nodes, "copies": copies, "ids": ids})
+    return pa.table(root | {"tree": [tree.to_bytes()]} | members)
 
 
 def _links(cells: pa.Table, threshold: float) -> Iterator[tuple[np.ndarray, ...]]:
     """The links between two cells or within one, by positions among the points of all given cells."""
-    trees = [CoverTree.from_bytes(stored.as_py()) for stored in cells["tree"]]
+    trees = [
+        CoverTree.from_bytes(stored.as_py(), points)
+        for stored, vectors in zip(cells["tree"], cells["vectors"])
+        for _, points in _unit_vectors(vectors.values)
+    ]
     shift = sum(len(tree.points) for tree in trees[:-1])
     for ours, theirs, cosines in dual_traversal(trees[0], trees[-1], threshold - COSINE_ERROR):
         once = ours < theirs + shift

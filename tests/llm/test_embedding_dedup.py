@@ -48,6 +48,13 @@ def test_traversal_finds_each_pair_once(dims, threshold):
     assert (found == (left @ right.T >= threshold)).all()
 
 
+def test_a_stored_tree_leaves_out_its_points():
+    tree = CoverTree.build(clustered(1, 500, 64))
+    restored = CoverTree.from_bytes(stored := tree.to_bytes(), tree.points)
+    assert len(stored) < tree.points.nbytes / 4
+    assert all(map(np.array_equal, vars(restored).values(), vars(tree).values()))
+
+
 def test_distant_cells_never_meet(spark):
     around = [(2, no, [np.cos(no / 10), np.sin(no / 10)], 0.01) for no in range(40)]
     cells = report_frame(spark, around, "dims int, cell long, centre array<double>, radius double")
