@@ -12,13 +12,15 @@ task and language, and prediction shuffles nothing.
 import hashlib
 import sys
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import batched, chain
 from operator import ixor
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +32,7 @@ from fadeout.operators.skew import MAX_BROADCAST_BYTES
 UNDETERMINED = "und"
 N = 3
 PIECE_CHARS = 2**17
+SUMMED_PIECES = 128
 BUNDLE_GRAMS = 1500
 LETTER_BITS = sys.maxunicode.bit_length()
 
@@ -54,13 +57,31 @@ class Profiler:
 
     def profile(self, text: str) -> np.ndarray:
         """The bundle of all n-grams. A very long text is weighed piece by piece."""
-        text, total = f" {text} ", np.zeros(self._dimensions, np.int64)
+        return sum(map(self._bundle, self._weighed(text)))
+
+    def profile_sum(self, texts: Iterable[str]) -> np.ndarray:
+        """The sum of the texts' profiles. Bundling is linear, so an n-gram's weights are added up first.
+
+        Each binary digit of the summed weights then takes one bundle, however many texts there are.
+        """
+        total = np.zeros(self._dimensions, np.int64)
+        for pieces in batched(chain.from_iterable(map(self._weighed, texts)), SUMMED_PIECES):
+            grams, weights = np.unique(np.concatenate(pieces), return_counts=True)
+            for digit in range(int(weights.max(initial=0)).bit_length()):
+                total += self._bundle(grams[weights >> digit & 1 > 0]) << digit
+        return total
+
+    def _weighed(self, text: str) -> Iterator[np.ndarray]:
+        """For each piece of a text, its n-grams, each as often as it weighs."""
+        text = f" {text} "
         for start in range(0, len(text), PIECE_CHARS):
             grams, counts = self._count(text[start : start + PIECE_CHARS + N - 1])
-            grams = np.repeat(grams, np.frexp(counts)[1])
-            total += len(grams)
-            for first in range(0, len(grams), BUNDLE_GRAMS):
-                total -= 2 * _count_bits(self._bind(grams[first : first + BUNDLE_GRAMS]))
+            yield np.repeat(grams, np.frexp(counts)[1])
+
+    def _bundle(self, grams: np.ndarray) -> np.ndarray:
+        total = np.full(self._dimensions, len(grams), np.int64)
+        for first in range(0, len(grams), BUNDLE_GRAMS):
+            total -= 2 * _count_bits(self._bind(grams[first : first + BUNDLE_GRAMS]))
         return total
 
     def _count(self, piece: str) -> tuple[np.ndarray, np.ndarray]:
@@ -113,8 +134,10 @@ class LanguageModel:
         def sum_profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             profiler, totals = Profiler(dimensions, seed), defaultdict(int)
             for batch in batches:
-                for lang, text in zip(*batch.columns):
-                    totals[lang.as_py()] += profiler.profile(text.as_py())
+                labels, texts = batch.columns
+                for lang in labels.unique():
+                    in_language = texts.filter(pc.equal(labels, lang))
+                    totals[lang.as_py()] += profiler.profile_sum(text.as_py() for text in in_language)
             if totals:
                 yield pa.record_batch({"lang": list(totals), "vector": list(totals.values())})
 

@@ -26,6 +26,13 @@ def test_a_profile_is_the_weighted_sum_of_bound_letters():
     assert profiler.profile("?" + text.replace(" ", " -1\n").replace("e", "E")).tolist() == expected.tolist()
 
 
+@pytest.mark.parametrize("n_texts", [0, 1, 3, 300])
+def test_adding_weights_first_gives_the_sum_of_the_profiles(n_texts):
+    texts = ["", "12 ?!", prose(0, 40_000, "ru"), *(prose(no % 50, 60, "de") for no in range(297))][:n_texts]
+    expected = sum(map(Profiler(256, seed=1).profile, texts), np.zeros(256, int))
+    assert Profiler(256, seed=1).profile_sum(texts).tolist() == expected.tolist()
+
+
 def test_held_out_texts_get_their_language_without_a_shuffle(spark, model):
     rows = [(no, prose(no, 12, lang), "wrong", lang) for lang in SYLLABLES for no in range(100, 140)]
     rows += [(None, prose(1, 200) + " " + prose(1, 300_000, "ru"), None, "ru"), rows[0]]
