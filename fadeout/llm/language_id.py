@@ -179,24 +179,20 @@ class LanguageModel:
         learned. Of languages that tie, the first by name wins.
         """
         answer = unused_name(documents, "answer")
+        # Tasks get the fields and not the model, whose class refers to modules that executors may lack.
+        languages, prototypes, seed = self.languages, self.prototypes, self.seed
+
+        @F.arrow_udf("lang_pred string, score double")
+        def identify(texts: pa.Array) -> pa.Array:
+            return _identify(texts, languages, prototypes, seed)
+
         # Declared non-deterministic, so that a filter on the answer does not compute it a second time.
-        identify = F.arrow_udf(lambda texts: self._identify(texts), "lang_pred string, score double")
         return (
             documents.withColumn(answer, identify.asNondeterministic()(whole_text()))
             .withColumns({name: F.col(answer)[name] for name in ("lang_pred", "score")})
             .drop(answer)
         )
 
-    def _identify(self, texts: pa.Array) -> pa.Array:
-        profiler, answers = Profiler(self.prototypes.shape[1], self.seed), []
-        for text in (value.as_py() for value in texts):
-            if self.languages and any(map(str.isalpha, text)):
-                cosines = self.prototypes @ _unit(profiler.profile(text))
-                answers.append((self.languages[cosines.argmax()], cosines.max().clip(0, 1)))
-            else:
-                answers.append((UNDETERMINED, 0.0))
-        return pa.array(answers, pa.struct({"lang_pred": pa.string(), "score": pa.float64()}))
-
 
 def keep_recognised(
     documents: DataFrame, model: LanguageModel, min_score: float, languages: Sequence[str] | None = None
@@ -207,5 +203,16 @@ def keep_recognised(
     return judged.where(wanted & (F.col("score") >= min_score)).select("row.*")
 
 
+def _identify(texts: pa.Array, languages: Sequence[str], prototypes: np.ndarray, seed: int) -> pa.Array:
+    profiler, answers = Profiler(prototypes.shape[1], seed), []
+    for text in (value.as_py() for value in texts):
+        if languages and any(map(str.isalpha, text)):
+            cosines = prototypes @ _unit(profiler.profile(text))
+            answers.append((languages[cosines.argmax()], cosines.max().clip(0, 1)))
+        else:
+            answers.append((UNDETERMINED, 0.0))
+    return pa.array(answers, pa.struct({"lang_pred": pa.string(), "score": pa.float64()}))
+
+
 def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=-1, keepdims=True), 1)

@@ -1,11 +1,15 @@
 """The corpus queries and the pipeline on sample, odd and empty tables."""
 
 import hashlib
+import pickle
+import subprocess
+import sys
 import zlib
 from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.serializers import CloudPickleSerializer
 
 import corpus_pipeline
 from fadeout.llm import queries, queries_sql
@@ -26,6 +30,14 @@ COLUMNS = {
     queries.source_mix: "doc_id:bigint,size:bigint,source_size:bigint,target:double,taken:bigint,source:string",
     queries.url_verdicts: "page_id:bigint,host:string,path:string,rule:string,verdict:string",
 }
+# Loads tasks as a worker would that lacks the library. A broadcast's number stands in for its value.
+BARE_WORKER = """
+import pickle, sys
+from pyspark.core import broadcast
+sys.modules["fadeout"], broadcast._from_id = None, int
+for task in pickle.load(sys.stdin.buffer):
+    pickle.loads(task)
+"""
 
 
 @pytest.fixture(scope="module")
@@ -42,6 +54,20 @@ def test_an_empty_table_gives_the_columns_and_no_rows(spark, no_rows_dir, query)
     assert result.schema.simpleString() == f"struct<{COLUMNS[query]}>" and result.collect() == []
 
 
+@pytest.mark.parametrize("query", COLUMNS, ids=lambda query: query.__name__)
+def test_task_code_loads_where_the_library_is_not_installed(spark, no_rows_dir, monkeypatch, query):
+    dumps, shipped = CloudPickleSerializer.dumps, []
+
+    def record(serializer, task):
+        shipped.append(dumps(serializer, task))
+        return shipped[-1]
+
+    monkeypatch.setattr(CloudPickleSerializer, "dumps", record)
+    query(spark, no_rows_dir)
+    loaded = subprocess.run([sys.executable, "-c", BARE_WORKER], input=pickle.dumps(shipped), capture_output=True)
+    assert loaded.returncode == 0, loaded.stderr.decode()
+
+
 def test_exact_duplicates_match_sql(spark, sample_dir):
     assert_matches_sql(queries.exact_duplicates(spark, sample_dir), queries_sql.EXACT_DUPLICATES, sample_dir)
 
