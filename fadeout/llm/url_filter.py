@@ -19,9 +19,11 @@ RULE_SCHEMA = "verdict string, host string, path string"
 ALLOW, BLOCK = "allow", "block"
 
 _ADDRESS = "://([^/?#]*)([^?#]*)"
+# The user before a host name, and the root's dot and the port after it.
+_AROUND_NAME = r"(?s)^.*@|\.?(:[0-9]*)?\z"
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, normalise: bool = False) -> DataFrame:
     """Per row of ``pages``: ``page_id``, ``url``, ``host``, ``path``, the deciding ``rule`` and ``verdict``.
 
     A rule fits its host and all subdomains if the URL's path starts with its own. The longest rule wins;
@@ -29,11 +31,17 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     rule, ``rule`` is null and the verdict is ``default``. A URL that is null or lacks ``://`` has an empty
     host and path, and a port is part of the host. Repeated pages each get a row. A rule's null path is
     empty, and a rule without host or verdict is ignored.
+
+    ``normalise`` keeps other spellings of an address from slipping past a rule: the host loses its user,
+    port and final dot, and an empty path after a host becomes ``/``.
     """
     rules = rules.dropna(subset=["host", "verdict"]).select(
         _lower(F.col("host")).alias("host"), F.coalesce("path", F.lit("")).alias("path"), "verdict"
     )
     host, path = (F.coalesce(F.regexp_extract("url", _ADDRESS, part), F.lit("")) for part in (1, 2))
+    if normalise:
+        host = F.regexp_replace(host, _AROUND_NAME, "")
+        path = F.when((host != "") & (path == ""), "/").otherwise(path)
     page = F.struct("page_id", "url", _lower(host).alias("host"), path.alias("path"))
     under_hosts = enclosing_prefixes(
         pages.select(page.alias("item")).withColumn("key", _host_key("item.host")),
@@ -56,10 +64,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     )
 
 
-def allowed_pages(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:
+def allowed_pages(pages: DataFrame, rules: DataFrame, default: str = ALLOW, normalise: bool = False) -> DataFrame:
     """The rows that :func:`judge_urls` does not block, with all their columns."""
     key = [F.struct("page_id", "url").alias("page")]
-    blocked = judge_urls(pages, rules, default).where(F.col("verdict") == BLOCK).select(*key)
+    blocked = judge_urls(pages, rules, default, normalise).where(F.col("verdict") == BLOCK).select(*key)
     return attach(pages, stage(blocked.distinct(), "blocked"), "anti", key=key)
 
 

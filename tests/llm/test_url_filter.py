@@ -39,6 +39,21 @@ def test_hand_worked_addresses(spark):
     assert bag(allowed_pages(pages, rules)) == allowed
 
 
+def test_other_spellings_of_an_address_meet_its_rule_once_normalised(spark):
+    cases = [
+        ("http://a.net", "a.net", "/", "net/", "block"),
+        ("http://A.net.:8080?x", "a.net", "/", "net/", "block"),
+        ("http://b.org@a.net./fr/", "a.net", "/fr/", "net/", "block"),
+        ("http://a.net@example.net:80/en/a@b:1", "example.net", "/en/a@b:1", "example.net/en/", "allow"),
+        ("http://[::1]:80", "[::1]", "/", None, "allow"),
+        (None, "", "", None, "allow"),
+    ]
+    pages = pages_frame(spark, [(no, case[0]) for no, case in enumerate(cases)])
+    rules = report_frame(spark, URL_RULES, RULE_SCHEMA)
+    assert bag(judge_urls(pages, rules, normalise=True)) == Counter((no, *case) for no, case in enumerate(cases))
+    assert bag(allowed_pages(pages, rules, normalise=True), "page_id") == Counter([(3,), (4,), (5,)])
+
+
 def test_deeply_nested_rules_over_many_ranges_equal_brute_force(spark):
     draw = random.Random(5)
 
