@@ -78,3 +78,24 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     empty = np.flatnonzero(indices == pc.index(words.dictionary, "").as_py())
     offsets = pieces.offsets.to_numpy()
     return words.dictionary, np.delete(indices, empty), offsets - np.searchsorted(empty, offsets)
+
+
+def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Split at ASCII white space: a 64-bit hash of each word, and the texts' offsets among the words."""
+    data, offsets = bytes_of(texts)
+    # A space before each text parts it from the last, and eight at the end let words be read eight bytes at a time.
+    data = np.insert(data, np.pad(offsets, (0, 7), "edge"), 0x20)
+    edges = np.flatnonzero(changes((data == 0x20) | ((data >= 0x09) & (data <= 0x0D))))
+    starts, lengths = edges[1::2], edges[2::2] - edges[1::2]
+    eights = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+
+    def pieces(places: np.ndarray, n_left: np.ndarray) -> np.ndarray:
+        n_left = n_left.view(np.uint64)
+        own_bytes = eights[places] << (64 - 8 * np.minimum(n_left, 8))
+        return scramble(own_bytes + n_left * np.uint64(0xD1B54A32D192ED03))
+
+    hashes, long = pieces(starts, lengths), np.flatnonzero(lengths > 8)
+    n_further = (lengths[long] - 1) // 8
+    words, skipped = np.repeat(long, n_further), 8 * ranges(1, n_further)
+    np.add.at(hashes, words, pieces(starts[words] + skipped, lengths[words] - skipped))
+    return hashes, np.searchsorted(starts, offsets + np.arange(len(offsets)))

@@ -27,15 +27,18 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fadeout.llm.batches import bounded, changes, extended, lists, offsets_of, ranges, scramble, split_words
+from fadeout.llm.batches import bounded, changes, extended, hash_words, lists, offsets_of, ranges, scramble
+from fadeout.llm.column_counts import grams_of, map_with_counts
 from fadeout.llm.components import TALLY_SCHEMA, LinkTally, connected_components, fold_copies, with_classes
 from fadeout.llm.staging import KEY, attach, key_columns, stage, whole_text
 from fadeout.operators.skew import salted_join, with_salts
+from fadeout.runtime import WorkingTables
 
 BATCH_BYTES = 4 * 2**20
+BAND_GRAMS = 2**18
 BLOCK_ROWS = 1024
 # A row with more grams than this takes the room of several rows in its block.
 ROW_GRAMS = 1024
@@ -77,15 +80,13 @@ def drop_near_copies(
 
 def shingle_sets(texts: pa.Array, n_words: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted, distinct shingle hashes of each text, and the offsets of the texts among them."""
-    vocabulary, indices, word_offsets = split_words(pc.ascii_lower(texts))
-    spelled = vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spelled), np.uint64, len(spelled))
+    hashes, word_offsets = hash_words(pc.ascii_lower(texts))
 
     # Zeros after each text complete the one shingle of a short text.
     lengths = np.diff(word_offsets)
     starts = offsets_of(lengths + n_words)
     words = np.zeros(starts[-1] + n_words, np.uint64)
-    words[ranges(starts[:-1], lengths)] = hashes[indices]
+    words[ranges(starts[:-1], lengths)] = hashes
     rolled = np.zeros(starts[-1], np.uint64)
     for shift in range(n_words):
         rolled = rolled * np.uint64(0x9E3779B97F4A7C15) + words[shift : shift + len(rolled)]
@@ -146,36 +147,36 @@ def _classes(documents: DataFrame, n_words: int, threshold: float, block_rows: i
     return with_classes(rows.drop("grams"), sets, product.connecting_links()).drop("n_links")
 
 
-def _needed(least: Fraction) -> str:
-    """SQL for the grams that a set of ``size`` shares with any partner."""
-    return f"(size * {least.numerator} + {least.denominator - 1}) div {least.denominator}"
+def _needed(sizes: np.ndarray, least: Fraction) -> np.ndarray:
+    """The grams that a set of each size shares with any partner."""
+    return (sizes * least.numerator + least.denominator - 1) // least.denominator
 
 
 def _loners(documents: DataFrame, n_words: int, least: Fraction) -> DataFrame:
     """``KEY`` and ``size`` of the documents that a stripe of twice their slack proves to have no partner."""
+    share, schema = min(float(2 * (1 - least)) + 1 / 64, 1), "id_key long, text_key long, size long"
     stripes = documents.select(*key_columns(), whole_text().alias("text")).mapInArrow(
-        partial(_stripes, n_words=n_words, share=float(2 * (1 - least)) + 1 / 64),
-        "id_key long, text_key long, size long, grams array<long>",
+        partial(_stripes, n_words=n_words, share=share), f"{schema}, grams array<long>, batch_no long"
     )
-    owner = [*KEY, "size"]
-    loners = (
-        stripes.select(*owner, F.explode("grams").alias("gram"))
-        .groupBy("gram")
-        .agg(F.count("*").alias("n_rows"), *(F.max(name).alias(name) for name in owner))
-        .where("n_rows = 1")
-        .groupBy(*owner)
-        .count()
-        .where(f"size - count < {_needed(least)}")
-    )
-    return stage(loners.drop("count"), "loners")
+    with WorkingTables() as tables:
+        stripes = stage(stripes.withColumn("band", F.xxhash64(F.spark_partition_id(), "batch_no")), "stripes")
+        n_grams = share * stripes.selectExpr("nvl(sum(size), 0)").first()[0]
+        loners = stage(map_with_counts(stripes, n_grams, partial(_lone_rows, least=least), schema), "loners")
+        tables.keep_only(loners)
+    return loners
 
 
 def _stripes(batches: Iterator[pa.RecordBatch], n_words: int, share: float) -> Iterator[pa.RecordBatch]:
-    for batch in bounded(batches, "text", BATCH_BYTES):
+    for no, batch in enumerate(bounded(batches, "text", BATCH_BYTES)):
         grams, offsets = shingle_sets(batch["text"], n_words)
-        inside = (grams & 0xFFFF) < share * 0x10000
-        stripes = lists(grams[inside], offsets_of(inside)[offsets])
-        yield extended(batch.select(KEY), size=np.diff(offsets), grams=stripes)
+        inside = np.flatnonzero((grams & 0xFFFF) < share * 0x10000)
+        stripes = lists(grams[inside], np.searchsorted(inside, offsets))
+        yield extended(batch.select(KEY), size=np.diff(offsets), grams=stripes, batch_no=np.full(len(batch), no))
+
+
+def _lone_rows(stripes: pa.Table, n_rows: np.ndarray, least: Fraction) -> pa.Table:
+    sizes, n_own = stripes["size"].to_numpy(), np.diff(offsets_of(n_rows == 1)[grams_of(stripes)[1]])
+    return stripes.select([*KEY, "size"]).filter(sizes - n_own < _needed(sizes, least))
 
 
 def _matrix_rows(documents: DataFrame, loners: DataFrame, n_words: int) -> DataFrame:
@@ -205,10 +206,12 @@ class _BlockedProduct:
 
     def __init__(self, sets: DataFrame, least: Fraction, block_rows: int):
         self._sets, self._least, self._block_rows = sets, least, block_rows
-        entries = sets.selectExpr("node", "bigint(size(grams)) AS size", "explode(grams) AS gram")
-        self._shared = stage(entries.groupBy("gram").agg(F.count("*").alias("n_rows")).where("n_rows > 1"), "shared")
-        self._leading = stage(_leading_entries(salted_join(entries, self._shared, "gram"), least), "leading")
+        self._leading = _leading_entries(sets, least)
         self._entries = self._in_blocks(self._leading.withColumn("crowd", F.lit(NO_CROWD)))
+        columns = self._entries.groupBy("gram").agg(
+            F.count("*").alias("n_rows"), F.min_by("block", F.xxhash64("node")).alias("probe")
+        )
+        self._shared = stage(columns.where("n_rows > 1"), "shared-leads")
 
     def all_links(self) -> DataFrame:
         """Every link, once."""
@@ -216,10 +219,7 @@ class _BlockedProduct:
 
     def connecting_links(self) -> DataFrame:
         """A star for each crowd, and every link that does not lie inside one."""
-        columns = self._entries.groupBy("gram").agg(
-            F.count("*").alias("n_rows"), F.min_by("block", F.xxhash64("node")).alias("probe")
-        )
-        busy = stage(columns.where(F.col("n_rows") > BUSY_BLOCKS * self._block_rows), "busy")
+        busy = stage(self._shared.where(F.col("n_rows") > BUSY_BLOCKS * self._block_rows), "busy")
         if busy.isEmpty():
             return self.all_links()
         crowds = self._crowds(busy)
@@ -277,25 +277,37 @@ def _tile_rows(asks: DataFrame, entries: DataFrame, shared: DataFrame) -> DataFr
     )
 
 
-def _leading_entries(shared_entries: DataFrame, least: Fraction) -> DataFrame:
+def _leading_entries(sets: DataFrame, least: Fraction) -> DataFrame:
     """Per row, the ``entries`` that can be the rarest column it shares with a partner, and its ``hub``.
 
     An entry's ``reach`` is the largest partner for which the grams from there on can still suffice.
     The hub is the rarest of these columns that is about as common as the last one. Near copies mostly
     agree in it, whatever their own edits.
     """
-    from_common_end = Window.partitionBy("node").orderBy(F.desc("n_rows"), F.desc("gram"))
-    reach = f"remaining * {least.numerator + least.denominator} div {least.numerator} - size"
-    return (
-        shared_entries.withColumn("remaining", F.row_number().over(from_common_end).cast("long"))
-        .where(f"remaining >= {_needed(least)}")
-        .groupBy("node", "size")
-        .agg(
-            F.expr(f"collect_list(struct(n_rows, gram, {reach} AS reach)) AS entries"),
-            F.max("n_rows").alias("most"),
-        )
-        .selectExpr("node", "size", "entries", "array_min(filter(entries, e -> 2 * e.n_rows > most)).gram hub")
-    )
+    n_sets, n_grams = sets.selectExpr("count(*)", "nvl(sum(size(grams)), 1)").first()
+    bands = sets.selectExpr("node", "grams", f"node div {max(1, BAND_GRAMS * n_sets // n_grams)} AS band")
+    schema = "node long, size long, entries array<struct<n_rows: long, gram: long, reach: long>>"
+    hub = F.expr("array_min(filter(entries, e -> 2 * e.n_rows > element_at(entries, -1).n_rows)).gram")
+    with WorkingTables() as tables:
+        leading = map_with_counts(bands, n_grams, partial(_leading_rows, least=least), schema)
+        leading = stage(leading.withColumn("hub", hub), "leading")
+        tables.keep_only(leading)
+    return leading
+
+
+def _leading_rows(sets: pa.Table, n_rows: np.ndarray, least: Fraction) -> pa.Table:
+    """Each set's shared columns among its slack + 1 rarest. Equally rare ones keep the order of their hashes."""
+    grams, offsets = grams_of(sets)
+    sizes = np.diff(offsets)
+    row = np.repeat(np.arange(len(sizes)), sizes)
+    rarest_first = np.lexsort((n_rows, row))
+    grams, n_rows, remaining = grams[rarest_first], n_rows[rarest_first], offsets[row + 1] - np.arange(len(row))
+    leads = np.flatnonzero((n_rows > 1) & (remaining >= _needed(sizes, least)[row]))
+    reach = remaining[leads] * (least.numerator + least.denominator) // least.numerator - sizes[row[leads]]
+    entries = pa.StructArray.from_arrays([n_rows[leads], grams[leads], reach], ["n_rows", "gram", "reach"])
+    offsets = np.searchsorted(leads, offsets)
+    entries = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), entries)
+    return extended(sets.select(["node"]), size=sizes, entries=entries).filter(np.diff(offsets) > 0)
 
 
 def _multiply(tile: pa.Table, least: Fraction) -> pa.Table:

@@ -8,10 +8,12 @@ from fractions import Fraction
 import pyarrow as pa
 import pytest
 
-from fadeout.llm import jaccard_join
+from fadeout.llm import column_counts, jaccard_join
+from fadeout.llm.batches import hash_words
 from fadeout.llm.jaccard_join import drop_near_copies, jaccard_classes, overlap_counts, shingle_sets
 from fadeout.runtime import checkpoint
 from tests.llm.support import assert_extras_intact, bag, documents_frame, edited, link_classes, prose
+from tests.support import rows_shuffled
 
 
 def shingles(text, n_words):
@@ -78,6 +80,24 @@ def test_a_crowd_does_not_meet_itself_and_loses_no_fringe(spark, monkeypatch):
     assert bag(kept, "doc_id") == {(0,): 1, (1003,): 1} and sum(n_rows) < 6 * len(crowd)
 
 
+def test_shingles_are_counted_across_bands_and_buckets_without_a_shuffled_row_each(spark, monkeypatch):
+    monkeypatch.setattr(column_counts, "BUCKET_GRAMS", 5000)
+    monkeypatch.setattr(jaccard_join, "BAND_GRAMS", 5000)
+    texts, kept = [prose(no, 2000) for no in range(100)], Counter()
+    documents = documents_frame(spark, enumerate([*texts, *(edited(text, 0, 10) for text in texts[:5])]))
+    n_shuffled = rows_shuffled(spark, lambda: kept.update(bag(drop_near_copies(documents), "doc_id")))
+    assert kept == {(no,): 1 for no in range(100)} and n_shuffled < 100 * 2000 / 5
+
+
+def test_word_hashes_are_equal_just_for_equal_words():
+    texts = ["", " a\0 a\x08 \0a\ra\x0ea\x1c a", "é\u00a0é", "aaaaaaaabbbbbbbb\x0cbbbbbbbbaaaaaaaa ", "\0", " ", "a"]
+    texts += [f"{'a' * before}b{'a' * after}\t{'a' * after}" for before in range(20) for after in range(20)]
+    hashes, offsets = hash_words(pa.array(["left out", *texts])[1:])
+    words = [word for text in texts for word in text.encode().split()]
+    assert (offsets[1:] - offsets[:-1]).tolist() == [len(text.encode().split()) for text in texts]
+    assert len(set(words)) == len(set(hashes)) == len(set(zip(words, hashes, strict=True)))
+
+
 def test_product_with_dense_and_sparse_columns():
     draw = random.Random(3)
     rows = [[*draw.sample(range(20), 10), *draw.sample(range(20, 9000), 200)] for _ in range(130)]
