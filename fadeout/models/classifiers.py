@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fadeout.models.encoding import Encoder, with_vector
+from fadeout.runtime import CacheRoom
 from fadeout.sources.filesystem import require_absent
 
 logger = logging.getLogger(__name__)
@@ -32,6 +33,8 @@ MAX_ITERATIONS = 100
 RISK_THRESHOLD = 0.3
 MODEL_SEED = 42
 
+_room_for_fits = CacheRoom()
+
 
 def logistic(
     penalty: float = PENALTY, max_iterations: int = MAX_ITERATIONS, tolerance: float = 1e-10
@@ -54,9 +57,14 @@ FAMILIES: dict[str, Callable[[], Estimator]] = {
 }
 
 
-def fit_on(encoded: DataFrame, estimator: Estimator | None = None) -> Model:
-    """Fit an estimator, by default :func:`logistic`, on encoded rows."""
-    return (estimator or logistic()).fit(with_vector(encoded))
+def fit_on(encoder: Encoder, encoded: DataFrame, estimator: Estimator | None = None) -> Model:
+    """Fit an estimator, by default :func:`logistic`, on encoded rows.
+
+    Every fit caches its own copy of the rows, and a copy that spills is read from disk in every iteration.
+    So a fit waits while others fill the executors' memory.
+    """
+    with _room_for_fits.taken(encoded.sparkSession, encoder.fit_bytes):
+        return (estimator or logistic()).fit(with_vector(encoded))
 
 
 def with_score(classifier: Model | None, encoded: DataFrame) -> DataFrame:
@@ -105,7 +113,7 @@ class ChurnModel:
             class_size = f"if(churned = 1, {encoder.class_size(1)}, {encoder.class_size(0)})"
             rows = rows.selectExpr("*", f"{encoder.n_usable} / 2 / {class_size} AS weight")
             estimator = estimator.copy({estimator.weightCol: "weight"})
-        return cls(encoder, fit_on(rows, estimator))
+        return cls(encoder, fit_on(encoder, rows, estimator))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ChurnModel":

@@ -17,6 +17,8 @@ from fadeout.runtime import checkpoint
 N_FOLDS = 3
 FOLD_SEED = 0
 PARTITION_ROWS = 100_000
+# What MLlib caches for a training row besides its inputs. Tree ensembles need the most.
+FIT_ROW_BYTES = 150
 
 _NOT_INPUTS = ("user_id", "churned")
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -127,6 +129,11 @@ class Encoder:
         """The number of training rows that a model is fitted on."""
         return sum(self.label_counts.values())
 
+    @property
+    def fit_bytes(self) -> int:
+        """About how much memory one fit on all training rows holds while it runs."""
+        return self.n_usable * (8 * len(self.input_names) + FIT_ROW_BYTES)
+
     @property
     def has_both_labels(self) -> bool:
         """Whether the usable training rows have anything to tell apart."""

@@ -41,7 +41,7 @@ def tree_importance(
     rows = encoder.training_rows(train)
 
     def ranking(family: str) -> list[tuple]:
-        fitted = fit_on(rows, FAMILIES[family]())
+        fitted = fit_on(encoder, rows, FAMILIES[family]())
         shares = by_size(encoder.input_names, fitted.featureImportances.toArray().tolist())
         return [(family, name, share, place) for place, (name, share) in enumerate(shares.items(), 1)]
 
@@ -58,7 +58,7 @@ def compare_imbalance_remedies(train: DataFrame, test: DataFrame) -> DataFrame:
     def attempt(remedy: str) -> tuple:
         rows = checkpoint(REMEDIES[remedy](shuffled, encoder).repartition(n_partitions))
         n_churners, n_others = rows.selectExpr("count_if(churned = 1)", "count_if(churned = 0)").first()
-        scores = with_score(fit_on(rows) if n_churners and n_others else None, encoder.encode(test))
+        scores = with_score(fit_on(encoder, rows) if n_churners and n_others else None, encoder.encode(test))
         recall = threshold_metrics(scores, [0.5]).first().recall
         return remedy, n_churners, n_others, auc_of(scores), recall
 
@@ -80,7 +80,7 @@ def learning_curve(
 
     def attempt(percent: int) -> tuple:
         sample = resampling.class_sample(shuffled, percent)
-        fitted = fit_on(sample) if encoder.has_both_labels else None
+        fitted = fit_on(encoder, sample) if encoder.has_both_labels else None
         aucs = auc_of_each([with_score(fitted, sample), with_score(fitted, encoder.encode(test))])
         return percent, sample.count(), *aucs
 

@@ -1,6 +1,7 @@
 """Choosing a family and its settings by cross-validated AUC.
 
-All candidates share the same folds and the same stored vectors, and their fits run side by side.
+All candidates share the same folds and the same stored vectors, and their fits run side by side as far as
+the executors' memory allows.
 """
 
 from collections.abc import Sequence
@@ -79,7 +80,7 @@ def cross_validate(
     folds = [*range(N_FOLDS), None] if with_train_auc else range(N_FOLDS)
     trials = list(product(range(len(estimators)), folds))
     outcomes = map_concurrently(
-        rows.sparkSession, lambda trial: _hold_out(rows, estimators[trial[0]], trial[1]), trials
+        rows.sparkSession, lambda trial: _hold_out(encoder, rows, estimators[trial[0]], trial[1]), trials
     )
     fits = dict(zip(trials, (fitted for fitted, _ in outcomes)))
     aucs = dict(zip(trials, auc_of_each([scores for _, scores in outcomes])))
@@ -95,12 +96,12 @@ def cross_validate(
     return [validation(no) for no in range(len(estimators))]
 
 
-def _hold_out(rows: DataFrame, estimator: Estimator, fold: int | None) -> tuple[Model, DataFrame]:
+def _hold_out(encoder: Encoder, rows: DataFrame, estimator: Estimator, fold: int | None) -> tuple[Model, DataFrame]:
     """A fit on the other folds, and the scores it gives this one."""
     known, unseen = rows, rows
     if fold is not None:
         known, unseen = rows.where(f"fold != {fold}"), rows.where(f"fold = {fold}")
-    fitted = fit_on(known, estimator.copy())
+    fitted = fit_on(encoder, known, estimator.copy())
     return fitted, with_score(fitted, unseen)
 
 
@@ -152,7 +153,7 @@ def tune_logistic(
     grid = [GridPoint(*setting, aucs[no], no == best_no) for no, setting in enumerate(settings)]
     best = grid[best_no]
     estimator = logistic(best.reg_param, best.max_iter, REFIT_TOLERANCE)
-    refitted = fit_on(rows, estimator) if encoder.has_both_labels else None
+    refitted = fit_on(encoder, rows, estimator) if encoder.has_both_labels else None
     return Tuning(grid, best, ChurnModel(encoder, refitted))
 
 
@@ -166,7 +167,7 @@ def tune_threshold(
     """
     scores = with_score(None, rows)
     if encoder.has_both_labels:
-        folds = map_concurrently(rows.sparkSession, partial(_hold_out, rows, logistic()), range(N_FOLDS))
+        folds = map_concurrently(rows.sparkSession, partial(_hold_out, encoder, rows, logistic()), range(N_FOLDS))
         scores = union_all(fold_scores for _, fold_scores in folds)
     metrics = threshold_metrics(scores, thresholds)
     return metrics.selectExpr("*", "row_number() OVER (ORDER BY f1 DESC, threshold) = 1 AS is_best")

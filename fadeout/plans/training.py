@@ -3,6 +3,7 @@
 import logging
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from fadeout.models.classifiers import ChurnModel, fit_on
@@ -11,7 +12,7 @@ from fadeout.models.evaluation import auc_of
 from fadeout.models.selection import FamilyResult, GridPoint, compare_families, tune_logistic
 from fadeout.operators.profiling import require_same_schema, validate_feature_files
 from fadeout.plans.reports import as_records, log_table
-from fadeout.runtime import run_concurrently
+from fadeout.runtime import cached, run_concurrently
 from fadeout.sources.filesystem import require_absent
 
 logger = logging.getLogger(__name__)
@@ -64,18 +65,19 @@ def train_churn_model(
     rows = encoder.training_rows(train)
 
     def fit_and_test() -> tuple[ChurnModel, float | None]:
-        model = ChurnModel(encoder, fit_on(rows) if encoder.has_both_labels else None)
+        model = ChurnModel(encoder, fit_on(encoder, rows) if encoder.has_both_labels else None)
         return model, auc_of(model.score(test))
 
-    families, tuning, (final, test_auc), files = run_concurrently(
-        spark,
-        [
-            lambda: compare_families(encoder, rows),
-            lambda: tune_logistic(encoder, rows),
-            fit_and_test,
-            lambda: _check_files(train, test),
-        ],
-    )
+    with cached(rows, StorageLevel.DISK_ONLY):
+        families, tuning, (final, test_auc), files = run_concurrently(
+            spark,
+            [
+                lambda: compare_families(encoder, rows),
+                lambda: tune_logistic(encoder, rows),
+                fit_and_test,
+                lambda: _check_files(train, test),
+            ],
+        )
     if model_path:
         final.save(spark, model_path)
 

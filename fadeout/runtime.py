@@ -7,15 +7,18 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from functools import partial
+from threading import Condition
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 12
+# The part of the executors' memory that concurrent jobs may fill with cached rows. The rest is for their tasks.
+CACHE_SHARE = 0.75
 
 SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
@@ -124,18 +127,47 @@ class WorkingTables:
 
 
 @contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep a frame in memory and on disk while several actions use it."""
+def cached(frame: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK_DESER) -> Iterator[DataFrame]:
+    """Keep a frame, by default in memory and on disk, while several actions use it."""
     if frame.is_cached:
         yield frame
         return
-    frame.persist()
+    frame.persist(level)
     try:
         yield frame
     finally:
         frame.unpersist()
 
 
+class CacheRoom:
+    """Lets actions that cache rows run side by side only as far as the executors can hold those rows."""
+
+    def __init__(self) -> None:
+        self._n_taken = 0
+        self._freed = Condition()
+
+    @contextmanager
+    def taken(self, spark: SparkSession, n_bytes: int) -> Iterator[None]:
+        """Wait for room, and hold it for the block. An action that is too large for the cluster runs alone."""
+        with self._freed:
+            self._freed.wait_for(lambda: not self._n_taken or self._n_taken + n_bytes <= cache_bytes(spark))
+            self._n_taken += n_bytes
+        try:
+            yield
+        finally:
+            with self._freed:
+                self._n_taken -= n_bytes
+                self._freed.notify_all()
+
+
+def cache_bytes(spark: SparkSession) -> float:
+    """How much the present executors can cache."""
+    places = spark._jsc.sc().getExecutorMemoryStatus().values().toVector()
+    sizes = [places.apply(no)._1() for no in range(places.size())]
+    # The driver is listed too, under no special name, and it caches only when it is alone.
+    return CACHE_SHARE * (sum(sizes) - max(sizes) or sizes[0])
+
+
 def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions side by side and return their results in order.
 

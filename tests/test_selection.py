@@ -1,10 +1,13 @@
 """Cross-validation, tuning and the training job."""
 
+import time
 from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
 
+from fadeout import runtime
 from fadeout.models import encoding, selection
 from fadeout.models.classifiers import FAMILIES, ChurnModel, logistic
 from fadeout.models.encoding import N_FOLDS, Encoder
@@ -56,6 +59,25 @@ def test_folds_and_their_auc_do_not_depend_on_partitions(spark, awkward_dir, tra
     assert validation.cv_auc == pytest.approx(brute_force_cv_auc(usual, 0.01))
 
 
+@pytest.mark.parametrize("room, n_at_once", [(0.5, 1), (2.5, 2)])
+def test_only_as_many_fits_run_at_once_as_memory_holds(spark, training, monkeypatch, room, n_at_once):
+    encoder, rows = training
+    assert 2**30 < runtime.cache_bytes(spark) < 6 * 2**30
+    fitted, running, n_running = logistic(max_iterations=1).fit(rows), [], []
+
+    def slow_fit(estimator, known):
+        running.append(known)
+        n_running.append(len(running))
+        time.sleep(1)
+        running.pop()
+        return fitted
+
+    monkeypatch.setattr(LogisticRegression, "_fit", slow_fit)
+    monkeypatch.setattr(runtime, "cache_bytes", lambda spark: room * encoder.fit_bytes)
+    selection.cross_validate(encoder, rows, [logistic()], with_train_auc=False)
+    assert len(n_running) == N_FOLDS and max(n_running) == n_at_once
+
+
 def test_the_tuned_coefficients_are_those_of_the_best_penalty(spark, awkward_dir, training):
     rows = training[1].collect()
     aucs = {penalty: brute_force_cv_auc(rows, penalty) for penalty in selection.PENALTIES}
