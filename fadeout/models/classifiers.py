@@ -33,6 +33,10 @@ MAX_ITERATIONS = 100
 RISK_THRESHOLD = 0.3
 MODEL_SEED = 42
 
+# The hinge loss takes hundreds of passes, each so light that smaller tasks are mostly overhead.
+HINGE_PARTITION_ROWS = 1_000_000
+MIN_HINGE_PARTITIONS = 4
+
 _room_for_fits = CacheRoom()
 
 
@@ -63,6 +67,8 @@ def fit_on(encoder: Encoder, encoded: DataFrame, estimator: Estimator | None = N
     Every fit caches its own copy of the rows, and a copy that spills is read from disk in every iteration.
     So a fit waits while others fill the executors' memory.
     """
+    if isinstance(estimator, LinearSVC):
+        encoded = encoded.coalesce(max(MIN_HINGE_PARTITIONS, math.ceil(encoder.n_usable / HINGE_PARTITION_ROWS)))
     with _room_for_fits.taken(encoded.sparkSession, encoder.fit_bytes):
         return (estimator or logistic()).fit(with_vector(encoded))
 

@@ -1,7 +1,7 @@
 """Choosing a family and its settings by cross-validated AUC.
 
 All candidates share the same folds and the same stored vectors, and their fits run side by side as far as
-the executors' memory allows.
+the executors' memory allows. That memory is left to the fits: the shared rows are cached on disk, by column.
 """
 
 from collections.abc import Sequence
@@ -11,6 +11,7 @@ from itertools import product
 from statistics import fmean
 from typing import NamedTuple
 
+from pyspark import StorageLevel
 from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame
 
@@ -18,7 +19,7 @@ from fadeout.functions.frames import union_all
 from fadeout.models.classifiers import FAMILIES, ChurnModel, fit_on, logistic, with_score
 from fadeout.models.encoding import N_FOLDS, Encoder
 from fadeout.models.evaluation import THRESHOLDS, auc_of_each, threshold_metrics
-from fadeout.runtime import map_concurrently
+from fadeout.runtime import cached, map_concurrently
 
 # The grid searched for the logistic regression, next to the thresholds.
 ITERATION_LIMITS = (100, 200, 300)
@@ -107,10 +108,11 @@ def _hold_out(encoder: Encoder, rows: DataFrame, estimator: Estimator, fold: int
 
 def select_family(encoder: Encoder, rows: DataFrame) -> tuple[list[FamilyResult], ChurnModel]:
     """Every family's AUC, and the best one fitted on all rows. Best means best on held-out folds."""
-    # Families go side by side, so the slow ones start at once and the quick ones are measured meanwhile.
-    validations = map_concurrently(
-        rows.sparkSession, lambda make: cross_validate(encoder, rows, [make()])[0], FAMILIES.values()
-    )
+    with cached(rows, StorageLevel.DISK_ONLY):
+        # Families go side by side, so the slow ones start at once and the quick ones are measured meanwhile.
+        validations = map_concurrently(
+            rows.sparkSession, lambda make: cross_validate(encoder, rows, [make()])[0], FAMILIES.values()
+        )
     best = _first_best([validation.cv_auc for validation in validations])
     results = [
         FamilyResult(name, validation.cv_auc, validation.train_auc, no == best)
@@ -137,15 +139,16 @@ def tune_logistic(
     all folds have converged below a lower one.
     """
     cv_auc, latest, unconverged = {}, {}, list(penalties)
-    for limit in sorted(iteration_limits):
-        estimators = [logistic(penalty, limit, SEARCH_TOLERANCE) for penalty in unconverged]
-        latest.update(zip(unconverged, cross_validate(encoder, rows, estimators, with_train_auc=False)))
-        cv_auc.update({(limit, penalty): latest[penalty].cv_auc for penalty in penalties})
-        unconverged = [
-            penalty
-            for penalty in unconverged
-            if any(fit.summary.totalIterations >= limit for fit in latest[penalty].fits)
-        ]
+    with cached(rows, StorageLevel.DISK_ONLY):
+        for limit in sorted(iteration_limits):
+            estimators = [logistic(penalty, limit, SEARCH_TOLERANCE) for penalty in unconverged]
+            latest.update(zip(unconverged, cross_validate(encoder, rows, estimators, with_train_auc=False)))
+            cv_auc.update({(limit, penalty): latest[penalty].cv_auc for penalty in penalties})
+            unconverged = [
+                penalty
+                for penalty in unconverged
+                if any(fit.summary.totalIterations >= limit for fit in latest[penalty].fits)
+            ]
 
     settings = sorted(product(iteration_limits, penalties, thresholds))
     aucs = [cv_auc[limit, penalty] for limit, penalty, _ in settings]

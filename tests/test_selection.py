@@ -5,7 +5,8 @@ from itertools import product
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import LogisticRegression
+from pyspark import StorageLevel
+from pyspark.ml.classification import LinearSVC, LogisticRegression
 
 from fadeout import runtime
 from fadeout.models import encoding, selection
@@ -78,6 +79,22 @@ def test_only_as_many_fits_run_at_once_as_memory_holds(spark, training, monkeypa
     assert len(n_running) == N_FOLDS and max(n_running) == n_at_once
 
 
+def test_the_hinge_loss_is_fitted_on_all_cached_rows_in_few_tasks(spark, awkward_dir, training, monkeypatch):
+    monkeypatch.setattr(encoding, "partitions_for", lambda n_rows: 12)
+    encoder, fit, seen = training[0], LinearSVC._fit, []
+    rows = encoder.training_rows(inputs.train_file(spark, awkward_dir))
+
+    def watched_fit(estimator, known):
+        seen.append((known.count(), known.rdd.getNumPartitions(), rows.storageLevel))
+        return fit(estimator, known)
+
+    monkeypatch.setattr(LinearSVC, "_fit", watched_fit)
+    monkeypatch.setattr(selection, "FAMILIES", {"linear svc": lambda: LinearSVC(maxIter=2)})
+    selection.select_family(encoder, rows)
+    assert sum(n_rows for n_rows, *_ in seen) == N_FOLDS * encoder.n_usable
+    assert all(how == [4, StorageLevel.DISK_ONLY] for _, *how in seen) and rows.storageLevel == StorageLevel.NONE
+
+
 def test_the_tuned_coefficients_are_those_of_the_best_penalty(spark, awkward_dir, training):
     rows = training[1].collect()
     aucs = {penalty: brute_force_cv_auc(rows, penalty) for penalty in selection.PENALTIES}
