@@ -13,12 +13,12 @@ from fadeout.operators.skew import with_position
 THRESHOLDS = (0.3, 0.4, 0.5, 0.6, 0.7, 0.8)
 
 
-def auc_of_each(scored: Sequence[DataFrame]) -> list[float | None]:
-    """The exact AUC of several sets of scores, all computed in one query."""
+def auc_of_each(scored: Sequence[DataFrame], n_parts: int | None = None) -> list[float | None]:
+    """The exact AUC of several sets of scores, all computed in one query. See :func:`exact_auc` for ``n_parts``."""
     together = union_all(
         scores.selectExpr(f"{no} AS set_no", "churned", "score") for no, scores in enumerate(scored)
     )
-    found = dict(exact_auc(together, "score", ["set_no"]).select("set_no", "auc").collect())
+    found = dict(exact_auc(together, "score", ["set_no"], n_parts).select("set_no", "auc").collect())
     return [found.get(no) for no in range(len(scored))]
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from fadeout.functions.frames import union_all
 from fadeout.models.classifiers import FAMILIES, ChurnModel, fit_on, logistic, with_score
-from fadeout.models.encoding import N_FOLDS, Encoder
+from fadeout.models.encoding import N_FOLDS, Encoder, partitions_for
 from fadeout.models.evaluation import THRESHOLDS, auc_of_each, threshold_metrics
 from fadeout.runtime import cached, map_concurrently
 
@@ -84,7 +84,7 @@ def cross_validate(
         rows.sparkSession, lambda trial: _hold_out(encoder, rows, estimators[trial[0]], trial[1]), trials
     )
     fits = dict(zip(trials, (fitted for fitted, _ in outcomes)))
-    aucs = dict(zip(trials, auc_of_each([scores for _, scores in outcomes])))
+    aucs = dict(zip(trials, auc_of_each([scores for _, scores in outcomes], partitions_for(encoder.n_usable))))
 
     def validation(no: int) -> Validation:
         held_out = [aucs[no, fold] for fold in range(N_FOLDS) if aucs[no, fold] is not None]

@@ -4,12 +4,15 @@ Rank statistics are read off a histogram of the distinct values and its distribu
 no task ever holds a feature's values, and heavy ties cost nothing.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import batched
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Correlation
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fadeout.functions.frames import long_form, report_frame
@@ -19,6 +22,8 @@ from fadeout.runtime import checkpoint
 from fadeout.schema import FEATURES
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+# How many Arrow batches of scores are counted together before they are shuffled.
+BATCHES_PER_HISTOGRAM = 16
 
 _LABEL = "if(churned = 1, 'churner', 'non-churner') AS label"
 
@@ -36,25 +41,79 @@ def two_sample_histogram(values: DataFrame, keys: Sequence[str], is_positive: Co
     return running_totals(histogram, keys, magnitude_bucket("value"), ["value"], amounts)
 
 
-def exact_auc(scores: DataFrame, score: str, keys: Sequence[str] = ()) -> DataFrame:
+def exact_auc(scores: DataFrame, score: str, keys: Sequence[str] = (), n_parts: int | None = None) -> DataFrame:
     """Per key, the area under the ROC curve of a score against ``churned``, without binning.
 
     It is the share of churner/non-churner pairs in which the churner scores higher, ties counting
     half, and null without such pairs. Rows without a score are left out.
+
+    Scores are compared only inside narrow buckets; between buckets, their sizes suffice. A key's buckets
+    are dealt to ``n_parts`` groups, by default as many as the session has shuffle partitions.
     """
+    n_parts = n_parts or int(scores.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     values = scores.select(*keys, "churned", F.col(score).alias("value")).where("value IS NOT NULL")
-    wins = "sum(n_positive * (negative_so_far - n_negative / 2))"
+    negative_so_far = F.sum("n_negative").over(Window.partitionBy(*keys).orderBy("bucket"))
+    wins = "sum(wins + double(n_positive) * (negative_so_far - n_negative))"
     return (
-        two_sample_histogram(values, keys, F.col("churned") == 1)
+        _wins_inside_buckets(values, list(keys), n_parts)
+        .withColumn("negative_so_far", negative_so_far)
         .groupBy(*keys)
         .agg(
-            F.expr(f"try_divide({wins}, double(max(positive_total)) * max(negative_total)) AS auc"),
-            F.max("positive_total").alias("n_churners"),
-            F.max("negative_total").alias("n_non_churners"),
+            F.expr(f"try_divide({wins}, double(sum(n_positive)) * sum(n_negative)) AS auc"),
+            F.sum("n_positive").alias("n_churners"),
+            F.sum("n_negative").alias("n_non_churners"),
         )
     )
 
 
+def _wins_inside_buckets(values: DataFrame, keys: list[str], n_parts: int) -> DataFrame:
+    """Per key and ``bucket``: ``n_positive``, ``n_negative`` and the ``wins`` of the former over the latter.
+
+    Equal values are counted first, and then travel as lists, since a model gives nearly every user their own.
+    """
+
+    def histograms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in batched(batches, BATCHES_PER_HISTOGRAM):
+            equal = pa.Table.from_batches(some).group_by([*keys, "part", "bucket", "value"], use_threads=False)
+            counts = equal.aggregate([("positive", "sum"), ("negative", "sum")])
+            listed = [(name, "list") for name in ("bucket", "value", "positive_sum", "negative_sum")]
+            parts = counts.group_by([*keys, "part"], use_threads=False).aggregate(listed)
+            yield from parts.rename_columns(some[0].schema.names).to_batches()
+
+    def wins(part: pa.Table) -> pa.Table:
+        bucket, value, *counts = (column.combine_chunks().flatten().to_numpy(False) for column in part.columns[-4:])
+        buckets, bucket_no = np.unique(bucket, return_inverse=True)
+        rank = np.unique(value, return_inverse=True)[1]
+        positive, negative = (np.bincount(rank, count) for count in counts)
+        bucket_of, lower = np.zeros(len(negative), np.int64), np.cumsum(negative) - negative
+        bucket_of[rank] = bucket_no
+        lower -= lower[np.unique(bucket_of, return_index=True)[1]][bucket_of]
+        found = {
+            "bucket": buckets,
+            "n_positive": np.bincount(bucket_of, positive).astype(np.int64),
+            "n_negative": np.bincount(bucket_of, negative).astype(np.int64),
+            "wins": np.bincount(bucket_of, positive * (lower + negative / 2)),
+        }
+        return pa.table({key: pa.repeat(part[key][0], len(buckets)) for key in keys} | found)
+
+    dealt = values.withColumn("bucket", magnitude_bucket("value")).select(
+        *keys,
+        F.pmod(F.xxhash64("bucket"), n_parts).alias("part"),
+        "bucket",
+        "value",
+        F.expr("if(churned = 1, 1, 0) AS positive"),
+        F.expr("if(churned != 1, 1, 0) AS negative"),
+    )
+    types = dict(dealt.dtypes)
+    key_schema = "".join(f"{sql_name(key)} {types[key]}, " for key in keys)
+    lists = f"bucket array<long>, value array<{types['value']}>, positive array<long>, negative array<long>"
+    return (
+        dealt.mapInArrow(histograms, f"{key_schema}part long, {lists}")
+        .groupBy(*keys, "part")
+        .applyInArrow(wins, f"{key_schema}bucket long, n_positive long, n_negative long, wins double")
+    )
+
+
 def auc_by_feature(matrix: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """How well each feature alone ranks churners. Below 0.5, churners have the lower values."""
     values = long_form(matrix, features, "feature", "double", keep=["churned"])

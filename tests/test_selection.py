@@ -20,7 +20,7 @@ from fadeout.schema import FEATURES
 from fadeout.sources.tables import table_path
 from tests import brute_force
 from tests.brute_force import fit_logistic, logistic_scores, pairwise_auc, read_files, sigmoid
-from tests.support import assert_columns, matrix_frame, user
+from tests.support import assert_columns, matrix_frame, rows_shuffled, user
 
 
 @pytest.fixture(scope="module")
@@ -95,6 +95,13 @@ def test_the_hinge_loss_is_fitted_on_all_cached_rows_in_few_tasks(spark, awkward
     assert all(how == [4, StorageLevel.DISK_ONLY] for _, *how in seen) and rows.storageLevel == StorageLevel.NONE
 
 
+def test_the_auc_is_exact_without_a_shuffled_row_per_score(spark):
+    scores = spark.range(0, 6000, 1, 3).selectExpr("int(id % 7 < 2) AS churned", "1 + id * 31 % 5003 / 1e6 AS score")
+    found, rows = [], scores.toPandas()
+    assert rows_shuffled(spark, lambda: found.append(auc_of(scores))) < len(rows) / 10
+    assert found == [pytest.approx(pairwise_auc(rows.churned, rows.score), abs=1e-12)]
+
+
 def test_the_tuned_coefficients_are_those_of_the_best_penalty(spark, awkward_dir, training):
     rows = training[1].collect()
     aucs = {penalty: brute_force_cv_auc(rows, penalty) for penalty in selection.PENALTIES}
