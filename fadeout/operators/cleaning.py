@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fadeout.functions.text import has_text
+from fadeout.operators.skew import possible_matches
 from fadeout.schema import EVENT_COLUMNS
 
 
@@ -32,7 +33,13 @@ def event_digest() -> Column:
     # Adding zero makes the two zeros of a double one.
     texts = (f"string({name} + 0D)" if name == "length" else f"string({name})" for name in EVENT_COLUMNS)
     fields = ", ".join(f"nvl(string(octet_length({text})), '-'), {text}" for text in texts)
-    return F.expr(f"unhex(sha2(concat_ws(':', {fields}), 256)) AS digest")
+    # Were the digest nullable, a join would compute it once more, before any filter, to test it for null.
+    return F.expr(f"coalesce(unhex(sha2(concat_ws(':', {fields}), 256)), X'') AS digest")
+
+
+def possible_repeats(known: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The few known events worth comparing in full: among them are all with a candidate's user and time."""
+    return possible_matches(known, candidates, [F.col("user_id").cast("string"), F.col("ts").cast("long")])
 
 
 def unseen_events(candidates: DataFrame, known: DataFrame) -> DataFrame:

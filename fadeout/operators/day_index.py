@@ -29,15 +29,22 @@ class Needs(NamedTuple):
 
 def day_entries(events: DataFrame, batch: str) -> DataFrame:
     """One row per user and day of a batch."""
-    edge, this_batch = F.struct("ts", "level"), F.array(F.lit(batch))
-    has_sessionless = F.bool_or(F.col("session_id").isNull())
-    return events.groupBy("user_id", interval_no(DAY_MS).alias("day")).agg(
-        F.min(edge).alias("first"),
-        F.max(edge).alias("last"),
+    this_batch = F.array(F.lit(batch))
+    # Plain numbers are aggregated without sorting the events, which the least of a struct is not.
+    levels = events.groupBy("user_id", interval_no(DAY_MS).alias("day"), "level").agg(
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
         F.min("session_id").alias("min_session"),
         F.max("session_id").alias("max_session"),
+        F.bool_or(F.col("session_id").isNull()).alias("has_sessionless"),
+    )
+    return levels.repartition("user_id").groupBy("user_id", "day").agg(
+        F.expr("min(struct(first_ts AS ts, level))").alias("first"),
+        F.expr("max(struct(last_ts AS ts, level))").alias("last"),
+        F.min("min_session").alias("min_session"),
+        F.max("max_session").alias("max_session"),
         this_batch.alias("batches"),
-        F.when(has_sessionless, this_batch).otherwise(F.array()).alias("sessionless_batches"),
+        F.when(F.bool_or("has_sessionless"), this_batch).otherwise(F.array()).alias("sessionless_batches"),
     )
 
 
@@ -51,12 +58,17 @@ def per_user(entries: DataFrame) -> DataFrame:
         _all_of("batches"),
         _all_of("sessionless_batches"),
     )
-    return merged.groupBy("user_id").agg(F.collect_list(F.struct(*merged.columns[1:])).alias("days"))
+    return gathered(merged)
+
+
+def gathered(entries: DataFrame) -> DataFrame:
+    """Each user's entries, of which no two have the same day, in ``days``."""
+    return entries.groupBy("user_id").agg(F.collect_list(F.struct(*entries.columns[1:])).alias("days"))
 
 
 def needs_of(new_entries: DataFrame, old_entries: DataFrame) -> Needs:
     """Where the old events lie that share a user and a day, or may share a session, with new ones."""
-    old, new = old_entries.alias("old"), per_user(new_entries).alias("new")
+    old, new = old_entries.alias("old"), gathered(new_entries).alias("new")
     same_sessions = "fresh.min_session <= old.max_session AND old.min_session <= fresh.max_session"
     reached = f"exists(new.days, fresh -> fresh.day = old.day OR {same_sessions})"
     sessionless = "exists(new.days, fresh -> size(fresh.sessionless_batches) > 0)"

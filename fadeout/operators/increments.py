@@ -20,7 +20,8 @@ def tally_increments(new_events: DataFrame, session_history: DataFrame, level_hi
     keys can be looked up as hashes, which have a known size.
     """
     extent = new_events.selectExpr(
-        "count(*) AS n_events",
+        "approx_count_distinct(user_id) AS n_users",
+        "approx_count_distinct(xxhash64(user_id, session_id)) AS n_sessions",
         "min(ts) AS first_ts",
         "min(session_id) AS first_session",
         "max(session_id) AS last_session",
@@ -49,7 +50,7 @@ def _session_increments(history: DataFrame, new_events: DataFrame, extent: Row)
         history.where(in_range).select("*", session_hash),
         new_events.select(session_hash).distinct(),
         "key",
-        extent.n_events * FIELD_BYTES,
+        extent.n_sessions * FIELD_BYTES,
         "semi",
     )
     old = checkpoint(continued.selectExpr(*_SESSION_COLUMNS, "0 AS period"))
@@ -74,7 +75,7 @@ def _level_increments(history: DataFrame, new_events: DataFrame, extent: Row) ->
         thinned(history, F.lit(extent.first_ts)).select("*", user_hash),
         new_events.groupBy(user_hash).agg(F.min("ts").alias("first_ts")),
         "key",
-        2 * extent.n_events * FIELD_BYTES,
+        2 * extent.n_users * FIELD_BYTES,
     )
     before = thinned(of_affected_users, F.col("first_ts"))
     before = before.withColumn("sign", F.expr("explode(array(-1, 1))"))

@@ -21,6 +21,8 @@ MAX_HOT_KEYS = 10_000
 MAX_BROADCAST_BYTES = 64 * 2**20
 # What a number takes up in a broadcast table, with its share of the row's overhead.
 FIELD_BYTES = 24
+MAX_FILTER_WORDS = 2**20
+KEYS_PER_FILTER_WORD = 4
 BUCKETS_PER_DOUBLING = 4096
 DRAW_BUCKET_BITS = 12
 
@@ -114,6 +116,21 @@ def with_salts(rows: DataFrame, lookup: DataFrame, key: str, sizes: DataFrame) -
     return salted(rows, spread), salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
 
 
+def possible_matches(rows: DataFrame, others: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
+    """Every row whose keys occur among ``others``, and a few more, without a shuffle of the rows.
+
+    ``others`` is counted right away and folded into a broadcast Bloom filter of bounded size. About 1% of
+    the remaining rows pass, and more once there are over four million keys.
+    """
+    n_words = min(others.count() // KEYS_PER_FILTER_WORD + 1, MAX_FILTER_WORDS)
+    word = f"pmod(shiftright(_hash, 18), {n_words})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {shift}) & 63))" for shift in (0, 6, 12))
+    hashed = others.select(F.xxhash64(*keys).alias("_hash"))
+    words = hashed.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    has_bits = F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0")
+    return rows.withColumn("_hash", F.xxhash64(*keys)).join(F.broadcast(words), has_bits, "semi").drop("_hash")
+
+
 def fits_broadcast(n_bytes: int) -> bool:
     """Whether a lookup of at most this size may be sent to every executor."""
     return n_bytes <= MAX_BROADCAST_BYTES

@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fadeout.functions.times import WEEK_MS, epoch_millis
+from fadeout.functions.times import DAY_MS, WEEK_MS, epoch_millis, interval_no
 from fadeout.operators import day_index
-from fadeout.operators.cleaning import clean_events, unseen_events
+from fadeout.operators.cleaning import clean_events, possible_repeats, unseen_events
 from fadeout.operators.features import TALLIES, TALLY_SCHEMA, features_from_tallies, user_tallies
 from fadeout.operators.increments import add_tallies, tally_increments
+from fadeout.operators.skew import possible_matches
 from fadeout.plans.ingest import quarantine
 from fadeout.runtime import WorkingTables, cached, materialize
 from fadeout.schema import EVENT_COLUMNS, EVENT_SCHEMA, MATRIX_COLUMNS, MATRIX_SCHEMA
@@ -80,15 +81,17 @@ class FeatureStore:
         users = materialize(self._users.read(for_keys_of=events).select("user_id", "days", *TALLIES), "users")
         entries = users.select("user_id", F.inline("days"))
         needs = day_index.needs_of(day_index.day_entries(events, batch), entries)
+        # The late events of a large batch reach most days, but only a few users' events on each of them.
         nearby = self._events_of(needs)
-        events = self._keep(batch, unseen_events(events, nearby) if skip_repeats else events)
+        events = self._keep(batch, unseen_events(events, possible_repeats(nearby, events)) if skip_repeats else events)
+        same_days = possible_matches(nearby, events, ["user_id", interval_no(DAY_MS)])
         increments = tally_increments(
             events,
             session_history=nearby.unionByName(self._sessionless.read(EVENT_SCHEMA, needs.sessionless_batches)),
-            level_history=nearby.select("user_id", "ts", "level").unionByName(day_index.edge_events(entries)),
+            level_history=same_days.select("user_id", "ts", "level").unionByName(day_index.edge_events(entries)),
         )
         all_entries = entries.unionByName(day_index.day_entries(events, batch))
-        self._commit(batch, events, add_tallies(users, increments), all_entries)
+        self._commit(batch, events, add_tallies(users, increments), day_index.per_user(all_entries))
 
     def _events_of(self, needs: day_index.Needs) -> DataFrame:
         stored = self._events.read(EVENT_SCHEMA, needs.batches)
@@ -101,12 +104,12 @@ class FeatureStore:
         return self._events.read(EVENT_SCHEMA, [batch])
 
     def _begin_with(self, batch: str, events: DataFrame) -> None:
-        self._commit(batch, events, user_tallies(events), day_index.day_entries(events, batch))
+        self._commit(batch, events, user_tallies(events), day_index.gathered(day_index.day_entries(events, batch)))
 
-    def _commit(self, batch: str, events: DataFrame, tallies: DataFrame, entries: DataFrame) -> None:
+    def _commit(self, batch: str, events: DataFrame, tallies: DataFrame, days: DataFrame) -> None:
         sessionless = events.where("session_id IS NULL").select("user_id", "page", "artist")
         self._sessionless.write(batch, sessionless.distinct())
-        indexed = tallies.join(day_index.per_user(entries), "user_id")
+        indexed = tallies.join(days, "user_id")
         self._users.upsert(batch, features_from_tallies(indexed, keep=[*TALLIES, "days"]))
         logger.info("applied batch %s to the features at %s", batch, self.path)
 

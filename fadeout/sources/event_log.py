@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from fadeout.functions.times import event_date
-from fadeout.operators.cleaning import unseen_events
+from fadeout.operators.cleaning import possible_repeats, unseen_events
 from fadeout.schema import EVENT_COLUMNS, EVENT_SCHEMA
 from fadeout.sources import filesystem
 from fadeout.sources.parquet_events import EITHER_NAME_SCHEMA, event_columns, require_keys
@@ -62,7 +62,8 @@ def merge_events(candidates: DataFrame, path: str, load: str) -> None:
     stored = date_folders(spark, path)
     dates = {str(day or _NO_DATE) for (day,) in candidates.select(event_date()).distinct().collect()}
     touched = [folder for folder in stored if folder.rpartition("=")[2] in dates]
-    additions = unseen_events(candidates, spark.read.schema(EVENT_SCHEMA).parquet(*touched))
+    known = possible_repeats(spark.read.schema(EVENT_SCHEMA).parquet(*touched), candidates)
+    additions = unseen_events(candidates, known)
     filesystem.add_partitioned(_dated(additions, load), path, "event_date")
 
 

@@ -32,6 +32,7 @@ from tests.support import (
     log_frame,
     rows_of,
     rows_read,
+    rows_shuffled,
     stop_at_call,
     write_parquet,
 )
@@ -174,6 +175,16 @@ def test_a_batch_reads_no_more_rows_when_older_history_grows_tenfold(spark, tmp_
     assert rows_of(store.read()) == rows_of(feature_matrix(base.union(batch).distinct()))
 
 
+def test_a_late_batch_does_not_shuffle_other_users_events_of_its_day(spark, tmp_path):
+    stored = [event(str(no % 500), START + no, level=str(no % 3)) for no in range(5000)]
+    base = read_log(spark, write_parquet(tmp_path / "log", stored))
+    batch = log_frame(spark, [stored[507], event("7", START + 8, level="late")])
+    store = FeatureStore(spark, f"{tmp_path}/store", base)
+    store.start()
+    assert rows_shuffled(spark, lambda: store.add("late", batch, skip_repeats=True)) < len(stored) / 10
+    assert rows_of(store.read()) == rows_of(feature_matrix(base.union(batch).distinct()))
+
+
 def test_the_command_line_chains_the_jobs(spark, tmp_path, raw_file, awkward_dir, monkeypatch, caplog):
     monkeypatch.setattr(cli, "open_session", lambda name: spark)
     log, bad, out = (str(tmp_path / name) for name in ("log", "bad", "out"))

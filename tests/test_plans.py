@@ -47,6 +47,12 @@ def test_known_events_are_shuffled_only_as_digests(events, plan_of):
     assert sorted(map(int, re.findall(r"\) Exchange\nInput \[(\d+)\]", plan))) == [1, 33]
 
 
+def test_known_events_are_digested_once_and_only_after_the_filter(events, plan_of):
+    candidates = events.where("ts > 0")
+    plan = plan_of(cleaning.unseen_events(candidates, cleaning.possible_repeats(events, candidates)))
+    assert plan.count("sha2(") == 2 and plan.rindex("sha2(") > plan.rindex("LeftSemi")
+
+
 def test_headers_are_removed_without_shuffling_lines(spark, tmp_path, plan_of):
     (tmp_path / "export").write_text("header\nline")
     assert "hashpartitioning" not in plan_of(EventFiles(str(tmp_path), "csv", header=True).parse(spark))
